@@ -1,0 +1,50 @@
+"""Small marker files on whatever file system Spark is configured to reach."""
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for `path`."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a marker in one step: readers see the earlier content or the new, never a part."""
+    file_system, draft = locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, draft, hadoop.Path(path), options)
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a marker, or None if it was never written."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
