@@ -9,7 +9,7 @@ from flatsift.analytics.affordability import (
 from flatsift.analytics.comparables import nearest_comparables
 from flatsift.analytics.indexes import mix_adjusted_price_index, repeat_listing_price_index
 from flatsift.analytics.maps import price_map_grid, supply_hotspots
-from flatsift.analytics.price_history import listing_price_history
+from flatsift.analytics.price_history import listing_price_history, price_cut_summary, time_on_market
 from flatsift.analytics.prices import (
     gross_rental_yield,
     layout_price_matrix,
@@ -47,4 +47,6 @@ __all__ = [
     "cluster_same_property",
     "trim_unit_price_outliers",
     "listing_price_history",
+    "price_cut_summary",
+    "time_on_market",
 ]

@@ -1,11 +1,18 @@
-"""Asking prices over time, from the change feed."""
+"""What happens to listings after they are posted, from the change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatsift.distributed.medians import summarize
 from flatsift.distributed.scratch import checkpoint
 from flatsift.distributed.sliced_window import SlicedWindow
+from flatsift.functions.dates import utc_date
 from flatsift.operators.changes import price_events
+from flatsift.operators.standardize import with_year
+from flatsift.plans.cleaning import Cleaning
+from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 
 
@@ -30,3 +37,53 @@ def price_periods(feed: DataFrame) -> DataFrame:
         "price",
         F.try_subtract("price", "previous.price").alias("price_change"),
     )
+
+
+def price_cut_summary(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many cleaned listings were last offered below their first price, and by what median fraction.
+
+    Per region, offer type and posting year. Rising cuts show a cooling market before first prices do.
+    """
+    keys = ["Region", "offerType", "year"]
+    edits = price_events(read_input(spark, folder, "listing_changes")).where(F.col("price") > 0)
+    last_price = F.max(F.struct("changed_at", "change_id", "price"))["price"]
+    last_prices = edits.groupBy(F.col("id").alias("Id")).agg(last_price.alias("last_price"))
+    listings = with_year(Cleaning(spark, folder, settings).cleaned).join(last_prices, "Id", "left")
+    cut = F.when(F.col("last_price") < F.col("Price"), 1 - F.col("last_price") / F.col("Price"))
+    return summarize(listings, keys, was_cut=cut.isNotNull(), cut=cut).select(
+        *keys,
+        F.col("was_cut.count").alias("listings"),
+        F.col("was_cut.mean").alias("cut_share"),
+        F.col("cut.median").alias("median_cut"),
+    )
+
+
+def time_on_market(
+    spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, horizons: Sequence[int] = (30, 90, 180)
+) -> DataFrame:
+    """The share of cleaned listings not yet withdrawn after each of `horizons` days, per region and offer type.
+
+    Shares are Kaplan-Meier estimates, so a listing that is still up when the feed ends counts for as long as
+    it was observed. A listing first withdrawn before its posting day, or posted after the feed, is left out.
+    """
+    keys, days, withdrawn = ["Region", "offerType"], F.col("days"), F.col("withdrawn")
+    events = price_events(read_input(spark, folder, "listing_changes")).withColumn("day", utc_date(F.col("changed_at")))
+    feed_end = F.lit(events.agg(F.max("day")).first()[0]).cast("date")
+    withdrawals = events.where(withdrawn).groupBy(F.col("id").alias("Id")).agg(F.min("day").alias("withdrawn_on"))
+    exits = (
+        Cleaning(spark, folder, settings)
+        .cleaned.join(withdrawals, "Id", "left")
+        .groupBy(*keys, F.datediff(F.coalesce("withdrawn_on", feed_end), "Date").alias("days"))
+        .agg(F.count("*").alias("listings"), F.count("withdrawn_on").alias("withdrawn"))
+        .where(days >= 0)
+        .withColumn("at_risk", F.sum("listings").over(Window.partitionBy(*keys).orderBy(days.desc())))
+    )
+
+    def still_listed(horizon: int) -> Column:
+        return F.product(F.when(days <= horizon, 1 - withdrawn / F.col("at_risk")).otherwise(1.0))
+
+    return exits.groupBy(*keys).agg(
+        F.sum("listings").alias("listings"),
+        F.sum(withdrawn).alias("withdrawn"),
+        *[still_listed(horizon).alias(f"listed_after_{horizon}") for horizon in horizons],
+    )

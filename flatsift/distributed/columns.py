@@ -14,5 +14,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     generator, so the values pass through one that yields exactly one row.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    replaced = [rows[name] for name in columns if name in rows.columns]
+    return rows.select("*", F.inline(F.array(values))).drop(*replaced)

@@ -1,10 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatsift.distributed.lookup import Lookup
-from flatsift.distributed.scratch import scratch_table
+from flatsift.distributed.scratch import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,23 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash. That shrinks the graph by a constant factor whatever its shape, so
     long chains and large stars both take a logarithmic number of steps.
     """
-    edges = _distinct_links(edges.toDF("a", "b"))
-    merges: list[Lookup] = []
-    while not (leaders := Lookup(_leaders(edges, seed=len(merges)))).is_empty:
-        merges.append(leaders)
+    edges = _distinct_links(edges)
+    leaders = Lookup(_leaders(edges, seed=0))
+    labels = leaders.table.toDF("node", "component")
+    for seed in count(1):
         relabelled = leaders.join_to(edges, ["a"], names=["a", "leader_a"])
         relabelled = leaders.join_to(relabelled, ["b"], names=["b", "leader_b"])
-        edges = _distinct_links(relabelled.select("leader_a", "leader_b").toDF("a", "b"))
-
-    labels = merges.pop() if merges else leaders
-    for earlier in reversed(merges):
-        followed = labels.join_to(earlier.table, ["leader"], "left", names=["leader", "final"])
-        labels = Lookup(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    return labels.table.toDF("node", "component")
+        edges = _distinct_links(relabelled.select("leader_a", "leader_b"))
+        if edges.isEmpty():
+            return labels
+        leaders = Lookup(_leaders(edges, seed))
+        # A salted join reads its rows twice, which would replay all earlier steps.
+        labels = labels if leaders.fits_broadcast else checkpoint(labels)
+        followed = leaders.join_to(labels, ["component"], "left", names=["component", "merged"])
+        labels = followed.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") != F.col("b"))
+    links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     return scratch_table(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

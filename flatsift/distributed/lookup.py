@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from flatsift.distributed.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.flatsift.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
-_MAX_SALTS = 1_000
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_FIELD_OVERHEAD_BYTES = 8
+_MAX_TASKS_PER_KEY = 500
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 8
 
 
 class Lookup:
@@ -24,20 +26,16 @@ class Lookup:
     def __init__(self, table: DataFrame, is_stored: bool = False):
         """Pass `is_stored` if `table` merely reads a checkpoint, and so needs none of its own."""
         self.table = table if is_stored else checkpoint(table)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-        self.size_bytes = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * (1 + len(table.columns))
+        size_bytes = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        self.is_empty = size_bytes == 0
+        self.fits_broadcast = size_bytes <= limit
 
-    @property
-    def is_empty(self) -> bool:
-        return self.size_bytes == 0
-
-    def join_to(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", names: Sequence[str] = ()
-    ) -> DataFrame:
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", names: Sequence[str] = ()) -> DataFrame:
         """`rows.join(table, keys, how)` for an inner or any left join; `names` renames the table's columns."""
-        table = self.table.toDF(*(names or self.table.columns))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
+        table = self.table.toDF(*names) if names else self.table
+        if self.fits_broadcast:
             return rows.join(F.broadcast(table), list(keys), how)
         return _salted_join(rows, table, keys, how)
 
@@ -48,13 +46,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    # A key is hot if it would fill half a task. The sketch names every such key and at most 2 * salts in all.
-    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 0.5 / salts).first()[0]
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS_PER_KEY)
+    salts, key_hash = tasks * _SALTS_PER_TASK, F.xxhash64(*keys)
+    # A key is hot if it would fill half a task. The sketch names every such key and at most 2 * tasks in all.
+    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 0.5 / tasks).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     # The input partition separates even identical rows, and gives a retried task the same salt.
     salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+    # The hint stops the planner from broadcasting, on an estimate, a table that was measured as too large.
+    repeated = table.withColumn("_salt", every_salt).hint("merge")
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from flatsift.jobs.incremental import (
     merge_listing_changes,
     refresh_clean_listings,
 )
-from flatsift.jobs.ingest import ingest_export_lines, load_csv_dump, validate_raw_listings
+from flatsift.jobs.ingest import add_czech_lookups, ingest_export_lines, load_csv_dump, validate_raw_listings
 from flatsift.jobs.maintenance import add_unit_price_column, delete_reposts_by_id
 from flatsift.jobs.publish import export_dashboard_folders, publish_review_reports
 from flatsift.jobs.staged import clean_in_stages, resume_stopped_cleaning
@@ -30,6 +30,7 @@ __all__ = [
     "resume_stopped_cleaning",
     "ingest_export_lines",
     "load_csv_dump",
+    "add_czech_lookups",
     "validate_raw_listings",
     "merge_listing_changes",
     "refresh_clean_listings",

@@ -58,12 +58,6 @@ def refresh(table: Table, cleaning: Cleaning, raw: DataFrame, feed: DataFrame) -
     return table
 
 
-def backfill(table: Table, cleaning: Cleaning, corrected_raw: DataFrame, year: int) -> Table:
-    """Replace one posting year of a cleaned table. The year is part of the fingerprint, so it stands alone."""
-    of_year = corrected_raw.where(F.col("createdat").startswith(f"{year:04d}-"))
-    return table.replace_partition(year, cleaning.finish(keep_newest(cleaning.select_eligible(of_year))))
-
-
 def compare_listings(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per id that was added, removed or changed between two versions of the cleaned table."""
     sides = [rows.select("Id", F.struct(*CLEAN_COLUMNS).alias(name)) for name, rows in (("old", old), ("new", new))]
@@ -111,7 +105,8 @@ def backfill_listing_year(
 ) -> DataFrame:
     """Clean one posting year again from the edited raw listings and replace only that year in `main_table`."""
     cleaning, feed = Cleaning(spark, folder, settings), read_input(spark, folder, "listing_changes")
-    return backfill(_main_table(cleaning, target), cleaning, apply_changes(cleaning.raw, feed), year).read()
+    corrected = cleaning.clean_year(apply_changes(cleaning.raw, feed), year)
+    return _main_table(cleaning, target).replace_partition(year, corrected).read()
 
 
 def diff_clean_listings(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:

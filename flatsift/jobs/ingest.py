@@ -8,10 +8,12 @@ from flatsift.distributed.lookup import lookup_join
 from flatsift.distributed.scratch import scratch_table
 from flatsift.functions.numbers import parse_number
 from flatsift.operators.standardize import is_usable_point, standard_columns
-from flatsift.schemas import RAW_COLUMNS
+from flatsift.schemas import RAW_COLUMNS, REPAIR_EXEMPTIONS
+from flatsift.sources import czech_lookups
 from flatsift.sources.csv_dump import read_csv_dump
-from flatsift.sources.delivery import read_input
+from flatsift.sources.delivery import input_path, read_input
 from flatsift.sources.export_lines import OK, flatten_export_lines
+from flatsift.sources.inline import inline_table
 from flatsift.sources.tables import RAW_TABLE, Table, resolve_target
 
 BROKEN_LINES_TABLE = "quarantine/export_lines"
@@ -45,6 +47,21 @@ def load_csv_dump(spark: SparkSession, folder: str, *, target: str | None = None
     return Table(spark, target, RAW_TABLE).replace(scratch_table(read_csv_dump(spark, folder))).read()
 
 
+def add_czech_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete a delivery with the Czech region rules and inflation figures and an empty exemption list.
+
+    Tables that the delivery already has stay as they are. Returns the region rules now in it.
+    """
+    lookups = {
+        "region_rules": czech_lookups.region_rules(spark),
+        "raw_inflation": czech_lookups.raw_inflation(spark),
+        "repair_exemptions": inline_table(spark, [], REPAIR_EXEMPTIONS),
+    }
+    for name, rows in lookups.items():
+        rows.write.mode("ignore").parquet(input_path(folder, name))
+    return read_input(spark, folder, "region_rules")
+
+
 def validate_raw_listings(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Count the raw rows that fail each of eight checks, to judge a delivery before it is cleaned.
 

@@ -16,6 +16,7 @@ _LARGEST_AREA = 500
 # An ordinary price per offer type, and the factor around it beyond which a price says nothing more.
 _ORDINARY_PRICES = {"rent": 15_000, "sale": 5_000_000}
 _PRICE_SPREAD = 6
+_VOCABULARY = 700
 
 
 def impute_living_area(
@@ -39,7 +40,8 @@ def impute_living_area(
     predicted = F.lit(None).cast("double")
     if size := training.count():
         learned_area = clamp(F.col("livingArea"), 1, _LARGEST_AREA)
-        scored = fit_ridge(training.withColumn(TARGET, F.log(learned_area)), list(numbers), size).transform(scored)
+        model = fit_ridge(training.withColumn(TARGET, F.log(learned_area)), {TERMS: _VOCABULARY}, list(numbers), size)
+        scored = model.transform(scored)
         predicted = clamp(F.exp("prediction"), settings.min_area, _LARGEST_AREA)
     return scored.select("Id", "role", "livingArea", predicted.alias("predicted_area"))
 

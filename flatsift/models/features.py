@@ -1,26 +1,23 @@
-"""What the linear models share: listings as hashed terms, and a regression on a logarithmic target."""
+"""What the linear models share: listings as sets of terms, and a ridge regression on them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatsift.functions.text import or_empty
 
-# Models learn from listings posted before this day and are judged on the later ones.
+# Models learn from listings posted before this day and are tested on the later ones.
 HOLDOUT_FROM = date(2024, 1, 1)
 
 TERMS = "terms"
 TARGET = "target"
-# Hashing keeps a model the same size however many towns and words the data has.
-_HASHED_FEATURES = 2**16
-_MAX_ITERATIONS = 40
-# A term needs about this many listings to earn half of its effect.
-_SHRINKAGE_LISTINGS = 2.0
+# About how many listings with no effect are added to each term's own, times the spread of the target.
+_SHRINKAGE = 1.0
 
 
 def category(name: str, *values: Column | str) -> Column:
@@ -34,19 +31,19 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}++"), 0)
 
 
-def over_terms(estimator: Estimator, numbers: Sequence[str] = ()) -> Pipeline:
-    """A pipeline that feeds `estimator` the hashed `TERMS` and the columns `numbers`."""
-    hashing = HashingTF(inputCol=TERMS, outputCol="hashed_terms", numFeatures=_HASHED_FEATURES, binary=True)
-    assembler = VectorAssembler(inputCols=[*numbers, "hashed_terms"], outputCol="features")
-    return Pipeline(stages=[hashing, assembler, estimator])
+def fit_ridge(training: DataFrame, vocabularies: Mapping[str, int], numbers: Sequence[str], size: int) -> PipelineModel:
+    """Regress `TARGET` on the columns `numbers` and on columns of terms, over the `size` training rows.
 
-
-def fit_ridge(training: DataFrame, numbers: Sequence[str], size: int) -> PipelineModel:
-    """Regress `TARGET` on `TERMS` and `numbers` over the `size` training rows, shrinking rare terms towards 0."""
-    regression = LinearRegression(
-        labelCol=TARGET, regParam=_SHRINKAGE_LISTINGS / size, standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    return over_terms(regression, numbers).fit(training)
+    `vocabularies` says how many of each column's commonest terms get a coefficient. That bounds the model
+    however many towns and words there are, and lets one pass over the data solve it exactly.
+    """
+    vectorizers = [
+        CountVectorizer(inputCol=name, outputCol=f"{name}_vector", vocabSize=terms, binary=True)
+        for name, terms in vocabularies.items()
+    ]
+    assembler = VectorAssembler(inputCols=[*numbers, *[f"{name}_vector" for name in vocabularies]], outputCol="features")
+    regression = LinearRegression(labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, solver="normal")
+    return Pipeline(stages=[*vectorizers, assembler, regression]).fit(training)
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

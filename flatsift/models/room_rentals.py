@@ -2,19 +2,25 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.text import or_empty
-from flatsift.models.features import TARGET, TERMS, category, over_terms, words
+from flatsift.models.features import TARGET, TERMS, category, words
 from flatsift.operators.eligibility import is_whole_home
 from flatsift.operators.standardize import standardize
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 
+# Hashing keeps the model the same size however many words the adverts use.
+_HASHED_FEATURES = 2**15
+# The weight of the ridge penalty, in listings. Some labels are wrong, so rare terms must not decide.
+_SHRINKAGE = 4.0
 _MAX_ITERATIONS = 30
 # Prices and areas are grouped in steps of this many per doubling.
 _STEPS_PER_DOUBLING = 2
@@ -43,14 +49,21 @@ def classify_room_rentals(
     training = rentals.where(F.col("role") == "train").withColumn(TARGET, F.col("label").cast("double"))
     size, kinds = training.agg(F.count("*"), F.count_distinct("label")).first()
     if kinds == 2:
-        regression = LogisticRegression(labelCol=TARGET, regParam=1 / size, standardization=False, maxIter=_MAX_ITERATIONS)
-        rentals = over_terms(regression).fit(training).transform(rentals)
+        rentals = _classifier(size).fit(training).transform(rentals)
         score = vector_to_array(F.col("probability"))[1]
     else:
         score = is_whole_home(settings).eqNullSafe(False).cast("double")
     return rentals.select("Id", "role", "label", score.alias("room_score"), (score >= 0.5).alias("predicted_room"))
 
 
+def _classifier(size: int) -> Pipeline:
+    hashing = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    regression = LogisticRegression(
+        labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, maxIter=_MAX_ITERATIONS
+    )
+    return Pipeline(stages=[hashing, regression])
+
+
 def _terms() -> Column:
     def magnitude(name: str) -> Column:
         return F.floor(F.log2(name) * _STEPS_PER_DOUBLING)

@@ -11,8 +11,8 @@ from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
 
 _AXES = ["log_area", "log_unit_price"]
-# Apartments within 1% of each other in area and price are fitted as one weighted point.
-_GRID_STEP = 0.01
+# Apartments this close together, as a share of the standard deviation, are fitted as one weighted point.
+_GRID_STEP = 0.02
 _STARTS = 4
 _MAX_ITERATIONS = 30
 
@@ -22,21 +22,23 @@ def segment_apartment_market(
 ) -> DataFrame:
     """Assign each apartment for sale to one of `segments` groups of similar area and price per square metre.
 
-    The fit runs on a weighted grid, whose size does not grow with the listings. That makes it cheap to
+    The fit runs on a weighted grid, whose size hardly grows with the listings. That makes it cheap to
     keep the best of several random starts.
     """
     sales = Market(spark, folder, settings).apartments.where(F.col("offerType") == "sale")
     points = checkpoint(sales.select("Id", F.log("livingArea"), F.log("PricePerM2")).toDF("Id", *_AXES))
-    if points.isEmpty():
+    varying = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in _AXES]
+    spread = points.agg(F.greatest(*varying)).first()[0]
+    if spread is None:
         return points.withColumn("segment", F.lit(0))
 
-    assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
-    cells = points.groupBy(*[F.floor(F.col(axis) / _GRID_STEP) for axis in _AXES])
+    assembler, step = VectorAssembler(inputCols=_AXES, outputCol="features"), spread * _GRID_STEP
+    cells = points.groupBy(*[F.floor(F.col(axis) / step) for axis in _AXES])
     weighted = cells.agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in _AXES])
     grid = checkpoint(assembler.transform(weighted.select("weight", *_AXES)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=_MAX_ITERATIONS, tol=_GRID_STEP / 5).fit(grid)
+        return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=_MAX_ITERATIONS, tol=step / 2).fit(grid)
 
     best = min(run_together(spark, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(points)).select("Id", *_AXES, F.col("prediction").alias("segment"))

@@ -1,4 +1,4 @@
-"""Valuing apartments: a hedonic regression of the asking price."""
+"""Valuing apartments: a hedonic regression of the asking price per square metre."""
 
 from datetime import date
 
@@ -11,15 +11,20 @@ from flatsift.models.features import HOLDOUT_FROM, TARGET, TERMS, category, clam
 from flatsift.operators.standardize import rooms
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
-from flatsift.sources.tables import resolve_target
+from flatsift.sources.tables import Table, resolve_target
 
-PRICE_MODEL = "models/asking_price"
+# The model has two parts: each offer type's price level, and a regression of the deviation from it.
+PRICE_LEVELS = "models/asking_price/levels"
+PRICE_REGRESSION = "models/asking_price/regression"
 
 _OFFERS = ("rent", "sale")
+_VOCABULARIES = {TERMS: 700, "words": 100}
 # The price trend may bend this many years before the end of the training data.
 _TREND_KNOTS = (1.5, 2.5, 3.5, 10.0)
-# Training prices are clipped to these quantiles, so that typing slips cannot drag the fit.
-_CLIPPED_TO = (0.005, 0.995)
+# In interquartile ranges beyond the quartiles. Training prices are clipped there, so that slips cannot drag the fit.
+_FENCE = 1.0
+# No value lies further than this from its offer type's level, in log units.
+_MAX_DEVIATION = 3.0
 
 
 def predict_asking_price(
@@ -32,27 +37,45 @@ def predict_asking_price(
 ) -> DataFrame:
     """Learn apartment prices from size, layout, place, date and text, and value the listings from `holdout_from`.
 
-    The model is saved as `models/asking_price` and the reloaded copy does the valuing. An offer type that
-    has no earlier listings gets no value.
+    The model is saved under `models/asking_price` and the reloaded copy does the valuing. An offer type
+    that has no earlier listings gets no value.
     """
-    numbers = _numbers(holdout_from)
-    apartments = Market(spark, folder, settings).apartments.withColumns({**numbers, TERMS: _terms()})
-    apartments = checkpoint(apartments.select("Id", "Date", "offerType", "Price", "livingArea", TERMS, *numbers))
+    target, numbers = resolve_target(spark, target), _numbers(holdout_from)
+    # The empty word keeps the vocabulary from being empty when all descriptions are.
+    features = {**numbers, TERMS: _terms(), "words": F.array_union(words("Description"), F.lit([""]))}
+    apartments = Market(spark, folder, settings).apartments.withColumns(features)
+    apartments = checkpoint(apartments.select("Id", "Date", "offerType", "Price", "livingArea", *features))
     is_scored = F.col("Date") >= holdout_from
-    training = apartments.where(~is_scored).withColumn(TARGET, F.log(F.col("Price") / F.col("livingArea")))
-    offers = training.groupBy("offerType").agg(F.count("*"), F.percentile_approx(TARGET, _CLIPPED_TO)).collect()
-
-    scored, predicted = apartments.where(is_scored), F.lit(None).cast("double")
-    if offers:
-        path = f"{resolve_target(spark, target)}/{PRICE_MODEL}"
-        ranges = {offer: limits for offer, _, limits in offers}
-        clipped = training.withColumn(TARGET, _clip(F.col(TARGET), ranges))
-        fit_ridge(clipped, list(numbers), size=sum(size for _, size, _ in offers)).write().overwrite().save(path)
-        scored = PipelineModel.load(path).transform(scored)
-        predicted = F.exp(_clip(F.col("prediction"), ranges, margin=1.0)) * F.col("livingArea")
+    training, scored = apartments.where(~is_scored), apartments.where(is_scored)
+
+    predicted = F.lit(None).cast("double")
+    if size := training.count():
+        _train(training, list(numbers), size, target)
+        scored = _with_levels(PipelineModel.load(f"{target}/{PRICE_REGRESSION}").transform(scored), target)
+        deviation = clamp(F.col("prediction"), -_MAX_DEVIATION, _MAX_DEVIATION)
+        predicted = F.exp(F.col("level") + deviation) * F.col("livingArea")
     return scored.select("Id", "offerType", "Price", predicted.alias("predicted_price"))
 
 
+def _train(training: DataFrame, numbers: list[str], size: int, target: str) -> None:
+    log_price = F.log(F.col("Price") / F.col("livingArea"))
+    quartiles = F.percentile_approx(log_price, (0.25, 0.5, 0.75))
+    margin = _FENCE * (quartiles[2] - quartiles[0])
+    levels = training.groupBy("offerType").agg(
+        quartiles[1].alias("level"), (quartiles[0] - margin).alias("low"), (quartiles[2] + margin).alias("high")
+    )
+    Table(training.sparkSession, target, PRICE_LEVELS).replace(levels)
+
+    deviation = clamp(log_price, F.col("low"), F.col("high")) - F.col("level")
+    regression = fit_ridge(_with_levels(training, target).withColumn(TARGET, deviation), _VOCABULARIES, numbers, size)
+    regression.write().overwrite().save(f"{target}/{PRICE_REGRESSION}")
+
+
+def _with_levels(apartments: DataFrame, target: str) -> DataFrame:
+    """Cleaning admits two offer types, so the broadcast table has at most two rows."""
+    return apartments.join(F.broadcast(Table(apartments.sparkSession, target, PRICE_LEVELS).read()), "offerType", "left")
+
+
 def _numbers(holdout_from: date) -> dict[str, Column]:
     """Log area and a piecewise linear trend, separately for rents and sales."""
     years = F.datediff("Date", F.lit(holdout_from)) / 365.25
@@ -66,7 +89,7 @@ def _numbers(holdout_from: date) -> dict[str, Column]:
 
 
 def _terms() -> Column:
-    categories = F.array(
+    return F.array(
         category("offer", "offerType"),
         category("currency", "Currency"),
         category("rooms", rooms()),
@@ -75,14 +98,3 @@ def _terms() -> Column:
         category("district", F.lower("District")),
         category("town", F.lower(F.trim("City"))),
     )
-    return F.array_union(categories, words("Description"))
-
-
-def _clip(value: Column, ranges: dict[str, list[float]], margin: float = 0.0) -> Column:
-    """`value` held within its offer type's range; null for an offer type without one."""
-    return F.coalesce(
-        *[
-            F.when(F.col("offerType") == offer, clamp(value, low - margin, high + margin))
-            for offer, (low, high) in ranges.items()
-        ]
-    )

@@ -1 +1,5 @@
-"""The cleaning rules, each a function from DataFrames to a DataFrame. None of them reads or stores a table."""
+"""The cleaning rules, each a function from DataFrames to a DataFrame. None of them reads or stores a table.
+
+Building a column expression takes many calls into the JVM, and streams build theirs for every batch. The
+larger expressions are therefore cached; they are immutable and hold no data.
+"""

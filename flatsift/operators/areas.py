@@ -4,6 +4,9 @@ Comparisons use the area as written and the result is stored rounded, so a repai
 without changing it.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ TEXT_AREAS = {
     "extracted_area_first": ("Description", FIRST_AREA),
 }
 REPAIRS = ("oversized", "undersized", "layout")
-_EXEMPTABLE_REPAIRS = ("undersized", "layout")
+EXEMPTABLE_REPAIRS = ("undersized", "layout")
 
 
 def is_missing(area: Column) -> Column:
@@ -34,13 +37,9 @@ def with_plain_spaces(listings: DataFrame) -> DataFrame:
     return listings.withColumns({name: plain_spaces(F.col(name)) for name in ("Title", "Description")})
 
 
-def with_text_areas(listings: DataFrame, wanted: dict[str, Column] | None = None, strict: bool = False) -> DataFrame:
-    """Add the `TEXT_AREAS`. `wanted` may limit the search of a text column to the rows that meet a condition."""
-    found = {
-        name: F.when((wanted or {}).get(text, F.lit(True)), area_text(F.col(text), pattern))
-        for name, (text, pattern) in TEXT_AREAS.items()
-    }
-    return with_columns_once(listings.withColumns(found), {name: area_value(F.col(name), strict) for name in found})
+def with_text_areas(listings: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the `TEXT_AREAS` of every listing, unrounded."""
+    return with_columns_once(listings.withColumns(_area_texts()), _area_values(strict))
 
 
 def fill_areas(listings: DataFrame, settings: Settings) -> DataFrame:
@@ -49,24 +48,31 @@ def fill_areas(listings: DataFrame, settings: Settings) -> DataFrame:
     Adds `declared_area`, `area_origin` and the `TEXT_AREAS`. Most listings declare an ordinary area that
     no rule will question, so their text is not searched and their text areas are null.
     """
-    declared = F.col("livingArea")
-    lowest_upper_limit = min(settings.oversized_above, settings.layout_above)
-    repairable = is_apartment() & ((declared <= settings.undersized_at_most) | (declared > lowest_upper_limit))
-    wanted = {"Title": is_missing(declared), "Description": is_missing(declared) | repairable}
+    searched = listings.withColumns(_area_texts_if_needed(settings))
+    return with_columns_once(with_columns_once(searched, _area_values(settings.strict_areas)), _filled_area())
 
-    candidates = {
-        "declared": declared,
-        "title": round_to_whole(F.col("extracted_area")),
-        "description": round_to_whole(F.col("extracted_area_d")),
+
+def repair_areas(filled: DataFrame, exemptions: DataFrame, settings: Settings) -> DataFrame:
+    """Apply the three `REPAIRS` in order to the result of `fill_areas`; each sees the previous one's area.
+
+    Adds a trail: a flag per repair, `area_before`, `area_after_oversized` and `area_after_undersized`. The
+    `exemptions` grow with the listings, so they are joined without a broadcast hint, on unique ids.
+    """
+    flags = {f"_exempt_{name}": F.bool_or(F.col("repair_name") == name) for name in EXEMPTABLE_REPAIRS}
+    exempt = exemptions.groupBy(F.col("id").alias("Id")).agg(*[flag.alias(name) for name, flag in flags.items()])
+    rows = filled.join(exempt, "Id", "left").withColumnRenamed("livingArea", "area_before")
+    for repair in _repair_steps(settings):
+        rows = with_columns_once(rows, repair)
+    return rows.withColumnRenamed("area_after_layout", "livingArea").drop(*flags)
+
+
+def repair_conditions(settings: Settings) -> dict[str, Column]:
+    """For each repair, whether it matches a listing unless that is exempt, in terms of the trail columns."""
+    return {
+        "oversized": is_oversized(F.col("area_before"), settings),
+        "undersized": _is_undersized(F.col("area_after_oversized"), settings),
+        "layout": _contradicts_layout(F.col("area_after_undersized"), settings),
     }
-    return with_columns_once(
-        with_text_areas(listings, wanted, settings.strict_areas),
-        {
-            "declared_area": declared,
-            "livingArea": F.coalesce(*[F.when(area != 0, area) for area in candidates.values()]),
-            "area_origin": F.coalesce(*[F.when(area != 0, origin) for origin, area in candidates.items()]),
-        },
-    )
 
 
 def is_oversized(area: Column, settings: Settings) -> Column:
@@ -83,29 +89,53 @@ def _is_undersized(area: Column, settings: Settings) -> Column:
 def _contradicts_layout(area: Column, settings: Settings) -> Column:
     """A large apartment whose description names a smaller area that the layout in its title could have."""
     described, title = F.col("extracted_area_d"), F.col("Title")
-    fits_layout = (described > settings.large_layout_min_area) | ~contains_any(
-        plain_spaces(title), settings.large_layouts
-    )
-    return is_apartment() & (area > settings.layout_above) & (described < area) & title.isNotNull() & fits_layout
+    is_large_layout = contains_any(plain_spaces(title), settings.large_layouts)
+    fits_layout = title.isNotNull() & ((described > settings.large_layout_min_area) | ~is_large_layout)
+    return is_apartment() & (area > settings.layout_above) & (described < area) & fits_layout
 
 
-def repair_areas(filled: DataFrame, exemptions: DataFrame, settings: Settings) -> DataFrame:
-    """Apply the three `REPAIRS` in order to the result of `fill_areas`; each sees the previous one's area.
+@cache
+def _area_texts() -> Mapping[str, Column]:
+    return {name: area_text(F.col(text), pattern) for name, (text, pattern) in TEXT_AREAS.items()}
 
-    Adds the trail `area_before`, a flag per repair and `area_after_<repair>`. The hand-kept `exemptions`
-    grow with the listings, so they are joined without a broadcast hint; ids are unique on both sides.
-    """
-    exempt = exemptions.groupBy(F.col("id").alias("Id")).agg(
-        *[F.bool_or(F.col("repair_name") == name).alias(f"_exempt_{name}") for name in _EXEMPTABLE_REPAIRS]
-    )
-    rows = filled.join(exempt, "Id", "left").withColumn("area_before", F.col("livingArea"))
-
-    area, described = F.col("livingArea"), round_to_whole(F.col("extracted_area_d"))
-    for name, condition in zip(REPAIRS, (is_oversized, _is_undersized, _contradicts_layout), strict=True):
-        matches = condition(area, settings).eqNullSafe(True)
-        if name in _EXEMPTABLE_REPAIRS:
+
+@cache
+def _area_texts_if_needed(settings: Settings) -> Mapping[str, Column]:
+    declared = F.col("livingArea")
+    lowest_upper_limit = min(settings.oversized_above, settings.layout_above)
+    repairable = is_apartment() & ((declared <= settings.undersized_at_most) | (declared > lowest_upper_limit))
+    needed = {"Title": is_missing(declared), "Description": is_missing(declared) | repairable}
+    return {name: F.when(needed[text], _area_texts()[name]) for name, (text, _) in TEXT_AREAS.items()}
+
+
+@cache
+def _area_values(strict: bool) -> Mapping[str, Column]:
+    return {name: area_value(F.col(name), strict) for name in TEXT_AREAS}
+
+
+@cache
+def _filled_area() -> Mapping[str, Column]:
+    candidates = {
+        "declared": F.col("livingArea"),
+        "title": round_to_whole(F.col("extracted_area")),
+        "description": round_to_whole(F.col("extracted_area_d")),
+    }
+    return {
+        "declared_area": candidates["declared"],
+        "livingArea": F.coalesce(*[F.when(area != 0, area) for area in candidates.values()]),
+        "area_origin": F.coalesce(*[F.when(area != 0, origin) for origin, area in candidates.items()]),
+    }
+
+
+@cache
+def _repair_steps(settings: Settings) -> tuple[Mapping[str, Column], ...]:
+    """For each repair, its flag and the area after it."""
+    steps, area = [], F.col("area_before")
+    for name, condition in repair_conditions(settings).items():
+        matches = condition.eqNullSafe(True)
+        if name in EXEMPTABLE_REPAIRS:
             matches &= ~F.col(f"_exempt_{name}").eqNullSafe(True)
-        repaired = F.when(F.col(name), described).otherwise(area)
-        rows = rows.withColumn(name, matches).withColumns({"livingArea": repaired, f"area_after_{name}": repaired})
-    final = with_columns_once(rows, {name: F.col(name) for name in (*REPAIRS, "livingArea")})
-    return final.drop(*[f"_exempt_{name}" for name in _EXEMPTABLE_REPAIRS])
+        repaired = F.when(matches, round_to_whole(F.col("extracted_area_d"))).otherwise(area)
+        steps.append({name: matches, f"area_after_{name}": repaired})
+        area = F.col(f"area_after_{name}")
+    return tuple(steps)

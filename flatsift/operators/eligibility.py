@@ -37,17 +37,22 @@ def is_located() -> Column:
     return (F.col("City") != "") & (F.col("District") != "") & (F.col("Region") != NOT_RECOGNIZED)
 
 
-def ineligibility(settings: Settings) -> Column:
-    """The name of the first condition that a listing with a `Region` fails; null if it is eligible."""
-    conditions = {
+def failures(settings: Settings) -> dict[str, Column]:
+    """The ways in which a listing with a `Region` can be ineligible, in order. Each is true or false."""
+    passes = {
         "bad_date": F.col("Date").isNotNull(),
-        "too_old": is_recent(settings),
+        "too_old": F.col("Date").isNull() | is_recent(settings),
         "offer_or_price": reaches_price_floor(settings),
         "property_type": is_residential(settings),
         "description": is_whole_home(settings),
         "location": is_located(),
     }
-    return F.coalesce(*[F.when(~passes.eqNullSafe(True), name) for name, passes in conditions.items()])
+    return {name: ~condition.eqNullSafe(True) for name, condition in passes.items()}
+
+
+def ineligibility(settings: Settings) -> Column:
+    """The name of the first of `failures` that applies; null for an eligible listing."""
+    return F.coalesce(*[F.when(fails, name) for name, fails in failures(settings).items()])
 
 
 def located_homes(raw: DataFrame, rules: RegionRules, settings: Settings) -> DataFrame:

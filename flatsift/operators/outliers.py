@@ -1,5 +1,7 @@
 """The last rules: areas and prices too extreme to be true, and the price per square metre."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,28 +12,32 @@ from flatsift.settings import PriceCeiling, Settings
 REJECTIONS = ("no_area", "tiny", "huge", "overpriced_sale", "overpriced_rent")
 
 
-def unit_price() -> Column:
-    """The whole price per square metre; null without an area."""
-    return rounded_quotient(F.col("Price"), F.col("livingArea"))
-
-
-def _is_overpriced(offer: str, ceiling: PriceCeiling) -> Column:
-    price, cramped = F.col("Price"), F.col("livingArea") < ceiling.spacious_from
-    too_dear = (price > ceiling.ordinary) & (cramped | (price > ceiling.spacious))
-    return is_apartment() & (F.col("offerType") == offer) & too_dear
-
-
 def assess(repaired: DataFrame, settings: Settings) -> DataFrame:
     """Add `PricePerM2`, and as `rejection` the first of `REJECTIONS` that applies, or null. No row is dropped.
 
     Limits apply to the bare price in any currency, and only apartments have upper limits.
     """
+    return repaired.withColumns({"PricePerM2": unit_price(), "rejection": _rejection(settings)})
+
+
+@cache
+def unit_price() -> Column:
+    """The whole price per square metre; null without an area."""
+    return rounded_quotient(F.col("Price"), F.col("livingArea"))
+
+
+@cache
+def _rejection(settings: Settings) -> Column:
     area = F.col("livingArea")
-    rejection = (
+    return (
         F.when(area.isNull(), "no_area")
         .when(area < settings.min_area, "tiny")
         .when(is_apartment() & (area > settings.max_apartment_area), "huge")
         .when(_is_overpriced("sale", settings.sale_ceiling), "overpriced_sale")
         .when(_is_overpriced("rent", settings.rent_ceiling), "overpriced_rent")
     )
-    return repaired.withColumns({"PricePerM2": unit_price(), "rejection": rejection})
+
+
+def _is_overpriced(offer: str, ceiling: PriceCeiling) -> Column:
+    limit = F.when(F.col("livingArea") >= ceiling.spacious_from, ceiling.spacious).otherwise(ceiling.ordinary)
+    return is_apartment() & (F.col("offerType") == offer) & (F.col("Price") > limit)

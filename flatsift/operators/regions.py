@@ -5,6 +5,7 @@ with the lowest (priority, rule_id) wins, so an early region's fragment beats a
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -51,17 +52,18 @@ class RegionRules:
         """Add as `name` the `field` of the first matching rule among those of the given `kinds`."""
         folded = listings.withColumn("_address", F.lower("Address"))
         if self.is_inline:
-            matched = _case_expression([rule for rule in self._ordered if rule.match_on in kinds], field)
+            matched = _case_expression(tuple(rule for rule in self._ordered if rule.match_on in kinds), field)
         elif listings.isStreaming:
             raise ValueError("too many region rules to apply to a stream")
         else:
             folded = _with_joined_rules(folded, self.table.where(F.col("match_on").isin(*kinds)), field)
             matched = F.least("_district_rule", "_address_rule")[field]
         labelled = with_columns_once(folded, {name: F.coalesce(matched, F.lit(default))})
-        return labelled.select(*[column for column in listings.columns if column != name], name)
+        return labelled.drop("_address", "_district_rule", "_address_rule")
 
 
-def _case_expression(rules: Sequence[Row], field: str) -> Column:
+@lru_cache(maxsize=16)
+def _case_expression(rules: tuple[Row, ...], field: str) -> Column:
     """One branch for each run of consecutive rules that give the same answer."""
     case = F.when(F.lit(False), F.lit(None).cast("string"))
     for answer, run in groupby(rules, key=lambda rule: rule[field]):
@@ -96,4 +98,5 @@ def _with_joined_rules(listings: DataFrame, rules: DataFrame, field: str) -> Dat
         .groupBy(address)
         .agg(F.min("rule").alias("_address_rule"))
     )
-    return lookup_join(lookup_join(listings, by_district, ["District"], "left"), by_address, ["_address"], "left")
+    joined = lookup_join(lookup_join(listings, by_district, ["District"], "left"), by_address, ["_address"], "left")
+    return joined.select(*listings.columns, "_district_rule", "_address_rule")

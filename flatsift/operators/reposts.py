@@ -1,6 +1,7 @@
 """Reposts: the same offer advertised again within a year, usually under a new id."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from flatsift.functions.text import or_empty
 FINGERPRINT = "calculated"
 
 
+@cache
 def fingerprint() -> Column:
     """The text that a listing shares with its reposts. Null counts as '', and all else is compared exactly."""
     parts = [

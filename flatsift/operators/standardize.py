@@ -1,5 +1,8 @@
 """From the scraper's all-text columns to named, typed ones."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ def raw_price() -> Column:
     return parse_whole_number(F.col("data_pricetotal"))
 
 
-def standard_columns() -> dict[str, Column]:
+@cache
+def standard_columns() -> Mapping[str, Column]:
     """Each standard column in terms of the raw ones."""
     district = F.trim("data_district")
     return {

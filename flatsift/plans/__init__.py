@@ -1,5 +1,6 @@
 """The operators wired to a delivery, in order: what every job, report and analysis starts from."""
 
+from flatsift.plans.market import query_tables
 from flatsift.plans.steps import (
     assign_region,
     dedupe_listings,
@@ -16,4 +17,5 @@ __all__ = [
     "extract_text_areas",
     "fill_missing_area",
     "repair_apartment_area",
+    "query_tables",
 ]

@@ -92,7 +92,12 @@ class Cleaning:
         """Apply the rules that precede deduplication to any raw rows."""
         return eligible_listings(raw, self.rules, self.settings)
 
+    def clean_year(self, raw: DataFrame, year: int) -> DataFrame:
+        """Clean just the raw rows posted in `year`. It is part of the fingerprint, so other years cannot matter."""
+        return self.finish(keep_newest(self.select_eligible(raw.where(F.col("createdat").startswith(f"{year:04d}-")))))
+
     def repair_and_assess(self, filled: DataFrame) -> DataFrame:
+        """Apply the repairs and the outlier rules to any filled listings, without dropping one."""
         return assess(repair_areas(filled, self.exemptions, self.settings), self.settings)
 
     def finish(self, deduplicated: DataFrame) -> DataFrame:

@@ -58,3 +58,12 @@ class Market:
 
     def _stored(self, name: str) -> DataFrame:
         return Table(self.spark, self.folder, name).read()
+
+
+def query_tables(spark: SparkSession, folder: str, *, sql: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run a Spark SQL query of your own over `main_table`, `salary_table` and `InflationRate_Table`."""
+    market = Market(spark, folder, settings)
+    views = {MAIN_TABLE: market.listings, SALARY_TABLE: market.salaries, INFLATION_TABLE: market.inflation}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -29,6 +29,8 @@ from flatsift.reports.review import (
 )
 from flatsift.reports.rule_effects import (
     area_extraction_accuracy,
+    audit_repair_exemptions,
+    eligibility_rule_overlap,
     price_floor_sensitivity,
     residual_duplicates,
     room_filter_impact,
@@ -55,6 +57,8 @@ __all__ = [
     "portal_scrape_gaps",
     "approx_frequent_addresses",
     "approx_distinct_offers",
+    "eligibility_rule_overlap",
+    "audit_repair_exemptions",
     "room_filter_impact",
     "area_extraction_accuracy",
     "price_floor_sensitivity",

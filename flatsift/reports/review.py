@@ -80,7 +80,8 @@ def report_listings_on_date(
     spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, day: str = SPOT_CHECK_DAY
 ) -> DataFrame:
     """A spot check of the finished table: the apartments posted on `day`, given as yyyy-mm-dd."""
-    return _listings_on_date(Cleaning(spark, folder, settings), day)
+    cleaning, posted = Cleaning(spark, folder, settings), date.fromisoformat(day)
+    return _apartments_posted(cleaning.clean_year(cleaning.raw, posted.year), posted)
 
 
 def _duplicates(cleaning: Cleaning) -> DataFrame:
@@ -135,8 +136,12 @@ def _overpriced_rents(cleaning: Cleaning) -> DataFrame:
     return _rejected(cleaning, "overpriced_rent", CLEAN_COLUMNS).orderBy("Price", "Id")
 
 
-def _listings_on_date(cleaning: Cleaning, day: str = SPOT_CHECK_DAY) -> DataFrame:
-    return cleaning.cleaned.where(is_apartment() & (F.col("Date") == date.fromisoformat(day)))
+def _listings_on_date(cleaning: Cleaning) -> DataFrame:
+    return _apartments_posted(cleaning.cleaned, date.fromisoformat(SPOT_CHECK_DAY))
+
+
+def _apartments_posted(cleaned: DataFrame, day: date) -> DataFrame:
+    return cleaned.where(is_apartment() & (F.col("Date") == day))
 
 
 def _area_evidence(listings: DataFrame, area: str, further: Sequence[str]) -> DataFrame:

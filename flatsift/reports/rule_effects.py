@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatsift.distributed.lookup import lookup_join
 from flatsift.distributed.medians import summarize
 from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.numbers import round_to_whole
-from flatsift.functions.text import mentions_any, or_empty
-from flatsift.operators.areas import TEXT_AREAS, fill_areas, with_text_areas
-from flatsift.operators.eligibility import is_whole_home, located_homes, reaches_price_floor
+from flatsift.functions.text import any_of, mentions_any, or_empty
+from flatsift.operators.areas import EXEMPTABLE_REPAIRS, TEXT_AREAS, fill_areas, repair_conditions, with_text_areas
+from flatsift.operators.eligibility import failures, is_whole_home, located_homes, reaches_price_floor
 from flatsift.operators.reposts import FINGERPRINT, keep_newest, recency, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
 from flatsift.plans.market import Market
@@ -22,6 +22,51 @@ from flatsift.settings import DEFAULTS, Settings
 ROOM_PHRASES = ("pronájem pokoj", "pronájem, pokoj", "pronájem,pokoj", "pronájem - pokoj")
 
 
+def eligibility_rule_overlap(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many raw rows fail each eligibility rule, and how many fail no other: the gain from dropping that rule."""
+    rules = failures(settings)
+    flags = [fails.alias(name) for name, fails in rules.items()]
+    combinations = Cleaning(spark, folder, settings).placed.groupBy(*flags).count()
+    fails_one = sum(F.col(name).cast("int") for name in rules) == 1
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    totals = [
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            rows_where(F.col(name)).alias("failing_rows"),
+            rows_where(F.col(name) & fails_one).alias("failing_only_this"),
+        )
+        for name in rules
+    ]
+    return combinations.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def audit_repair_exemptions(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which entries of the hand-kept exemption list hold off a repair, and why the others can be struck.
+
+    For those "in_effect", `declined_area` is the area that the repair would have set.
+    """
+    cleaning, conditions, repair = Cleaning(spark, folder, settings), repair_conditions(settings), F.col("repair_name")
+    entries = cleaning.exemptions.withColumnRenamed("id", "Id").distinct()
+    known = lookup_join(cleaning.raw.select(F.col("id").alias("Id")), entries.select("Id"), ["Id"], "left_semi")
+    status = (
+        F.when(~repair.isin(*EXEMPTABLE_REPAIRS), "unknown_repair")
+        .when(F.col("is_known").isNull(), "unknown_listing")
+        .when(F.col("livingArea").isNull(), "removed_earlier")
+        .when(any_of((repair == name) & conditions[name] for name in EXEMPTABLE_REPAIRS), "in_effect")
+        .otherwise("not_needed")
+    )
+    declined_area = F.when(F.col("status") == "in_effect", round_to_whole(F.col("extracted_area_d")))
+    return (
+        entries.join(known.distinct().withColumn("is_known", F.lit(True)), "Id", "left")
+        .join(cleaning.assessed, "Id", "left")
+        .withColumn("status", status)
+        .select("Id", repair, "status", "livingArea", declined_area.alias("declined_area"))
+    )
+
+
 def room_filter_impact(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How many otherwise eligible listings the room filter removes, and at what prices.
 

@@ -14,6 +14,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which the parser then swallows.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the parser from rewriting carriage returns inside values.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

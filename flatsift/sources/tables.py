@@ -112,24 +112,41 @@ class Table:
     def replace_partition(self, value: int, rows: DataFrame) -> Self:
         """Replace one partition by those of `rows` that belong in it. No other file is touched."""
         _, partitioning = self._layout()
-        (level,) = partitioning
-        rows = checkpoint(_with_folders(rows, partitioning).where(F.col(level) == value))
+        rows = checkpoint(_with_folders(rows, partitioning).where(F.col(self._level()) == value))
         self._swap_in(rows, emptied=[value] if rows.isEmpty() else [])
         return self
 
-    def merge(self, delete: DataFrame, insert: DataFrame | None = None) -> int:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in."""
+        _, partitioning = self._layout()
+        return [value for (value,) in _with_folders(rows, partitioning).select(self._level()).distinct().collect()]
+
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """Like `read_with_folders`, for some partitions only."""
+        return self.read_with_folders().where(F.col(self._level()).isin(list(values)))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Store checkpointed `rows` in place of all rows with the same `key`, which must decide the partition."""
+        if partitions := self.partitions_of(rows):
+            _, partitioning = self._layout()
+            stored = self.read_partitions(partitions)
+            kept = Lookup(rows.select(*key), is_stored=True).join_to(stored, key, "left_anti")
+            self._swap_in(_with_folders(rows, partitioning).unionByName(kept))
+        return self
+
+    def merge(self, delete: DataFrame, insert: DataFrame | None = None, within: Sequence[int] | None = None) -> int:
         """Delete the rows whose key is in `delete`, add `insert`, and return how many rows were deleted.
 
-        The columns of `delete` are the key. Only partitions that lose or gain a row are rewritten. If
-        `delete` includes the keys of `insert`, repeating the merge changes nothing.
+        The columns of `delete` are the key. Only partitions that lose or gain a row are rewritten; to find
+        them, the keys of the partitions `within`, by default all, are scanned. If `delete` includes the keys
+        of `insert`, repeating the merge changes nothing.
         """
-        _, partitioning = self._layout()
-        (level,) = partitioning
-        stored = self.read_with_folders()
-        doomed_keys = Lookup(delete.distinct().withColumn("_doomed", F.lit(True)))
+        level, (_, partitioning) = self._level(), self._layout()
+        stored = self.read_with_folders() if within is None else self.read_partitions(within)
+        doomed = Lookup(delete.distinct().withColumn("_doomed", F.lit(True)))
         added = stored.limit(0) if insert is None else checkpoint(_with_folders(insert, partitioning))
 
-        marked = doomed_keys.join_to(stored.select(level, *delete.columns), delete.columns, "left")
+        marked = doomed.join_to(stored.select(level, *delete.columns), delete.columns, "left")
         effects = (
             marked.select(level, F.when(F.col("_doomed"), "deleted").otherwise("kept").alias("effect"))
             .unionByName(added.select(level, F.lit("added").alias("effect")))
@@ -138,17 +155,24 @@ class Table:
         )
         touched = effects.where(F.col("deleted") + F.col("added") > 0).collect()
         if touched:
-            affected = stored.where(F.col(level).isin([partition[level] for partition in touched]))
+            affected = self.read_partitions([partition[level] for partition in touched])
             self._swap_in(
-                doomed_keys.join_to(affected, delete.columns, "left_anti").select(*stored.columns).unionByName(added),
+                added.unionByName(doomed.join_to(affected, delete.columns, "left_anti")),
                 emptied=[partition[level] for partition in touched if partition.kept + partition.added == 0],
             )
         return sum(partition.deleted for partition in touched)
 
+    def _level(self) -> str:
+        _, partitioning = self._layout()
+        if len(partitioning) != 1:
+            raise ValueError(f"{self.path} needs exactly one folder level to be changed in place")
+        return next(iter(partitioning))
+
     def _swap_in(self, rows: DataFrame, emptied: Sequence[int] = ()) -> None:
         """Overwrite the partitions that `rows` fall in, and the `emptied` ones, which that would miss."""
-        _, (level,) = self._layout()
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=level)
+        level = self._level()
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=level)
         for value in emptied:
             self._no_rows(rows.drop(level).schema).write.mode("overwrite").parquet(f"{self.path}/{level}={value}")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.dates import utc_date
 from flatsift.operators.changes import DELETE, price_events
 from flatsift.plans.cleaning import Cleaning
@@ -29,7 +30,12 @@ def follow_listing_states(feed: DataFrame, target: str | None) -> Table:
     )
     table = Table(feed.sparkSession, target, LISTING_STATES_TABLE)
     table.create_if_absent(states.schema, by_year_of("last_changed_at"))
-    return apply_until_caught_up(states, table, lambda updated: table.merge(delete=updated.select("id"), insert=updated))
+
+    def apply(batch: DataFrame) -> None:
+        updated = checkpoint(batch)
+        table.merge(delete=updated.select("id"), insert=updated)
+
+    return apply_until_caught_up(states, table, apply)
 
 
 def follow_quick_withdrawals(arrivals: DataFrame, feed: DataFrame, cleaning: Cleaning, target: str | None) -> Table:

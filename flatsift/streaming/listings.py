@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatsift import schemas
-from flatsift.distributed.lookup import lookup_join
+from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint
 from flatsift.operators.reposts import FINGERPRINT, keep_newest, recency, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
@@ -44,16 +44,16 @@ def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str |
     main.create_if_absent(schemas.CLEAN_LISTINGS, BY_POSTING_YEAR)
 
     def apply(batch: DataFrame) -> None:
-        rivals = leaders.read().select(FINGERPRINT, recency().alias("rival"))
-        rivals = lookup_join(rivals, with_fingerprint(batch).select(FINGERPRINT).distinct(), [FINGERPRINT], "left_semi")
-        challengers = keep_newest(batch).join(rivals, FINGERPRINT, "left")
-        winners = checkpoint(challengers.where(F.col("rival").isNull() | (recency() < F.col("rival"))))
+        challengers = checkpoint(keep_newest(batch))
+        years = leaders.partitions_of(challengers)
+        rivals = leaders.read_partitions(years).select(FINGERPRINT, recency().alias("rival"))
+        rivals = Lookup(challengers.select(FINGERPRINT), is_stored=True).join_to(rivals, [FINGERPRINT], "left_semi")
+        contests = challengers.join(rivals, FINGERPRINT, "left")
+        winners = checkpoint(contests.where(F.col("rival").isNull() | (recency() < F.col("rival"))))
         # The leaders go last: if the job stops in between, the replayed batch finds the same winners.
-        main.merge(
-            delete=winners.select(F.explode(F.array("Id", "rival.Id")).alias("Id")),
-            insert=cleaning.finish(winners.drop("rival")),
-        )
-        leaders.merge(delete=winners.select(FINGERPRINT), insert=winners.select(FINGERPRINT, "Date", "Id"))
+        displaced = winners.select(F.explode(F.array("Id", "rival.Id")).alias("Id"))
+        main.merge(delete=displaced, insert=cleaning.finish(winners), within=years)
+        leaders.upsert(winners.select(FINGERPRINT, "Date", "Id"), [FINGERPRINT])
 
     return apply_until_caught_up(eligible, main, apply)
 
@@ -69,7 +69,7 @@ def follow_weekly_supply(arrivals: DataFrame, cleaning: Cleaning, target: str |
         F.max("Price").alias("max_price"),
     )
     table = Table(cleaning.spark, target, WEEKLY_SUPPLY_TABLE).create_if_absent(weeks.schema, by_year_of("week_start"))
-    return apply_until_caught_up(weeks, table, lambda updated: table.merge(delete=updated.select(keys), insert=updated))
+    return apply_until_caught_up(weeks, table, lambda updated: table.upsert(checkpoint(updated), keys))
 
 
 def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
@@ -83,7 +83,7 @@ def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str
     columns = offers.select(FINGERPRINT, F.inline("spans")).schema
     table = Table(cleaning.spark, target, REPOST_SESSIONS_TABLE).create_if_absent(columns, by_year_of("first_date"))
     return apply_until_caught_up(
-        offers, table, lambda updated: table.merge(delete=updated.select(FINGERPRINT), insert=_sessions(updated))
+        offers, table, lambda updated: table.upsert(checkpoint(_sessions(updated)), [FINGERPRINT])
     )
 
 

@@ -9,7 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatsift.distributed.scratch import checkpoint
 from flatsift.session import overridden
 from flatsift.sources.delivery import input_path, read_input
 from flatsift.sources.tables import Table
@@ -40,8 +39,11 @@ def append_until_caught_up(rows: DataFrame, table: Table) -> Table:
 
 
 def apply_until_caught_up(rows: DataFrame, table: Table, apply: Callable[[DataFrame], object]) -> Table:
-    """Call `apply` with each batch's new or updated rows. A batch may be replayed, so it must be repeatable."""
-    _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(checkpoint(batch))), table)
+    """Call `apply` with each batch's new or updated rows.
+
+    It must read them exactly once, as reading updates the state, and be safe to repeat after a failure.
+    """
+    _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), table)
     return table
 
 
