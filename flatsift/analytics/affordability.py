@@ -1,12 +1,12 @@
 """Prices set against wages and inflation. Currency is ignored, as it is in cleaning.
 
-Wages and price levels have one row per region and year, or per month, so Spark broadcasts them by itself.
 A period without a figure gives null; no neighbouring period stands in for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatsift.distributed.lookup import lookup_join
 from flatsift.distributed.medians import summarize
 from flatsift.operators.economy import with_price_level
 from flatsift.operators.standardize import with_year
@@ -20,7 +20,7 @@ def enrich_wages_and_inflation(spark: SparkSession, folder: str, *, settings: Se
     """Each cleaned listing's price in constant money and in monthly wages of its region."""
     market = Market(spark, folder, settings)
     listings = with_price_level(with_year(market.listings), market.inflation, "Date")
-    return listings.join(market.wages, _REGION_YEAR, "left").select(
+    return lookup_join(listings, market.wages, _REGION_YEAR, "left").select(
         "Id",
         "Date",
         "Region",
@@ -52,7 +52,8 @@ def purchase_affordability(spark: SparkSession, folder: str, *, settings: Settin
 def rent_burden(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of the regional wage that the median apartment rent takes, and what 30% of that wage rents."""
     market, wage = Market(spark, folder, settings), F.col("wage")
-    rentals = with_year(market.apartments.where(F.col("offerType") == "rent")).join(market.wages, _REGION_YEAR, "left")
+    rentals = with_year(market.apartments.where(F.col("offerType") == "rent"))
+    rentals = lookup_join(rentals, market.wages, _REGION_YEAR, "left")
     affordable_area = F.when(10 * F.col("Price") <= 3 * wage, F.col("livingArea"))
     return summarize(rentals, [*_REGION_YEAR, "wage"], rent=F.col("Price"), area=affordable_area).select(
         *_REGION_YEAR,

@@ -69,7 +69,7 @@ def repeat_listing_price_index(spark: SparkSession, folder: str, *, settings: Se
 
 
 def _quarter_links(apartments: DataFrame) -> DataFrame:
-    """Per offer type and (earlier, later) quarter: the `pairs` of successive sightings and their summed log `change`."""
+    """Per offer type and (earlier, later) quarter: `pairs` of successive sightings and their total log `change`."""
     home = ["offerType", "City", "Address", "livingArea"]
     sightings = apartments.where(has_digit(F.col("Address"))).groupBy(*home, F.trunc("Date", "quarter").alias("later"))
     by_time = Window.partitionBy(*home).orderBy("later")

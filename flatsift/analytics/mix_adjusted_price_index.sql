@@ -1,5 +1,6 @@
 WITH banded AS (
-    SELECT *, CASE WHEN livingArea < 40 THEN 0 WHEN livingArea < 60 THEN 1 WHEN livingArea < 90 THEN 2 ELSE 3 END AS band
+    SELECT *,
+        CASE WHEN livingArea < 40 THEN 0 WHEN livingArea < 60 THEN 1 WHEN livingArea < 90 THEN 2 ELSE 3 END AS band
     FROM clean_apartments
 ), basket AS (
     SELECT offerType, Region, band, count(*) AS weight, median(PricePerM2::DOUBLE) AS base

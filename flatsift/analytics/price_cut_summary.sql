@@ -1,5 +1,6 @@
 WITH last_prices AS (
-    SELECT id AS Id, last(price ORDER BY changed_at, change_id) AS last_price FROM price_events WHERE price > 0 GROUP BY id
+    SELECT id AS Id, last(price ORDER BY changed_at, change_id) AS last_price
+    FROM price_events WHERE price > 0 GROUP BY id
 )
 SELECT
     Region,

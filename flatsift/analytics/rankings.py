@@ -23,7 +23,8 @@ def unit_price_percentile_ranks(spark: SparkSession, folder: str, *, settings: S
     Peers have the same offer type, property type and year.
     """
     peers = ["offerType", "propertyType", "year"]
-    listings = checkpoint(with_year(Market(spark, folder, settings).listings).select("Id", "PricePerM2", "City", *peers))
+    cleaned = with_year(Market(spark, folder, settings).listings)
+    listings = checkpoint(cleaned.select("Id", "PricePerM2", "City", *peers))
     national, local = _standing(listings, peers, "national"), _standing(listings, [*peers, "City"], "city")
     ranked = lookup_join(listings, local.join(national, [*peers, "PricePerM2"]), [*peers, "City", "PricePerM2"])
     return ranked.select("Id", "PricePerM2", "national_rank", "national_percentile", "city_rank", "city_percentile")

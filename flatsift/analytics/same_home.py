@@ -45,8 +45,9 @@ def matching_pairs(listings: DataFrame) -> DataFrame:
     """One row (id_a, id_b, days_apart, price_gap) per match, with the smaller id first."""
     sightings = checkpoint(_sightings(listings))
     # The fuller cell of a pair leads, so that its listings are the ones spread over tasks.
-    leads = F.struct("size", "cell.Source") > F.struct(F.col("partner_size").alias("size"), "partner.Source")
-    cell_pairs = Lookup(_neighbouring_cells(sightings).where(leads).select("cell", "partner"))
+    leads = F.struct("size", "cell.Source") > F.struct("partner.size", "partner.cell.Source")
+    neighbours = _neighbours(_cells(sightings)).where(leads)
+    cell_pairs = Lookup(neighbours.select("cell", F.col("partner.cell").alias("partner")))
     others = cell_pairs.join_to(sightings.toDF("partner", "other"), ["partner"], "left_semi")
 
     own, other = F.col("listing"), F.col("other")
@@ -85,52 +86,78 @@ def _sightings(listings: DataFrame) -> DataFrame:
     return identifiable.select(cell.alias("cell"), F.struct("Price", day.alias("day"), "Id").alias("listing"))
 
 
-def _neighbouring_cells(sightings: DataFrame) -> DataFrame:
-    """Each (cell, partner) that may hold a match, in both directions, with both sizes and the partner's `extremes`.
+def _cells(sightings: DataFrame) -> DataFrame:
+    """The cells of homes that appear on several portals, each with its `size`, `extremes` and `is_mixed`.
 
-    The extremes of a cell are the cheapest and the dearest listing of each of its at most 31 days.
+    The extremes are the cheapest and the dearest listing of each of the cell's at most 31 days. A cell is mixed
+    if another portal has the home in the same period and band; all listings of the two then match.
     """
+
+    def has_several_portals(*keys: str) -> Column:
+        peers = Window.partitionBy(*keys)
+        return F.min("cell.Source").over(peers) != F.max("cell.Source").over(peers)
+
     days = sightings.groupBy("cell", "listing.day").agg(
         F.count("*").alias("size"), F.array_distinct(F.array(F.min("listing"), F.max("listing"))).alias("extremes")
     )
-    same_home = Window.partitionBy("cell.home")
-    cells = checkpoint(
+    return checkpoint(
         days.groupBy("cell")
         .agg(F.sum("size").alias("size"), F.flatten(F.collect_list("extremes")).alias("extremes"))
-        .withColumn("is_shared", F.min("cell.Source").over(same_home) != F.max("cell.Source").over(same_home))
+        .select("*", "cell.home")
+        .withColumn("is_shared", has_several_portals("home"))
         .where("is_shared")
+        .select("cell", "size", "extremes", has_several_portals("home", "cell.period", "cell.band").alias("is_mixed"))
     )
 
+
+def _neighbours(cells: DataFrame) -> DataFrame:
+    """Each row of `cells` with, as the struct `partner`, each other row whose cell may hold a match."""
     day, price = F.col("extremes.day"), F.col("extremes.Price")
     periods = F.sequence(_period(F.array_min(day) - _MAX_DAYS_APART), _period(F.array_max(day) + _MAX_DAYS_APART))
     bands = F.sequence(_band(F.array_min(price) / _REACH_RATIO), _band(F.array_max(price) * _REACH_RATIO))
-    probes = cells.withColumn("period", F.explode(periods)).withColumn("band", F.explode(bands))
-    partners = cells.select("cell.*", F.col("cell").alias("partner"), F.col("size").alias("partner_size"), "extremes")
-    pairs = probes.select("cell.home", "period", "band", "cell", "size").join(partners, ["home", "period", "band"])
-    return pairs.where(F.col("cell.Source") != F.col("partner.Source"))
+    probes = cells.select("*", "cell.home", F.explode(periods).alias("period")).withColumn("band", F.explode(bands))
+    partners = cells.select("cell.home", "cell.period", "cell.band", F.struct(*cells.columns).alias("partner"))
+    pairs = probes.join(partners, ["home", "period", "band"])
+    return pairs.where(F.col("cell.Source") != F.col("partner.cell.Source")).select(*cells.columns, "partner")
 
 
 def _spanning_links(sightings: DataFrame) -> DataFrame:
-    """Matches that connect exactly what all matches connect, but only one per listing and neighbouring cell.
+    """Pairs of ids that connect exactly what all matches connect, but only a few per listing.
+
+    The listings of a mixed cell are connected anyway. They link to one of their own, and two such cells need a
+    single link. Any other listing links to one match in each neighbouring cell; see `_nearest_match`.
+    """
+    cells, is_mixed = _cells(sightings), F.col("is_mixed")
+    pairs = _neighbours(cells)
+    touch = F.exists("extremes", lambda own: F.exists("partner.extremes", lambda other: _are_close(own, other)))
+    bridges = pairs.where(is_mixed & F.col("partner.is_mixed") & touch)
+
+    itself = F.struct("cell", "size", F.slice("extremes", 1, 1).alias("extremes"), is_mixed)
+    choices = pairs.where(~is_mixed).select("cell", "partner").union(cells.where(is_mixed).select("cell", itself))
+    chosen = with_columns_once(lookup_join(sightings, choices, ["cell"]), {"match": _nearest_match()})
+    return chosen.select("listing.Id", "match").union(
+        bridges.select(F.col("extremes")[0]["Id"], F.col("partner.extremes")[0]["Id"])
+    )
+
+
+def _nearest_match() -> Column:
+    """The id of the one extreme of `partner` that a listing links to; null if it matches none.
 
-    Listings of one cell link to their match that lies nearest in price, those of the other to their match
-    that lies nearest in time. Where two listings match, so do their two choices, and repeating that ends at
-    a pair that chose each other. So every match is replaced by a path.
+    Listings of one cell choose their match that lies nearest in price, those of the other their match that
+    lies nearest in time. Where two listings match, so do their two choices, and repeating that ends at a pair
+    that chose each other. So every match is replaced by a path.
     """
-    later = F.when(F.col("partner.period") >= F.col("cell.period"), 1).otherwise(-1)
-    dearer = F.when(F.col("partner.band") >= F.col("cell.band"), 1).otherwise(-1)
+    later = F.when(F.col("partner.cell.period") >= F.col("cell.period"), 1).otherwise(-1)
+    dearer = F.when(F.col("partner.cell.band") >= F.col("cell.band"), 1).otherwise(-1)
+    price_first = F.col("cell.Source") < F.col("partner.cell.Source")
 
     def remoteness(other: Column) -> Column:
         in_time, in_price = (later * other["day"]).cast("bigint"), dearer * other["Price"]
-        price_first = F.col("cell.Source") < F.col("partner.Source")
         order = F.when(price_first, F.array(in_price, in_time)).otherwise(F.array(in_time, in_price))
         return F.struct(order.alias("order"), other["Id"].alias("Id"))
 
-    matches = F.filter("extremes", lambda other: _are_close(F.col("listing"), other))
-    offered = lookup_join(sightings, _neighbouring_cells(sightings).select("cell", "partner", "extremes"), ["cell"])
-    nearest = F.array_min(F.transform(matches, remoteness))
-    links = with_columns_once(offered, {"one": F.col("listing.Id"), "other": nearest["Id"]})
-    return links.where(F.col("other").isNotNull()).select("one", "other")
+    matches = F.filter("partner.extremes", lambda other: _are_close(F.col("listing"), other))
+    return F.array_min(F.transform(matches, remoteness))["Id"]
 
 
 def _are_close(one: Column, other: Column) -> Column:

@@ -12,9 +12,9 @@ from flatsift.distributed.scratch import checkpoint, scratch_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected two-column `edges`: one row (node, component) per linked node.
 
-    A component is named after an arbitrary one of its nodes. In each step every node merges into the
-    neighbour with the lowest hash. That shrinks the graph by a constant factor whatever its shape, so
-    long chains and large stars both take a logarithmic number of steps.
+    Loops and edges with a null end are ignored, and a component is named after an arbitrary one of its nodes.
+    In each step every node merges into the neighbour with the lowest hash. That shrinks the graph by a constant
+    factor whatever its shape, so long chains and large stars both take a logarithmic number of steps.
     """
     edges = _distinct_links(edges)
     leaders = Lookup(_leaders(edges, seed=0))

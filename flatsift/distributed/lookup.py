@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
+from flatsift.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.flatsift.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -46,8 +47,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS_PER_KEY)
-    salts, key_hash = tasks * _SALTS_PER_TASK, F.xxhash64(*keys)
+    tasks = min(shuffle_partitions(rows.sparkSession), _MAX_TASKS_PER_KEY)
+    salts = tasks * _SALTS_PER_TASK
+    # As text, equal keys hash alike even where one side holds them in a wider integer type.
+    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     # A key is hot if it would fill half a task. The sketch names every such key and at most 2 * tasks in all.
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 0.5 / tasks).first()[0]
     is_hot = key_hash.isin(hot_hashes)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
+from flatsift.session import shuffle_partitions
 
 SLICE = "_slice"
 _CARRIED = "_carried"
@@ -51,5 +52,7 @@ class SlicedWindow:
 
     def _combine(self, sliced: DataFrame, carried: Column, name: str, result: Column) -> DataFrame:
         slice_keys = [*self._keys, SLICE]
+        # Only a group that spans a slice boundary carries anything over it: at most one row per boundary.
         summary = sliced.groupBy(*slice_keys).agg(carried.alias(_CARRIED)).where(F.col(_CARRIED).isNotNull())
-        return sliced.join(summary, slice_keys, "left").withColumn(name, result).drop(_CARRIED)
+        slice_per_task = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+        return slice_per_task.join(F.broadcast(summary), slice_keys, "left").withColumn(name, result).drop(_CARRIED)

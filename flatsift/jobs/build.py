@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatsift import schemas
 from flatsift.operators.economy import monthly_inflation, regional_salaries
 from flatsift.operators.standardize import standard_columns, with_default_price
-from flatsift.plans.cleaning import Cleaning
+from flatsift.plans.cleaning import CLEANING_INPUTS, Cleaning
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 from flatsift.sources.tables import (
@@ -56,9 +56,12 @@ def default_missing_price(spark: SparkSession, folder: str, *, target: str | Non
     return Table(spark, target, PRICED_TABLE).replace(priced).read()
 
 
-def build_salary_table(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
+def build_salary_table(
+    spark: SparkSession, folder: str, *, target: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store and return `salary_table`: the published monthly wages by region and year."""
-    salaries = regional_salaries(read_input(spark, folder, "raw_wages"), read_input(spark, folder, "region_rules"))
+    rules = read_input(spark, folder, "region_rules", settings)
+    salaries = regional_salaries(read_input(spark, folder, "raw_wages"), rules)
     return Table(spark, target, SALARY_TABLE).replace(salaries).read()
 
 
@@ -75,12 +78,12 @@ def rebuild_all_tables(
 
     All inputs are checked first, so a faulty delivery cannot leave the target half replaced.
     """
-    for name in ("raw_listings", "region_rules", "repair_exemptions", "raw_wages", "raw_inflation"):
-        read_input(spark, folder, name)
+    for name in (*CLEANING_INPUTS, "raw_wages", "raw_inflation"):
+        read_input(spark, folder, name, settings)
     target = resolve_target(spark, target)
     stored = {
         MAIN_TABLE: clean_listings(spark, folder, target=target, settings=settings),
-        SALARY_TABLE: build_salary_table(spark, folder, target=target),
+        SALARY_TABLE: build_salary_table(spark, folder, target=target, settings=settings),
         INFLATION_TABLE: build_inflation_table(spark, folder, target=target),
     }
     return reduce(DataFrame.unionByName, [_describe(name, rows) for name, rows in stored.items()])

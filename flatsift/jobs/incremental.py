@@ -1,14 +1,14 @@
 """Applying the feed of edits and withdrawals to stored tables, without rebuilding them."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatsift.distributed.lookup import Lookup, lookup_join
+from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint
 from flatsift.operators.changes import apply_changes, changed_ids, latest_changes, upserted_rows
+from flatsift.operators.eligibility import located_homes, posted_in
 from flatsift.operators.reposts import FINGERPRINT, keep_newest, with_fingerprint
+from flatsift.operators.standardize import with_year
 from flatsift.plans.cleaning import Cleaning
 from flatsift.schemas import CLEAN_COLUMNS
 from flatsift.settings import DEFAULTS, Settings
@@ -20,28 +20,28 @@ CURRENT_RAW_TABLE = "current_raw_listings"
 BY_CREATION_YEAR = {"year": "if(createdat rlike '^20[0-9][0-9]-', int(left(createdat, 4)), 0)"}
 
 
-@dataclass(frozen=True)
 class TouchedOffers:
-    """The eligible listings, before and after a feed, of just the offers that the feed can affect.
+    """The eligible listings, `before` and `after` a feed, of just the offers that the feed can affect.
 
     Cleaning treats each fingerprint on its own. It is therefore enough to clean again the fingerprints
-    that a changed listing had at any time, together with the unchanged listings that share them.
+    that a changed listing had at any time, together with the unchanged listings that share them. Finding
+    those fingerprints reads no description, and their listings are then sought only in the years concerned.
     """
 
-    before: DataFrame
-    after: DataFrame
+    def __init__(self, cleaning: Cleaning, feed: DataFrame):
+        changed = Lookup(changed_ids(feed))
+        versions = changed.join_to(cleaning.raw, ["id"], "left_semi").unionByName(upserted_rows(feed))
+        homes = with_fingerprint(with_year(located_homes(versions, cleaning.rules, cleaning.settings)))
+        touched = checkpoint(homes.select(FINGERPRINT, "year").distinct())
+        years = [year for (year,) in touched.select("year").distinct().collect()]
 
-    @classmethod
-    def find(cls, cleaning: Cleaning, raw: DataFrame, feed: DataFrame) -> "TouchedOffers":
-        def eligible(rows: DataFrame) -> DataFrame:
-            return with_fingerprint(cleaning.select_eligible(rows))
+        of_those_years = with_fingerprint(cleaning.select_eligible(cleaning.raw.where(posted_in(years))))
+        offers = Lookup(touched.select(FINGERPRINT), is_stored=True)
+        self.before = checkpoint(offers.join_to(of_those_years, [FINGERPRINT], "left_semi"))
 
-        changed = Lookup(changed_ids(feed))
-        versions = changed.join_to(raw, ["id"], "left_semi").unionByName(upserted_rows(feed))
-        touched = eligible(versions).select(FINGERPRINT).distinct()
-        before = checkpoint(lookup_join(eligible(raw), touched, [FINGERPRINT], "left_semi"))
-        unchanged = changed.join_to(before, ["Id"], "left_anti", names=["Id"])
-        return cls(before, checkpoint(unchanged.unionByName(eligible(upserted_rows(latest_changes(feed))))))
+        unchanged = changed.join_to(self.before, ["Id"], "left_anti", names=["Id"])
+        edited = with_fingerprint(cleaning.select_eligible(upserted_rows(latest_changes(feed))))
+        self.after = unchanged.unionByName(edited)
 
 
 def merge_changes(table: Table, feed: DataFrame) -> Table:
@@ -50,9 +50,9 @@ def merge_changes(table: Table, feed: DataFrame) -> Table:
     return table
 
 
-def refresh(table: Table, cleaning: Cleaning, raw: DataFrame, feed: DataFrame) -> Table:
-    """Bring a table that was cleaned from `raw`, and from any part of `feed`, up to date with all of `feed`."""
-    offers = TouchedOffers.find(cleaning, raw, feed)
+def refresh(table: Table, cleaning: Cleaning, feed: DataFrame) -> Table:
+    """Bring a table cleaned from the delivery's raw listings, and any part of `feed`, up to date with all of it."""
+    offers = TouchedOffers(cleaning, feed)
     outdated = offers.before.select("Id").union(changed_ids(feed))
     table.merge(delete=outdated, insert=cleaning.finish(keep_newest(offers.after)))
     return table
@@ -97,7 +97,7 @@ def refresh_clean_listings(
     If the newest listing of an offer is withdrawn or edited away, the next newest takes its place.
     """
     cleaning, feed = Cleaning(spark, folder, settings), read_input(spark, folder, "listing_changes")
-    return refresh(_main_table(cleaning, target), cleaning, cleaning.raw, feed).read()
+    return refresh(_main_table(cleaning, target), cleaning, feed).read()
 
 
 def backfill_listing_year(
@@ -112,7 +112,7 @@ def backfill_listing_year(
 def diff_clean_listings(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview a refresh: the cleaned listings it would add, remove or alter. Nothing is stored."""
     cleaning = Cleaning(spark, folder, settings)
-    offers = TouchedOffers.find(cleaning, cleaning.raw, read_input(spark, folder, "listing_changes"))
+    offers = TouchedOffers(cleaning, read_input(spark, folder, "listing_changes"))
     return compare_listings(cleaning.finish(keep_newest(offers.before)), cleaning.finish(keep_newest(offers.after)))
 
 

@@ -63,7 +63,7 @@ def add_czech_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_raw_listings(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
-    """Count the raw rows that fail each of eight checks, to judge a delivery before it is cleaned.
+    """Count the raw rows that fail each of eight checks, to vet a delivery before it is cleaned.
 
     Failing rows are stored in `quarantine/failed_checks` with the names of the checks they fail.
     """
@@ -99,8 +99,7 @@ def _failures() -> dict[str, Column]:
 
 def _with_repeat_flag(raw: DataFrame) -> DataFrame:
     """Flag each row of an id beyond its first. Copies are told apart by where they lie in the files."""
-    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    rows = raw.withColumn("_place", place)
+    rows = raw.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = rows.groupBy("id").agg(F.min("_place").alias("_first"), F.count("*").alias("copies"))
     marked = lookup_join(rows, repeated.where(F.col("copies") > 1).drop("copies"), ["id"], "left")
     return marked.select(*raw.columns, (F.col("_place") != F.col("_first")).alias("_is_repeat"))

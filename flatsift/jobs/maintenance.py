@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from flatsift.operators.outliers import unit_price
-from flatsift.operators.reposts import keep_newest
+from flatsift.operators.reposts import deduplicate
 from flatsift.plans.cleaning import Cleaning
 from flatsift.schemas import BASE_COLUMNS
 from flatsift.settings import DEFAULTS, Settings
@@ -22,11 +22,11 @@ def delete_duplicated_ids(table: Table) -> int:
     """Delete every row whose id is on the list of duplicates, and return how many went.
 
     An id is listed unless it has a single row and that row is the newest of its offer. So a listing that
-    was delivered twice loses all its copies, where `keep_newest` would keep one.
+    was delivered twice loses all its copies, where `deduplicate` would keep one.
     """
     stored = table.read()
     copies = stored.groupBy("Id").count()
-    newest = keep_newest(stored).select("Id", F.lit(1).alias("count"))
+    newest = deduplicate(stored).select("Id", F.lit(1).alias("count"))
     return table.merge(delete=copies.join(newest, ["Id", "count"], "left_anti").select("Id"))
 
 

@@ -5,5 +5,5 @@ WITH stages (stage_no, stage, row_count, area_sum) AS (
     UNION ALL SELECT 4, 'repair_apartment_area', count(*), sum(livingArea) FROM repair_apartment_area
     UNION ALL SELECT 5, 'clean_listings', count(*), sum(livingArea) FROM clean_listings
 )
-SELECT stage_no, stage, row_count, try_cast(coalesce(area_sum, 0) AS BIGINT) AS area_sum, if(stage_no <= 3, 1, 2) AS run_no
+SELECT * REPLACE (try_cast(coalesce(area_sum, 0) AS BIGINT) AS area_sum), if(stage_no <= 3, 1, 2) AS run_no
 FROM stages

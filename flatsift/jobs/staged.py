@@ -1,31 +1,32 @@
 """Cleaning as five stored stages, for deliveries so large that a stopped run must not start over."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift.operators.areas import fill_areas, repair_areas
 from flatsift.operators.outliers import assess
-from flatsift.operators.reposts import keep_newest
-from flatsift.plans.cleaning import Cleaning, survivors
+from flatsift.operators.reposts import deduplicate
+from flatsift.plans.cleaning import CLEANING_INPUTS, Cleaning, survivors
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources import files
 from flatsift.sources.delivery import input_path
-from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, UNPARTITIONED, Table, resolve_target
+from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, UNPARTITIONED, Partitioning, Table, resolve_target
 
 
-@dataclass(frozen=True)
-class _Stage:
+class _Stage(NamedTuple):
     name: str
     table: str
     apply: Callable[[Cleaning, DataFrame], DataFrame]
+    partitioning: Partitioning = UNPARTITIONED
 
 
 def _deduplicate(cleaning: Cleaning, base: DataFrame) -> DataFrame:
-    return keep_newest(base)
+    return deduplicate(base)
 
 
 def _fill(cleaning: Cleaning, deduplicated: DataFrame) -> DataFrame:
@@ -45,10 +46,33 @@ _STAGES = (
     _Stage("dedupe_listings", "stages/deduplicated", _deduplicate),
     _Stage("fill_missing_area", "stages/filled", _fill),
     _Stage("repair_apartment_area", "stages/repaired", _repair),
-    _Stage("clean_listings", MAIN_TABLE, _drop_outliers),
+    _Stage("clean_listings", MAIN_TABLE, _drop_outliers, BY_POSTING_YEAR),
 )
 
 
+class _Progress:
+    """The run that stored each finished stage, as noted in the file `path`."""
+
+    def __init__(self, cleaning: Cleaning, path: str, tables: list[Table]):
+        self._spark, self._path = cleaning.spark, path
+        sources = [input_path(cleaning.folder, name, cleaning.settings) for name in CLEANING_INPUTS]
+        sizes = {source: files.total_bytes(self._spark, source) for source in sources}
+        self._inputs = {"bytes": sizes, "settings": repr(cleaning.settings)}
+
+        noted = files.read_json(self._spark, path)
+        runs = noted["stored_by_run"] if noted and noted["inputs"] == self._inputs else []
+        self._run_no = max(runs, default=0) + 1
+        self.stored_by_run = runs[: len(list(takewhile(Table.exists, tables)))]
+        self._save()
+
+    def finish_stage(self) -> None:
+        self.stored_by_run.append(self._run_no)
+        self._save()
+
+    def _save(self) -> None:
+        files.write_json(self._spark, self._path, {"inputs": self._inputs, "stored_by_run": self.stored_by_run})
+
+
 def clean_in_stages(
     spark: SparkSession,
     folder: str,
@@ -63,25 +87,18 @@ def clean_in_stages(
     A stage counts as finished once it is listed in `stages/progress.json`, which happens after its table is
     complete. Progress is disregarded if the inputs have moved or changed in size, or the settings differ.
     """
+    if not 1 <= last_stage <= len(_STAGES):
+        raise ValueError(f"stages are numbered from 1 to {len(_STAGES)}")
     cleaning, target = Cleaning(spark, folder, settings), resolve_target(spark, target)
     tables = [Table(spark, target, stage.table) for stage in _STAGES]
-    progress_path = f"{target}/stages/progress.json"
-    paths = [input_path(folder, name) for name in ("raw_listings", "region_rules", "repair_exemptions")]
-    inputs = {"bytes": {path: files.total_bytes(spark, path) for path in paths}, "settings": repr(settings)}
-
-    progress = files.read_json(spark, progress_path)
-    stored_by_run = progress["stored_by_run"] if progress and progress["inputs"] == inputs else []
-    run_no = max(stored_by_run, default=0) + 1
-    intact = next((index for index in range(len(stored_by_run)) if not tables[index].exists()), len(stored_by_run))
-    del stored_by_run[intact:]
-
-    for index in range(intact, last_stage):
-        rows = _STAGES[index].apply(cleaning, tables[index - 1].read() if index else cleaning.raw)
-        tables[index].replace(rows, BY_POSTING_YEAR if _STAGES[index].table == MAIN_TABLE else UNPARTITIONED)
-        stored_by_run.append(run_no)
-        files.write_json(spark, progress_path, {"inputs": inputs, "stored_by_run": stored_by_run})
-
-    summaries = [_describe(index, tables[index], run) for index, run in enumerate(stored_by_run)]
+    progress = _Progress(cleaning, f"{target}/stages/progress.json", tables)
+
+    for index in range(len(progress.stored_by_run), last_stage):
+        stage, source = _STAGES[index], tables[index - 1].read() if index else cleaning.raw
+        tables[index].replace(stage.apply(cleaning, source), stage.partitioning)
+        progress.finish_stage()
+
+    summaries = [_describe(index, tables[index], run) for index, run in enumerate(progress.stored_by_run)]
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -11,7 +11,8 @@ WITH checked AS (
         count(*) FILTER (Price IS NULL AND data_pricetotal <> '') AS bad_price,
         count(*) FILTER (livingArea IS NULL AND data_livingarea <> '') AS bad_area,
         count(*) FILTER ((offerType IN ('rent', 'sale', 'auction')) IS NOT TRUE) AS unknown_offer,
-        count(*) FILTER ((propertyType IN ('apartment', 'house', 'commercial', 'land', 'other')) IS NOT TRUE) AS unknown_type,
+        count(*) FILTER ((propertyType IN ('apartment', 'house', 'commercial', 'land', 'other')) IS NOT TRUE)
+            AS unknown_type,
         count(*) FILTER (coalesce(City, '') = '') AS no_city,
         count(*) FILTER (lon IS NULL) AS bad_coordinates
     FROM checked

@@ -33,8 +33,9 @@ def impute_living_area(
         .when(rejection.isNull() & (F.col("Date") >= holdout_from), "test")
         .when(rejection.isNull(), "train")
     )
-    listings = Cleaning(spark, folder, settings).assessed.withColumns({"role": role, TERMS: _terms(holdout_from), **numbers})
-    listings = checkpoint(listings.select("Id", "role", "livingArea", TERMS, *numbers))
+    features = {TERMS: _terms(holdout_from), **numbers}
+    described = Cleaning(spark, folder, settings).assessed.withColumns(features)
+    listings = checkpoint(described.select("Id", role.alias("role"), "livingArea", *features))
     training, scored = listings.where(F.col("role") == "train"), listings.where(F.col("role") != "train")
 
     predicted = F.lit(None).cast("double")

@@ -16,7 +16,7 @@ HOLDOUT_FROM = date(2024, 1, 1)
 
 TERMS = "terms"
 TARGET = "target"
-# About how many listings with no effect are added to each term's own, times the spread of the target.
+# The weight of the ridge penalty. It halves the effect of a term that only about three listings have.
 _SHRINKAGE = 1.0
 
 
@@ -41,7 +41,8 @@ def fit_ridge(training: DataFrame, vocabularies: Mapping[str, int], numbers: Seq
         CountVectorizer(inputCol=name, outputCol=f"{name}_vector", vocabSize=terms, binary=True)
         for name, terms in vocabularies.items()
     ]
-    assembler = VectorAssembler(inputCols=[*numbers, *[f"{name}_vector" for name in vocabularies]], outputCol="features")
+    vectors = [vectorizer.getOutputCol() for vectorizer in vectorizers]
+    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
     regression = LinearRegression(labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, solver="normal")
     return Pipeline(stages=[*vectorizers, assembler, regression]).fit(training)
 

@@ -9,6 +9,7 @@ from flatsift.distributed.votes import commonest
 from flatsift.functions.text import folded, or_empty, plain_spaces
 from flatsift.operators.regions import BY_DISTRICT, NOT_RECOGNIZED
 from flatsift.plans.cleaning import Cleaning
+from flatsift.settings import DEFAULTS, Settings
 
 # "okres" (district) before a name: in the district field, and as a part of the address.
 _DISTRICT_PREFIX = r"\Aokres "
@@ -17,7 +18,7 @@ _NAMED_DISTRICT = r"(?i),\s*+okres\s([^,]++)"
 _HOUSE_NUMBER = r"\s(\d++[a-zA-Z]?+(?:/\d++[a-zA-Z]?+)?+)\z"
 
 
-def canonicalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def canonicalize_addresses(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Resolve each listing's place to a canonical street, town, district and region, beside what was scraped.
 
     Names are compared without case, accents, stray spaces or an "okres" prefix, and take their commonest
@@ -26,7 +27,7 @@ def canonicalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
     `canonical_region` follows the district, so a street named after a city no longer moves a listing there;
     the address decides only without a district. `place_id` is equal for all listings at one address.
     """
-    cleaning = Cleaning(spark, folder)
+    cleaning = Cleaning(spark, folder, settings)
     listings = cleaning.placed.select("Id", "Address", "City", "District", "Region").distinct()
     parsed = checkpoint(_with_stated_district(_with_parts(listings), _known_districts(cleaning.rules.table)))
 

@@ -12,6 +12,7 @@ from flatsift.models.features import HOLDOUT_FROM
 from flatsift.operators.regions import NOT_RECOGNIZED
 from flatsift.operators.standardize import with_usable_point
 from flatsift.plans.cleaning import Cleaning
+from flatsift.settings import DEFAULTS, Settings
 
 # Nested grids, from a few streets to one cell for the whole globe.
 _CELL_DEGREES = (0.025, 0.1, 0.2, 0.4, 1.6, 1000.0)
@@ -20,7 +21,9 @@ _CELL = ["degrees", "x", "y"]
 _DECISIVE_VOTES = 2
 
 
-def infer_region_from_coordinates(spark: SparkSession, folder: str, *, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def infer_region_from_coordinates(
+    spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """A proposed region for each listing that has coordinates but matches no rule (role "unplaced").
 
     A point takes the majority region of the smallest grid cell around it that has enough placed listings.
@@ -31,7 +34,7 @@ def infer_region_from_coordinates(spark: SparkSession, folder: str, *, holdout_f
         .when(F.col("Date") >= holdout_from, "test")
         .otherwise("train")
     )
-    located = with_usable_point(Cleaning(spark, folder).placed)
+    located = with_usable_point(Cleaning(spark, folder, settings).placed)
     in_cells = (
         checkpoint(located.select("Id", role.alias("role"), "Region", "lon", "lat").distinct())
         .withColumn("degrees", F.explode(F.lit(list(_CELL_DEGREES))))

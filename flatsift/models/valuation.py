@@ -73,7 +73,8 @@ def _train(training: DataFrame, numbers: list[str], size: int, target: str) -> N
 
 def _with_levels(apartments: DataFrame, target: str) -> DataFrame:
     """Cleaning admits two offer types, so the broadcast table has at most two rows."""
-    return apartments.join(F.broadcast(Table(apartments.sparkSession, target, PRICE_LEVELS).read()), "offerType", "left")
+    levels = Table(apartments.sparkSession, target, PRICE_LEVELS).read()
+    return apartments.join(F.broadcast(levels), "offerType", "left")
 
 
 def _numbers(holdout_from: date) -> dict[str, Column]:

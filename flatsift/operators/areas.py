@@ -25,6 +25,8 @@ TEXT_AREAS = {
 }
 REPAIRS = ("oversized", "undersized", "layout")
 EXEMPTABLE_REPAIRS = ("undersized", "layout")
+# The columns besides the id that the repairs read.
+REPAIR_INPUTS = ("propertyType", "Title", "livingArea", "extracted_area_d", "extracted_area_first")
 
 
 def is_missing(area: Column) -> Column:

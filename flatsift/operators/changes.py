@@ -19,8 +19,8 @@ def valid_changes(feed: DataFrame) -> DataFrame:
 def price_events(feed: DataFrame) -> DataFrame:
     """Each change as whether it leaves the listing `withdrawn`, and its `price` if it has a readable one."""
     withdrawn = F.col("op") == DELETE
-    price = F.when(~withdrawn, raw_price())
-    return valid_changes(feed).select("id", "changed_at", "change_id", withdrawn.alias("withdrawn"), price.alias("price"))
+    price = F.when(~withdrawn, raw_price()).alias("price")
+    return valid_changes(feed).select("id", "changed_at", "change_id", withdrawn.alias("withdrawn"), price)
 
 
 def upserted_rows(changes: DataFrame) -> DataFrame:

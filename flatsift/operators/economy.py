@@ -1,8 +1,9 @@
-"""Wages and inflation, against which prices are judged."""
+"""Wages and inflation, against which prices are measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.lookup import lookup_join
 from flatsift.functions.dates import unpadded_date
 from flatsift.functions.numbers import parse_number
 
@@ -46,5 +47,6 @@ def with_price_level(rows: DataFrame, inflation: DataFrame, day: str) -> DataFra
     """
     months = inflation.groupBy(F.col("Year").alias("_year"), F.col("Month").alias("_month"))
     levels = months.agg(F.max(F.struct("Date", "InflationIndex"))["InflationIndex"].alias("InflationIndex"))
-    same_month = (F.col("_year") == F.year(day)) & (F.col("_month") == F.month(day))
-    return rows.join(levels.where(F.col("InflationIndex") > 0), same_month, "left").drop("_year", "_month")
+    dated = rows.withColumns({"_year": F.year(day), "_month": F.month(day)})
+    positive = levels.where(F.col("InflationIndex") > 0)
+    return lookup_join(dated, positive, ["_year", "_month"], "left").drop("_year", "_month")

@@ -3,6 +3,8 @@
 Each condition is true for a standardized listing that passes. Null counts as failing.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ from flatsift.operators.standardize import standardize
 from flatsift.settings import Settings
 
 
+def posted_in(years: Iterable[int]) -> Column:
+    """A condition on raw rows, stated on the stored text so that the scan can skip other years' row groups."""
+    years = sorted(years)
+    if not years:
+        return F.lit(False)
+    posted, prefixes = F.col("createdat"), [f"{year:04d}" for year in years]
+    return posted.between(prefixes[0], f"{prefixes[-1]}-13") & F.substring(posted, 1, 4).isin(prefixes)
+
+
 def is_recent(settings: Settings) -> Column:
     return F.col("Date") >= settings.posted_since
 
@@ -59,7 +70,8 @@ def located_homes(raw: DataFrame, rules: RegionRules, settings: Settings) -> Dat
     """Standardize and place the raw rows that pass every condition except the one on the description."""
     # Implied by `is_recent`, but stated on the stored text so that the scan can skip old row groups.
     recent = raw.where(F.col("createdat") >= settings.posted_since.isoformat())
-    homes = standardize(recent).where(is_residential(settings) & reaches_price_floor(settings) & is_recent(settings))
+    typed = standardize(recent, filtered_on=("Date", "Price", "District"))
+    homes = typed.where(is_residential(settings) & reaches_price_floor(settings) & is_recent(settings))
     return rules.with_region(homes).where(is_located())
 
 

@@ -87,7 +87,7 @@ def _with_joined_rules(listings: DataFrame, rules: DataFrame, field: str) -> Dat
     # An address can hold a fragment only if one of its short substrings is how the fragment begins.
     address = F.col("_address")
     starts, lengths = F.sequence(F.lit(1), F.length(address) + 1), F.sequence(F.lit(0), F.lit(_FRAGMENT_KEY_LENGTH))
-    pieces = F.flatten(F.transform(starts, lambda start: F.transform(lengths, lambda size: address.substr(start, size))))
+    pieces = F.flatten(F.transform(starts, lambda at: F.transform(lengths, lambda size: address.substr(at, size))))
     fragments = rules.where(F.col("match_on") == BY_ADDRESS).withColumn(
         "piece", F.substring("sought", 1, _FRAGMENT_KEY_LENGTH)
     )

@@ -39,18 +39,23 @@ def recency() -> Column:
     return F.struct((-F.unix_date("Date")).alias("age"), F.col("Id"))
 
 
-def keep_newest(listings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Keep the newest listing of each fingerprint, which is added as a column, and of each value of `within`.
+def keep_newest(fingerprinted: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the newest listing of each fingerprint and value of the columns `within`.
 
     Spark applies a `row_number = 1` filter before the shuffle as well, so even an advert that was
     reposted a billion times sends one row per input partition.
     """
     # Fingerprints all begin alike. Leading with their hash lets the sort decide on its 8-byte prefix.
     offers = Window.partitionBy(F.xxhash64(FINGERPRINT), FINGERPRINT, *within).orderBy(F.desc("Date"), "Id")
-    numbered = with_fingerprint(listings).withColumn("_position", F.row_number().over(offers))
+    numbered = fingerprinted.withColumn("_position", F.row_number().over(offers))
     return numbered.where(F.col("_position") == 1).drop("_position")
 
 
+def deduplicate(listings: DataFrame) -> DataFrame:
+    """The newest of each offer's eligible listings, with its fingerprint."""
+    return keep_newest(with_fingerprint(listings))
+
+
 def superseded(listings: DataFrame) -> DataFrame:
     """The rows that `keep_newest` removes, with their fingerprint and their position `cc` in it, from 2."""
     rows = scratch_table(with_fingerprint(listings).withColumn("_row", F.monotonically_increasing_id()))

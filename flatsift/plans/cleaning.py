@@ -1,7 +1,7 @@
 """The cleaning rules in the order that decides the result.
 
-Reposts go before text and areas are repaired. So listings that only become equal later both stay, and
-rejecting the newest listing of an offer does not bring back an older one.
+Reposts are recognised before text and areas are repaired. So listings that only become equal later both
+stay, and rejecting the newest listing of an offer does not bring back an older one.
 """
 
 from collections.abc import Callable
@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift.operators.areas import fill_areas, repair_areas, with_plain_spaces
-from flatsift.operators.eligibility import eligible_listings
+from flatsift.operators.eligibility import eligible_listings, posted_in
 from flatsift.operators.outliers import assess
 from flatsift.operators.regions import RegionRules
-from flatsift.operators.reposts import keep_newest
+from flatsift.operators.reposts import deduplicate, keep_newest, with_fingerprint
 from flatsift.operators.standardize import standardize
 from flatsift.schemas import CLEAN_COLUMNS
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 
+CLEANING_INPUTS = ("raw_listings", "region_rules", "repair_exemptions")
+
 
 def survivors(assessed: DataFrame) -> DataFrame:
     """The assessed listings that no rule rejects, with the columns of the finished table."""
@@ -48,11 +50,11 @@ class Cleaning:
 
     @cached_property
     def rules(self) -> RegionRules:
-        return RegionRules(read_input(self.spark, self.folder, "region_rules"))
+        return RegionRules(read_input(self.spark, self.folder, "region_rules", self.settings))
 
     @cached_property
     def exemptions(self) -> DataFrame:
-        return read_input(self.spark, self.folder, "repair_exemptions")
+        return read_input(self.spark, self.folder, "repair_exemptions", self.settings)
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -71,12 +73,16 @@ class Cleaning:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """The newest listing of each offer, with its fingerprint."""
-        return self._keep(keep_newest(self.base))
+        return deduplicate(self.base)
 
     @cached_property
     def filled(self) -> DataFrame:
-        """The deduplicated listings with areas recovered from text; null where there is none."""
-        return fill_areas(self.deduplicated, self.settings)
+        """The deduplicated listings with areas recovered from text; null where there is none.
+
+        Once the fingerprint is fixed, filling can precede deduplication. Then a job that does not return the
+        descriptions, which are most of the data, need not shuffle them either.
+        """
+        return self._keep(keep_newest(fill_areas(with_fingerprint(self.base), self.settings)))
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -94,7 +100,7 @@ class Cleaning:
 
     def clean_year(self, raw: DataFrame, year: int) -> DataFrame:
         """Clean just the raw rows posted in `year`. It is part of the fingerprint, so other years cannot matter."""
-        return self.finish(keep_newest(self.select_eligible(raw.where(F.col("createdat").startswith(f"{year:04d}-")))))
+        return self.finish(deduplicate(self.select_eligible(raw.where(posted_in([year])))))
 
     def repair_and_assess(self, filled: DataFrame) -> DataFrame:
         """Apply the repairs and the outlier rules to any filled listings, without dropping one."""

@@ -1,5 +1,9 @@
 WITH candidates AS (
-    SELECT Id, livingArea AS declared, round(extracted_area)::BIGINT AS titled, round(extracted_area_d)::BIGINT AS described
+    SELECT
+        Id,
+        livingArea AS declared,
+        round(extracted_area)::BIGINT AS titled,
+        round(extracted_area_d)::BIGINT AS described
     FROM dedupe_listings JOIN extract_text_areas USING (Id)
 )
 SELECT

@@ -24,7 +24,7 @@ class Market:
         self.spark = spark
         self.folder = folder
         self.settings = settings
-        self._is_delivery = files.exists(spark, input_path(folder, "region_rules"))
+        self._is_delivery = files.exists(spark, input_path(folder, "raw_listings"))
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -54,7 +54,7 @@ class Market:
         return self._stored(INFLATION_TABLE)
 
     def _input(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.folder, name)
+        return read_input(self.spark, self.folder, name, self.settings)
 
     def _stored(self, name: str) -> DataFrame:
         return Table(self.spark, self.folder, name).read()

@@ -13,7 +13,8 @@ SELECT
     data_pricecurrency AS Currency,
     CASE WHEN regexp_full_match(data_livingarea, (SELECT number FROM syntax))
         THEN try_cast(try_cast(data_livingarea AS DECIMAL(38, 0)) AS BIGINT) END AS livingArea,
-    CASE WHEN data_url IS NOT NULL THEN coalesce(string_split(string_split(data_url, '/')[3], '.')[2], '') END AS Source,
+    CASE WHEN data_url IS NOT NULL
+        THEN coalesce(string_split(string_split(data_url, '/')[3], '.')[2], '') END AS Source,
     googlegeometry_location_coordinates_0 AS Longitude,
     googlegeometry_location_coordinates_1 AS Latitude,
     data_address AS Address,

@@ -16,9 +16,9 @@ def standardize_listings(spark: SparkSession, folder: str) -> DataFrame:
     return standardize(read_input(spark, folder, "raw_listings"))
 
 
-def assign_region(spark: SparkSession, folder: str) -> DataFrame:
+def assign_region(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The region of every listing, with the district and address that decided it."""
-    return Cleaning(spark, folder).placed.select("Id", "District", "Address", "Region").distinct()
+    return Cleaning(spark, folder, settings).placed.select("Id", "District", "Address", "Region").distinct()
 
 
 def dedupe_listings(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:

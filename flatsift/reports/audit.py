@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from flatsift.distributed.columns import with_columns_once
 from flatsift.distributed.lookup import lookup_join
-from flatsift.distributed.scratch import checkpoint
+from flatsift.distributed.scratch import checkpoint, scratch_table
 from flatsift.functions.text import or_empty
-from flatsift.operators.areas import REPAIRS, is_missing
-from flatsift.operators.eligibility import ineligibility, is_recent
+from flatsift.operators.areas import REPAIR_INPUTS, REPAIRS, fill_areas, is_missing
+from flatsift.operators.eligibility import ineligibility
 from flatsift.operators.outliers import REJECTIONS
-from flatsift.operators.reposts import FINGERPRINT, fingerprint
+from flatsift.operators.reposts import FINGERPRINT, keep_newest, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS, Settings
 
+# What the later rules, and the reports on them, need to know of an eligible listing besides its id.
+_DETAILS = (FINGERPRINT, "Date", "offerType", "Price", "Currency", "declared_area", "area_origin", *REPAIR_INPUTS)
+
 
 def report_stage_counts(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows each cleaning step keeps, changes or drops.
 
     The totals reconcile: base - duplicates = deduplicated, and that less the five rejections is final.
     """
-    cleaning = Cleaning(spark, folder, settings)
-    before = {"raw": F.lit(True), "recent": is_recent(settings), "base": ineligibility(settings).isNull()}
-    undeclared = is_missing(F.col("declared_area"))
+    screened, assessed = _trace(Cleaning(spark, folder, settings))
+    failed, undeclared = F.col("failed"), is_missing(F.col("declared_area"))
+    before = {"raw": F.lit(True), "recent": ~or_empty(failed).isin("bad_date", "too_old"), "base": failed.isNull()}
     after = {
         "deduplicated": F.lit(True),
         "missing_area": undeclared,
@@ -31,29 +34,24 @@ def report_stage_counts(spark: SparkSession, folder: str, *, settings: Settings
         **{rejection: F.col("rejection") == rejection for rejection in REJECTIONS},
         "final": F.col("rejection").isNull(),
     }
-    counts = _count_both(cleaning.placed, before, cleaning.assessed, after, keys=[])
+    counts = _side_by_side(_count(screened, before), _count(assessed, after))
     counts = counts.withColumn("duplicates", F.col("base") - F.col("deduplicated"))
     return counts.unpivot([], [*before, "duplicates", *after], "step", "row_count")
 
 
 def portal_quality_scorecard(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Per portal, how many listings are eligible, are reposts, lack an area and survive cleaning."""
-    cleaning, portal = Cleaning(spark, folder, settings), or_empty("Source").alias("Source")
-    listings = cleaning.placed.select("Id", portal, ineligibility(settings).isNull().alias("is_eligible")).distinct()
+    screened, assessed = _trace(Cleaning(spark, folder, settings), Source=or_empty("Source"))
     kept = F.col("rejection").isNull()
-    counts = _count_both(
-        listings,
-        {"listings": F.lit(True), "eligible": F.col("is_eligible")},
-        cleaning.assessed.withColumn("Source", portal),
-        {
-            "newest": F.lit(True),
-            "missing_area": is_missing(F.col("declared_area")),
-            "kept": kept,
-            "kept_not_czk": kept & ~F.col("Currency").eqNullSafe("CZK"),
-        },
-        keys=["Source"],
-    )
-    return counts.select(
+    before = {"listings": F.lit(True), "eligible": F.col("failed").isNull()}
+    after = {
+        "newest": F.lit(True),
+        "missing_area": is_missing(F.col("declared_area")),
+        "kept": kept,
+        "kept_not_czk": kept & ~F.col("Currency").eqNullSafe("CZK"),
+    }
+    listings = screened.select("Id", "Source", "failed").distinct()
+    return _side_by_side(_count(listings, before, "Source"), _count(assessed, after, "Source"), "Source").select(
         "Source",
         "listings",
         "eligible",
@@ -67,7 +65,7 @@ def portal_quality_scorecard(spark: SparkSession, folder: str, *, settings: Sett
 
 def explain_listing_outcomes(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """For every raw listing, "kept" or the first rule that removed it; for a repost, which listing replaced it."""
-    return listing_outcomes(Cleaning(spark, folder, settings))
+    return _outcomes(Cleaning(spark, folder, settings))
 
 
 def review_sample(
@@ -77,34 +75,49 @@ def review_sample(
 
     The draw orders ids by a seeded hash, so it is repeatable and ignores input order and repeated rows.
     """
-    outcomes = checkpoint(listing_outcomes(Cleaning(spark, folder, settings), "Title").drop("replaced_by"))
+    outcomes = checkpoint(_outcomes(Cleaning(spark, folder, settings), headline=F.col("Title")).drop("replaced_by"))
     lottery = Window.partitionBy("outcome").orderBy(F.xxhash64(F.lit(seed), "Id"), "Id")
     drawn = outcomes.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= per_outcome)
     sizes = outcomes.groupBy("outcome").agg(F.count("*").alias("stratum_size"))
-    return drawn.join(sizes, "outcome").select("Id", "outcome", "Title", "stratum_size")
+    return drawn.join(sizes, "outcome").select("Id", "outcome", F.col("headline").alias("Title"), "stratum_size")
+
 
+def _trace(cleaning: Cleaning, **shown: Column) -> tuple[DataFrame, DataFrame]:
+    """Every raw row with the eligibility rule that it `failed` first, and the assessed listings, from one scan.
 
-def listing_outcomes(cleaning: Cleaning, *shown: str) -> DataFrame:
-    """One row (Id, outcome, replaced_by) per listing, followed by the standardized columns in `shown`."""
-    screened = with_columns_once(cleaning.placed, {"failed": ineligibility(cleaning.settings)})
-    offer = F.when(F.col("failed").isNull(), fingerprint()).alias(FINGERPRINT)
-    newest = cleaning.assessed.select(FINGERPRINT, F.col("Id").alias("newest_id"), "rejection")
-    listings = lookup_join(screened.select("Id", "failed", offer, *shown), newest, [FINGERPRINT], "left")
+    Both have the columns `shown`. Only eligible rows have a fingerprint.
+    """
+    screened = with_columns_once(cleaning.placed, {"failed": ineligibility(cleaning.settings), **shown})
+    is_eligible = F.col("failed").isNull()
+    details = F.when(is_eligible, F.struct(*_DETAILS)).alias("details")
+    filled = fill_areas(with_fingerprint(screened), cleaning.settings)
+    rows = scratch_table(filled.select("Id", "failed", *shown, details)).select("Id", "failed", *shown, "details.*")
+    return rows, cleaning.repair_and_assess(keep_newest(rows.where(is_eligible)))
+
+
+def _outcomes(cleaning: Cleaning, **shown: Column) -> DataFrame:
+    screened, assessed = _trace(cleaning, **shown)
+    newest = assessed.select(FINGERPRINT, F.col("Id").alias("newest_id"), "rejection")
+    listings = screened.select("Id", "failed", FINGERPRINT, *shown)
+    is_eligible = F.col("failed").isNull()
+    followed = lookup_join(listings.where(is_eligible), newest, [FINGERPRINT])
 
     replaced_by = F.when(F.col("newest_id") != F.col("Id"), F.col("newest_id"))
     rejection = F.when(F.col("rejection").startswith("overpriced"), "overpriced").otherwise(F.col("rejection"))
     outcome = F.coalesce("failed", F.when(replaced_by.isNotNull(), "repost"), rejection, F.lit("kept"))
-    return listings.select("Id", outcome.alias("outcome"), replaced_by.alias("replaced_by"), *shown).distinct()
+    return (
+        followed.unionByName(listings.where(~is_eligible), allowMissingColumns=True)
+        .select("Id", outcome.alias("outcome"), replaced_by.alias("replaced_by"), *shown)
+        .distinct()
+    )
 
 
-def _count_both(
-    first: DataFrame, of_first: dict[str, Column], second: DataFrame, of_second: dict[str, Column], keys: list[str]
-) -> DataFrame:
-    """Per key, how many rows of each DataFrame meet each of its conditions, side by side."""
+def _count(rows: DataFrame, conditions: dict[str, Column], *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
 
-    def count(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-        flags = with_columns_once(rows, conditions)
-        return flags.groupBy(*keys).agg(*[F.count_if(name).alias(name) for name in conditions])
 
-    stacked = count(first, of_first).unionByName(count(second, of_second), allowMissingColumns=True)
-    return stacked.groupBy(*keys).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in (*of_first, *of_second)])
+def _side_by_side(counts: DataFrame, more_counts: DataFrame, *keys: str) -> DataFrame:
+    """The counts of both tables in one row per key, with 0 where a table lacks the key."""
+    stacked = counts.unionByName(more_counts, allowMissingColumns=True)
+    names = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in names])

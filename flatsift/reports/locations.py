@@ -18,9 +18,9 @@ from flatsift.settings import DEFAULTS, Settings
 _MIN_LISTINGS_FOR_CENTRE = 3
 
 
-def region_rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def region_rule_conflicts(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Address fragments that pull listings out of their district's region, such as a street named after a city."""
-    cleaning = Cleaning(spark, folder)
+    cleaning = Cleaning(spark, folder, settings)
     with_home = cleaning.rules.with_first_match(cleaning.placed, "district_region", kinds=[BY_DISTRICT])
     displaced = with_home.where(F.col("Region") != F.col("district_region"))
     blamed = cleaning.rules.with_first_match(displaced, "fragment", field="match_text", kinds=[BY_ADDRESS])
@@ -28,9 +28,10 @@ def region_rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.agg(F.count_distinct("Id").alias("listings"))
 
 
-def unrecognized_locations(spark: SparkSession, folder: str) -> DataFrame:
+def unrecognized_locations(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The places that no region rule covers, each with the region most other listings of its town are in."""
-    listings = Cleaning(spark, folder).placed.withColumns({name: or_empty(name) for name in ("District", "City")})
+    placed = Cleaning(spark, folder, settings).placed
+    listings = placed.withColumns({name: or_empty(name) for name in ("District", "City")})
     places = checkpoint(listings.groupBy("District", "City", "Region").agg(F.count_distinct("Id").alias("listings")))
     recognized = F.col("Region") != NOT_RECOGNIZED
     evidence = places.where(recognized & (F.col("City") != ""))

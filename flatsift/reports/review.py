@@ -90,14 +90,15 @@ def _duplicates(cleaning: Cleaning) -> DataFrame:
 
 
 def _missing_area(cleaning: Cleaning) -> DataFrame:
-    return cleaning.deduplicated.where(is_missing(F.col("livingArea"))).select(*BASE_COLUMNS)
+    as_declared = cleaning.filled.withColumn("livingArea", F.col("declared_area"))
+    return as_declared.where(is_missing(F.col("livingArea"))).select(*BASE_COLUMNS)
 
 
 def _unresolved_area(cleaning: Cleaning) -> DataFrame:
     unresolved = cleaning.filled.where(is_apartment() & F.col("livingArea").isNull())
     last_tried = unresolved.withColumn("last_tried", round_to_whole(F.col("extracted_area_d")))
-    evidence = _area_evidence(last_tried, "last_tried", ["Description", "propertyType", "extracted_area", "extracted_area_d"])
-    return evidence.orderBy(F.asc_nulls_last("extracted_area"), "Id")
+    further = ["Description", "propertyType", "extracted_area", "extracted_area_d"]
+    return _area_evidence(last_tried, "last_tried", further).orderBy(F.asc_nulls_last("extracted_area"), "Id")
 
 
 def _oversized_area(cleaning: Cleaning) -> DataFrame:

@@ -13,7 +13,7 @@ from flatsift.functions.numbers import round_to_whole
 from flatsift.functions.text import any_of, mentions_any, or_empty
 from flatsift.operators.areas import EXEMPTABLE_REPAIRS, TEXT_AREAS, fill_areas, repair_conditions, with_text_areas
 from flatsift.operators.eligibility import failures, is_whole_home, located_homes, reaches_price_floor
-from flatsift.operators.reposts import FINGERPRINT, keep_newest, recency, with_fingerprint
+from flatsift.operators.reposts import FINGERPRINT, deduplicate, keep_newest, recency, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
@@ -93,8 +93,8 @@ def room_filter_impact(spark: SparkSession, folder: str, *, settings: Settings =
 
 def area_extraction_accuracy(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Per portal, how often each text pattern finds an area, and whether it is within 1 m² of the declared one."""
-    declaring = Cleaning(spark, folder, settings).deduplicated.where(F.col("livingArea") > 0)
-    readings = with_text_areas(declaring).unpivot(
+    searched = deduplicate(with_text_areas(Cleaning(spark, folder, settings).base))
+    readings = searched.where(F.col("livingArea") > 0).unpivot(
         [or_empty("Source").alias("Source"), "livingArea"], list(TEXT_AREAS), "extractor", "reading"
     )
     error = F.try_subtract(round_to_whole(F.col("reading")), F.col("livingArea"))
@@ -122,8 +122,8 @@ def price_floor_sensitivity(
     scenarios = {percent: _with_scaled_floors(settings, percent) for percent in sorted(percents, reverse=True)}
     cleaning = Cleaning(spark, folder, scenarios[min(scenarios)])
     reached = F.coalesce(*[F.when(reaches_price_floor(floors), percent) for percent, floors in scenarios.items()])
-    contenders = keep_newest(cleaning.base.withColumn("reached", reached), within=["reached"])
-    assessed = cleaning.repair_and_assess(fill_areas(contenders, settings))
+    filled = fill_areas(with_fingerprint(cleaning.base), settings).withColumn("reached", reached)
+    assessed = cleaning.repair_and_assess(keep_newest(filled, within=["reached"]))
 
     newer = Window.partitionBy(FINGERPRINT).orderBy(recency()).rowsBetween(Window.unboundedPreceding, -1)
     percent = F.col("floor_percent")

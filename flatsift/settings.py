@@ -17,7 +17,11 @@ class PriceCeiling:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything tunable about cleaning. Region rules and repair exemptions are input tables."""
+    """Everything tunable about cleaning."""
+
+    # Paths of tables to use in place of the delivery's own, for instance to try out extended rules.
+    region_rules: str | None = None
+    repair_exemptions: str | None = None
 
     # Which listings are eligible.
     posted_since: date = date(2019, 1, 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatsift import schemas
+from flatsift.settings import DEFAULTS, Settings
 
 
 class SchemaError(ValueError):
@@ -18,16 +19,18 @@ def require_columns(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaError(f"{name} lacks {', '.join(lacking)}")
 
 
-def input_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.parquet"
+def input_path(folder: str, name: str, settings: Settings = DEFAULTS) -> str:
+    """Where the input table `name` lies: in the delivery, unless the settings name another."""
+    elsewhere = {"region_rules": settings.region_rules, "repair_exemptions": settings.repair_exemptions}
+    return elsewhere.get(name) or f"{folder}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read an input table with its declared schema.
 
     The stored columns are checked first, because Spark would fill an absent one with nulls and cleaning
     would then quietly drop every row.
     """
-    path, declared = input_path(folder, name), schemas.INPUTS[name]
+    path, declared = input_path(folder, name, settings), schemas.INPUTS[name]
     require_columns(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)

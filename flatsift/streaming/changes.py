@@ -8,20 +8,20 @@ from flatsift.functions.dates import utc_date
 from flatsift.operators.changes import DELETE, price_events
 from flatsift.plans.cleaning import Cleaning
 from flatsift.sources.tables import Table, by_year_of
-from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up
+from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up, first_arrivals
 
 LISTING_STATES_TABLE = "listing_states"
 QUICK_WITHDRAWALS_TABLE = "quick_withdrawals"
 
 _QUICK_DAYS = 30
-# Part of the saved state: changing it needs a new target.
-_WITHDRAWAL_SALTS = 8
+# Each listing is kept in the saved state once per salt. Changing the number needs a new target.
+_SALTS = 4
 
 
 def follow_listing_states(feed: DataFrame, target: str | None) -> Table:
     """Keep each listing's status and price by its latest change, so a late edit never revives a withdrawn one."""
     latest = F.max(F.struct("changed_at", "change_id", "withdrawn", "price"))
-    states = price_events(feed).dropDuplicates(["change_id"]).groupBy("id").agg(
+    states = first_arrivals(price_events(feed), "change_id").groupBy("id").agg(
         F.count("*").alias("changes"),
         latest["changed_at"].alias("last_changed_at"),
         (~latest["withdrawn"]).alias("active"),
@@ -43,18 +43,12 @@ def follow_quick_withdrawals(arrivals: DataFrame, feed: DataFrame, cleaning: Cle
 
     The join is salted by change, so that a listing withdrawn over and over does not fill one state partition.
     """
-    listings = (
-        cleaning.select_eligible(arrivals)
-        .select("Id", "Date", "Region", "offerType", "Price")
-        .dropDuplicates(["Id"])
-        .withColumn("salt", F.explode(F.lit(list(range(_WITHDRAWAL_SALTS)))))
-    )
-    withdrawals = (
-        feed.where(F.col("op") == DELETE)
-        .select("change_id", F.col("id").alias("Id"), utc_date(F.col("changed_at")).alias("withdrawn_on"))
-        .dropDuplicates(["change_id"])
-        .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(_WITHDRAWAL_SALTS)))
+    eligible = cleaning.select_eligible(arrivals).select("Id", "Date", "Region", "offerType", "Price")
+    listings = first_arrivals(eligible, "Id").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    deletes = feed.where(F.col("op") == DELETE).select(
+        "change_id", F.col("id").alias("Id"), utc_date(F.col("changed_at")).alias("withdrawn_on")
     )
+    withdrawals = first_arrivals(deletes, "change_id").withColumn("salt", F.pmod(F.hash("change_id"), F.lit(_SALTS)))
     matches = withdrawals.join(listings, ["Id", "salt"]).select(
         "change_id", "Id", "Region", "offerType", "Price", F.datediff("withdrawn_on", "Date").alias("days_listed")
     )

@@ -67,7 +67,8 @@ def stream_listing_states(
     spark: SparkSession, folder: str, *, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each listing's current status and price up to date from the out-of-order change feed."""
-    return changes.follow_listing_states(read_arrivals(spark, folder, "listing_changes", files_per_batch), target).read()
+    feed = read_arrivals(spark, folder, "listing_changes", files_per_batch)
+    return changes.follow_listing_states(feed, target).read()
 
 
 def stream_quick_withdrawals(

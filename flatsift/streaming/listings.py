@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from flatsift import schemas
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint
-from flatsift.operators.reposts import FINGERPRINT, keep_newest, recency, with_fingerprint
+from flatsift.operators.reposts import FINGERPRINT, deduplicate, recency, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
 from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, Table, by_year_of
-from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up
+from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up, first_arrivals
 
 STREAMED_BASE_TABLE = "streamed_base_table"
-NEWEST_LISTINGS_TABLE = "newest_listings"
+OFFER_LEADERS_TABLE = "offer_leaders"
 WEEKLY_SUPPLY_TABLE = "weekly_supply"
 REPOST_SESSIONS_TABLE = "repost_sessions"
 
@@ -26,17 +26,18 @@ _SESSION_GAP_DAYS = 30
 
 def follow_base_listings(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
     """Append each eligible row, typed and placed, exactly once."""
-    return append_until_caught_up(cleaning.select_eligible(arrivals), Table(cleaning.spark, target, STREAMED_BASE_TABLE))
+    table = Table(cleaning.spark, target, STREAMED_BASE_TABLE)
+    return append_until_caught_up(cleaning.select_eligible(arrivals), table)
 
 
 def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
     """Keep `main_table` equal to a full cleaning of everything that has arrived.
 
-    The narrow table `newest_listings` remembers who leads each offer. It includes leaders that a later rule
-    rejected, since they still keep older reposts out.
+    The narrow table `offer_leaders` logs every listing that was once the newest of its offer. It includes
+    those that a later rule rejected, since they still keep older reposts out.
     """
     main = Table(cleaning.spark, target, MAIN_TABLE)
-    leaders = Table(cleaning.spark, main.target, NEWEST_LISTINGS_TABLE)
+    leaders = Table(cleaning.spark, main.target, OFFER_LEADERS_TABLE)
     if main.exists() and not leaders.exists():
         raise ValueError(f"{main.path} was not built by this stream; give the stream a target of its own")
     eligible = cleaning.select_eligible(arrivals)
@@ -44,16 +45,17 @@ def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str |
     main.create_if_absent(schemas.CLEAN_LISTINGS, BY_POSTING_YEAR)
 
     def apply(batch: DataFrame) -> None:
-        challengers = checkpoint(keep_newest(batch))
+        challengers = checkpoint(deduplicate(batch))
         years = leaders.partitions_of(challengers)
-        rivals = leaders.read_partitions(years).select(FINGERPRINT, recency().alias("rival"))
-        rivals = Lookup(challengers.select(FINGERPRINT), is_stored=True).join_to(rivals, [FINGERPRINT], "left_semi")
+        contested = Lookup(challengers.select(FINGERPRINT), is_stored=True)
+        former = contested.join_to(leaders.read_partitions(years), [FINGERPRINT], "left_semi")
+        rivals = former.groupBy(FINGERPRINT).agg(F.min(recency()).alias("rival"))
         contests = challengers.join(rivals, FINGERPRINT, "left")
         winners = checkpoint(contests.where(F.col("rival").isNull() | (recency() < F.col("rival"))))
         # The leaders go last: if the job stops in between, the replayed batch finds the same winners.
         displaced = winners.select(F.explode(F.array("Id", "rival.Id")).alias("Id"))
         main.merge(delete=displaced, insert=cleaning.finish(winners), within=years)
-        leaders.upsert(winners.select(FINGERPRINT, "Date", "Id"), [FINGERPRINT])
+        leaders.append(winners)
 
     return apply_until_caught_up(eligible, main, apply)
 
@@ -62,7 +64,7 @@ def follow_weekly_supply(arrivals: DataFrame, cleaning: Cleaning, target: str |
     """Keep the count and prices of eligible listings per week, from Monday, region and offer type."""
     keys = ["week_start", "Region", "offerType"]
     listings = cleaning.select_eligible(arrivals).withColumn("week_start", F.trunc("Date", "week"))
-    weeks = listings.select("Id", "Price", *keys).dropDuplicates(["Id"]).groupBy(*keys).agg(
+    weeks = first_arrivals(listings.select("Id", "Price", *keys), "Id").groupBy(*keys).agg(
         F.count("*").alias("listings"),
         F.try_sum("Price").alias("price_sum"),
         F.min("Price").alias("min_price"),
@@ -79,7 +81,7 @@ def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str
     The state is instead a span of days per month of the offer's year, twelve however often it is reposted.
     """
     listings = with_fingerprint(cleaning.select_eligible(arrivals)).select("Id", "Date", FINGERPRINT)
-    offers = listings.dropDuplicates(["Id"]).groupBy(FINGERPRINT).agg(_monthly_spans().alias("spans"))
+    offers = first_arrivals(listings, "Id").groupBy(FINGERPRINT).agg(_monthly_spans().alias("spans"))
     columns = offers.select(FINGERPRINT, F.inline("spans")).schema
     table = Table(cleaning.spark, target, REPOST_SESSIONS_TABLE).create_if_absent(columns, by_year_of("first_date"))
     return apply_until_caught_up(

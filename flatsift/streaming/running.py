@@ -4,8 +4,10 @@ Progress and state are saved under `<target>/progress/`. A job that is started a
 after a failure, takes up the files it has not yet committed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,11 +18,11 @@ from flatsift.sources.tables import Table
 FILES_PER_BATCH = 1_000
 
 # No row is ever too late to count, so state cannot expire. It is kept on disk instead of the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,6 +33,20 @@ def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(input_path(folder, f"{{{name}}}"))
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each `key` in a stream, however far apart its copies arrive.
+
+    A stream's `dropDuplicates` shuffles every copy. So copies within an Arrow batch are dropped beforehand,
+    and a row that is delivered over and over cannot swamp the task that owns its key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def append_until_caught_up(rows: DataFrame, table: Table) -> Table:
     """Append a stream to `table` exactly once. Spark lists the committed files, and its readers see only those."""
     table.create_if_absent(rows.schema)
@@ -49,7 +65,6 @@ def apply_until_caught_up(rows: DataFrame, table: Table, apply: Callable[[DataFr
 
 def _run(writer: DataStreamWriter, table: Table) -> None:
     spark = table.spark
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    with overridden(spark, unset):
+    with overridden(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{table.target}/progress/{table.name}")
     query.awaitTermination()

@@ -14,12 +14,10 @@ from tests.deliveries import messy_tables, write_delivery
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
     config = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(scratch / "checkpoints"),
-        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)

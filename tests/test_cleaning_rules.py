@@ -158,6 +158,15 @@ def test_settings_change_the_rules(spark, deliver):
     assert set(cleaned(spark, folder, "Price", settings)) == {"old", "cheap", "plot", "living room"}
 
 
+def test_settings_can_name_other_rule_tables(spark, deliver):
+    rule = {"rule_id": 1, "priority": 1, "region_name": "Morava", "match_on": "district", "match_text": "Brno"}
+    other = deliver(region_rules=[rule], repair_exemptions=[{"id": "a", "repair_name": "undersized"}])
+    settings = Settings(**{name: f"{other}/{name}.parquet" for name in ("region_rules", "repair_exemptions")})
+    folder = deliver(raw_listings=[listing("a", area=15, description="30 m²")])
+    [row] = jobs.clean_listings(spark, folder, settings=settings).collect()
+    assert (row.Region, row.livingArea) == ("Morava", 15)
+
+
 def test_strict_areas_fail_on_an_unreadable_one(spark, deliver):
     folder = deliver(raw_listings=[listing("a", area=None, title="Prodej (1 250 m²)")])
     with pytest.raises(SparkRuntimeException, match=r"unreadable floor area: \(1250"):

@@ -40,7 +40,10 @@ def test_settings_from_json():
         "rent_ceiling": {"ordinary": 1, "spacious": 2},
     }
     assert Settings.from_mapping(overrides) == Settings(
-        posted_since=date(2020, 1, 1), room_keywords=("lůžko",), excluded_types=("land",), rent_ceiling=PriceCeiling(1, 2)
+        posted_since=date(2020, 1, 1),
+        room_keywords=("lůžko",),
+        excluded_types=("land",),
+        rent_ceiling=PriceCeiling(1, 2),
     )
     with pytest.raises(TypeError, match="min_rnet"):
         Settings.from_mapping({"min_rnet": 1})

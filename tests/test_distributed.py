@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -30,8 +31,10 @@ def half_on_one_key(spark, size):
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in scratch_table(spark.range(3)).inputFiles())
+    paths = scratch_table(spark.range(3)).inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert paths
+    assert all(urlparse(path).path.startswith(urlparse(shared).path) for path in paths)
 
 
 def test_columns_added_once_see_the_old_values(spark):

@@ -140,7 +140,7 @@ def test_room_count_takes_the_first_layout(evaluate):
 
 
 def test_folding_unifies_spellings(evaluate):
-    spellings = ["Žďár nad Sázavou", f" ŽĎÁR{NBSP}NAD  SÁZAVOU ", "Žďár-nad-Sázavou"]
+    spellings = ["Žďár nad Sázavou", f" ŽĎÁR{NBSP}NAD  SÁZAVOU ", "Z\u030cd\u030ca\u0301r-nad-Sa\u0301zavou"]
     assert set(evaluate(text.folded, spellings).values()) == {"zdar nad sazavou"}
 
 

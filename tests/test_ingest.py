@@ -29,7 +29,7 @@ def test_only_one_complete_object_with_an_id_is_loaded(spark):
     malformed += ['{"id":"a","data":{"title":"Byt', '{"id":"a"} x', '{"id":"a"}]', '{"id":"a"}{}', '{"id":"a"},{}']
     malformed += ['{"id":"a","x":NaN}', '{"id":"a","x":01}', '{"id":"a",}', '{"id":"a",1:2}', '{"id":"a","x":[1']
     without_id = ["{}", '{"id":null}', '{"id":""}', '{"ID":"a","data":{"id":"a","title":"Byt"}}']
-    expected = {line: {"status": "malformed"} for line in malformed} | {line: {"status": "no_id"} for line in without_id}
+    expected = dict.fromkeys(malformed, {"status": "malformed"}) | dict.fromkeys(without_id, {"status": "no_id"})
     assert flatten(spark, expected) == expected
 
 
@@ -41,7 +41,10 @@ def test_values_are_kept_as_written(spark):
             "data_pricetotal": "4.35E+6",
             "data_livingarea": "-0",
         },
-        '{"id":"a","googleGeometry":{"location":{"coordinates":[15.120000,"49,8",3]}}}': {LON: "15.120000", LAT: "49,8"},
+        '{"id":"a","googleGeometry":{"location":{"coordinates":[15.120000,"49,8",3]}}}': {
+            LON: "15.120000",
+            LAT: "49,8",
+        },
         '{"id":"a","googleGeometry":{"location":{"coordinates":[null,1e-7]}}}': {LAT: "1e-7"},
         '{"data":"gone","googleGeometry":{"location":{"coordinates":{"0":1}}},"id":"a"}': {},
         r'{"id":"a","data":{"title":" \"3+1\" ž \\","city":true,"type":[1,{"a":2}],"url":"[1]"}}': {
@@ -71,7 +74,8 @@ def test_export_lines_are_loaded_or_quarantined_once(spark, deliver, target):
 
 def test_csv_round_trip_is_exact(spark, tmp_path, target):
     rng = random.Random(2)
-    pieces = [",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", " ", NBSP, "#", "\0", "﻿", "é", "🏠", "007"]
+    pieces = [",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", " "]
+    pieces += [NBSP, "#", "\0", "\ufeff", "e\u0301", "🏠", "007"]
 
     def value():
         return rng.choice([None, "null", "\\N", *("".join(rng.choices(pieces, k=length)) for length in range(5))])

@@ -74,7 +74,8 @@ def test_room_classifier_beats_the_keyword(measure):
         models.classify_room_rentals,
         """SELECT 2 * count_if(label AND predicted_room) / (count_if(label) + count_if(predicted_room)),
                2 * count_if(label AND keyword) / (count_if(label) + count_if(keyword))
-           FROM result JOIN (SELECT DISTINCT id, data_description ILIKE '%pokoj%' AS keyword FROM raw_listings) USING (Id)
+           FROM result
+           JOIN (SELECT DISTINCT id, data_description ILIKE '%pokoj%' AS keyword FROM raw_listings) USING (Id)
            WHERE role = 'test'""",
     )
     assert score > max(0.85, keyword_score)
@@ -136,7 +137,8 @@ def test_forecast_beats_the_long_run_median(measure):
         models.forecast_regional_prices,
         """SELECT avg(abs(forecast / actual - 1)) / avg(abs(usual / actual - 1))
            FROM result JOIN (
-               SELECT Region, offerType, median(PricePerM2) AS usual FROM clean_apartments WHERE "year" < 2024 GROUP BY ALL
+               SELECT Region, offerType, median(PricePerM2) AS usual
+               FROM clean_apartments WHERE "year" < 2024 GROUP BY ALL
            ) USING (Region, offerType)
            WHERE listings >= 10""",
     )
@@ -192,7 +194,8 @@ def test_planted_oddities_rank_first_each_for_its_reason(spark, deliver):
         *[listing(f"reposts{'+' * number}", price=5_400_002) for number in range(40)],
     ]
     scored = models.score_suspicious_listings(spark, deliver(raw_listings=rows)).orderBy("rank").collect()
-    assert {row.Id: row.reason for row in scored[:5]} == {name: name for name in ("price", "area", "text", "place", "reposts")}
+    planted = ("price", "area", "text", "place", "reposts")
+    assert {row.Id: row.reason for row in scored[:5]} == {name: name for name in planted}
     assert (len(scored), scored[0].rank, scored[-1].Id, scored[-1].score) == (86, 1, "bare", 0)
 
 
@@ -211,7 +214,7 @@ def test_spellings_of_one_place_resolve_alike(spark, deliver):
         {},
         {},
         {"address": " HLAVNÍ 7, VIZOVICE", "city": "VIZOVICE ", "district": f"ZLÍN{NBSP}"},
-        {"address": "Hlavní 7, Vizovice 2, Zlínský kraj", "city": None, "district": "okres Zlín"},
+        {"address": "Hlavni\u0301 7, Vizovice 2, Zlínský kraj", "city": None, "district": "okres Zli\u0301n"},
         {"address": "Hlavní 7, Vizovice, okres Zlín", "district": "?"},
         {"address": "Hlavní 7", "district": None},
     ]

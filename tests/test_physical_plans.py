@@ -34,10 +34,27 @@ def test_reposts_are_cut_down_before_the_shuffle(spark, messy, plan_of):
 
 def test_filters_reach_the_scan(spark, messy, plan_of):
     plan = plan_of(reports.report_listings_on_date(spark, messy))
-    for pushed in ("GreaterThanOrEqual(createdat,2019-01-01)", "StringStartsWith(createdat,2021-)", "In(data_offertype"):
+    for pushed in (
+        "GreaterThanOrEqual(createdat,2019-01-01)",
+        "GreaterThanOrEqual(createdat,2021)",
+        "LessThanOrEqual(createdat,2021-13)",
+        "In(data_offertype",
+    ):
         assert pushed in plan
 
 
+def test_descriptions_are_shuffled_only_when_returned(spark, messy, plan_of):
+    above_shuffle = plan_of(Cleaning(spark, messy).cleaned.drop("Description")).partition("Exchange")[0]
+    assert "Description" not in above_shuffle
+
+
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, messy, capsys):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        Cleaning(spark, messy).cleaned.explain("codegen")
+        Cleaning(spark, messy).cleaned.select("Region", "PricePerM2").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_later_filters_do_not_multiply_the_area_patterns(spark, messy, plan_of):
     filtered = Cleaning(spark, messy).assessed.where("layout OR undersized OR PricePerM2 > 1000")
     assert plan_of(filtered).count("regexp_extract(") == 3

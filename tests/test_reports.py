@@ -33,7 +33,8 @@ def test_distinct_offers_are_estimated_from_stored_sketches(spark, sample, targe
     exact = open_delivery(folder, "numbered_reposts").sql("""
         SELECT 'portal', year("Date"), coalesce(Source, ''), count(*), count(DISTINCT calculated)
         FROM numbered_reposts GROUP BY ALL
-        UNION ALL SELECT 'all', year("Date"), '', count(*), count(DISTINCT calculated) FROM numbered_reposts GROUP BY ALL
+        UNION ALL SELECT 'all', year("Date"), '', count(*), count(DISTINCT calculated)
+        FROM numbered_reposts GROUP BY ALL
     """)
     estimated = reports.approx_distinct_offers(spark, folder, target=target)
     expected = {row[:4]: pytest.approx(row[4], rel=0.03) for row in exact.fetchall()}
@@ -46,7 +47,8 @@ def test_frequent_addresses_are_found_among_thousands_of_rare_ones(spark, delive
     for part in range(4):
         frequent = ["Brno"] * 1_000 + [" ŽLUTÁ 1", "žlutá 1 "] * 4 + ["Vzácná 1"] * 7
         rare = [f"Ulice {part}/{number}" for number in range(4_000 - len(frequent))]
-        add_file(folder, "raw_listings", [listing("a", address=address) for address in [*frequent, *rare, " ", "", None]])
+        addresses = [*frequent, *rare, " ", "", None]
+        add_file(folder, "raw_listings", [listing(str(address), address=address) for address in addresses])
     assert_same_rows(reports.approx_frequent_addresses(spark, folder).collect(), [("brno", 4_000), ("žlutá 1", 32)])
 
 

@@ -46,7 +46,7 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, arriving, target, s
     ("stream", "last_step"),
     [
         (streaming.stream_clean_listings, "merge"),
-        (streaming.stream_clean_listings, "upsert"),
+        (streaming.stream_clean_listings, "append"),
         (streaming.stream_repost_sessions, "upsert"),
     ],
 )
