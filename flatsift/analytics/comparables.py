@@ -9,6 +9,7 @@ The search is exact, yet never pairs up all listings of a place:
 """
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,17 +23,19 @@ from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
 
 _MAX_AGE_DAYS = 180
-# The radii to search in turn, in whole metres. The last is the limit for a comparable.
-_RADII_M = (0, 8, 40, 200, 1_000)
+# The radii that may be searched in turn, in whole metres. The last is the limit for a comparable.
+_RADII_M = (0, 2, 10, 45, 200, 1_000)
 _PROFILE = ["offerType", "lon", "lat", "livingArea", "day"]
 
 # Listings meet their candidates in buckets: a cube in space, a band of areas and a period of days.
 _AXES = ["x", "y", "z"]
-_BUCKET = ["offerType", *_AXES, "band", "period"]
+_PLACE = ["offerType", *_AXES, "band"]
+_BUCKET = [*_PLACE, "period"]
 _CUBE_WIDTH_IN_RADII = 3
 _BAND_RATIO = 1.25
 _PERIOD_DAYS = 60
 _CROWDED_BUCKET = 400
+_MAX_BUSY_DAYS = 32
 
 
 def nearest_comparables(
@@ -53,16 +56,63 @@ def find_comparables(apartments: DataFrame, count: int, crowded_bucket: int = _C
     candidates = checkpoint(_candidates(listings, count))
 
     subjects, answers = listings.select(*_PROFILE).distinct(), []
-    *inner_radii, limit = _radii_to_search(candidates, crowded_bucket)
-    for radius in inner_radii:
-        attempt = checkpoint(subjects.join(_nearest_within(subjects, candidates, radius, count), _PROFILE, "left"))
+    *inner_grids, last_grid = _grids_to_search(candidates, crowded_bucket)
+    for grid in inner_grids:
+        attempt = checkpoint(subjects.join(_nearest_within(subjects, candidates, grid, count), _PROFILE, "left"))
         complete = F.array_size("nearest").eqNullSafe(count)
         answers.append(attempt.where(complete))
         subjects = attempt.where(~complete).drop("nearest")
-    answers.append(_nearest_within(subjects, candidates, limit, count))
+    answers.append(_nearest_within(subjects, candidates, last_grid, count))
     return lookup_join(listings, reduce(DataFrame.unionByName, answers), _PROFILE).select("Id", F.inline("nearest"))
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The buckets for a search within `radius`. Periods also end after each of the `busy_days`."""
+
+    radius: int
+    busy_days: tuple[int, ...] = ()
+
+    def place(self, candidates: DataFrame) -> DataFrame:
+        """Each candidate, as the struct `other`, with its own cube and band."""
+        point = cartesian_metres(F.col("lon"), F.col("lat"))
+        return candidates.select(
+            "offerType",
+            *[self._cube(metres).alias(axis) for axis, metres in zip(_AXES, point, strict=True)],
+            _band(F.col("livingArea")).alias("band"),
+            F.struct(*candidates.columns).alias("other"),
+        )
+
+    def file(self, candidates: DataFrame) -> DataFrame:
+        """Each placed candidate in every period in which it is live."""
+        live = F.sequence(self._period(F.col("other.day") + 1), self._period(F.col("other.last_day")))
+        return self.place(candidates).withColumn("period", F.explode(live))
+
+    def probe(self, subjects: DataFrame) -> DataFrame:
+        """Each subject in its own period, in every cube and band that can hold a comparable."""
+        area = F.col("livingArea")
+        spans = {"band": (_band(area - F.floor(area / 10)), _band(area + F.floor(area / 10)))}
+        for axis, metres in zip(_AXES, cartesian_metres(F.col("lon"), F.col("lat")), strict=True):
+            spans[axis] = (self._cube(metres - self._reach), self._cube(metres + self._reach))
+        probes = subjects.withColumns({name: F.sequence(*span) for name, span in spans.items()})
+        probes = probes.withColumn("period", self._period(F.col("day")))
+        for name in spans:
+            # No span is empty. A plain explode would compute each once more just to check that.
+            probes = probes.withColumn(name, F.explode_outer(name))
+        return probes
+
+    @property
+    def _reach(self) -> float:
+        """Just over the longest distance that counts as `radius` whole metres."""
+        return self.radius + 0.51
+
+    def _cube(self, metres: Column) -> Column:
+        return F.floor(metres / (_CUBE_WIDTH_IN_RADII * self._reach))
+
+    def _period(self, day: Column) -> Column:
+        return sum(((day > busy).cast("int") for busy in self.busy_days), F.floor(day / _PERIOD_DAYS))
+
+
 def _candidates(listings: DataFrame, count: int) -> DataFrame:
     """The listings that can be anyone's comparable, with the `last_day` on which they can."""
     spot = Window.partitionBy("offerType", "lon", "lat", "livingArea")
@@ -72,29 +122,53 @@ def _candidates(listings: DataFrame, count: int) -> DataFrame:
     return leading.withColumn("last_day", F.least(F.col("day") + _MAX_AGE_DAYS, outranked_after))
 
 
-def _radii_to_search(candidates: DataFrame, crowded_bucket: int) -> tuple[int, ...]:
-    """Start at the widest radius at which no bucket is crowded."""
-    for index in range(len(_RADII_M) - 1, 0, -1):
-        sizes = _file_in_buckets(candidates, _RADII_M[index]).groupBy(*_BUCKET).count()
-        if sizes.where(F.col("count") > crowded_bucket).isEmpty():
-            return _RADII_M[index:]
-    return _RADII_M
+def _grids_to_search(candidates: DataFrame, crowded_bucket: int) -> list[_Grid]:
+    """Grids of growing radius. While buckets are crowded, a narrower one joins if it halves the fullest."""
+    innermost, *between, limit = _RADII_M
+    radii, load = [limit], _fullest_bucket(candidates, limit)
+    if load <= crowded_bucket:
+        return [_Grid(limit)]
+    for radius in reversed(between):
+        if load > crowded_bucket and (narrower_load := _fullest_bucket(candidates, radius)) <= load / 2:
+            radii, load = [radius, *radii], narrower_load
+    if load > crowded_bucket:
+        radii = [innermost, *radii]
+    busy_days = _busy_days(candidates, crowded_bucket)
+    return [_Grid(radius, busy_days) for radius in radii]
+
+
+def _fullest_bucket(candidates: DataFrame, radius: int) -> int:
+    return _Grid(radius).file(candidates).groupBy(*_BUCKET).count().agg(F.max("count")).first()[0] or 0
+
 
+def _busy_days(candidates: DataFrame, crowded_bucket: int) -> tuple[int, ...]:
+    """The days of the largest bulk uploads to one place.
 
-def _nearest_within(subjects: DataFrame, candidates: DataFrame, radius: int, count: int) -> DataFrame:
-    """For each profile with comparables within `radius`, the best `count` of them as the array `nearest`."""
+    Listings of one day are no comparables of each other, so these would all still be searching when the grid is
+    wide enough to hold them all. Ending a period on their day keeps them out of each other's buckets.
+    """
+    uploads = _Grid(_RADII_M[-1]).place(candidates).groupBy(*_PLACE, "other.day").count()
+    days = uploads.where(F.col("count") > crowded_bucket).groupBy("day").agg(F.max("count").alias("largest"))
+    return tuple(row.day for row in days.orderBy(F.desc("largest")).take(_MAX_BUSY_DAYS))
+
+
+def _nearest_within(subjects: DataFrame, candidates: DataFrame, grid: _Grid, count: int) -> DataFrame:
+    """For each profile with comparables within the grid's radius, the best `count` as the array `nearest`."""
     other, day, area = F.col("other"), F.col("day"), F.col("livingArea")
     metres = great_circle_metres(F.col("lon"), F.col("lat"), other["lon"], other["lat"])
-    best_first = Window.partitionBy(*_PROFILE).orderBy("distance_m", other["day"].desc(), other["Id"])
+    # Both sorts lead with a hash of their key, on which they can decide without comparing whole rows.
+    probes = grid.probe(subjects).withColumn("hash", F.xxhash64(*_BUCKET))
+    filed = grid.file(candidates).withColumn("hash", F.xxhash64(*_BUCKET))
+    profile = Window.partitionBy(F.xxhash64(*_PROFILE), *_PROFILE)
+    best_first = profile.orderBy("distance_m", other["day"].desc(), other["Id"])
     comparable = F.struct(
         "position", other["Id"].alias("comparable_id"), "distance_m", other["PricePerM2"].alias("comparable_unit_price")
     )
     return (
-        _buckets_in_reach(subjects, radius)
-        .join(_file_in_buckets(candidates, radius), _BUCKET)
+        probes.join(filed.hint("merge"), ["hash", *_BUCKET])
         .where((day > other["day"]) & (day <= other["last_day"]) & (10 * F.abs(other["livingArea"] - area) <= area))
         .withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
-        .where(F.col("distance_m") <= radius)
+        .where(F.col("distance_m") <= grid.radius)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .groupBy(*_PROFILE)
@@ -102,41 +176,5 @@ def _nearest_within(subjects: DataFrame, candidates: DataFrame, radius: int, cou
     )
 
 
-def _file_in_buckets(candidates: DataFrame, radius: int) -> DataFrame:
-    """Each candidate, as the struct `other`, under its own cube and band in every period in which it is live."""
-    point = cartesian_metres(F.col("lon"), F.col("lat"))
-    return candidates.select(
-        "offerType",
-        *[_cube(metres, radius).alias(axis) for axis, metres in zip(_AXES, point, strict=True)],
-        _band(F.col("livingArea")).alias("band"),
-        F.struct(*candidates.columns).alias("other"),
-    ).withColumn("period", F.explode(F.sequence(_period(F.col("other.day") + 1), _period(F.col("other.last_day")))))
-
-
-def _buckets_in_reach(subjects: DataFrame, radius: int) -> DataFrame:
-    """Each subject under its own period, in every cube and band that can hold a comparable."""
-    area, reach = F.col("livingArea"), _reach(radius)
-    spans = {"band": (_band(area - F.floor(area / 10)), _band(area + F.floor(area / 10)))}
-    for axis, metres in zip(_AXES, cartesian_metres(F.col("lon"), F.col("lat")), strict=True):
-        spans[axis] = (_cube(metres - reach, radius), _cube(metres + reach, radius))
-    probes = subjects.withColumns({name: F.sequence(*span) for name, span in spans.items()})
-    for name in spans:
-        probes = probes.withColumn(name, F.explode(name))
-    return probes.withColumn("period", _period(F.col("day")))
-
-
-def _reach(radius: int) -> float:
-    """Just over the longest distance that rounds to `radius`."""
-    return radius + 0.51
-
-
-def _cube(metres: Column, radius: int) -> Column:
-    return F.floor(metres / (_CUBE_WIDTH_IN_RADII * _reach(radius)))
-
-
 def _band(area: Column) -> Column:
     return F.floor(F.log(area) / math.log(_BAND_RATIO))
-
-
-def _period(day: Column) -> Column:
-    return F.floor(day / _PERIOD_DAYS)

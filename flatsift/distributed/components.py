@@ -14,22 +14,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and edges with a null end are ignored, and a component is named after an arbitrary one of its nodes.
     In each step every node merges into the neighbour with the lowest hash. That shrinks the graph by a constant
-    factor whatever its shape, so long chains and large stars both take a logarithmic number of steps.
+    factor whatever its shape, so even a long chain takes a logarithmic number of steps.
     """
     edges = _distinct_links(edges)
-    leaders = Lookup(_leaders(edges, seed=0))
-    labels = leaders.table.toDF("node", "component")
-    for seed in count(1):
-        relabelled = leaders.join_to(edges, ["a"], names=["a", "leader_a"])
-        relabelled = leaders.join_to(relabelled, ["b"], names=["b", "leader_b"])
-        edges = _distinct_links(relabelled.select("leader_a", "leader_b"))
+    labels = None
+    for step in count():
+        # Each hash serves twice, which is what it takes to collapse a star of any size.
+        leaders = Lookup(_leaders(edges, seed=step // 2))
+        if labels is None:
+            labels = leaders.table.select("node", F.col("node").alias("component"))
+        elif not leaders.fits_broadcast:
+            # A salted join reads its rows twice, which would replay all earlier steps.
+            labels = checkpoint(labels)
+        labels = _relabel(labels, "component", leaders)
+        edges = _distinct_links(_relabel(_relabel(edges, "a", leaders), "b", leaders))
         if edges.isEmpty():
             return labels
-        leaders = Lookup(_leaders(edges, seed))
-        # A salted join reads its rows twice, which would replay all earlier steps.
-        labels = labels if leaders.fits_broadcast else checkpoint(labels)
-        followed = leaders.join_to(labels, ["component"], "left", names=["component", "merged"])
-        labels = followed.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -42,3 +42,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+
+
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Replace the nodes in `column` by their leaders and, where it costs no shuffle, those by theirs."""
+    relabelled = [F.coalesce("_leader", name).alias(name) if name == column else name for name in rows.columns]
+    for _ in range(2 if leaders.fits_broadcast else 1):
+        rows = leaders.join_to(rows, [column], "left", names=[column, "_leader"]).select(*relabelled)
+    return rows

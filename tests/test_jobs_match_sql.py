@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flatsift import jobs
@@ -39,16 +41,28 @@ DELICATE_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_delivery(spark, sample, name):
-    folder = sample("sf0.01")
+def check(spark, folder, name):
     assert_matches_sql(JOBS[name](spark, folder), folder, sql_for(name), ordered=name in SORTED_JOBS)
 
 
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample):
+    """The finished check of each selected job. Small jobs mostly wait on Spark, so several run at once."""
+    selected = [item for item in request.session.items if "sample_checks" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, sample("sf0.01"), name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_the_sample_delivery(sample_checks, name):
+    sample_checks[name].result()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", DELICATE_JOBS)
 def test_on_messy_rows_without_broadcasts(spark, messy, name):
-    assert_matches_sql(JOBS[name](spark, messy), messy, sql_for(name), ordered=name in SORTED_JOBS)
+    check(spark, messy, name)
 
 
 def test_analyses_can_start_from_stored_tables(spark, sample, target):
