@@ -34,7 +34,10 @@ class Lookup:
         self.fits_broadcast = size_bytes <= limit
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", names: Sequence[str] = ()) -> DataFrame:
-        """`rows.join(table, keys, how)` for an inner or any left join; `names` renames the table's columns."""
+        """`rows.join(table, keys, how)` for an inner or any left join; `names` renames the table's columns.
+
+        Filter `rows` first: Spark does not push a later filter below the salt.
+        """
         table = self.table.toDF(*names) if names else self.table
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), list(keys), how)
@@ -55,7 +58,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], 0.5 / tasks).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     # The input partition separates even identical rows, and gives a retried task the same salt.
-    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     # The hint stops the planner from broadcasting, on an estimate, a table that was measured as too large.
     repeated = table.withColumn("_salt", every_salt).hint("merge")

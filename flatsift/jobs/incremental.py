@@ -1,4 +1,7 @@
-"""Applying the feed of edits and withdrawals to stored tables, without rebuilding them."""
+"""Applying the feed of edits and withdrawals to stored tables, without rebuilding them.
+
+The feed is cumulative. A change that arrives late must lie beside the newer ones that outrank it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +32,17 @@ class TouchedOffers:
     """
 
     def __init__(self, cleaning: Cleaning, feed: DataFrame):
-        changed = Lookup(changed_ids(feed))
-        versions = changed.join_to(cleaning.raw, ["id"], "left_semi").unionByName(upserted_rows(feed))
-        homes = with_fingerprint(with_year(located_homes(versions, cleaning.rules, cleaning.settings)))
-        touched = checkpoint(homes.select(FINGERPRINT, "year").distinct())
+        changed = Lookup(changed_ids(feed).toDF("Id"))
+        homes = located_homes(cleaning.raw.unionByName(upserted_rows(feed)), cleaning.rules, cleaning.settings)
+        versions = with_fingerprint(with_year(changed.join_to(homes, ["Id"], "left_semi")))
+        touched = checkpoint(versions.select(FINGERPRINT, "year").distinct())
         years = [year for (year,) in touched.select("year").distinct().collect()]
 
         of_those_years = with_fingerprint(cleaning.select_eligible(cleaning.raw.where(posted_in(years))))
         offers = Lookup(touched.select(FINGERPRINT), is_stored=True)
         self.before = checkpoint(offers.join_to(of_those_years, [FINGERPRINT], "left_semi"))
 
-        unchanged = changed.join_to(self.before, ["Id"], "left_anti", names=["Id"])
+        unchanged = changed.join_to(self.before, ["Id"], "left_anti")
         edited = with_fingerprint(cleaning.select_eligible(upserted_rows(latest_changes(feed))))
         self.after = unchanged.unionByName(edited)
 
@@ -105,7 +108,7 @@ def backfill_listing_year(
 ) -> DataFrame:
     """Clean one posting year again from the edited raw listings and replace only that year in `main_table`."""
     cleaning, feed = Cleaning(spark, folder, settings), read_input(spark, folder, "listing_changes")
-    corrected = cleaning.clean_year(apply_changes(cleaning.raw, feed), year)
+    corrected = cleaning.clean_year(apply_changes(cleaning.raw.where(posted_in([year])), feed), year)
     return _main_table(cleaning, target).replace_partition(year, corrected).read()
 
 

@@ -1,7 +1,7 @@
 """Output tables: plain Parquet folders under a target location, written with Spark's own save modes."""
 
 from collections.abc import Mapping, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructType
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint, scratch_path
 from flatsift.sources import files
+from flatsift.sources.inline import inline_table
 
 MAIN_TABLE = "main_table"
 SALARY_TABLE = "salary_table"
@@ -35,6 +36,17 @@ def resolve_target(spark: SparkSession, target: str | None) -> str:
     return target or scratch_path(spark, "target")
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    partitioning: Partitioning
+
+    @property
+    def level(self) -> str:
+        if len(self.partitioning) != 1:
+            raise ValueError("a table needs exactly one folder level to be changed in place")
+        return next(iter(self.partitioning))
+
+
 class Table:
     """The folder `<target>/<name>`, which any Parquet reader can open.
 
@@ -58,13 +70,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        _, partitioning = self._layout()
-        return self.read_with_folders().drop(*partitioning)
+        return self.read_with_folders().drop(*self._layout.partitioning)
 
     def read_with_folders(self) -> DataFrame:
         """The stored rows with their folder levels as extra columns, on which filters skip whole folders."""
-        schema, _ = self._layout()
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(self._layout.schema).parquet(self.path)
+
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """Like `read_with_folders`, for some partitions only."""
+        return self.read_with_folders().where(F.col(self._layout.level).isin(list(values)))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in."""
+        return [value for (value,) in self._filed(rows).select(self._layout.level).distinct().collect()]
 
     def replace(self, rows: DataFrame, partitioning: Partitioning = UNPARTITIONED, rebalance: bool = False) -> Self:
         """Store `rows` in place of any earlier contents and columns.
@@ -73,9 +91,8 @@ class Table:
         """
         rows = _with_folders(rows, partitioning)
         arranged = rows.hint("rebalance", *partitioning) if rebalance else rows
-        arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path, partitionBy=list(partitioning)
-        )
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, partitionBy=list(partitioning))
         self._note_layout(rows.schema, partitioning)
         return self
 
@@ -91,15 +108,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> Self:
         """Add `rows`, matched to the table's columns by name and converted to their types."""
-        schema, partitioning = self._layout()
+        schema, partitioning = self._layout
         converted = [F.col(field.name).cast(field.dataType) for field in schema if field.name not in partitioning]
-        rows = _with_folders(rows.select(*converted), partitioning).to(schema)
-        rows.write.mode("append").parquet(self.path, partitionBy=list(partitioning))
+        self._filed(rows.select(*converted)).write.mode("append").parquet(self.path, partitionBy=list(partitioning))
         return self
 
     def add_column(self, name: str, data_type: DataType) -> Self:
         """Add a last column that is null in all stored rows, unless the table has it."""
-        schema, partitioning = self._layout()
+        schema, partitioning = self._layout
         if name not in schema.names:
             self._note_layout(schema.add(name, data_type), partitioning)
         return self
@@ -111,27 +127,17 @@ class Table:
 
     def replace_partition(self, value: int, rows: DataFrame) -> Self:
         """Replace one partition by those of `rows` that belong in it. No other file is touched."""
-        _, partitioning = self._layout()
-        rows = checkpoint(_with_folders(rows, partitioning).where(F.col(self._level()) == value))
+        rows = checkpoint(self._filed(rows).where(F.col(self._layout.level) == value))
         self._swap_in(rows, emptied=[value] if rows.isEmpty() else [])
         return self
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` belong in."""
-        _, partitioning = self._layout()
-        return [value for (value,) in _with_folders(rows, partitioning).select(self._level()).distinct().collect()]
-
-    def read_partitions(self, values: Sequence[int]) -> DataFrame:
-        """Like `read_with_folders`, for some partitions only."""
-        return self.read_with_folders().where(F.col(self._level()).isin(list(values)))
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Self:
-        """Store checkpointed `rows` in place of all rows with the same `key`, which must decide the partition."""
+        """Store `rows` in place of all rows with the same `key`, which must decide the partition."""
+        rows = checkpoint(rows)
         if partitions := self.partitions_of(rows):
-            _, partitioning = self._layout()
-            stored = self.read_partitions(partitions)
-            kept = Lookup(rows.select(*key), is_stored=True).join_to(stored, key, "left_anti")
-            self._swap_in(_with_folders(rows, partitioning).unionByName(kept))
+            replaced = Lookup(rows.select(*key), is_stored=True)
+            kept = replaced.join_to(self.read_partitions(partitions), key, "left_anti")
+            self._swap_in(self._filed(rows).unionByName(kept))
         return self
 
     def merge(self, delete: DataFrame, insert: DataFrame | None = None, within: Sequence[int] | None = None) -> int:
@@ -141,10 +147,10 @@ class Table:
         them, the keys of the partitions `within`, by default all, are scanned. If `delete` includes the keys
         of `insert`, repeating the merge changes nothing.
         """
-        level, (_, partitioning) = self._level(), self._layout()
+        level = self._layout.level
         stored = self.read_with_folders() if within is None else self.read_partitions(within)
         doomed = Lookup(delete.distinct().withColumn("_doomed", F.lit(True)))
-        added = stored.limit(0) if insert is None else checkpoint(_with_folders(insert, partitioning))
+        added = stored.limit(0) if insert is None else checkpoint(self._filed(insert))
 
         marked = doomed.join_to(stored.select(level, *delete.columns), delete.columns, "left")
         effects = (
@@ -162,32 +168,30 @@ class Table:
             )
         return sum(partition.deleted for partition in touched)
 
-    def _level(self) -> str:
-        _, partitioning = self._layout()
-        if len(partitioning) != 1:
-            raise ValueError(f"{self.path} needs exactly one folder level to be changed in place")
-        return next(iter(partitioning))
+    @property
+    def _layout(self) -> _Layout:
+        note = files.read_json(self.spark, self._note)
+        if note is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return _Layout(StructType.fromJson(note["schema"]), note["partitioning"])
+
+    def _note_layout(self, schema: StructType, partitioning: Partitioning) -> None:
+        note = {"schema": schema.toNullable().jsonValue(), "partitioning": dict(partitioning)}
+        files.write_json(self.spark, self._note, note)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return _with_folders(rows, self._layout.partitioning)
 
     def _swap_in(self, rows: DataFrame, emptied: Sequence[int] = ()) -> None:
         """Overwrite the partitions that `rows` fall in, and the `emptied` ones, which that would miss."""
-        level = self._level()
+        level = self._layout.level
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy=level)
         for value in emptied:
             self._no_rows(rows.drop(level).schema).write.mode("overwrite").parquet(f"{self.path}/{level}={value}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-    def _layout(self) -> tuple[StructType, Partitioning]:
-        note = files.read_json(self.spark, self._note)
-        if note is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return StructType.fromJson(note["schema"]), note["partitioning"]
-
-    def _note_layout(self, schema: StructType, partitioning: Partitioning) -> None:
-        note = {"schema": schema.toNullable().jsonValue(), "partitioning": dict(partitioning)}
-        files.write_json(self.spark, self._note, note)
+        return inline_table(self.spark, [], schema)
 
 
 def _with_folders(rows: DataFrame, partitioning: Partitioning) -> DataFrame:

@@ -71,7 +71,7 @@ def follow_weekly_supply(arrivals: DataFrame, cleaning: Cleaning, target: str |
         F.max("Price").alias("max_price"),
     )
     table = Table(cleaning.spark, target, WEEKLY_SUPPLY_TABLE).create_if_absent(weeks.schema, by_year_of("week_start"))
-    return apply_until_caught_up(weeks, table, lambda updated: table.upsert(checkpoint(updated), keys))
+    return apply_until_caught_up(weeks, table, lambda updated: table.upsert(updated, keys))
 
 
 def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
@@ -84,9 +84,7 @@ def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str
     offers = first_arrivals(listings, "Id").groupBy(FINGERPRINT).agg(_monthly_spans().alias("spans"))
     columns = offers.select(FINGERPRINT, F.inline("spans")).schema
     table = Table(cleaning.spark, target, REPOST_SESSIONS_TABLE).create_if_absent(columns, by_year_of("first_date"))
-    return apply_until_caught_up(
-        offers, table, lambda updated: table.upsert(checkpoint(_sessions(updated)), [FINGERPRINT])
-    )
+    return apply_until_caught_up(offers, table, lambda updated: table.upsert(_sessions(updated), [FINGERPRINT]))
 
 
 def _monthly_spans() -> Column:
