@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatsift.sources import files
+from flatsift import files
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

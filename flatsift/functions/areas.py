@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from flatsift.functions.numbers import parse_number
 from flatsift.functions.text import plain_spaces
 
-# The number before "m²" or "m2". Possessive quantifiers and look-behinds change no match; they keep the
-# search linear, where a long run of digits would otherwise stall a task for hours.
+# The number before "m²" or "m2". Each pattern is given plainly in its comment. The possessive quantifiers and
+# look-behinds change no match; they keep the search linear, where a long run of digits would stall a task for hours.
+
 # In a title: two or more digits with an optional thousands group, which must not be the 1 of "3+1".
+#   (([^+]\d+\s)?\d\d+([.,]?\d*)?)\s*m[²2]
 TITLE_AREA = r"(?i)(?!(?<=\d)\d)(([^+]\d++\s)?\d\d++[.,]?+\d*+)\s*+m[²2]"
 # In a description: two or more digits, which skips cellars and balconies.
+#   (\d\d+[.,]?\d*)\s*m[²2]
 MAIN_AREA = r"(?i)(\d(?<!\d\d)\d++[.,]?+\d*+)\s*+m[²2]"
 # In a description: the first area of any size.
+#   (\d+[.,]?\d*)\s*m[²2]
 FIRST_AREA = r"(?i)(\d(?<!\d\d)\d*+[.,]?+\d*+)\s*+m[²2]"
 
 

@@ -2,9 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +14,12 @@ _ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if c.islower() and u
 _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR; false if there are none. Halving keeps a long list from nesting too deeply."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def or_empty(text: Column | str) -> Column:
@@ -33,7 +34,7 @@ def plain_spaces(text: Column) -> Column:
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     """Whether `text` holds one of `fragments` exactly as written."""
-    return any_of(text.contains(fragment) for fragment in fragments)
+    return any_of([text.contains(fragment) for fragment in fragments])
 
 
 def mentions_any(text: Column, phrases: Iterable[str]) -> Column:
@@ -57,7 +58,7 @@ def has_digit(text: Column) -> Column:
 
 
 def field_at(text: Column, separator: str, position: int) -> Column:
-    """The field at `position`, counted from 1; '' past the end. Three times as fast as `split_part`."""
+    """The field at `position`, counted from 1; '' past the end. Faster than `split_part`."""
     padded = F.concat(text, F.lit(separator * (position - 1)))
     return F.substring_index(F.substring_index(padded, separator, position), separator, -1)
 

@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatsift import files
 from flatsift.operators.areas import fill_areas, repair_areas
 from flatsift.operators.outliers import assess
 from flatsift.operators.reposts import deduplicate
 from flatsift.plans.cleaning import CLEANING_INPUTS, Cleaning, survivors
 from flatsift.settings import DEFAULTS, Settings
-from flatsift.sources import files
 from flatsift.sources.delivery import input_path
 from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, UNPARTITIONED, Partitioning, Table, resolve_target
 

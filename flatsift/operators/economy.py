@@ -1,9 +1,10 @@
 """Wages and inflation, against which prices are measured."""
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatsift.distributed.lookup import lookup_join
 from flatsift.functions.dates import unpadded_date
 from flatsift.functions.numbers import parse_number
 
@@ -43,10 +44,14 @@ def yearly_wages(salaries: DataFrame) -> DataFrame:
 def with_price_level(rows: DataFrame, inflation: DataFrame, day: str) -> DataFrame:
     """Add the `InflationIndex` of the month of the column `day`; null if it is absent or not positive.
 
-    Should a month be listed twice, its later date counts, so that no row is multiplied.
+    Should a month be listed twice, its later date counts. That leaves at most one row per calendar month,
+    which is few enough to broadcast.
     """
-    months = inflation.groupBy(F.col("Year").alias("_year"), F.col("Month").alias("_month"))
-    levels = months.agg(F.max(F.struct("Date", "InflationIndex"))["InflationIndex"].alias("InflationIndex"))
-    dated = rows.withColumns({"_year": F.year(day), "_month": F.month(day)})
-    positive = levels.where(F.col("InflationIndex") > 0)
-    return lookup_join(dated, positive, ["_year", "_month"], "left").drop("_year", "_month")
+    year, month = F.col("Year"), F.col("Month")
+    months = inflation.where(year.between(MINYEAR, MAXYEAR) & month.between(1, 12))
+    levels = months.groupBy(year.alias("_year"), month.alias("_month")).agg(
+        F.max(F.struct("Date", "InflationIndex"))["InflationIndex"].alias("InflationIndex")
+    )
+    positive = F.broadcast(levels.where(F.col("InflationIndex") > 0))
+    same_month = (F.col("_year") == F.year(day)) & (F.col("_month") == F.month(day))
+    return rows.join(positive, same_month, "left").drop("_year", "_month")

@@ -4,11 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatsift import files
 from flatsift.operators.economy import monthly_inflation, regional_salaries, yearly_wages
 from flatsift.operators.standardize import is_apartment
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS, Settings
-from flatsift.sources import files
 from flatsift.sources.delivery import input_path, read_input
 from flatsift.sources.tables import INFLATION_TABLE, MAIN_TABLE, SALARY_TABLE, Table
 

@@ -5,10 +5,13 @@ WITH evidence AS (
         propertyType = 'apartment' AS is_apartment,
         extracted_area_d AS described,
         extracted_area_first AS first_described,
-        regexp_matches(replace(Title, chr(160), ' '), '[456]\+(kk|1)|6 pokojů|atypick') AS is_large,
+        is_large,
         Id IN (SELECT id FROM repair_exemptions WHERE repair_name = 'undersized') AS keeps_small,
         Id IN (SELECT id FROM repair_exemptions WHERE repair_name = 'layout') AS keeps_large
-    FROM fill_missing_area f JOIN dedupe_listings USING (Id) JOIN extract_text_areas USING (Id)
+    FROM fill_missing_area f
+    JOIN dedupe_listings USING (Id)
+    JOIN extract_text_areas USING (Id)
+    JOIN large_layouts USING (Id)
 )
 SELECT
     Id,

@@ -6,9 +6,8 @@ WITH evidence AS (
         propertyType = 'apartment' AND area_after_oversized <= 15 AND extracted_area_d > area_after_oversized
             AND extracted_area_first <> area_after_oversized AS would_grow,
         propertyType = 'apartment' AND area_after_undersized > 200 AND extracted_area_d < area_after_undersized
-            AND Title IS NOT NULL
-            AND (extracted_area_d > 70 OR NOT regexp_matches(Title, '[456]\+(kk|1)|6 pokojů|atypick')) AS would_shrink
-    FROM area_evidence JOIN repair_apartment_area r USING (Id)
+            AND Title IS NOT NULL AND (extracted_area_d > 70 OR NOT is_large) AS would_shrink
+    FROM area_evidence JOIN repair_apartment_area r USING (Id) JOIN large_layouts USING (Id)
 )
 SELECT DISTINCT
     x.id AS Id,

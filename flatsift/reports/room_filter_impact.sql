@@ -1,7 +1,9 @@
 WITH verdicts AS (
     SELECT DISTINCT Id, offerType, Price, CASE
         WHEN Description IS NULL THEN 'no_description'
-        WHEN regexp_matches(lower(Description), 'pronájem( |, |,| - )pokoj') THEN 'room_phrase'
+        -- The ways in which portals write "room to let".
+        WHEN regexp_matches(lower(Description), 'pronájem pokoj|pronájem, pokoj|pronájem,pokoj|pronájem - pokoj')
+            THEN 'room_phrase'
         WHEN contains(lower(Description), 'pokoj') THEN 'word_only'
         ELSE 'clear'
     END AS verdict

@@ -55,7 +55,7 @@ def audit_repair_exemptions(spark: SparkSession, folder: str, *, settings: Setti
         F.when(~repair.isin(*EXEMPTABLE_REPAIRS), "unknown_repair")
         .when(F.col("is_known").isNull(), "unknown_listing")
         .when(F.col("livingArea").isNull(), "removed_earlier")
-        .when(any_of((repair == name) & conditions[name] for name in EXEMPTABLE_REPAIRS), "in_effect")
+        .when(any_of([(repair == name) & conditions[name] for name in EXEMPTABLE_REPAIRS]), "in_effect")
         .otherwise("not_needed")
     )
     declined_area = F.when(F.col("status") == "in_effect", round_to_whole(F.col("extracted_area_d")))

@@ -7,35 +7,85 @@ from pyspark.sql import DataFrame, SparkSession
 from flatsift import schemas
 from flatsift.sources.inline import inline_table
 
-# The 14 regions in their official order, which is also their priority: district names, then address fragments.
+# The 14 regions in their official order, which is also their priority, with district names and address fragments.
 _REGIONS = {
-    "Hlavní město Praha": ("Praha, Hlavní město Praha", "praha, hlavní"),
-    "Středočeský kraj": (
-        "Benešov, Beroun, Kladno, Kolín, Kutná Hora, Mělník, Mladá Boleslav, Nymburk, Praha-východ, Praha-západ, "
-        "Příbram, Rakovník",
-        "Středoč, Kladno",
-    ),
-    "Jihočeský kraj": (
-        "České Budějovice, Český Krumlov, Tábor, Písek, Strakonice, Prachatice, Jindřichův Hradec",
-        "Jihočeský",
-    ),
-    "Plzeňský kraj": ("Plzeň, Plzeň-město, Plzeň-jih, Plzeň-sever, Klatovy, Domažlice, Tachov, Rokycany", "Plzeň"),
-    "Karlovarský kraj": ("Karlovy Vary, Cheb, Sokolov", "Karlovarský"),
-    "Ústecký kraj": ("Ústí nad Labem, Chomutov, Teplice, Děčín, Litoměřice, Louny, Most", "Ústecký, Teplice"),
-    "Liberecký kraj": ("Liberec, Jablonec nad Nisou, Česká Lípa, Semily", "Liberecký"),
-    "Královéhradecký kraj": ("Hradec Králové, Rychnov nad Kněžnou, Náchod, Jičín, Trutnov", "Královéhradecký"),
-    "Pardubický kraj": ("Pardubice, Chrudim, Svitavy, Ústí nad Orlicí", "Pardubic"),
-    "Kraj Vysočina": ("Jihlava, Havlíčkův Brod, Pelhřimov, Třebíč, Žďár nad Sázavou", "Vysočina"),
-    "Jihomoravský kraj": (
-        "Brno, Brno-město, Brno-venkov, Znojmo, Vyškov, Blansko, Břeclav, Hodonín",
-        "Jihomoravský, Brno, Břeclav",
-    ),
-    "Olomoucký kraj": ("Olomouc, Prostějov, Přerov, Šumperk, Jeseník", "Olomoucký"),
-    "Zlínský kraj": ("Zlín, Uherské Hradiště, Kroměříž, Vsetín", "Zlínský"),
-    "Moravskoslezský kraj": (
-        "Ostrava, Ostrava-město, Opava, Karviná, Frýdek-Místek, Nový Jičín, Bruntál",
-        "Moravskoslezský",
-    ),
+    "Hlavní město Praha": {
+        "district": ["Praha", "Hlavní město Praha"],
+        "address": ["praha", "hlavní"],
+    },
+    "Středočeský kraj": {
+        "district": [
+            "Benešov",
+            "Beroun",
+            "Kladno",
+            "Kolín",
+            "Kutná Hora",
+            "Mělník",
+            "Mladá Boleslav",
+            "Nymburk",
+            "Praha-východ",
+            "Praha-západ",
+            "Příbram",
+            "Rakovník",
+        ],
+        "address": ["Středoč", "Kladno"],
+    },
+    "Jihočeský kraj": {
+        "district": [
+            "České Budějovice",
+            "Český Krumlov",
+            "Tábor",
+            "Písek",
+            "Strakonice",
+            "Prachatice",
+            "Jindřichův Hradec",
+        ],
+        "address": ["Jihočeský"],
+    },
+    "Plzeňský kraj": {
+        "district": ["Plzeň", "Plzeň-město", "Plzeň-jih", "Plzeň-sever", "Klatovy", "Domažlice", "Tachov", "Rokycany"],
+        "address": ["Plzeň"],
+    },
+    "Karlovarský kraj": {
+        "district": ["Karlovy Vary", "Cheb", "Sokolov"],
+        "address": ["Karlovarský"],
+    },
+    "Ústecký kraj": {
+        "district": ["Ústí nad Labem", "Chomutov", "Teplice", "Děčín", "Litoměřice", "Louny", "Most"],
+        "address": ["Ústecký", "Teplice"],
+    },
+    "Liberecký kraj": {
+        "district": ["Liberec", "Jablonec nad Nisou", "Česká Lípa", "Semily"],
+        "address": ["Liberecký"],
+    },
+    "Královéhradecký kraj": {
+        "district": ["Hradec Králové", "Rychnov nad Kněžnou", "Náchod", "Jičín", "Trutnov"],
+        "address": ["Královéhradecký"],
+    },
+    "Pardubický kraj": {
+        "district": ["Pardubice", "Chrudim", "Svitavy", "Ústí nad Orlicí"],
+        "address": ["Pardubic"],
+    },
+    "Kraj Vysočina": {
+        "district": ["Jihlava", "Havlíčkův Brod", "Pelhřimov", "Třebíč", "Žďár nad Sázavou"],
+        "address": ["Vysočina"],
+    },
+    "Jihomoravský kraj": {
+        "district": ["Brno", "Brno-město", "Brno-venkov", "Znojmo", "Vyškov", "Blansko", "Břeclav", "Hodonín"],
+        "address": ["Jihomoravský", "Brno", "Břeclav"],
+    },
+    "Olomoucký kraj": {
+        "district": ["Olomouc", "Prostějov", "Přerov", "Šumperk", "Jeseník"],
+        "address": ["Olomoucký"],
+    },
+    "Zlínský kraj": {
+        "district": ["Zlín", "Uherské Hradiště", "Kroměříž", "Vsetín"],
+        "address": ["Zlínský"],
+    },
+    "Moravskoslezský kraj": {
+        "district": ["Ostrava", "Ostrava-město", "Opava", "Karviná", "Frýdek-Místek", "Nový Jičín", "Bruntál"],
+        "address": ["Moravskoslezský"],
+    },
 }
 
 # The yearly inflation rate in percent, for each month from January.
@@ -54,8 +104,8 @@ def region_rules(spark: SparkSession) -> DataFrame:
     rules = [
         (priority, region, match_on, text)
         for priority, (region, lists) in enumerate(_REGIONS.items(), start=1)
-        for match_on, texts in zip(("district", "address"), lists, strict=True)
-        for text in texts.split(", ")
+        for match_on, texts in lists.items()
+        for text in texts
     ]
     return inline_table(spark, [(number, *rule) for number, rule in enumerate(rules, start=1)], schemas.REGION_RULES)
 

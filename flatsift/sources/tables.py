@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from flatsift import files
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint, scratch_path
-from flatsift.sources import files
 from flatsift.sources.inline import inline_table
 
 MAIN_TABLE = "main_table"

@@ -29,8 +29,10 @@ _STATE_ON_DISK = {
 def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     reader = spark.readStream.schema(read_input(spark, folder, name).schema)
+    # By default Spark ignores a file that was written a week before the newest one it has seen.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(input_path(folder, f"{{{name}}}"))
+    return reader.parquet(input_path(folder, f"{{{name}}}"))
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:

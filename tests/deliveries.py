@@ -54,12 +54,13 @@ def change(change_id: int, op: str | None, at: str, row: dict) -> dict:
     return {"change_id": change_id, "op": op, "changed_at": datetime.fromisoformat(at).replace(tzinfo=UTC), **row}
 
 
-def add_file(folder: str | Path, name: str, rows: list[dict]) -> None:
+def add_file(folder: str | Path, name: str, rows: list[dict]) -> Path:
     """Let one more file of the input table `name` arrive."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(rows, to_arrow_schema(schemas.INPUTS[name]))
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schemas.INPUTS[name])), path)
+    return path
 
 
 def write_delivery(folder: Path, **tables: list[dict]) -> str:

@@ -34,6 +34,14 @@ def test_czech_price_levels_chain_year_on_year(spark):
     assert [levels[day] for day in ("2019-1-01", "2021-2-01", "2023-3-01", "2024-4-01")] == [1, 1.0609, 1.3115, 1.4035]
 
 
+def test_the_longest_inline_rule_list_still_compiles(spark):
+    fragments = [(number, 1, "R", "address", f"<{number}>") for number in range(1_000)]
+    rules = RegionRules(inline_table(spark, fragments, schemas.REGION_RULES))
+    assert rules.is_inline
+    placed = rules.with_region(inline_table(spark, [(None, "a <999>"), (None, "<1000>")], PLACE))
+    assert [row.Region for row in placed.collect()] == ["R", NOT_RECOGNIZED]
+
+
 @pytest.mark.parametrize("max_inline", [1_000, 0], ids=["inline", "joined"])
 def test_both_ways_of_applying_rules_agree_with_trying_each_rule(spark, max_inline):
     rng = random.Random(3)

@@ -1,5 +1,7 @@
 """The streams, fed shuffled rows over several batches and restarts, end where the batch statements do."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,6 +68,13 @@ def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, arriving, ta
     assert_matches_sql(stream(spark, folder, target=target), folder, sql_for(STATEMENTS[stream]))
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, deliver, target):
+    folder = deliver(raw_listings=[listing("a")])
+    streaming.stream_base_listings(spark, folder, target=target)
+    os.utime(add_file(folder, "raw_listings", [listing("restored from a backup")]), (10**9, 10**9))
+    assert streaming.stream_base_listings(spark, folder, target=target).count() == 2
+
+
 def test_a_late_listing_joins_two_sessions(spark, deliver, target):
     folder = deliver(raw_listings=[listing("a", posted="2021-01-01"), listing("c", posted="2021-03-02")])
     assert streaming.stream_repost_sessions(spark, folder, target=target).count() == 2
