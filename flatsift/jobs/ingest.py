@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatsift import files
 from flatsift.distributed.columns import with_columns_once
 from flatsift.distributed.lookup import lookup_join
 from flatsift.distributed.scratch import scratch_table
@@ -14,7 +15,7 @@ from flatsift.sources.csv_dump import read_csv_dump
 from flatsift.sources.delivery import input_path, read_input
 from flatsift.sources.export_lines import OK, flatten_export_lines
 from flatsift.sources.inline import inline_table
-from flatsift.sources.tables import RAW_TABLE, Table, resolve_target
+from flatsift.sources.tables import RAW_TABLE, Table
 
 BROKEN_LINES_TABLE = "quarantine/export_lines"
 FAILED_CHECKS_TABLE = "quarantine/failed_checks"
@@ -29,13 +30,12 @@ def ingest_export_lines(spark: SparkSession, folder: str, *, target: str | None
 
     Broken lines go to `quarantine/export_lines`. Both tables are replaced, so no line is loaded twice.
     """
-    target = resolve_target(spark, target)
-    loadable = F.col("status") == OK
+    table, loadable = _raw_table(spark, target), F.col("status") == OK
     flattened = flatten_export_lines(read_input(spark, folder, "export_lines"))
     lines = scratch_table(flattened.withColumn("payload", F.when(~loadable, F.col("payload"))))
-    Table(spark, target, RAW_TABLE).replace(lines.where(loadable).select(*RAW_COLUMNS))
+    table.replace(lines.where(loadable).select(*RAW_COLUMNS))
     broken = lines.where(~loadable).select("line_id", "file_name", "payload", "status")
-    Table(spark, target, BROKEN_LINES_TABLE).replace(broken)
+    Table(spark, table.target, BROKEN_LINES_TABLE).replace(broken)
     return lines.select("line_id", "status", *RAW_COLUMNS)
 
 
@@ -44,7 +44,7 @@ def load_csv_dump(spark: SparkSession, folder: str, *, target: str | None = None
 
     The dump is read in full before the table is replaced, so a refused file leaves the earlier table.
     """
-    return Table(spark, target, RAW_TABLE).replace(scratch_table(read_csv_dump(spark, folder))).read()
+    return _raw_table(spark, target).replace(scratch_table(read_csv_dump(spark, folder))).read()
 
 
 def add_czech_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,15 @@ def validate_raw_listings(spark: SparkSession, folder: str, *, target: str | Non
     return per_check.withColumn("checked_rows", F.lit(raw.count()).cast("bigint"))
 
 
+def _raw_table(spark: SparkSession, target: str | None) -> Table:
+    """The target's raw table. It shares its name with an input, which must not be replaced by mistake."""
+    table = Table(spark, target, RAW_TABLE)
+    is_ours = table.exists() or files.exists(spark, f"{table.path}/_temporary")
+    if not is_ours and files.exists(spark, table.path) and files.total_bytes(spark, table.path):
+        raise FileExistsError(f"{table.path} holds listings that no load stored; choose another target")
+    return table
+
+
 def _failures() -> dict[str, Column]:
     """For each check, the condition under which a raw row fails it."""
     typed = standard_columns()

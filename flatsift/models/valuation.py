@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatsift.distributed.scratch import checkpoint
+from flatsift.distributed.scratch import checkpoint, scratch_table
 from flatsift.models.features import HOLDOUT_FROM, TARGET, TERMS, category, clamp, fit_ridge, words
 from flatsift.operators.standardize import rooms
 from flatsift.plans.market import Market
@@ -40,46 +40,55 @@ def predict_asking_price(
     The model is saved under `models/asking_price` and the reloaded copy does the valuing. An offer type
     that has no earlier listings gets no value.
     """
-    target, numbers = resolve_target(spark, target), _numbers(holdout_from)
-    # The empty word keeps the vocabulary from being empty when all descriptions are.
-    features = {**numbers, TERMS: _terms(), "words": F.array_union(words("Description"), F.lit([""]))}
-    apartments = Market(spark, folder, settings).apartments.withColumns(features)
-    apartments = checkpoint(apartments.select("Id", "Date", "offerType", "Price", "livingArea", *features))
-    is_scored = F.col("Date") >= holdout_from
+    target, is_scored = resolve_target(spark, target), F.col("Date") >= holdout_from
+    apartments = scratch_table(Market(spark, folder, settings).apartments)
     training, scored = apartments.where(~is_scored), apartments.where(is_scored)
-
-    predicted = F.lit(None).cast("double")
-    if size := training.count():
-        _train(training, list(numbers), size, target)
-        scored = _with_levels(PipelineModel.load(f"{target}/{PRICE_REGRESSION}").transform(scored), target)
-        deviation = clamp(F.col("prediction"), -_MAX_DEVIATION, _MAX_DEVIATION)
-        predicted = F.exp(F.col("level") + deviation) * F.col("livingArea")
-    return scored.select("Id", "offerType", "Price", predicted.alias("predicted_price"))
+    if training.isEmpty():
+        valued = scored.withColumn("predicted_price", F.lit(None).cast("double"))
+    else:
+        train_price_model(training, target)
+        valued = value_apartments(scored, target)
+    return valued.select("Id", "offerType", "Price", "predicted_price")
 
 
-def _train(training: DataFrame, numbers: list[str], size: int, target: str) -> None:
+def train_price_model(apartments: DataFrame, target: str) -> None:
+    """Fit the model to stored, cleaned `apartments` and save it under `target`."""
     log_price = F.log(F.col("Price") / F.col("livingArea"))
     quartiles = F.percentile_approx(log_price, (0.25, 0.5, 0.75))
     margin = _FENCE * (quartiles[2] - quartiles[0])
-    levels = training.groupBy("offerType").agg(
-        quartiles[1].alias("level"), (quartiles[0] - margin).alias("low"), (quartiles[2] + margin).alias("high")
+    levels = apartments.groupBy("offerType").agg(
+        quartiles[1].alias("level"),
+        (quartiles[0] - margin).alias("low"),
+        (quartiles[2] + margin).alias("high"),
+        F.max("Date").alias("trained_until"),
     )
-    Table(training.sparkSession, target, PRICE_LEVELS).replace(levels)
+    Table(apartments.sparkSession, target, PRICE_LEVELS).replace(levels)
 
     deviation = clamp(log_price, F.col("low"), F.col("high")) - F.col("level")
-    regression = fit_ridge(_with_levels(training, target).withColumn(TARGET, deviation), _VOCABULARIES, numbers, size)
+    numbers = list(_numbers())
+    training = checkpoint(_with_features(apartments, target).select(deviation.alias(TARGET), *numbers, *_VOCABULARIES))
+    regression = fit_ridge(training, _VOCABULARIES, numbers, training.count())
     regression.write().overwrite().save(f"{target}/{PRICE_REGRESSION}")
 
 
-def _with_levels(apartments: DataFrame, target: str) -> DataFrame:
-    """Cleaning admits two offer types, so the broadcast table has at most two rows."""
-    levels = Table(apartments.sparkSession, target, PRICE_LEVELS).read()
-    return apartments.join(F.broadcast(levels), "offerType", "left")
+def value_apartments(apartments: DataFrame, target: str) -> DataFrame:
+    """Add `predicted_price` by the model saved under `target`. The apartments need no price of their own."""
+    scored = PipelineModel.load(f"{target}/{PRICE_REGRESSION}").transform(_with_features(apartments, target))
+    unit_price = F.exp(F.col("level") + clamp(F.col("prediction"), -_MAX_DEVIATION, _MAX_DEVIATION))
+    return scored.select(*apartments.columns, (unit_price * F.col("livingArea")).alias("predicted_price"))
+
+
+def _with_features(apartments: DataFrame, target: str) -> DataFrame:
+    # Cleaning admits two offer types, so this has at most two rows.
+    levels = F.broadcast(Table(apartments.sparkSession, target, PRICE_LEVELS).read())
+    # The empty word keeps the vocabulary from being empty when all descriptions are.
+    features = {**_numbers(), TERMS: _terms(), "words": F.array_union(words("Description"), F.lit([""]))}
+    return apartments.join(levels, "offerType", "left").withColumns(features)
 
 
-def _numbers(holdout_from: date) -> dict[str, Column]:
+def _numbers() -> dict[str, Column]:
     """Log area and a piecewise linear trend, separately for rents and sales."""
-    years = F.datediff("Date", F.lit(holdout_from)) / 365.25
+    years = F.zeroifnull(F.datediff("Date", "trained_until")) / 365.25
     shared = {"area": F.log(F.col("livingArea") / 60)}
     shared |= {f"trend_{index}": F.greatest(years, F.lit(-knot)) for index, knot in enumerate(_TREND_KNOTS)}
     return {
@@ -90,12 +99,14 @@ def _numbers(holdout_from: date) -> dict[str, Column]:
 
 
 def _terms() -> Column:
+    district, town = F.lower("District"), F.lower(F.trim("City"))
     return F.array(
         category("offer", "offerType"),
         category("currency", "Currency"),
         category("rooms", rooms()),
         category("region", "Region"),
         category("regional_offer", "Region", "offerType"),
-        category("district", F.lower("District")),
-        category("town", F.lower(F.trim("City"))),
+        category("district", district),
+        category("town", town),
+        category("district_seat", district.contains(town), "offerType"),
     )

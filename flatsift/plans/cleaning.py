@@ -23,11 +23,25 @@ from flatsift.sources.delivery import read_input
 CLEANING_INPUTS = ("raw_listings", "region_rules", "repair_exemptions")
 
 
+def clean(raw: DataFrame, region_rules: DataFrame, exemptions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The finished table from DataFrames, for input that lies in a catalog or anywhere else than a delivery."""
+    eligible = eligible_listings(raw, RegionRules(region_rules), settings)
+    return survivors(assess(repair_areas(_fill_and_deduplicate(eligible, settings), exemptions, settings), settings))
+
+
 def survivors(assessed: DataFrame) -> DataFrame:
     """The assessed listings that no rule rejects, with the columns of the finished table."""
     return with_plain_spaces(assessed.where(F.col("rejection").isNull())).select(*CLEAN_COLUMNS)
 
 
+def _fill_and_deduplicate(eligible: DataFrame, settings: Settings) -> DataFrame:
+    """Once the fingerprint is fixed, filling can precede deduplication.
+
+    Then a job that does not return the descriptions, which are most of the data, need not shuffle them either.
+    """
+    return keep_newest(fill_areas(with_fingerprint(eligible), settings))
+
+
 class Cleaning:
     """Every stage of cleaning one delivery, as lazy DataFrames that build on each other.
 
@@ -77,12 +91,8 @@ class Cleaning:
 
     @cached_property
     def filled(self) -> DataFrame:
-        """The deduplicated listings with areas recovered from text; null where there is none.
-
-        Once the fingerprint is fixed, filling can precede deduplication. Then a job that does not return the
-        descriptions, which are most of the data, need not shuffle them either.
-        """
-        return self._keep(keep_newest(fill_areas(with_fingerprint(self.base), self.settings)))
+        """The deduplicated listings with areas recovered from text; null where there is none."""
+        return self._keep(_fill_and_deduplicate(self.base, self.settings))
 
     @cached_property
     def assessed(self) -> DataFrame:

@@ -11,6 +11,7 @@ from flatsift.operators.areas import REPAIR_INPUTS, REPAIRS, fill_areas, is_miss
 from flatsift.operators.eligibility import ineligibility
 from flatsift.operators.outliers import REJECTIONS
 from flatsift.operators.reposts import FINGERPRINT, keep_newest, with_fingerprint
+from flatsift.operators.standardize import standardize
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS, Settings
 
@@ -75,11 +76,13 @@ def review_sample(
 
     The draw orders ids by a seeded hash, so it is repeatable and ignores input order and repeated rows.
     """
-    outcomes = checkpoint(_outcomes(Cleaning(spark, folder, settings), headline=F.col("Title")).drop("replaced_by"))
+    cleaning = Cleaning(spark, folder, settings)
+    outcomes = checkpoint(_outcomes(cleaning).drop("replaced_by"))
     lottery = Window.partitionBy("outcome").orderBy(F.xxhash64(F.lit(seed), "Id"), "Id")
     drawn = outcomes.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= per_outcome)
     sizes = outcomes.groupBy("outcome").agg(F.count("*").alias("stratum_size"))
-    return drawn.join(sizes, "outcome").select("Id", "outcome", F.col("headline").alias("Title"), "stratum_size")
+    titled = lookup_join(standardize(cleaning.raw), drawn.join(sizes, "outcome"), ["Id"])
+    return titled.select("Id", "outcome", "Title", "stratum_size").distinct()
 
 
 def _trace(cleaning: Cleaning, **shown: Column) -> tuple[DataFrame, DataFrame]:
@@ -95,10 +98,10 @@ def _trace(cleaning: Cleaning, **shown: Column) -> tuple[DataFrame, DataFrame]:
     return rows, cleaning.repair_and_assess(keep_newest(rows.where(is_eligible)))
 
 
-def _outcomes(cleaning: Cleaning, **shown: Column) -> DataFrame:
-    screened, assessed = _trace(cleaning, **shown)
+def _outcomes(cleaning: Cleaning) -> DataFrame:
+    screened, assessed = _trace(cleaning)
     newest = assessed.select(FINGERPRINT, F.col("Id").alias("newest_id"), "rejection")
-    listings = screened.select("Id", "failed", FINGERPRINT, *shown)
+    listings = screened.select("Id", "failed", FINGERPRINT)
     is_eligible = F.col("failed").isNull()
     followed = lookup_join(listings.where(is_eligible), newest, [FINGERPRINT])
 
@@ -107,7 +110,7 @@ def _outcomes(cleaning: Cleaning, **shown: Column) -> DataFrame:
     outcome = F.coalesce("failed", F.when(replaced_by.isNotNull(), "repost"), rejection, F.lit("kept"))
     return (
         followed.unionByName(listings.where(~is_eligible), allowMissingColumns=True)
-        .select("Id", outcome.alias("outcome"), replaced_by.alias("replaced_by"), *shown)
+        .select("Id", outcome.alias("outcome"), replaced_by.alias("replaced_by"))
         .distinct()
     )
 

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from flatsift import PriceCeiling, Settings, jobs, plans
+from flatsift import PriceCeiling, Settings, clean, jobs, plans, schemas
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS
-from tests.deliveries import NBSP, listing
+from flatsift.sources.inline import inline_table
+from tests.deliveries import NBSP, REGION_RULES, listing
 
 DROPPED = None
 
@@ -167,6 +168,14 @@ def test_settings_can_name_other_rule_tables(spark, deliver):
     assert (row.Region, row.livingArea) == ("Morava", 15)
 
 
+def test_dataframes_can_be_cleaned_whatever_the_case_of_their_columns(spark):
+    raw = inline_table(spark, [listing("a", area=540, description="54 m²").values()], schemas.RAW_LISTINGS)
+    rules = inline_table(spark, [rule.values() for rule in REGION_RULES], schemas.REGION_RULES)
+    as_scraped = raw.withColumnsRenamed({"createdat": "createdAt", "data_offertype": "data_offerType"})
+    [row] = clean(as_scraped, rules, inline_table(spark, [], schemas.REPAIR_EXEMPTIONS)).collect()
+    assert (row.Region, row.livingArea, row.PricePerM2) == ("Jihomoravský kraj", 54, 100_000)
+
+
 def test_strict_areas_fail_on_an_unreadable_one(spark, deliver):
     folder = deliver(raw_listings=[listing("a", area=None, title="Prodej (1 250 m²)")])
     with pytest.raises(SparkRuntimeException, match=r"unreadable floor area: \(1250"):

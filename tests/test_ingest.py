@@ -72,6 +72,13 @@ def test_export_lines_are_loaded_or_quarantined_once(spark, deliver, target):
     assert_same_rows(broken.collect(), [(2, "f", "{}", "no_id"), (3, "f", '{"id', "malformed")])
 
 
+def test_a_load_does_not_replace_the_raw_listings_of_a_delivery(spark, deliver):
+    folder = deliver(raw_listings=[listing("a")])
+    with pytest.raises(FileExistsError):
+        jobs.ingest_export_lines(spark, folder, target=folder)
+    assert read_input(spark, folder, "raw_listings").count() == 1
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path, target):
     rng = random.Random(2)
     pieces = [",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", " "]

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from flatsift import models
+from flatsift.models.valuation import train_price_model, value_apartments
+from flatsift.plans.market import Market
 from tests.comparing import assert_same_rows, open_delivery
 from tests.deliveries import NBSP, listing
 
@@ -47,6 +49,13 @@ def test_valuation_ignores_the_prices_it_predicts(spark, deliver):
     assert values(3_000_000) == values(30_000_000) == {"new": pytest.approx(5_400_000), "rental": None}
 
 
+def test_a_saved_model_values_apartments_that_have_no_price(spark, deliver, target):
+    apartments = Market(spark, deliver(raw_listings=[listing("a")])).apartments
+    train_price_model(apartments, target)
+    valued = value_apartments(apartments.drop("Price", "PricePerM2"), target)
+    assert valued.first().predicted_price == pytest.approx(5_400_000)
+
+
 def test_imputed_areas_beat_the_median_area(measure):
     [(ratio, smallest, missed)] = measure(
         models.impute_living_area,
