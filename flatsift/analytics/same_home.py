@@ -90,7 +90,8 @@ def _cells(sightings: DataFrame) -> DataFrame:
     """The cells of homes that appear on several portals, each with its `size`, `extremes` and `is_mixed`.
 
     The extremes are the cheapest and the dearest listing of each of the cell's at most 31 days. A cell is mixed
-    if another portal has the home in the same period and band; all listings of the two then match.
+    if another portal has the home in the same period and band; all listings of the two then match. The windows
+    run over cells, of which a home has a limited number however often it is advertised.
     """
 
     def has_several_portals(*keys: str) -> Column:
@@ -111,14 +112,16 @@ def _cells(sightings: DataFrame) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
-    """Each row of `cells` with, as the struct `partner`, each other row whose cell may hold a match."""
+    """Each row of `cells` with, as the struct `partner`, each other row whose cell holds a match."""
     day, price = F.col("extremes.day"), F.col("extremes.Price")
     periods = F.sequence(_period(F.array_min(day) - _MAX_DAYS_APART), _period(F.array_max(day) + _MAX_DAYS_APART))
     bands = F.sequence(_band(F.array_min(price) / _REACH_RATIO), _band(F.array_max(price) * _REACH_RATIO))
     probes = cells.select("*", "cell.home", F.explode(periods).alias("period")).withColumn("band", F.explode(bands))
     partners = cells.select("cell.home", "cell.period", "cell.band", F.struct(*cells.columns).alias("partner"))
     pairs = probes.join(partners, ["home", "period", "band"])
-    return pairs.where(F.col("cell.Source") != F.col("partner.cell.Source")).select(*cells.columns, "partner")
+    # If any two listings match, then so do two extremes of their days.
+    touch = F.exists("extremes", lambda own: F.exists("partner.extremes", lambda other: _are_close(own, other)))
+    return pairs.where((F.col("cell.Source") != F.col("partner.cell.Source")) & touch).select(*cells.columns, "partner")
 
 
 def _spanning_links(sightings: DataFrame) -> DataFrame:
@@ -129,8 +132,7 @@ def _spanning_links(sightings: DataFrame) -> DataFrame:
     """
     cells, is_mixed = _cells(sightings), F.col("is_mixed")
     pairs = _neighbours(cells)
-    touch = F.exists("extremes", lambda own: F.exists("partner.extremes", lambda other: _are_close(own, other)))
-    bridges = pairs.where(is_mixed & F.col("partner.is_mixed") & touch)
+    bridges = pairs.where(is_mixed & F.col("partner.is_mixed"))
 
     itself = F.struct("cell", "size", F.slice("extremes", 1, 1).alias("extremes"), is_mixed)
     choices = pairs.where(~is_mixed).select("cell", "partner").union(cells.where(is_mixed).select("cell", itself))

@@ -30,6 +30,8 @@ def trim_unit_price_outliers(
 
 def trim_markets(listings: DataFrame, deviations: float) -> DataFrame:
     """Trim cleaned `listings`. The passes see only counts per price and carry one price range per market."""
+    if deviations < 1:
+        raise ValueError("a limit below one standard deviation can empty a market")
     price = F.col("PricePerM2")
     listings = checkpoint(with_year(listings).select(*_MARKET, "Id", price))
     histogram = checkpoint(listings.groupBy(*_MARKET, price).count())

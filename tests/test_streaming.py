@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from flatsift import jobs, streaming
 from flatsift.plain_sql import sql_for
 from flatsift.sources.tables import Table
+from flatsift.streaming.running import first_arrivals, read_arrivals
 from tests.comparing import assert_matches_sql
 from tests.deliveries import add_file, listing, messy_tables
 
@@ -68,6 +69,15 @@ def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, arriving, ta
     assert_matches_sql(stream(spark, folder, target=target), folder, sql_for(STATEMENTS[stream]))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, deliver, target):
+    folder = deliver(raw_listings=[listing("robot")] * 30_000 + [listing("a")])
+    ids = first_arrivals(read_arrivals(spark, folder, "raw_listings").select("id"), "id")
+    query = ids.writeStream.trigger(availableNow=True).start(f"{target}/ids", checkpointLocation=f"{target}/progress")
+    query.awaitTermination()
+    assert sorted(row.id for row in spark.read.parquet(f"{target}/ids").collect()) == ["a", "robot"]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_file_counts_however_long_ago_it_was_written(spark, deliver, target):
     folder = deliver(raw_listings=[listing("a")])
     streaming.stream_base_listings(spark, folder, target=target)
