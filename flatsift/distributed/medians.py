@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatsift.distributed.scratch import checkpoint
+
 # Bands are about 0.4% wide, so the whole 64-bit range needs some 22,000 of them.
 _BANDS_PER_LOG_UNIT = 256
 
@@ -48,11 +50,11 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def _histogram(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` per group and value. Bands and values both read it, so it is checkpointed."""
     value = F.col("value")
-    # Join keys that cannot be null add no filter to either side, so both sides share one computation.
-    band = F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT), F.lit(0))
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     counted = readings.groupBy(*keys, value).agg(F.sum("rows").alias("rows"))
-    return counted.select(F.struct(*keys).alias("group"), band.alias("band"), value, "rows")
+    return checkpoint(counted.select(F.struct(*keys).alias("group"), band.alias("band"), value, "rows"))
 
 
 def _position_bands(histogram: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatsift import files
 from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.dates import utc_date
 from flatsift.operators.changes import DELETE, price_events
@@ -12,10 +13,9 @@ from flatsift.streaming.running import append_until_caught_up, apply_until_caugh
 
 LISTING_STATES_TABLE = "listing_states"
 QUICK_WITHDRAWALS_TABLE = "quick_withdrawals"
+WITHDRAWAL_SALTS = 4
 
 _QUICK_DAYS = 30
-# Each listing is kept in the saved state once per salt. Changing the number needs a new target.
-_SALTS = 4
 
 
 def follow_listing_states(feed: DataFrame, target: str | None) -> Table:
@@ -38,19 +38,32 @@ def follow_listing_states(feed: DataFrame, target: str | None) -> Table:
     return apply_until_caught_up(states, table, apply)
 
 
-def follow_quick_withdrawals(arrivals: DataFrame, feed: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
+def follow_quick_withdrawals(
+    arrivals: DataFrame, feed: DataFrame, cleaning: Cleaning, target: str | None, salts: int = WITHDRAWAL_SALTS
+) -> Table:
     """Append each withdrawal made within 30 days of an eligible listing's posting, whichever arrives first.
 
     The join is salted by change, so that a listing withdrawn over and over does not fill one state partition.
+    The state holds each listing once per salt, and so the number of `salts` is fixed by a target's first run.
     """
+    table = Table(cleaning.spark, target, QUICK_WITHDRAWALS_TABLE)
+    salts = _first_choice(table, salts)
     eligible = cleaning.select_eligible(arrivals).select("Id", "Date", "Region", "offerType", "Price")
-    listings = first_arrivals(eligible, "Id").withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    listings = first_arrivals(eligible, "Id").withColumn("salt", F.explode(F.lit(list(range(salts)))))
     deletes = feed.where(F.col("op") == DELETE).select(
         "change_id", F.col("id").alias("Id"), utc_date(F.col("changed_at")).alias("withdrawn_on")
     )
-    withdrawals = first_arrivals(deletes, "change_id").withColumn("salt", F.pmod(F.hash("change_id"), F.lit(_SALTS)))
+    withdrawals = first_arrivals(deletes, "change_id").withColumn("salt", F.pmod(F.hash("change_id"), F.lit(salts)))
     matches = withdrawals.join(listings, ["Id", "salt"]).select(
         "change_id", "Id", "Region", "offerType", "Price", F.datediff("withdrawn_on", "Date").alias("days_listed")
     )
     quick = matches.where(F.col("days_listed").between(0, _QUICK_DAYS))
-    return append_until_caught_up(quick, Table(cleaning.spark, target, QUICK_WITHDRAWALS_TABLE))
+    return append_until_caught_up(quick, table)
+
+
+def _first_choice(table: Table, salts: int) -> int:
+    """The number of salts that the saved state was built with. Any other would lose matches."""
+    path = f"{table.target}/progress/{table.name}.json"
+    if not files.exists(table.spark, path):
+        files.write_json(table.spark, path, {"salts": salts})
+    return files.read_json(table.spark, path)["salts"]

@@ -78,8 +78,12 @@ def stream_quick_withdrawals(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     files_per_batch: int = FILES_PER_BATCH,
+    salts: int = changes.WITHDRAWAL_SALTS,
 ) -> DataFrame:
-    """Match arriving listings with arriving withdrawals, to spot homes that leave the market within 30 days."""
+    """Match arriving listings with arriving withdrawals, to spot homes that leave the market within 30 days.
+
+    `salts` spreads the withdrawals of one listing over that many tasks, and multiplies the state by as much.
+    """
     arrivals = read_arrivals(spark, folder, "raw_listings", files_per_batch)
     feed = read_arrivals(spark, folder, "listing_changes", files_per_batch)
-    return changes.follow_quick_withdrawals(arrivals, feed, Cleaning(spark, folder, settings), target).read()
+    return changes.follow_quick_withdrawals(arrivals, feed, Cleaning(spark, folder, settings), target, salts).read()

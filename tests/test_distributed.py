@@ -93,6 +93,19 @@ def test_summaries_are_exact(spark):
     assert_same_rows(result.collect(), expected)
 
 
+def test_summaries_and_ranks_each_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = half_on_one_key(spark, 1_000).coalesce(2).mapInArrow(counting, "id bigint, key bigint")
+    summarize(rows, ["key"], x=F.col("id")).join(rank_values(rows, ["key"], "id"), "key").collect()
+    assert computed.value == 2_000
+
+
 def test_ranks_tell_apart_values_that_doubles_cannot(spark):
     values = [-3, 0, 0, 7, 7, 7, 2**62, 2**62 + 1]
     ranked = rank_values(inline_table(spark, [("k", value) for value in values], "key string, x bigint"), ["key"], "x")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from flatsift import analytics, reports
+from flatsift import reports
 from flatsift.plans.cleaning import Cleaning
 from flatsift.session import overridden
 
@@ -60,9 +60,5 @@ def test_later_filters_do_not_multiply_the_area_patterns(spark, messy, plan_of):
     assert plan_of(filtered).count("regexp_extract(") == 3
 
 
-def test_medians_clean_the_listings_once_and_read_only_needed_columns(spark, messy, plan_of):
-    yields = analytics.gross_rental_yield(spark, messy)
-    assert "data_url" not in plan_of(yields)
-    yields.collect()
-    final_plan = plan_of(yields).partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[id#\d+,createdat", final_plan)) == 1
+def test_only_needed_columns_are_read(spark, messy, plan_of):
+    assert "data_url" not in plan_of(Cleaning(spark, messy).cleaned.select("Region", "District", "PricePerM2"))

@@ -10,7 +10,7 @@ from flatsift.plain_sql import sql_for
 from flatsift.sources.tables import Table
 from flatsift.streaming.running import first_arrivals, read_arrivals
 from tests.comparing import assert_matches_sql
-from tests.deliveries import add_file, listing, messy_tables
+from tests.deliveries import add_file, change, listing, messy_tables
 
 STATEMENTS = {
     streaming.stream_base_listings: "build_base_listings",
@@ -93,6 +93,13 @@ def test_a_late_listing_joins_two_sessions(spark, deliver, target):
     assert (str(session.first_date), str(session.last_date), session.listings) == ("2021-01-01", "2021-03-02", 3)
 
 
+def test_a_restart_with_more_salts_loses_no_withdrawal(spark, deliver, target):
+    folder = deliver(raw_listings=[listing("a")])
+    streaming.stream_quick_withdrawals(spark, folder, target=target, salts=1)
+    add_file(folder, "listing_changes", [change(number, "delete", "2021-02-11", {"id": "a"}) for number in range(20)])
+    assert streaming.stream_quick_withdrawals(spark, folder, target=target, salts=8).count() == 20
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample):
     folder = sample("sf0.001")
     assert_matches_sql(streaming.stream_base_listings(spark, folder), folder, sql_for("build_base_listings"))
