@@ -6,6 +6,7 @@ lines that the markup itself declares to be such are left out here.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, groupby
@@ -72,7 +73,7 @@ def read_lines(html: str) -> list[Line]:
     boxes = {block.holder.box for block in blocks}
     alike = Counter(box.style for box in boxes)
     numbers = {block.number for block in blocks}
-    kept_before = [0, *accumulate(block.number in numbers for block in reader.blocks)]
+    kept_before = _running_totals(block.number in numbers for block in reader.blocks)
     lines = []
     for block in blocks:
         holder, box = block.holder, block.holder.box
@@ -201,9 +202,9 @@ def _without_asides(reader: _Reader) -> list[_Block]:
     Whatever its name, an element with a headline or the main part and most of the prose wraps the page. A header
     is no aside within an article, and a headline survives one within the main part.
     """
-    prose = [0, *accumulate(block.prose for block in reader.blocks)]
-    headlines = [0, *accumulate(block.holder.tag == "h1" for block in reader.blocks)]
-    in_main = [0, *accumulate(block.holder.in_main for block in reader.blocks)]
+    prose = _running_totals(block.prose for block in reader.blocks)
+    headlines = _running_totals(block.holder.tag == "h1" for block in reader.blocks)
+    in_main = _running_totals(block.holder.in_main for block in reader.blocks)
     reader.elements[0].box = reader.elements[0]
     for element in reader.elements[1:]:
         parent, start, stop = element.parent, element.start, element.stop
@@ -234,3 +235,7 @@ def _in_landmarks(blocks: list[_Block]) -> list[_Block]:
         if has_headline or 3 * sum(block.prose for block in inside) > sum(block.prose for block in blocks):
             blocks = inside
     return blocks
+
+
+def _running_totals(values: Iterable[int]) -> list[int]:
+    return list(accumulate(values, initial=0))
