@@ -31,6 +31,7 @@ _GRAM_LETTERS = 3
 _CODE_BITS = 21
 _GAP = ord(" ")
 _GRAMS_AT_ONCE = 512
+_TELLING_LENGTH = 200
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,19 @@ def keep_identified(
     documents: DataFrame,
     profiles: LanguageProfiles,
     languages: Sequence[str] = (),
-    min_score: float = 0.05,
+    min_score: float = 0.1,
     text: str = "text",
 ) -> DataFrame:
     """The documents, with their own columns, that score at least `min_score` in one of `languages` (by default any).
 
-    A text in a script that was never learned scores about 0, give or take `dimensions ** -0.5`. If no language was
-    learned at all, there is nothing to judge by and every document stays.
+    A text in a script that was never learned scores about 0, give or take `dimensions ** -0.5`. A few words
+    score low in any language, so below 200 characters the bar sinks in proportion. If no language was learned at all,
+    there is nothing to judge by and every document stays.
     """
     if not profiles.languages:
         return documents
-    is_wanted = F.col("lang_pred").isin(*languages or profiles.languages) & (F.col("score") >= min_score)
+    bar = min_score * F.least(F.length("text") / _TELLING_LENGTH, F.lit(1))
+    is_wanted = F.col("lang_pred").isin(*languages or profiles.languages) & (F.col("score") >= bar)
     return keep_where(documents, text, lambda texts: with_language(texts, profiles), is_wanted)
 
 
