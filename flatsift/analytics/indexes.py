@@ -1,7 +1,7 @@
 """Quarterly apartment price indexes that a changing mix of homes on offer does not distort."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -16,8 +16,6 @@ from flatsift.sources.inline import inline_table
 
 # The areas at which a new size band begins.
 _SIZE_BANDS = (40, 60, 90)
-# Enough for every pair of quarters in 250 years, for rents and for sales.
-_MAX_QUARTER_PAIRS = 1_000_000
 
 
 def mix_adjusted_price_index(
@@ -58,11 +56,8 @@ def repeat_listing_price_index(spark: SparkSession, folder: str, *, settings: Se
     Spark sums their price changes per pair of quarters. Those sums are all that the least-squares fit
     needs, and their number depends on the calendar alone.
     """
-    links = _quarter_links(Market(spark, folder, settings).apartments).take(_MAX_QUARTER_PAIRS + 1)
-    if len(links) > _MAX_QUARTER_PAIRS:
-        raise ValueError("posting dates span too many quarters for a price index")
     by_offer = defaultdict(list)
-    for link in links:
+    for link in _quarter_links(Market(spark, folder, settings).apartments).collect():
         by_offer[link.offerType].append(link)
     points = [(offer, *point) for offer, own in sorted(by_offer.items()) for point in _fit_index(own)]
     return inline_table(spark, points, "offerType string, quarter date, pairs bigint, price_index double")
@@ -84,19 +79,37 @@ def _fit_index(links: Sequence[Row]) -> Iterator[tuple[date, int, float]]:
     """Solve the normal equations for the quarters that some chain of pairs ties to the first."""
     quarters = sorted({quarter for link in links for quarter in (link.earlier, link.later)})
     position = {quarter: index for index, quarter in enumerate(quarters)}
-    pairs, changes = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
-    for link in links:
-        earlier, later = position[link.earlier], position[link.later]
-        pairs[earlier, later] = pairs[later, earlier] = link.pairs
-        changes[later] += link.change
-        changes[earlier] -= link.change
+    earlier, later = (np.array([position[link[end]] for link in links]) for end in ("earlier", "later"))
+    pairs, changes = (np.array([link[name] for link in links]) for name in ("pairs", "change"))
 
     tied = np.arange(len(quarters)) == 0
-    while (reached := ~tied & pairs[tied].any(axis=0)).any():
-        tied |= reached
-    free = np.flatnonzero(tied)[1:]
-    involving = pairs.sum(axis=0)
-    effects = np.zeros(len(quarters))
-    effects[free] = np.linalg.solve((np.diag(involving) - pairs)[np.ix_(free, free)], changes[free])
+    while (crossing := tied[earlier] != tied[later]).any():
+        tied[earlier[crossing]] = tied[later[crossing]] = True
+    is_free = tied & (np.arange(len(quarters)) > 0)
+
+    def totals(per_link: np.ndarray, at_earlier: int) -> np.ndarray:
+        return np.bincount(later, per_link, len(quarters)) + at_earlier * np.bincount(earlier, per_link, len(quarters))
+
+    def left_side(effects: np.ndarray) -> np.ndarray:
+        return is_free * totals(pairs * (effects[later] - effects[earlier]), at_earlier=-1)
+
+    involving = totals(pairs, at_earlier=1)
+    solved = _conjugate_gradients(left_side, is_free * totals(changes, at_earlier=-1), diagonal=involving)
     for index in np.flatnonzero(tied):
-        yield quarters[index], int(involving[index]), float(100 * np.exp(effects[index]))
+        yield quarters[index], int(involving[index]), float(100 * np.exp(solved[index]))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system to rounding error. Its matrix is never built, only multiplied by."""
+    solution, residual = np.zeros(len(right_side)), right_side
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-28 * first_error:
+        pushed = multiply(direction)
+        step = error / (direction @ pushed)
+        solution, residual = solution + step * direction, residual - step * pushed
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / last_error * direction
+    return solution

@@ -1,58 +1,57 @@
 """Estimating the floor area of listings whose text gives none."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
-from flatsift.models.features import HOLDOUT_FROM, TARGET, TERMS, category, clamp, fit_ridge
+from flatsift.models.features import HOLDOUT_FROM, MAX_ITERATIONS, TARGET, TERMS, category, fit_robust
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS, Settings
 
-# Houses have no upper limit in cleaning. Larger ones are mostly slips and are learned as this size.
-_LARGEST_AREA = 500
-# An ordinary price per offer type, and the factor around it beyond which a price says nothing more.
-_ORDINARY_PRICES = {"rent": 15_000, "sale": 5_000_000}
-_PRICE_SPREAD = 6
-_VOCABULARY = 700
-
 
 def impute_living_area(
-    spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, holdout_from: date = HOLDOUT_FROM
+    spark: SparkSession,
+    folder: str,
+    *,
+    settings: Settings = DEFAULTS,
+    holdout_from: date = HOLDOUT_FROM,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """An estimated area for each listing that cleaning drops for lack of one (role "imputed").
 
     The model sees layout, type, price, date and place, but no text, as these listings have no area in theirs.
     Cleaned listings from `holdout_from` are estimated too (role "test"), which shows how far to trust it.
     """
-    rejection, numbers = F.col("rejection"), _numbers()
+    rejection = F.col("rejection")
     role = (
         F.when(rejection == "no_area", "imputed")
         .when(rejection.isNull() & (F.col("Date") >= holdout_from), "test")
         .when(rejection.isNull(), "train")
     )
-    features = {TERMS: _terms(holdout_from), **numbers}
-    described = Cleaning(spark, folder, settings).assessed.withColumns(features)
-    listings = checkpoint(described.select("Id", role.alias("role"), "livingArea", *features))
-    training, scored = listings.where(F.col("role") == "train"), listings.where(F.col("role") != "train")
+    assessed = Cleaning(spark, folder, settings).assessed.withColumns({"role": role, TERMS: _terms(holdout_from)})
+    listings = checkpoint(assessed.select("Id", "role", "livingArea", "offerType", "Price", "Arrangement", TERMS))
+    training = listings.where((F.col("role") == "train") & (F.col("livingArea") > 0))
+    scored, predicted = listings.where(F.col("role") != "train"), F.lit(None).cast("double")
 
-    predicted = F.lit(None).cast("double")
-    if size := training.count():
-        learned_area = clamp(F.col("livingArea"), 1, _LARGEST_AREA)
-        model = fit_ridge(training.withColumn(TARGET, F.log(learned_area)), {TERMS: _VOCABULARY}, list(numbers), size)
-        scored = model.transform(scored)
-        predicted = clamp(F.exp("prediction"), settings.min_area, _LARGEST_AREA)
+    if not training.isEmpty():
+        numbers = _numbers(dict(training.groupBy("offerType").agg(F.percentile_approx("Price", 0.5)).collect()))
+        examples = training.withColumns({TARGET: F.log("livingArea"), **numbers})
+        scored = fit_robust(examples, list(numbers), max_iterations).transform(scored.withColumns(numbers))
+        predicted = F.greatest(F.exp("prediction"), F.lit(settings.min_area))
     return scored.select("Id", "role", "livingArea", predicted.alias("predicted_area"))
 
 
-def _numbers() -> dict[str, Column]:
-    """The log price, with a slope of its own per offer type, and a further one where no layout is given."""
-    limit, no_layout = math.log(_PRICE_SPREAD), ~(F.col("Arrangement") != "").eqNullSafe(True)
+def _numbers(median_prices: dict[str, int]) -> dict[str, Column]:
+    """The log price, with a slope of its own per offer type, and a further one where no layout is given.
+
+    The further a price lies from its offer type's median, the less one more doubling says about the area.
+    """
+    no_layout = ~(F.col("Arrangement") != "").eqNullSafe(True)
     slopes = {
-        f"{offer}_price": F.when(F.col("offerType") == offer, clamp(F.log(F.col("Price") / price), -limit, limit))
-        for offer, price in _ORDINARY_PRICES.items()
+        f"{offer}_price": F.when(F.col("offerType") == offer, F.asinh(F.log(F.col("Price") / price)))
+        for offer, price in sorted(median_prices.items())
     }
     slopes["price_without_layout"] = F.when(no_layout, F.coalesce(*slopes.values()))
     return {name: F.zeroifnull(slope) for name, slope in slopes.items()}

@@ -1,14 +1,16 @@
-"""What the linear models share: listings as sets of terms, and a ridge regression on them."""
+"""What the linear models share: listings as sets of terms, and a robust ridge regression on them."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.text import or_empty
 
 # Models learn from listings posted before this day and are tested on the later ones.
@@ -16,8 +18,17 @@ HOLDOUT_FROM = date(2024, 1, 1)
 
 TERMS = "terms"
 TARGET = "target"
-# The weight of the ridge penalty. It halves the effect of a term that only about three listings have.
+HASHED_TERMS = 2**15
+# A fit ends when its loss improves by less than this share. The limit on iterations only guards against a runaway.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1_000
+# The weight of the ridge penalty. It halves the effect of a term that a single listing has.
 _SHRINKAGE = 1.0
+# A row has full weight up to this many median residuals. Targets are logarithms, and no median counts as below 1%.
+_ORDINARY_RESIDUALS = 2.5
+_FINEST_RESIDUAL = 0.01
+
+_log = logging.getLogger(__name__)
 
 
 def category(name: str, *values: Column | str) -> Column:
@@ -31,21 +42,44 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}++"), 0)
 
 
-def fit_ridge(training: DataFrame, vocabularies: Mapping[str, int], numbers: Sequence[str], size: int) -> PipelineModel:
-    """Regress `TARGET` on the columns `numbers` and on columns of terms, over the `size` training rows.
+def fit_robust(training: DataFrame, numbers: Sequence[str], max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
+    """Regress `TARGET` on the columns `numbers` and on all `TERMS`, over one training row or more.
 
-    `vocabularies` says how many of each column's commonest terms get a coefficient. That bounds the model
-    however many towns and words there are, and lets one pass over the data solve it exactly.
+    Terms are hashed, so the model has one size however many towns and words there are, and each of them counts.
+    Huber's weights bound the pull of a slip, so no value needs to be cut off. They follow from the distance to the
+    median for a first fit, and from that fit's residuals for the second.
     """
-    vectorizers = [
-        CountVectorizer(inputCol=name, outputCol=f"{name}_vector", vocabSize=terms, binary=True)
-        for name, terms in vocabularies.items()
-    ]
-    vectors = [vectorizer.getOutputCol() for vectorizer in vectorizers]
-    assembler = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="features")
-    regression = LinearRegression(labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, solver="normal")
-    return Pipeline(stages=[*vectorizers, assembler, regression]).fit(training)
-
-
-def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+    hashing = HashingTF(inputCol=TERMS, outputCol="hashed_terms", numFeatures=HASHED_TERMS, binary=True)
+    assembler = VectorAssembler(inputCols=[*numbers, hashing.getOutputCol()], outputCol="features")
+    examples = checkpoint(assembler.transform(hashing.transform(training)).select(TARGET, _bare("features")))
+    size, spread, median = examples.agg(F.count("*"), F.stddev_pop(TARGET), F.percentile_approx(TARGET, 0.5)).first()
+    regression = LinearRegression(
+        labelCol=TARGET,
+        weightCol="weight",
+        solver="l-bfgs",
+        # Spark divides the penalty by the spread of the target.
+        regParam=_SHRINKAGE * spread / size,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=TOLERANCE,
+    )
+
+    def fit(rows: DataFrame, expected: Column | float) -> LinearRegressionModel:
+        residuals = rows.withColumn("residual", F.abs(F.col(TARGET) - expected))
+        ordinary = _ORDINARY_RESIDUALS * max(residuals.approxQuantile("residual", [0.5], 0.01)[0], _FINEST_RESIDUAL)
+        weight = ordinary / F.greatest("residual", F.lit(ordinary))
+        model = regression.fit(residuals.select(TARGET, "features", weight.alias("weight")))
+        warn_if_cut_short("regression", model.summary.totalIterations, max_iterations)
+        return model
+
+    return PipelineModel([hashing, assembler, fit(fit(examples, median).transform(examples), F.col("prediction"))])
+
+
+def warn_if_cut_short(fit: str, iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        _log.warning("the %s had not converged after %d iterations; raise max_iterations", fit, iterations)
+
+
+def _bare(vector: str) -> Column:
+    """The column without the name that Spark attaches to each of its places, which would travel with every task."""
+    return F.col(vector).alias(vector, metadata={"ml_attr": {}})

@@ -11,23 +11,34 @@ from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.text import or_empty
-from flatsift.models.features import TARGET, TERMS, category, words
+from flatsift.models.features import (
+    HASHED_TERMS,
+    MAX_ITERATIONS,
+    TARGET,
+    TERMS,
+    TOLERANCE,
+    category,
+    warn_if_cut_short,
+    words,
+)
 from flatsift.operators.eligibility import is_whole_home
 from flatsift.operators.standardize import standardize
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 
-# Hashing keeps the model the same size however many words the adverts use.
-_HASHED_FEATURES = 2**15
 # The weight of the ridge penalty, in listings. Some labels are wrong, so rare terms must not decide.
 _SHRINKAGE = 4.0
-_MAX_ITERATIONS = 30
 # Prices and areas are grouped in steps of this many per doubling.
 _STEPS_PER_DOUBLING = 2
 
 
 def classify_room_rentals(
-    spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, holdout_from: date = date(2023, 1, 1)
+    spark: SparkSession,
+    folder: str,
+    *,
+    settings: Settings = DEFAULTS,
+    holdout_from: date = date(2023, 1, 1),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Score every rental from 0 to 1 for letting only a room, by a logistic regression on hand-labelled ones.
 
@@ -49,17 +60,19 @@ def classify_room_rentals(
     training = rentals.where(F.col("role") == "train").withColumn(TARGET, F.col("label").cast("double"))
     size, kinds = training.agg(F.count("*"), F.count_distinct("label")).first()
     if kinds == 2:
-        rentals = _classifier(size).fit(training).transform(rentals)
+        model = _classifier(size, max_iterations).fit(training)
+        warn_if_cut_short("classifier", model.stages[-1].summary.totalIterations, max_iterations)
+        rentals = model.transform(rentals)
         score = vector_to_array(F.col("probability"))[1]
     else:
         score = is_whole_home(settings).eqNullSafe(False).cast("double")
     return rentals.select("Id", "role", "label", score.alias("room_score"), (score >= 0.5).alias("predicted_room"))
 
 
-def _classifier(size: int) -> Pipeline:
-    hashing = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+def _classifier(size: int, max_iterations: int) -> Pipeline:
+    hashing = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=HASHED_TERMS, binary=True)
     regression = LogisticRegression(
-        labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, maxIter=_MAX_ITERATIONS
+        labelCol=TARGET, regParam=_SHRINKAGE / size, standardization=False, maxIter=max_iterations, tol=TOLERANCE
     )
     return Pipeline(stages=[hashing, regression])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatsift.distributed.scratch import checkpoint
 from flatsift.distributed.together import run_together
+from flatsift.models.features import MAX_ITERATIONS, warn_if_cut_short
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
 
@@ -14,11 +15,15 @@ _AXES = ["log_area", "log_unit_price"]
 # Apartments this close together, as a share of the standard deviation, are fitted as one weighted point.
 _GRID_STEP = 0.02
 _STARTS = 4
-_MAX_ITERATIONS = 30
 
 
 def segment_apartment_market(
-    spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, segments: int = 6
+    spark: SparkSession,
+    folder: str,
+    *,
+    settings: Settings = DEFAULTS,
+    segments: int = 6,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Assign each apartment for sale to one of `segments` groups of similar area and price per square metre.
 
@@ -38,7 +43,9 @@ def segment_apartment_market(
     grid = checkpoint(assembler.transform(weighted.select("weight", *_AXES)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=_MAX_ITERATIONS, tol=step / 2).fit(grid)
+        model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=max_iterations, tol=step / 2).fit(grid)
+        warn_if_cut_short("clustering", model.summary.numIter, max_iterations)
+        return model
 
     best = min(run_together(spark, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(points)).select("Id", *_AXES, F.col("prediction").alias("segment"))

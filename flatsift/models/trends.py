@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatsift.distributed.medians import summarize
 from flatsift.distributed.scratch import checkpoint
-from flatsift.models.features import HOLDOUT_FROM, clamp
+from flatsift.models.features import HOLDOUT_FROM
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
 
@@ -22,7 +22,6 @@ _COLLINEAR = 1e-10
 # The months after which an observation counts half: for the national trend, and for a region's premium.
 _TREND_HALF_LIFE = 6
 _PREMIUM_HALF_LIFE = 18
-_MAX_MONTHLY_GROWTH = 0.02
 
 
 def fit_price_trends(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,7 +98,7 @@ def _extrapolate(history: DataFrame) -> DataFrame:
         .withColumn("national", mean(F.col("relative"), Window.partitionBy("offerType", "month_no")))
         .withColumn("premium", mean(log_price - national, series, _PREMIUM_HALF_LIFE))
         .withColumn("elapsed", month - recent(month))
-        .withColumn("growth", clamp(slope, -_MAX_MONTHLY_GROWTH, _MAX_MONTHLY_GROWTH))
+        .withColumn("growth", slope)
         .withColumn("level", F.col("premium") + recent(national) - F.col("growth") * recent(month))
         .groupBy(*_SERIES)
         .agg(F.max("level").alias("level"), F.max("growth").alias("growth"))

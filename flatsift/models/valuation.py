@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatsift.distributed.scratch import checkpoint, scratch_table
-from flatsift.models.features import HOLDOUT_FROM, TARGET, TERMS, category, clamp, fit_ridge, words
+from flatsift.distributed.scratch import scratch_table
+from flatsift.models.features import HOLDOUT_FROM, MAX_ITERATIONS, TARGET, TERMS, category, fit_robust, words
 from flatsift.operators.standardize import rooms
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
@@ -18,13 +18,8 @@ PRICE_LEVELS = "models/asking_price/levels"
 PRICE_REGRESSION = "models/asking_price/regression"
 
 _OFFERS = ("rent", "sale")
-_VOCABULARIES = {TERMS: 700, "words": 100}
 # The price trend may bend this many years before the end of the training data.
 _TREND_KNOTS = (1.5, 2.5, 3.5, 10.0)
-# In interquartile ranges beyond the quartiles. Training prices are clipped there, so that slips cannot drag the fit.
-_FENCE = 1.0
-# No value lies further than this from its offer type's level, in log units.
-_MAX_DEVIATION = 3.0
 
 
 def predict_asking_price(
@@ -34,6 +29,7 @@ def predict_asking_price(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     holdout_from: date = HOLDOUT_FROM,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn apartment prices from size, layout, place, date and text, and value the listings from `holdout_from`.
 
@@ -46,49 +42,42 @@ def predict_asking_price(
     if training.isEmpty():
         valued = scored.withColumn("predicted_price", F.lit(None).cast("double"))
     else:
-        train_price_model(training, target)
+        train_price_model(training, target, max_iterations)
         valued = value_apartments(scored, target)
     return valued.select("Id", "offerType", "Price", "predicted_price")
 
 
-def train_price_model(apartments: DataFrame, target: str) -> None:
+def train_price_model(apartments: DataFrame, target: str, max_iterations: int = MAX_ITERATIONS) -> None:
     """Fit the model to stored, cleaned `apartments` and save it under `target`."""
     log_price = F.log(F.col("Price") / F.col("livingArea"))
-    quartiles = F.percentile_approx(log_price, (0.25, 0.5, 0.75))
-    margin = _FENCE * (quartiles[2] - quartiles[0])
     levels = apartments.groupBy("offerType").agg(
-        quartiles[1].alias("level"),
-        (quartiles[0] - margin).alias("low"),
-        (quartiles[2] + margin).alias("high"),
-        F.max("Date").alias("trained_until"),
+        F.percentile_approx(log_price, 0.5).alias("level"), F.max("Date").alias("trained_until")
     )
     Table(apartments.sparkSession, target, PRICE_LEVELS).replace(levels)
 
-    deviation = clamp(log_price, F.col("low"), F.col("high")) - F.col("level")
-    numbers = list(_numbers())
-    training = checkpoint(_with_features(apartments, target).select(deviation.alias(TARGET), *numbers, *_VOCABULARIES))
-    regression = fit_ridge(training, _VOCABULARIES, numbers, training.count())
+    training = _with_features(apartments, target).withColumn(TARGET, log_price - F.col("level"))
+    regression = fit_robust(training, list(_numbers()), max_iterations)
     regression.write().overwrite().save(f"{target}/{PRICE_REGRESSION}")
 
 
 def value_apartments(apartments: DataFrame, target: str) -> DataFrame:
     """Add `predicted_price` by the model saved under `target`. The apartments need no price of their own."""
     scored = PipelineModel.load(f"{target}/{PRICE_REGRESSION}").transform(_with_features(apartments, target))
-    unit_price = F.exp(F.col("level") + clamp(F.col("prediction"), -_MAX_DEVIATION, _MAX_DEVIATION))
+    unit_price = F.exp(F.col("level") + F.col("prediction"))
     return scored.select(*apartments.columns, (unit_price * F.col("livingArea")).alias("predicted_price"))
 
 
 def _with_features(apartments: DataFrame, target: str) -> DataFrame:
     # Cleaning admits two offer types, so this has at most two rows.
     levels = F.broadcast(Table(apartments.sparkSession, target, PRICE_LEVELS).read())
-    # The empty word keeps the vocabulary from being empty when all descriptions are.
-    features = {**_numbers(), TERMS: _terms(), "words": F.array_union(words("Description"), F.lit([""]))}
+    features = {**_numbers(), TERMS: F.concat(_terms(), words("Description"))}
     return apartments.join(levels, "offerType", "left").withColumns(features)
 
 
 def _numbers() -> dict[str, Column]:
-    """Log area and a piecewise linear trend, separately for rents and sales."""
+    """Log area and a piecewise linear trend, separately for rents and sales. Into the future, the trend fades."""
     years = F.zeroifnull(F.datediff("Date", "trained_until")) / 365.25
+    years = F.when(years > 0, F.asinh(years)).otherwise(years)
     shared = {"area": F.log(F.col("livingArea") / 60)}
     shared |= {f"trend_{index}": F.greatest(years, F.lit(-knot)) for index, knot in enumerate(_TREND_KNOTS)}
     return {

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from unittest import TestCase
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ def measure(spark, sample):
     database = open_delivery(folder, "clean_listings", "clean_apartments", "explain_listing_outcomes")
 
     def run(model, sql):
-        database.register("result", model(spark, folder).toArrow())
+        with TestCase().assertNoLogs("flatsift", "WARNING"):
+            database.register("result", model(spark, folder).toArrow())
         return database.sql(sql).fetchall()
 
     return run
@@ -242,3 +244,35 @@ def test_spellings_of_one_place_resolve_alike(spark, deliver):
     assert places["abroad"][:-1] == ("Ring", "7", "Wien", None, None, None)
     assert places["nothing"] == (None,) * 7
     assert len({place[-1] for place in places.values()}) == 4
+
+
+def test_a_town_behind_a_thousand_commoner_ones_moves_its_prediction(spark, deliver):
+    rng = random.Random(1)
+    towns = [(f"Town {number}", 4_000_000) for number in range(1_000) for _ in range(6)] + [("Rare", 12_000_000)] * 5
+    rows = [listing(str(at), city=town, price=rng.gauss(price, price / 10)) for at, (town, price) in enumerate(towns)]
+    rows += [listing(town, city=town, posted="2024-02-01") for town in ("Town 1", "Rare")]
+    valued = models.predict_asking_price(spark, deliver(raw_listings=rows)).select("Id", "predicted_price")
+    values = dict(valued.collect())
+    assert values["Rare"] > 1.5 * values["Town 1"]
+
+
+def test_large_houses_are_imputed_at_their_size(spark, deliver):
+    rows = [listing(str(area), kind="house", area=area) for area in range(880, 921)]
+    imputed = models.impute_living_area(spark, deliver(raw_listings=[*rows, listing("x", kind="house", area=None)]))
+    assert imputed.first().predicted_area == pytest.approx(900, rel=0.02)
+
+
+def test_a_market_that_grows_four_percent_a_month_is_forecast_so(spark, deliver):
+    posted = [date(2021 + month // 12, month % 12 + 1, 5) for month in range(36)]
+    rows = [listing(str(day), posted=day, price=round(3_000_000 * 1.04**month)) for month, day in enumerate(posted)]
+    forecast = models.forecast_regional_prices(spark, deliver(raw_listings=rows)).orderBy("month").collect()
+    expected = [3_000_000 / 54 * 1.04**month for month in range(36, 42)]
+    assert [row.forecast for row in forecast] == pytest.approx(expected, rel=0.015)
+
+
+@pytest.mark.parametrize(
+    "model", [models.impute_living_area, models.classify_room_rentals, models.segment_apartment_market]
+)
+def test_a_fit_that_reaches_its_limit_says_so(spark, sample, caplog, model):
+    model(spark, sample("sf0.01"), max_iterations=1)
+    assert "had not converged after" in caplog.text
