@@ -5,37 +5,42 @@ The search is exact, yet never pairs up all listings of a place:
 - Listings that agree in offer type, point, area and day have the same comparables and are searched once.
 - At one point and area, a candidate is retired as soon as enough newer ones would outrank it. That tames
   the town-centre points on which geocoders pile up adverts without a street.
-- Where candidates are dense, the search starts with a small radius and widens only for those still short.
+- Listings meet their candidates in buckets. The candidates of a crowded bucket are packed into a tree of boxes,
+  and a listing descends only into those boxes that could beat the comparables it has already seen.
 """
 
 import math
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatsift.distributed.lookup import lookup_join
-from flatsift.distributed.scratch import checkpoint
+from flatsift.distributed.lookup import Lookup, lookup_join
+from flatsift.distributed.scratch import checkpoint, scratch_table
+from flatsift.distributed.sliced_window import SlicedWindow
 from flatsift.functions.geo import cartesian_metres, great_circle_metres
 from flatsift.operators.standardize import with_usable_point
 from flatsift.plans.market import Market
 from flatsift.settings import DEFAULTS, Settings
 
 _MAX_AGE_DAYS = 180
-# The radii that may be searched in turn, in whole metres. The last is the limit for a comparable.
-_RADII_M = (0, 2, 10, 45, 200, 1_000)
+_RADIUS_M = 1_000
 _PROFILE = ["offerType", "lon", "lat", "livingArea", "day"]
 
-# Listings meet their candidates in buckets: a cube in space, a band of areas and a period of days.
+# A bucket is a cube in space, a band of areas and a period of days. Its hash comes first, so that sorts can decide
+# without comparing whole rows.
 _AXES = ["x", "y", "z"]
-_PLACE = ["offerType", *_AXES, "band"]
-_BUCKET = [*_PLACE, "period"]
-_CUBE_WIDTH_IN_RADII = 3
+_BUCKET = ["hash", "offerType", *_AXES, "band", "period"]
+# Just over the longest distance that still counts as within the radius.
+_REACH_M = _RADIUS_M + 0.51
+_CUBE_M = 3 * _REACH_M
 _BAND_RATIO = 1.25
 _PERIOD_DAYS = 60
 _CROWDED_BUCKET = 400
-_MAX_BUSY_DAYS = 32
+_MAP_AXES = ("east", "north")
+# A box holds 2 ** _BOX_BITS smaller ones.
+_BOX_BITS = 3
+# Candidates closer together than this are mostly at the same whole distance, and are packed by day instead.
+_FINEST_CELL_M = 0.5
 
 
 def nearest_comparables(
@@ -53,64 +58,17 @@ def find_comparables(apartments: DataFrame, count: int, crowded_bucket: int = _C
     """The comparables among cleaned `apartments`. `crowded_bucket` affects only the speed."""
     located = with_usable_point(apartments).withColumn("day", F.unix_date("Date"))
     listings = checkpoint(located.select(*_PROFILE, "Id", "PricePerM2"))
-    candidates = checkpoint(_candidates(listings, count))
-
-    subjects, answers = listings.select(*_PROFILE).distinct(), []
-    *inner_grids, last_grid = _grids_to_search(candidates, crowded_bucket)
-    for grid in inner_grids:
-        attempt = checkpoint(subjects.join(_nearest_within(subjects, candidates, grid, count), _PROFILE, "left"))
-        complete = F.array_size("nearest").eqNullSafe(count)
-        answers.append(attempt.where(complete))
-        subjects = attempt.where(~complete).drop("nearest")
-    answers.append(_nearest_within(subjects, candidates, last_grid, count))
-    return lookup_join(listings, reduce(DataFrame.unionByName, answers), _PROFILE).select("Id", F.inline("nearest"))
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """The buckets for a search within `radius`. Periods also end after each of the `busy_days`."""
-
-    radius: int
-    busy_days: tuple[int, ...] = ()
-
-    def place(self, candidates: DataFrame) -> DataFrame:
-        """Each candidate, as the struct `other`, with its own cube and band."""
-        point = cartesian_metres(F.col("lon"), F.col("lat"))
-        return candidates.select(
-            "offerType",
-            *[self._cube(metres).alias(axis) for axis, metres in zip(_AXES, point, strict=True)],
-            _band(F.col("livingArea")).alias("band"),
-            F.struct(*candidates.columns).alias("other"),
-        )
-
-    def file(self, candidates: DataFrame) -> DataFrame:
-        """Each placed candidate in every period in which it is live."""
-        live = F.sequence(self._period(F.col("other.day") + 1), self._period(F.col("other.last_day")))
-        return self.place(candidates).withColumn("period", F.explode(live))
-
-    def probe(self, subjects: DataFrame) -> DataFrame:
-        """Each subject in its own period, in every cube and band that can hold a comparable."""
-        area = F.col("livingArea")
-        spans = {"band": (_band(area - F.floor(area / 10)), _band(area + F.floor(area / 10)))}
-        for axis, metres in zip(_AXES, cartesian_metres(F.col("lon"), F.col("lat")), strict=True):
-            spans[axis] = (self._cube(metres - self._reach), self._cube(metres + self._reach))
-        probes = subjects.withColumns({name: F.sequence(*span) for name, span in spans.items()})
-        probes = probes.withColumn("period", self._period(F.col("day")))
-        for name in spans:
-            # No span is empty. A plain explode would compute each once more just to check that.
-            probes = probes.withColumn(name, F.explode_outer(name))
-        return probes
-
-    @property
-    def _reach(self) -> float:
-        """Just over the longest distance that counts as `radius` whole metres."""
-        return self.radius + 0.51
-
-    def _cube(self, metres: Column) -> Column:
-        return F.floor(metres / (_CUBE_WIDTH_IN_RADII * self._reach))
-
-    def _period(self, day: Column) -> Column:
-        return sum(((day > busy).cast("int") for busy in self.busy_days), F.floor(day / _PERIOD_DAYS))
+    filed, probes = _file(checkpoint(_candidates(listings, count))), _probe(listings.select(*_PROFILE).distinct())
+
+    sizes = filed.groupBy(*_BUCKET).count().where(F.col("count") > crowded_bucket)
+    if fullest := sizes.agg(F.max("count")).first()[0]:
+        crowded = Lookup(sizes.drop("count"))
+        in_crowds = [crowded.join_to(rows, _BUCKET, "left_semi") for rows in (probes, filed)]
+        elsewhere = [crowded.join_to(rows, _BUCKET, "left_anti") for rows in (probes, filed)]
+        pairs = _pair_up(*elsewhere).unionByName(_search_boxes(*in_crowds, fullest, count))
+    else:
+        pairs = _pair_up(probes, filed)
+    return lookup_join(listings, _best_of(pairs, count), _PROFILE).select("Id", F.inline("nearest"))
 
 
 def _candidates(listings: DataFrame, count: int) -> DataFrame:
@@ -119,56 +77,97 @@ def _candidates(listings: DataFrame, count: int) -> DataFrame:
     of_day = F.row_number().over(Window.partitionBy(*_PROFILE).orderBy("Id"))
     outranked_after = F.lead("day", count).over(spot.orderBy("day", F.desc("Id")))
     leading = listings.withColumn("of_day", of_day).where(F.col("of_day") <= count).drop("of_day")
-    return leading.withColumn("last_day", F.least(F.col("day") + _MAX_AGE_DAYS, outranked_after))
+    dated = leading.withColumn("last_day", F.least(F.col("day") + _MAX_AGE_DAYS, outranked_after))
+    return dated.select("offerType", F.struct(*dated.drop("offerType").columns).alias("other"))
 
 
-def _grids_to_search(candidates: DataFrame, crowded_bucket: int) -> list[_Grid]:
-    """Grids of growing radius. While buckets are crowded, a narrower one joins if it halves the fullest."""
-    innermost, *between, limit = _RADII_M
-    radii, load = [limit], _fullest_bucket(candidates, limit)
-    if load <= crowded_bucket:
-        return [_Grid(limit)]
-    for radius in reversed(between):
-        if load > crowded_bucket and (narrower_load := _fullest_bucket(candidates, radius)) <= load / 2:
-            radii, load = [radius, *radii], narrower_load
-    if load > crowded_bucket:
-        radii = [innermost, *radii]
-    busy_days = _busy_days(candidates, crowded_bucket)
-    return [_Grid(radius, busy_days) for radius in radii]
+def _file(candidates: DataFrame) -> DataFrame:
+    """Each candidate in its own cube and band, in every period in which it is live."""
+    other = F.col("other")
+    place = {axis: _cube(metres) for axis, metres in _point(other).items()} | {"band": _band(other["livingArea"])}
+    live = F.sequence(_period(other["day"] + 1), _period(other["last_day"]))
+    return _with_hash(candidates.withColumns(place).withColumn("period", F.explode(live)))
 
 
-def _fullest_bucket(candidates: DataFrame, radius: int) -> int:
-    return _Grid(radius).file(candidates).groupBy(*_BUCKET).count().agg(F.max("count")).first()[0] or 0
+def _probe(subjects: DataFrame) -> DataFrame:
+    """Each subject in its own period, in every cube and band that can hold a comparable."""
+    area = F.col("livingArea")
+    spans = {"band": (_band(area - F.floor(area / 10)), _band(area + F.floor(area / 10)))}
+    for axis, metres in _point(subjects).items():
+        spans[axis] = (_cube(metres - _REACH_M), _cube(metres + _REACH_M))
+    probes = subjects.withColumns({name: F.sequence(*span) for name, span in spans.items()})
+    for name in spans:
+        # No span is empty. A plain explode would compute each once more just to check that.
+        probes = probes.withColumn(name, F.explode_outer(name))
+    return _with_hash(probes.withColumn("period", _period(F.col("day"))))
 
 
-def _busy_days(candidates: DataFrame, crowded_bucket: int) -> tuple[int, ...]:
-    """The days of the largest bulk uploads to one place.
+def _pair_up(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    return probes.join(filed.hint("merge"), _BUCKET).select(*_PROFILE, "other")
 
-    Listings of one day are no comparables of each other, so these would all still be searching when the grid is
-    wide enough to hold them all. Ending a period on their day keeps them out of each other's buckets.
-    """
-    uploads = _Grid(_RADII_M[-1]).place(candidates).groupBy(*_PLACE, "other.day").count()
-    days = uploads.where(F.col("count") > crowded_bucket).groupBy("day").agg(F.max("count").alias("largest"))
-    return tuple(row.day for row in days.orderBy(F.desc("largest")).take(_MAX_BUSY_DAYS))
 
+def _search_boxes(probes: DataFrame, filed: DataFrame, fullest: int, count: int) -> DataFrame:
+    """Pairs that include each subject's best `count` in buckets of up to `fullest` candidates, by branch and bound.
 
-def _nearest_within(subjects: DataFrame, candidates: DataFrame, grid: _Grid, count: int) -> DataFrame:
-    """For each profile with comparables within the grid's radius, the best `count` as the array `nearest`."""
-    other, day, area = F.col("other"), F.col("day"), F.col("livingArea")
-    metres = great_circle_metres(F.col("lon"), F.col("lat"), other["lon"], other["lat"])
-    # Both sorts lead with a hash of their key, on which they can decide without comparing whole rows.
-    probes = grid.probe(subjects).withColumn("hash", F.xxhash64(*_BUCKET))
-    filed = grid.file(candidates).withColumn("hash", F.xxhash64(*_BUCKET))
-    profile = Window.partitionBy(F.xxhash64(*_PROFILE), *_PROFILE)
-    best_first = profile.orderBy("distance_m", other["day"].desc(), other["Id"])
+    Each box names one of its candidates. Those that qualify bound the subject's last comparable, and a box is dropped
+    if even its nearest corner, latest day and lowest id would rank behind that. The smallest boxes are the candidates.
+    """
+    packed, probes = _in_packing_order(filed), probes.withColumns(_on_map(probes))
+    frontier = probes.withColumn("box", F.lit(0).cast("long"))
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    bound = F.nth_value("rank", count).over(_by_profile().orderBy(F.asc_nulls_last("rank")).rowsBetween(*everything))
+    for shift in reversed(range(0, fullest.bit_length(), _BOX_BITS)):
+        opened = _open_boxes(frontier, _boxes(packed, shift))
+        judged = opened.withColumns({"rank": F.when(_qualifies(), _rank()), "hope": _best_possible_rank()})
+        hopeful = judged.where(F.col("hope.distance_m") <= _RADIUS_M).withColumn("bound", bound)
+        kept = hopeful.where(F.col("bound").isNull() | (F.col("hope") <= F.col("bound")))
+        frontier = scratch_table(kept.select(*probes.columns, "box", "other"))
+    return frontier.select(*_PROFILE, F.col("other").dropFields(*_MAP_AXES).alias("other"))
+
+
+def _in_packing_order(filed: DataFrame) -> DataFrame:
+    """Give the candidates of each bucket a `place` from 0, so that neighbouring places make tight boxes.
+
+    Those posted during the period go apart from the older ones. Then come area, a Z-order curve on the map, and day.
+    """
+    other = F.col("other")
+    cells = [F.floor((other[axis] + _CUBE_M) / _FINEST_CELL_M) for axis in _MAP_AXES]
+    # Reading binary digits in base four leaves a free bit beside each, for the other axis.
+    east, north = (F.conv(F.bin(cell), 4, 10).cast("long") for cell in cells)
+    order = F.struct(_is_new(), other["livingArea"], 2 * north + east, other["day"], other["Id"])
+    filed = filed.withColumn("other", F.struct("other.*", *[at.alias(axis) for axis, at in _on_map(other).items()]))
+    window = SlicedWindow(keys=_BUCKET, order=["order"])
+    numbered = window.with_row_number(window.slice(filed.withColumn("order", order)), "place")
+    return scratch_table(numbered.select(*_BUCKET, "other", (F.col("place") - 1).alias("place")))
+
+
+def _boxes(packed: DataFrame, shift: int) -> DataFrame:
+    """For each run of `2 ** shift` places: its `parent`, one `other` in it, and their `low` and `high` values."""
+    other, box = F.col("other"), F.shiftright("place", shift).alias("box")
+    names = (*_MAP_AXES, "livingArea", "day", "last_day", "Id")
+    low, high = (F.struct(*[extreme(other[name]).alias(name) for name in names]) for extreme in (F.min, F.max))
+    # The candidate that is live on most days of the period, and the best of its day, gives the tightest bounds.
+    named = F.min_by(other, F.struct(F.when(_is_new(), other["day"]).otherwise(-other["day"]), other["Id"]))
+    boxes = packed.groupBy(*_BUCKET, box).agg(low.alias("low"), high.alias("high"), named.alias("other"))
+    return boxes.withColumn("parent", F.shiftright("box", _BOX_BITS))
+
+
+def _open_boxes(frontier: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Replace each subject's boxes by those within them. A box that many subjects open is broadcast or salted."""
+    return lookup_join(frontier.drop("other").withColumnRenamed("box", "parent"), boxes, [*_BUCKET, "parent"])
+
+
+def _best_of(pairs: DataFrame, count: int) -> DataFrame:
+    """For each profile that has comparables among `pairs`, the best `count` as the array `nearest`."""
+    other = F.col("other")
+    best_first = _by_profile().orderBy("distance_m", other["day"].desc(), other["Id"])
     comparable = F.struct(
         "position", other["Id"].alias("comparable_id"), "distance_m", other["PricePerM2"].alias("comparable_unit_price")
     )
     return (
-        probes.join(filed.hint("merge"), ["hash", *_BUCKET])
-        .where((day > other["day"]) & (day <= other["last_day"]) & (10 * F.abs(other["livingArea"] - area) <= area))
-        .withColumn("distance_m", F.floor(metres + 0.5).cast("int"))
-        .where(F.col("distance_m") <= grid.radius)
+        pairs.where(_qualifies())
+        .withColumn("distance_m", _rank()["distance_m"])
+        .where(F.col("distance_m") <= _RADIUS_M)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .groupBy(*_PROFILE)
@@ -176,5 +175,63 @@ def _nearest_within(subjects: DataFrame, candidates: DataFrame, grid: _Grid, cou
     )
 
 
+def _qualifies(low: str = "other", high: str = "other") -> Column:
+    """Whether a candidate, or one with values from `low` to `high`, can suit the subject in day and area."""
+    day, area, lowest, highest = F.col("day"), F.col("livingArea"), F.col(low), F.col(high)
+    area_gap = F.greatest(lowest["livingArea"] - area, area - highest["livingArea"])
+    return (day > lowest["day"]) & (day <= highest["last_day"]) & (10 * area_gap <= area)
+
+
+def _is_new() -> Column:
+    return F.col("other.day") >= F.col("period") * _PERIOD_DAYS
+
+
+def _rank() -> Column:
+    other = F.col("other")
+    metres = great_circle_metres(F.col("lon"), F.col("lat"), other["lon"], other["lat"])
+    return _rank_of(metres, other["day"], other["Id"])
+
+
+def _best_possible_rank() -> Column:
+    """No candidate in the box ranks before this; null if none can qualify. A millimetre allows for rounding."""
+    low, high = F.col("low"), F.col("high")
+    gaps = [F.greatest(low[axis] - F.col(axis), F.col(axis) - high[axis], F.lit(0.0)) for axis in _MAP_AXES]
+    nearest = F.hypot(*gaps) - 0.001
+    return F.when(_qualifies("low", "high"), _rank_of(nearest, F.least(high["day"], F.col("day") - 1), low["Id"]))
+
+
+def _rank_of(metres: Column, day: Column, listing_id: Column) -> Column:
+    return F.struct(F.floor(metres + 0.5).cast("int").alias("distance_m"), (-day).alias("age"), listing_id.alias("Id"))
+
+
+def _by_profile() -> WindowSpec:
+    return Window.partitionBy(F.xxhash64(*_PROFILE), *_PROFILE)
+
+
+def _point(located: Column | DataFrame) -> dict[str, Column]:
+    return dict(zip(_AXES, cartesian_metres(located["lon"], located["lat"]), strict=True))
+
+
+def _on_map(located: Column | DataFrame) -> dict[str, Column]:
+    """Metres east and north of the middle of the row's cube, as seen from above. That lengthens no distance."""
+    middle_x, middle_y, middle_z = (F.col(axis) + 0.5 for axis in _AXES)
+    lon, lat = F.atan2(middle_y, middle_x), F.atan2(middle_z, F.hypot(middle_x, middle_y))
+    x, y, z = _point(located).values()
+    outward = x * F.cos(lon) + y * F.sin(lon)
+    return {"east": y * F.cos(lon) - x * F.sin(lon), "north": z * F.cos(lat) - outward * F.sin(lat)}
+
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("hash", F.xxhash64(*_BUCKET[1:]))
+
+
+def _cube(metres: Column) -> Column:
+    return F.floor(metres / _CUBE_M)
+
+
 def _band(area: Column) -> Column:
     return F.floor(F.log(area) / math.log(_BAND_RATIO))
+
+
+def _period(day: Column) -> Column:
+    return F.floor(day / _PERIOD_DAYS)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from flatsift import analytics
-from flatsift.analytics.comparables import find_comparables
+from flatsift.analytics import comparables
 from flatsift.plain_sql import sql_for
 from flatsift.plans.market import Market
 from tests.comparing import assert_matches_sql, assert_same_rows, open_delivery
@@ -27,7 +27,7 @@ def day(offset):
     return date(2021, 1, 1) + timedelta(days=offset)
 
 
-@pytest.mark.parametrize("crowded_bucket", [0, 10**9], ids=["widening", "direct"])
+@pytest.mark.parametrize("crowded_bucket", [20, 10**9], ids=["boxes", "direct"])
 def test_comparables_in_piles_clusters_and_across_the_date_line_and_pole(spark, deliver, crowded_bucket):
     rng = random.Random(4)
 
@@ -43,10 +43,39 @@ def test_comparables_in_piles_clusters_and_across_the_date_line_and_pole(spark,
         for lon, lat in rng.sample(points, len(points))
     ]
     folder = deliver(raw_listings=distinct_listings(fields))
-    found = find_comparables(Market(spark, folder).apartments, count=3, crowded_bucket=crowded_bucket)
+    found = comparables.find_comparables(Market(spark, folder).apartments, count=3, crowded_bucket=crowded_bucket)
     assert_matches_sql(found, folder, sql_for("nearest_comparables"))
 
 
+def two_blocks(size):
+    """Two blocks of flats 500 m apart, each some 40 m wide and uploaded in bulk, ten days apart."""
+    rng = random.Random(size)
+    return distinct_listings(
+        {
+            "lon": f"{16.6 + rng.uniform(0, 0.0005):.7f}",
+            "lat": f"{49.2 + 0.0045 * (number % 2) + rng.uniform(0, 0.0004):.7f}",
+            "posted": day(10 * (number % 2)),
+        }
+        for number in range(size)
+    )
+
+
+def test_the_search_between_two_dense_blocks_is_exact_and_about_linear(spark, deliver, monkeypatch):
+    open_boxes, opened = comparables._open_boxes, Counter()
+
+    def counting(frontier, boxes):
+        pairs = open_boxes(frontier, boxes)
+        opened[size] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(comparables, "_open_boxes", counting)
+    for size in (8_000, 1_000):
+        folder = deliver(raw_listings=two_blocks(size))
+        found = analytics.nearest_comparables(spark, folder)
+    assert_matches_sql(found, folder, sql_for("nearest_comparables"))
+    assert 8 < opened[8_000] / opened[1_000] < 16, "pairing up the blocks would take 64 times as many"
+
+
 @pytest.mark.parametrize("job", [analytics.cross_portal_matches, analytics.cluster_same_property])
 def test_matching_where_few_listings_just_reach_each_other(spark, deliver, job):
     rng = random.Random(6)
