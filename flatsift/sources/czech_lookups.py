@@ -1,7 +1,5 @@
 """Region rules and inflation figures for the Czech Republic, for deliveries that bring none of their own."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flatsift import schemas
@@ -97,6 +95,15 @@ _INFLATION_RATES = {
     2023: (15.7, 16.2, 16.4, 16.2, 15.8, 15.1, 14.3, 13.6, 12.7, 12.1, 11.4, 10.7),
     2024: (9.4, 8.2, 7.1, 6.3),
 }
+# The price level in the same months, 1 in January 2019.
+_PRICE_LEVELS = {
+    2019: (1.0, 1.001, 1.002, 1.002, 1.0029, 1.0029, 1.0039, 1.0039, 1.0039, 1.0049, 1.0049, 1.0059),
+    2020: (1.029, 1.031, 1.033, 1.033, 1.034, 1.034, 1.036, 1.036, 1.037, 1.0381, 1.037, 1.0381),
+    2021: (1.0599, 1.0609, 1.0619, 1.0619, 1.063, 1.063, 1.065, 1.065, 1.0682, 1.0713, 1.0733, 1.0775),
+    2022: (1.1076, 1.1161, 1.1267, 1.1363, 1.1491, 1.1629, 1.1779, 1.1897, 1.2038, 1.2159, 1.2279, 1.2402),
+    2023: (1.2815, 1.2969, 1.3115, 1.3204, 1.3306, 1.3385, 1.3464, 1.3515, 1.3567, 1.363, 1.3679, 1.3729),
+    2024: (1.4019, 1.4032, 1.4046, 1.4035),
+}
 
 
 def region_rules(spark: SparkSession) -> DataFrame:
@@ -111,15 +118,10 @@ def region_rules(spark: SparkSession) -> DataFrame:
 
 
 def raw_inflation(spark: SparkSession) -> DataFrame:
-    """The rates as a `raw_inflation` table."""
-    return inline_table(spark, _inflation_rows(), schemas.RAW_INFLATION)
-
-
-def _inflation_rows() -> Iterator[tuple[str, int, int, float, float]]:
-    """A month's price level is that of the same month a year earlier, grown by its rate. The first is 1."""
-    first_rate = _INFLATION_RATES[min(_INFLATION_RATES)][0]
-    levels = dict.fromkeys(range(1, 13), 1 / (1 + first_rate / 100))
-    for year, rates in _INFLATION_RATES.items():
-        for month, rate in enumerate(rates, start=1):
-            levels[month] *= 1 + rate / 100
-            yield f"{year}-{month}-01", year, month, rate, round(levels[month], 4)
+    """The rates and price levels as a `raw_inflation` table."""
+    months = [
+        (f"{year}-{month}-01", year, month, *figures)
+        for year, rates in _INFLATION_RATES.items()
+        for month, figures in enumerate(zip(rates, _PRICE_LEVELS[year], strict=True), start=1)
+    ]
+    return inline_table(spark, months, schemas.RAW_INFLATION)
