@@ -37,6 +37,8 @@ ADVERT = (
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Everything up to the next number that stands outside a string, then that number.
 _NEXT_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# A JSON string, a structural character or any other value, with the white space before it.
+_TOKEN = r'\s*+(?:"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++)'
 
 
 def flatten_export_lines(lines: DataFrame) -> DataFrame:
@@ -45,22 +47,49 @@ def flatten_export_lines(lines: DataFrame) -> DataFrame:
     A `payload` that is not exactly one JSON object is "malformed", and one without an id is "no_id".
     """
     payload = F.col("payload")
-    # Spark would reformat numbers, turning 15.120000 into 15.12. Quoting them first keeps them as written.
-    quoted = F.regexp_replace(payload, _NEXT_BARE_NUMBER, '$1"$2"')
-    parsed = with_columns_once(lines, {"_advert": F.when(_is_one_object(payload), F.from_json(quoted, ADVERT))})
-
+    parsed = with_columns_once(lines, {"_advert": F.when(_is_one_object(payload), _parse(payload))})
     advert = F.col("_advert")
     has_id = advert["id"] != ""
     status = F.when(advert.isNull(), "malformed").when(has_id, OK).otherwise("no_id")
     values = dict(_leaves(advert, ADVERT))
-    # An object or array in place of a value is kept as JSON text, in which numbers must stay unquoted.
-    unquoted = dict(_leaves(F.from_json(payload, ADVERT), ADVERT))
 
-    def text_of(name: str) -> Column:
-        is_nested = F.substring(values[name], 1, 1).isin("{", "[")
-        return F.when(has_id, F.when(is_nested, unquoted[name]).otherwise(values[name]))
+    # Spark also reformats an object or array that stands in place of a value. For these rare lines, a second parse
+    # with numbered brackets tells at which of the line's tokens such a value ends.
+    may_nest = F.exists(F.array(*values.values()), lambda value: F.substring(value, 1, 1).isin("{", "["))
+    tokens = F.col("_tokens")
+    parsed = with_columns_once(parsed, {"_tokens": F.when(may_nest, F.regexp_extract_all(payload, F.lit(_TOKEN), 0))})
+    parsed = with_columns_once(parsed, {"_numbered": _parse(_with_numbered_ends(tokens))})
+    numbered = dict(_leaves(F.col("_numbered"), ADVERT))
+
+    def as_written(value: Column, with_end: Column) -> Column:
+        end = F.regexp_extract(with_end, r'"(\d++)".\z', 1).try_cast("int")
+        length = F.regexp_count(value, F.lit(_TOKEN))
+        source = F.regexp_replace(F.array_join(F.slice(tokens, end - length + 1, length), ""), r"\A\s++", "")
+        return F.when(value != with_end, source).otherwise(value)
+
+    plain, marked = (F.array(*[leaves[name] for name in RAW_COLUMNS]) for leaves in (values, numbered))
+    parsed = with_columns_once(parsed, {"_sources": F.when(tokens.isNotNull(), F.zip_with(plain, marked, as_written))})
+    texts = [
+        F.when(has_id, F.coalesce(F.get("_sources", place), values[name])).alias(name)
+        for place, name in enumerate(RAW_COLUMNS)
+    ]
+    return parsed.select(*lines.columns, status.alias("status"), *texts)
+
+
+def _parse(line: Column) -> Column:
+    """Spark would reformat numbers, turning 15.120000 into 15.12. Quoting them first keeps them as written."""
+    return F.from_json(F.regexp_replace(line, _NEXT_BARE_NUMBER, '$1"$2"'), ADVERT)
+
+
+def _with_numbered_ends(tokens: Column) -> Column:
+    """The line with one more item in each object and array: the place of its closing bracket among the `tokens`."""
+
+    def number(token: Column, index: Column) -> Column:
+        comma = F.when(F.right(F.get(tokens, index - 1), F.lit(1)).isin("{", "["), "").otherwise(",")
+        member = F.when(token.endswith("}"), '"":').when(token.endswith("]"), "")
+        return F.coalesce(F.concat(comma, member, (index + 1).cast("string"), token), token)
 
-    return parsed.select(*lines.columns, status.alias("status"), *[text_of(name).alias(name) for name in RAW_COLUMNS])
+    return F.array_join(F.transform(tokens, number), "")
 
 
 def _is_one_object(payload: Column) -> Column:
