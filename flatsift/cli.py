@@ -14,31 +14,34 @@ from flatsift import analytics, jobs, models, plans, reports, streaming
 from flatsift.session import build_session
 from flatsift.settings import Settings
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+
+_ABOUT = "Clean and analyse scraped property listings."
+JOBS: Jobs = {
     name: getattr(package, name)
     for package in (jobs, plans, reports, analytics, models, streaming)
     for name in package.__all__
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Jobs = JOBS, about: str = _ABOUT) -> None:
     """Run the job named in `argv`, then store its result or show the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(available, about).parse_args(argv))
     job, folder, output, shown = (options.pop(name) for name in ("job", "folder", "output", "show"))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("flatsift").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(), folder, **options)
+    result = available[job](build_session(), folder, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flatsift", description="Clean and analyse scraped property listings.")
+def _parser(available: Jobs, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="flatsift", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in available.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("folder", help="the folder to work on")
