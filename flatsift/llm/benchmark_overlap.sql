@@ -3,12 +3,16 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    )
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
 ), phrases AS (
     SELECT is_item, id, width, unnest(generate_series(1, len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS phrase
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hit_words AS (
     SELECT d.id, i.id::VARCHAR AS item_id, unnest(range(d.place, d.place + d.width)) AS place

@@ -52,7 +52,8 @@ def test_the_query_matches_its_statement(spark, tmp_path, sample):
     rng = random.Random(1)
 
     def texts(count, longest):
-        return list(enumerate(ODD_TEXTS + [" ".join(rng.choices("aB", k=rng.randint(7, longest))) for _ in range(count)]))
+        of_two_words = [" ".join(rng.choices("aB", k=rng.randint(7, longest))) for _ in range(count)]
+        return list(enumerate(ODD_TEXTS + of_two_words))
 
     for folder in (write_corpus(tmp_path, documents=texts(200, 60), benchmark=texts(12, 14)[5:]), sample("sf0.01")):
         assert_matches_statement(queries.benchmark_overlap(spark, folder), folder, "benchmark_overlap")

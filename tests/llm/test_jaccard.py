@@ -74,7 +74,8 @@ def test_exactly_the_threshold_links_and_one_of_each_group_stays(spark):
     eight = "a b c d e f g h"
     rows = [(7, eight), (3, f"{eight} i"), (9, "p q r s t u v"), (8, "p q r s t u v w"), (1, None), (2, None)]
     rows += [(5, "twice"), (5, "twice"), (None, "twice")]
-    kept = keep_one_per_component(inline_table(spark, [(*row, "x") for row in rows], "doc_id int, text string, id string"))
+    documents = inline_table(spark, [(*row, "x") for row in rows], "doc_id int, text string, id string")
+    kept = keep_one_per_component(documents)
     assert kept.dtypes == [("doc_id", "int"), ("text", "string"), ("id", "string")]
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 2, 3, 5, 8, 9, None]
 

@@ -37,14 +37,15 @@ def unit_vector(counts):
 
 def test_the_score_is_the_cosine_of_bound_and_bundled_letter_vectors(profiles, documents_of):
     text = "Karu, MITO-karu 7 shina karu"
-    prototype = unit_vector(Counter(gram for example, lang in EXAMPLES if lang == "ka" for gram in {*trigrams(example)}))
+    prototype = unit_vector(Counter(gram for known, lang in EXAMPLES if lang == "ka" for gram in {*trigrams(known)}))
     [row] = with_language(documents_of([text]), profiles).collect()
     assert profiles.languages == ["bl", "ka"]
     assert (row.lang_pred, row.score) == ("ka", pytest.approx(unit_vector(Counter(trigrams(text))) @ prototype))
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_scripts_are_rejected(profiles, documents_of):
-    documents = documents_of([None, "", "12 ... \u0301", "бу это совсем другой язык " * 9, "karu mito", "blorest gleing"])
+    foreign = "бу это совсем другой язык " * 9
+    documents = documents_of([None, "", "12 ... \u0301", foreign, "karu mito", "blorest gleing"])
     assert [row[2:] for row in by_id(with_language(documents, profiles))[:3]] == [("und", 0.0)] * 3
     assert [row.doc_id for row in by_id(keep_identified(documents, profiles))] == [4, 5]
     assert [row.doc_id for row in by_id(keep_identified(documents, profiles, languages=["bl"]))] == [5]

@@ -49,7 +49,7 @@ COLUMNS = "doc_id long, text string, lang string, url string"
 @pytest.fixture(scope="module")
 def odd_rows(spark):
     texts = [*ODD_TEXTS, prose(random.Random(1), 200_000), "x" * 300_000]
-    rows = [(number, text, ["ka", "bl", None][number % 3], f"http://a.com/{number}") for number, text in enumerate(texts)]
+    rows = [(at, text, ["ka", "bl", None][at % 3], f"http://a.com/{at}") for at, text in enumerate(texts)]
     return inline_table(spark, [*rows, rows[0], rows[5], rows[5], (None, "no id", None, None), (None,) * 4], COLUMNS)
 
 
