@@ -8,6 +8,7 @@ from flatsift.analytics.affordability import (
 )
 from flatsift.analytics.comparables import nearest_comparables
 from flatsift.analytics.indexes import mix_adjusted_price_index, repeat_listing_price_index
+from flatsift.analytics.inventory import monthly_market_inventory
 from flatsift.analytics.maps import price_map_grid, supply_hotspots
 from flatsift.analytics.price_history import listing_price_history, price_cut_summary, time_on_market
 from flatsift.analytics.prices import (
@@ -49,4 +50,5 @@ __all__ = [
     "listing_price_history",
     "price_cut_summary",
     "time_on_market",
+    "monthly_market_inventory",
 ]

@@ -9,12 +9,17 @@ from flatsift.distributed.medians import summarize
 from flatsift.distributed.scratch import checkpoint
 from flatsift.distributed.sliced_window import SlicedWindow
 from flatsift.functions.dates import utc_date
-from flatsift.operators.changes import price_events
-from flatsift.operators.standardize import with_year
+from flatsift.operators.changes import UPSERT, price_events
+from flatsift.operators.economy import currency_code
+from flatsift.operators.eligibility import price_floor
+from flatsift.operators.standardize import standardize, with_year
 from flatsift.plans.cleaning import Cleaning
 from flatsift.settings import DEFAULTS, Settings
 from flatsift.sources.delivery import read_input
 
+# A real cut may cross the price floor of cleaning. Only a price below this share of it stands for "on request".
+_PLACEHOLDER_SHARE = 0.25
+
 
 def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods during which each listing had one asking price or was withdrawn, for studying price cuts."""
@@ -40,16 +45,24 @@ def price_periods(feed: DataFrame) -> DataFrame:
 
 
 def price_cut_summary(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many cleaned listings were last offered below their first price, and by what median fraction.
+    """How many cleaned listings were later offered below their first price, and their median deepest cut.
 
-    Per region, offer type and posting year. Rising cuts show a cooling market before first prices do.
+    Per region, offer type and posting year. Rising cuts show a cooling market before first prices do. An edit counts
+    from the posting day on, if it keeps the listing's offer type and currency and its price is no placeholder.
     """
-    keys = ["Region", "offerType", "year"]
-    edits = price_events(read_input(spark, folder, "listing_changes")).where(F.col("price") > 0)
-    last_price = F.max(F.struct("changed_at", "change_id", "price"))["price"]
-    last_prices = edits.groupBy(F.col("id").alias("Id")).agg(last_price.alias("last_price"))
-    listings = with_year(Cleaning(spark, folder, settings).cleaned).join(last_prices, "Id", "left")
-    cut = F.when(F.col("last_price") < F.col("Price"), 1 - F.col("last_price") / F.col("Price"))
+    keys, same_terms = ["Region", "offerType", "year"], ["Id", "offerType", "Currency"]
+    upserts = read_input(spark, folder, "listing_changes").where(F.col("op") == UPSERT)
+    edits = standardize(upserts, carried=["changed_at"]).withColumn("Currency", currency_code("Currency"))
+    is_priced = F.col("Price") >= _PLACEHOLDER_SHARE * price_floor(settings)
+    by_day = edits.where(is_priced).groupBy(*same_terms, utc_date(F.col("changed_at")).alias("day"))
+    # At most one price per calendar day, however often a listing is edited.
+    daily = by_day.agg(F.min("Price").alias("asked")).groupBy(*same_terms)
+    histories = daily.agg(F.collect_list(F.struct("day", "asked")).alias("history"))
+
+    cleaned = with_year(Cleaning(spark, folder, settings).cleaned).withColumn("Currency", currency_code("Currency"))
+    lowest = F.array_min(F.filter("history", lambda edit: edit["day"] >= F.col("Date"))["asked"])
+    listings = cleaned.join(histories, same_terms, "left").withColumn("lowest", lowest)
+    cut = F.when(F.col("lowest") < F.col("Price"), 1 - F.col("lowest") / F.col("Price"))
     return summarize(listings, keys, was_cut=cut.isNotNull(), cut=cut).select(
         *keys,
         F.col("was_cut.count").alias("listings"),
@@ -64,15 +77,16 @@ def time_on_market(
     """The share of cleaned listings not yet withdrawn after each of `horizons` days, per region and offer type.
 
     Shares are Kaplan-Meier estimates, so a listing that is still up when the feed ends counts for as long as
-    it was observed. A listing first withdrawn before its posting day, or posted after the feed, is left out.
+    it was observed. A withdrawal before the posting day is ignored, and a listing posted after the feed is left out.
     """
     keys, days, withdrawn = ["Region", "offerType"], F.col("days"), F.col("withdrawn")
     events = price_events(read_input(spark, folder, "listing_changes")).withColumn("day", utc_date(F.col("changed_at")))
     feed_end = F.lit(events.agg(F.max("day")).first()[0]).cast("date")
-    withdrawals = events.where(withdrawn).groupBy(F.col("id").alias("Id")).agg(F.min("day").alias("withdrawn_on"))
+    withdrawals = events.where(withdrawn).groupBy(F.col("id").alias("Id")).agg(F.collect_set("day").alias("days"))
     exits = (
         Cleaning(spark, folder, settings)
         .cleaned.join(withdrawals, "Id", "left")
+        .withColumn("withdrawn_on", F.array_min(F.filter("days", lambda day: day >= F.col("Date"))))
         .groupBy(*keys, F.datediff(F.coalesce("withdrawn_on", feed_end), "Date").alias("days"))
         .agg(F.count("*").alias("listings"), F.count("withdrawn_on").alias("withdrawn"))
         .where(days >= 0)

@@ -4,10 +4,10 @@ WITH dated AS (
     SELECT
         Region,
         offerType,
-        withdrawn_on,
-        coalesce(withdrawn_on, (SELECT max(changed_on) FROM dated)) - "Date" AS days_up
-    FROM clean_listings
-    LEFT JOIN (SELECT id, min(changed_on) AS withdrawn_on FROM dated WHERE withdrawn GROUP BY id) USING (Id)
+        min(changed_on) AS withdrawn_on,
+        coalesce(min(changed_on), (SELECT max(changed_on) FROM dated)) - "Date" AS days_up
+    FROM clean_listings c LEFT JOIN dated d ON d.id = c.Id AND withdrawn AND changed_on >= "Date"
+    GROUP BY c.Id, Region, offerType, "Date"
 ), steps AS (
     SELECT
         Region,

@@ -11,6 +11,8 @@ from flatsift.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.flatsift.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 8
+# How much larger than its compressed files a table of keys is taken to be in memory.
+_EXPANSION = 16
 _MAX_TASKS_PER_KEY = 500
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 8
@@ -29,16 +31,21 @@ class Lookup:
         self.table = table if is_stored else checkpoint(table)
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * (1 + len(table.columns))
         size_bytes = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         self.is_empty = size_bytes == 0
-        self.fits_broadcast = size_bytes <= limit
+        self.fits_broadcast = size_bytes <= _broadcast_limit(table)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", names: Sequence[str] = ()) -> DataFrame:
         """`rows.join(table, keys, how)` for an inner or any left join; `names` renames the table's columns.
 
         Filter `rows` first: Spark does not push a later filter below the salt.
         """
-        table = self.table.toDF(*names) if names else self.table
+        return self._join(rows, self.table.toDF(*names) if names else self.table, keys, how)
+
+    def flag(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the column `name`: true where the table, whose `keys` must be unique, has the row's, else null."""
+        return self._join(rows, self.table.select(*keys, F.lit(True).alias(name)), keys, "left")
+
+    def _join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         if self.fits_broadcast:
             return rows.join(F.broadcast(table), list(keys), how)
         return _salted_join(rows, table, keys, how)
@@ -49,6 +56,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table).join_to(rows, keys, how)
 
 
+def is_small_on_disk(table: DataFrame) -> bool:
+    """Whether the size of its files alone shows that `table` can be broadcast. This runs no job."""
+    return _EXPANSION * table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     tasks = min(shuffle_partitions(rows.sparkSession), _MAX_TASKS_PER_KEY)
     salts = tasks * _SALTS_PER_TASK

@@ -1,10 +1,11 @@
-"""Small marker files on whatever file system Spark is configured to reach."""
+"""Small marker files and file listings, on whatever file system Spark is configured to reach."""
 
 import json
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_contents(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with anything in it."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path) and file_system.listStatusIterator(hadoop_path).hasNext()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a marker in one step: readers see the earlier content or the new, never a part."""
     file_system, draft = locate(spark, f"{path}.draft")
@@ -48,3 +60,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def stamp_of_row() -> Column:
+    """A hash of the path, length and modification time of the file that a row is read from."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def stamps(spark: SparkSession, *paths: str) -> dict[int, str]:
+    """The data files at or below `paths`, by their stamp. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return dict(listing.select(stamp_of_row(), "path").collect())

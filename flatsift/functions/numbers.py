@@ -43,3 +43,17 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     half_divisor = divisor - whole_quotient(divisor, 2)
     carry = whole_quotient(dividend % divisor, half_divisor)
     return F.when(divisor != 0, whole_quotient(dividend, divisor) + carry)
+
+
+def rounded_product(whole: Column, factor: Column) -> Column:
+    """A bigint times a double as it is written in decimals, rounded half away from zero; null beyond 64 bits.
+
+    The digits are multiplied as whole numbers, so 100 × 24.345 is 2435 although that double lies just below 24.345.
+    """
+    units, decimals, exponent = (
+        F.regexp_extract(factor.cast("string"), r"(-?\d+)\.(\d+)E?(-?\d*)", group) for group in (1, 2, 3)
+    )
+    digits = whole.cast("decimal(19,0)") * F.concat(units, decimals).try_cast("decimal(18,0)")
+    shift = F.zeroifnull(exponent.try_cast("int")) - F.length(decimals)
+    written = F.concat(digits.cast("string"), F.lit("E"), shift.cast("string"))
+    return written.try_cast("decimal(38,0)").try_cast("bigint")

@@ -8,6 +8,8 @@ from flatsift.jobs.build import (
     default_missing_price,
     rebuild_all_tables,
 )
+from flatsift.jobs.currencies import convert_currencies
+from flatsift.jobs.deliveries import load_export_deliveries, load_export_files
 from flatsift.jobs.incremental import (
     backfill_listing_year,
     diff_clean_listings,
@@ -26,9 +28,12 @@ __all__ = [
     "build_inflation_table",
     "rebuild_all_tables",
     "default_missing_price",
+    "convert_currencies",
     "clean_in_stages",
     "resume_stopped_cleaning",
     "ingest_export_lines",
+    "load_export_files",
+    "load_export_deliveries",
     "load_csv_dump",
     "add_czech_lookups",
     "validate_raw_listings",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift import schemas
+from flatsift.jobs.versions import cleaned_from_raw, store_unedited
 from flatsift.operators.economy import monthly_inflation, regional_salaries
 from flatsift.operators.standardize import standard_columns, with_default_price
 from flatsift.plans.cleaning import CLEANING_INPUTS, Cleaning
@@ -33,8 +34,8 @@ def clean_listings(
     It holds eligible listings only, placed in regions, without reposts or outliers, with the floor area
     recovered or repaired from text and the price per square metre added.
     """
-    cleaned = Cleaning(spark, folder, settings).cleaned
-    return Table(spark, target, MAIN_TABLE).replace(cleaned, BY_POSTING_YEAR).read()
+    derivation = cleaned_from_raw(Cleaning(spark, folder, settings))
+    return store_unedited(Table(spark, target, MAIN_TABLE), folder, derivation).read()
 
 
 def build_base_listings(

@@ -1,13 +1,11 @@
-"""Applying the feed of edits and withdrawals to stored tables, without rebuilding them.
-
-The feed is cumulative. A change that arrives late must lie beside the newer ones that outrank it.
-"""
+"""Applying the feed of edits and withdrawals to stored tables, without rebuilding them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint
+from flatsift.jobs.versions import Derivation, catch_up, cleaned_from_raw
 from flatsift.operators.changes import apply_changes, changed_ids, latest_changes, upserted_rows
 from flatsift.operators.eligibility import located_homes, posted_in
 from flatsift.operators.reposts import FINGERPRINT, keep_newest, with_fingerprint
@@ -20,7 +18,7 @@ from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, Table
 
 CURRENT_RAW_TABLE = "current_raw_listings"
 # Rows without a plausible posting year share the folder of year 0.
-BY_CREATION_YEAR = {"year": "if(createdat rlike '^20[0-9][0-9]-', int(left(createdat, 4)), 0)"}
+BY_CREATION_YEAR = {**BY_POSTING_YEAR, "year": "if(createdat rlike '^20[0-9][0-9]-', int(left(createdat, 4)), 0)"}
 
 
 class TouchedOffers:
@@ -47,20 +45,6 @@ class TouchedOffers:
         self.after = unchanged.unionByName(edited)
 
 
-def merge_changes(table: Table, feed: DataFrame) -> Table:
-    """Insert, replace and delete rows of a stored raw table as each listing's latest change says."""
-    table.merge(delete=changed_ids(feed), insert=upserted_rows(latest_changes(feed)))
-    return table
-
-
-def refresh(table: Table, cleaning: Cleaning, feed: DataFrame) -> Table:
-    """Bring a table cleaned from the delivery's raw listings, and any part of `feed`, up to date with all of it."""
-    offers = TouchedOffers(cleaning, feed)
-    outdated = offers.before.select("Id").union(changed_ids(feed))
-    table.merge(delete=outdated, insert=cleaning.finish(keep_newest(offers.after)))
-    return table
-
-
 def compare_listings(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per id that was added, removed or changed between two versions of the cleaned table."""
     sides = [rows.select("Id", F.struct(*CLEAN_COLUMNS).alias(name)) for name, rows in (("old", old), ("new", new))]
@@ -84,12 +68,15 @@ def compare_listings(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_listing_changes(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Keep `current_raw_listings`, one row per live listing, in step with edits and withdrawals.
 
-    The first run loads the table from the delivery's raw listings. Applying a feed again alters nothing.
+    The first run loads the table from the delivery's raw listings. Later runs take in only the files that are new,
+    raw ones included, and applying a feed again alters nothing.
     """
-    table = Table(spark, target, CURRENT_RAW_TABLE)
-    if not table.exists():
-        table.replace(read_input(spark, folder, "raw_listings").distinct(), BY_CREATION_YEAR)
-    return merge_changes(table, read_input(spark, folder, "listing_changes")).read()
+
+    def describe(raw: DataFrame) -> DataFrame:
+        return raw.withColumns({"Id": F.col("id"), "Date": F.lit(None).cast("date"), "offer": F.col("id")})
+
+    derivation = Derivation(DataFrame.distinct, describe, BY_CREATION_YEAR)
+    return catch_up(Table(spark, target, CURRENT_RAW_TABLE), folder, derivation).read()
 
 
 def refresh_clean_listings(
@@ -97,10 +84,11 @@ def refresh_clean_listings(
 ) -> DataFrame:
     """Apply edits and withdrawals to `main_table`, with the same result as a full rebuild.
 
-    If the newest listing of an offer is withdrawn or edited away, the next newest takes its place.
+    If the newest listing of an offer is withdrawn or edited away, the next newest takes its place. Only files that
+    are new are taken in, raw ones included, and only the pieces of the table that hold an altered row are rewritten.
     """
-    cleaning, feed = Cleaning(spark, folder, settings), read_input(spark, folder, "listing_changes")
-    return refresh(_main_table(cleaning, target), cleaning, feed).read()
+    derivation = cleaned_from_raw(Cleaning(spark, folder, settings))
+    return catch_up(Table(spark, target, MAIN_TABLE), folder, derivation).read()
 
 
 def backfill_listing_year(
@@ -109,7 +97,10 @@ def backfill_listing_year(
     """Clean one posting year again from the edited raw listings and replace only that year in `main_table`."""
     cleaning, feed = Cleaning(spark, folder, settings), read_input(spark, folder, "listing_changes")
     corrected = cleaning.clean_year(apply_changes(cleaning.raw.where(posted_in([year])), feed), year)
-    return _main_table(cleaning, target).replace_partition(year, corrected).read()
+    table = Table(spark, target, MAIN_TABLE)
+    if not table.exists():
+        table.replace(cleaning.cleaned, BY_POSTING_YEAR)
+    return table.replace_year(year, corrected).read()
 
 
 def diff_clean_listings(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,9 +108,3 @@ def diff_clean_listings(spark: SparkSession, folder: str, *, settings: Settings
     cleaning = Cleaning(spark, folder, settings)
     offers = TouchedOffers(cleaning, read_input(spark, folder, "listing_changes"))
     return compare_listings(cleaning.finish(keep_newest(offers.before)), cleaning.finish(keep_newest(offers.after)))
-
-
-def _main_table(cleaning: Cleaning, target: str | None) -> Table:
-    """The stored `main_table`, built from the unedited raw listings if the target has none yet."""
-    table = Table(cleaning.spark, target, MAIN_TABLE)
-    return table if table.exists() else table.replace(cleaning.cleaned, BY_POSTING_YEAR)

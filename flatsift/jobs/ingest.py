@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatsift import files
 from flatsift.distributed.columns import with_columns_once
-from flatsift.distributed.lookup import lookup_join
+from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import scratch_table
+from flatsift.distributed.sieve import may_be_among
 from flatsift.functions.numbers import parse_number
+from flatsift.functions.text import any_of
 from flatsift.operators.standardize import is_usable_point, standard_columns
 from flatsift.schemas import RAW_COLUMNS, REPAIR_EXEMPTIONS
 from flatsift.sources import czech_lookups
@@ -30,7 +31,7 @@ def ingest_export_lines(spark: SparkSession, folder: str, *, target: str | None
 
     Broken lines go to `quarantine/export_lines`. Both tables are replaced, so no line is loaded twice.
     """
-    table, loadable = _raw_table(spark, target), F.col("status") == OK
+    table, loadable = Table(spark, target, RAW_TABLE).claim(), F.col("status") == OK
     flattened = flatten_export_lines(read_input(spark, folder, "export_lines"))
     lines = scratch_table(flattened.withColumn("payload", F.when(~loadable, F.col("payload"))))
     table.replace(lines.where(loadable).select(*RAW_COLUMNS))
@@ -42,9 +43,9 @@ def ingest_export_lines(spark: SparkSession, folder: str, *, target: str | None
 def load_csv_dump(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Load the CSV files in `folder` as the target's raw table, with all text intact, and return it.
 
-    The dump is read in full before the table is replaced, so a refused file leaves the earlier table.
+    A refused file leaves the earlier table.
     """
-    return _raw_table(spark, target).replace(scratch_table(read_csv_dump(spark, folder))).read()
+    return Table(spark, target, RAW_TABLE).claim().replace(read_csv_dump(spark, folder)).read()
 
 
 def add_czech_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,35 +68,25 @@ def validate_raw_listings(spark: SparkSession, folder: str, *, target: str | Non
 
     Failing rows are stored in `quarantine/failed_checks` with the names of the checks they fail.
     """
-    raw, failures = read_input(spark, folder, "raw_listings"), _failures()
-    flagged = with_columns_once(_with_repeat_flag(raw), failures)
+    raw, failures = read_input(spark, folder, "raw_listings"), ["repeated_id", *_failures()]
+    flagged = _suspects(raw)
     names = F.concat_ws(",", *[F.when(F.col(name), name) for name in failures])
     failing = flagged.where(names != "").select(*RAW_COLUMNS, F.split(names, ",").alias("failed_checks"))
     quarantined = Table(spark, target, FAILED_CHECKS_TABLE).replace(failing).read()
 
     counts = quarantined.agg(*[F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in failures])
-    per_check = counts.unpivot([], list(failures), "check_name", "failed_rows")
+    per_check = counts.unpivot([], failures, "check_name", "failed_rows")
     return per_check.withColumn("checked_rows", F.lit(raw.count()).cast("bigint"))
 
 
-def _raw_table(spark: SparkSession, target: str | None) -> Table:
-    """The target's raw table. It shares its name with an input, which must not be replaced by mistake."""
-    table = Table(spark, target, RAW_TABLE)
-    is_ours = table.exists() or files.exists(spark, f"{table.path}/_temporary")
-    if not is_ours and files.exists(spark, table.path) and files.total_bytes(spark, table.path):
-        raise FileExistsError(f"{table.path} holds listings that no load stored; choose another target")
-    return table
-
-
 def _failures() -> dict[str, Column]:
-    """For each check, the condition under which a raw row fails it."""
+    """For each check of a row on its own, the condition under which a raw row fails it."""
     typed = standard_columns()
 
     def unless(passes: Column) -> Column:
         return ~passes.eqNullSafe(True)
 
     return {
-        "repeated_id": F.col("_is_repeat"),
         "bad_date": typed["Date"].isNull(),
         "bad_price": typed["Price"].isNull() & (F.col("data_pricetotal") != ""),
         "bad_area": typed["livingArea"].isNull() & (F.col("data_livingarea") != ""),
@@ -106,9 +97,14 @@ def _failures() -> dict[str, Column]:
     }
 
 
-def _with_repeat_flag(raw: DataFrame) -> DataFrame:
-    """Flag each row of an id beyond its first. Copies are told apart by where they lie in the files."""
-    rows = raw.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    repeated = rows.groupBy("id").agg(F.min("_place").alias("_first"), F.count("*").alias("copies"))
-    marked = lookup_join(rows, repeated.where(F.col("copies") > 1).drop("copies"), ["id"], "left")
-    return marked.select(*raw.columns, (F.col("_place") != F.col("_first")).alias("_is_repeat"))
+def _suspects(raw: DataFrame) -> DataFrame:
+    """The rows that may fail a check, with a flag for each. Only they are joined to the repeated ids.
+
+    `repeated_id` marks each row of an id beyond its first. Copies are told apart by where they lie in the files.
+    """
+    rows, failures = raw.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index")), _failures()
+    counted = rows.groupBy("id").agg(F.min("_place").alias("_first"), F.count("*").alias("copies"))
+    repeated = Lookup(counted.where(F.col("copies") > 1).drop("copies"))
+    may_repeat = F.lit(True) if repeated.fits_broadcast else may_be_among(F.col("id"), repeated.table.select("id"))
+    suspects = with_columns_once(rows, failures).where(any_of([may_repeat, *map(F.col, failures)]))
+    return repeated.join_to(suspects, ["id"], "left").withColumn("repeated_id", F.col("_place") != F.col("_first"))

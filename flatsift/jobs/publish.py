@@ -29,7 +29,7 @@ def publish_review_reports(
     lists = {name: build(cleaning) for name, build in REVIEW_LISTS.items()}
 
     def publish(name: str) -> DataFrame:
-        stored = Table(spark, target, f"review/{name}").replace(lists[name]).read()
+        stored = Table(spark, target, f"review/{name}").export(lists[name]).read()
         return stored.agg(
             F.lit(name).alias("report"), F.count("*").alias("row_count"), F.count_distinct("Id").alias("listings")
         )

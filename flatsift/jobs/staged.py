@@ -56,8 +56,7 @@ class _Progress:
     def __init__(self, cleaning: Cleaning, path: str, tables: list[Table]):
         self._spark, self._path = cleaning.spark, path
         sources = [input_path(cleaning.folder, name, cleaning.settings) for name in CLEANING_INPUTS]
-        sizes = {source: files.total_bytes(self._spark, source) for source in sources}
-        self._inputs = {"bytes": sizes, "settings": repr(cleaning.settings)}
+        self._inputs = {"files": sorted(files.stamps(self._spark, *sources)), "settings": repr(cleaning.settings)}
 
         noted = files.read_json(self._spark, path)
         runs = noted["stored_by_run"] if noted and noted["inputs"] == self._inputs else []
@@ -85,7 +84,7 @@ def clean_in_stages(
 
     Each stage reads the previous stage's table and writes its own, so no repair is ever applied twice.
     A stage counts as finished once it is listed in `stages/progress.json`, which happens after its table is
-    complete. Progress is disregarded if the inputs have moved or changed in size, or the settings differ.
+    complete. Progress is disregarded if the settings differ, or any input file in path, length or time of change.
     """
     if not 1 <= last_stage <= len(_STAGES):
         raise ValueError(f"stages are numbered from 1 to {len(_STAGES)}")

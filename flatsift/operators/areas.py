@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatsift.distributed.columns import with_columns_once
+from flatsift.distributed.lookup import is_small_on_disk
 from flatsift.functions.areas import FIRST_AREA, MAIN_AREA, TITLE_AREA, area_text, area_value
 from flatsift.functions.numbers import round_to_whole
 from flatsift.functions.text import contains_any, plain_spaces
@@ -57,12 +58,21 @@ def fill_areas(listings: DataFrame, settings: Settings) -> DataFrame:
 def repair_areas(filled: DataFrame, exemptions: DataFrame, settings: Settings) -> DataFrame:
     """Apply the three `REPAIRS` in order to the result of `fill_areas`; each sees the previous one's area.
 
-    Adds a trail: a flag per repair, `area_before`, `area_after_oversized` and `area_after_undersized`. The
-    `exemptions` grow with the listings, so they are joined without a broadcast hint, on unique ids.
+    Adds a trail: a flag per repair, `area_before`, `area_after_oversized` and `area_after_undersized`.
+
+    The `exemptions` grow with the listings. Once they are too many to broadcast, only the few listings that a repair
+    could match are joined to them. The others bypass that shuffle, and Spark reuses any exchange below for both.
     """
     flags = {f"_exempt_{name}": F.bool_or(F.col("repair_name") == name) for name in EXEMPTABLE_REPAIRS}
     exempt = exemptions.groupBy(F.col("id").alias("Id")).agg(*[flag.alias(name) for name, flag in flags.items()])
-    rows = filled.join(exempt, "Id", "left").withColumnRenamed("livingArea", "area_before")
+    if is_small_on_disk(exemptions):
+        rows = filled.join(F.broadcast(exempt), "Id", "left")
+    else:
+        is_questioned = _is_repairable(F.col("livingArea"), settings).eqNullSafe(True)
+        is_candidate = is_questioned & F.col("extracted_area_d").isNotNull()
+        candidates = filled.where(is_candidate).join(exempt, "Id", "left")
+        rows = candidates.unionByName(filled.where(~is_candidate), allowMissingColumns=True)
+    rows = rows.withColumnRenamed("livingArea", "area_before")
     for repair in _repair_steps(settings):
         rows = with_columns_once(rows, repair)
     return rows.withColumnRenamed("area_after_layout", "livingArea").drop(*flags)
@@ -82,6 +92,12 @@ def is_oversized(area: Column, settings: Settings) -> Column:
     return is_apartment() & (area > settings.oversized_above) & (F.col("extracted_area_d") < area)
 
 
+def _is_repairable(area: Column, settings: Settings) -> Column:
+    """An apartment whose area some repair questions."""
+    lowest_upper_limit = min(settings.oversized_above, settings.layout_above)
+    return is_apartment() & ((area <= settings.undersized_at_most) | (area > lowest_upper_limit))
+
+
 def _is_undersized(area: Column, settings: Settings) -> Column:
     """A minute apartment whose description names a larger area, unless it first confirms the small one."""
     contradicted = (F.col("extracted_area_d") > area) & (F.col("extracted_area_first") != area)
@@ -104,9 +120,7 @@ def _area_texts() -> Mapping[str, Column]:
 @cache
 def _area_texts_if_needed(settings: Settings) -> Mapping[str, Column]:
     declared = F.col("livingArea")
-    lowest_upper_limit = min(settings.oversized_above, settings.layout_above)
-    repairable = is_apartment() & ((declared <= settings.undersized_at_most) | (declared > lowest_upper_limit))
-    needed = {"Title": is_missing(declared), "Description": is_missing(declared) | repairable}
+    needed = {"Title": is_missing(declared), "Description": is_missing(declared) | _is_repairable(declared, settings)}
     return {name: F.when(needed[text], _area_texts()[name]) for name, (text, _) in TEXT_AREAS.items()}
 
 

@@ -43,3 +43,8 @@ def apply_changes(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """The raw listings as they stand after `feed`. Repeated rows of unchanged listings stay repeated."""
     untouched = lookup_join(raw, changed_ids(feed), ["id"], "left_anti")
     return untouched.unionByName(upserted_rows(latest_changes(feed)))
+
+
+def all_versions(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """The changes, and each raw row as an edit without `changed_at` and `change_id`, which any change outranks."""
+    return valid_changes(feed).unionByName(raw.withColumn("op", F.lit(UPSERT)), allowMissingColumns=True)

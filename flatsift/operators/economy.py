@@ -1,12 +1,20 @@
-"""Wages and inflation, against which prices are measured."""
+"""Wages, inflation and exchange rates, against which prices are measured."""
 
 from datetime import MAXYEAR, MINYEAR
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.columns import with_columns_once
+from flatsift.distributed.lookup import lookup_join
 from flatsift.functions.dates import unpadded_date
-from flatsift.functions.numbers import parse_number
+from flatsift.functions.numbers import parse_number, rounded_product
+from flatsift.functions.text import or_empty
+from flatsift.operators.standardize import standard_columns
+
+HOME_CURRENCY = "CZK"
+# How portals write it, in capitals. A price without a currency is in it too.
+_HOME_CODES = (HOME_CURRENCY, "KČ", "")
 
 
 def regional_salaries(raw_wages: DataFrame, region_rules: DataFrame) -> DataFrame:
@@ -55,3 +63,28 @@ def with_price_level(rows: DataFrame, inflation: DataFrame, day: str) -> DataFra
     positive = F.broadcast(levels.where(F.col("InflationIndex") > 0))
     same_month = (F.col("_year") == F.year(day)) & (F.col("_month") == F.month(day))
     return rows.join(positive, same_month, "left").drop("_year", "_month")
+
+
+def currency_code(name: str) -> Column:
+    """The currency in the column `name`, in capitals and with one code for all spellings of the home currency."""
+    code = F.upper(F.trim(or_empty(name)))
+    return F.when(code.isin(*_HOME_CODES), HOME_CURRENCY).otherwise(code)
+
+
+def with_home_price(raw: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Add to raw listings the `rate` of their currency in their posting month, and `price_czk`; null without one.
+
+    Of a month's finite, positive rates the last published counts.
+    """
+    keys, published = ["currency_code", "cal_year", "cal_month"], F.col("czk_per_unit")
+    usable = exchange_rates.where((published > 0) & (published < float("inf")))
+    rates = usable.groupBy(*keys).agg(F.max_by(published, "rate_id").alias("rate"))
+
+    typed, code = standard_columns(), currency_code("data_pricecurrency")
+    keyed = raw.withColumns(dict(zip(keys, (code, F.year(typed["Date"]), F.month(typed["Date"])), strict=True)))
+    is_home, rate = F.col("currency_code") == HOME_CURRENCY, F.col("rate")
+    converted = {
+        "rate": F.when(is_home, 1.0).otherwise(rate),
+        "price_czk": F.when(is_home, typed["Price"]).otherwise(rounded_product(typed["Price"], rate)),
+    }
+    return with_columns_once(lookup_join(keyed, rates, keys, "left"), converted).drop(*keys)

@@ -3,7 +3,7 @@
 Each condition is true for a standardized listing that passes. Null counts as failing.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,27 @@ def posted_in(years: Iterable[int]) -> Column:
     return posted.between(prefixes[0], f"{prefixes[-1]}-13") & F.substring(posted, 1, 4).isin(prefixes)
 
 
+def competes_with_apartments(offer: str | None = None) -> Column:
+    """A condition on raw rows, for the scan: those that can share a fingerprint with an apartment, of `offer` if given.
+
+    A fingerprint joins its parts by hyphens, so a type that begins with "apartment-" can spell the same one.
+    """
+    kind = F.col("data_type")
+    is_wanted = F.lit(True) if offer is None else F.col("data_offertype") == offer
+    return kind.startswith("apartment") & ((kind == "apartment") & is_wanted | kind.startswith("apartment-"))
+
+
 def is_recent(settings: Settings) -> Column:
     return F.col("Date") >= settings.posted_since
 
 
+def price_floor(settings: Settings) -> Column:
+    return F.when(F.col("offerType") == "rent", settings.min_rent).otherwise(settings.min_sale_price)
+
+
 def reaches_price_floor(settings: Settings) -> Column:
     """A rental or sale above the token prices that stand for "on request". Auctions never pass."""
-    offer = F.col("offerType")
-    floor = F.when(offer == "rent", settings.min_rent).otherwise(settings.min_sale_price)
-    return offer.isin("rent", "sale") & (F.col("Price") >= floor)
+    return F.col("offerType").isin("rent", "sale") & (F.col("Price") >= price_floor(settings))
 
 
 def is_residential(settings: Settings) -> Column:
@@ -66,15 +78,15 @@ def ineligibility(settings: Settings) -> Column:
     return F.coalesce(*[F.when(fails, name) for name, fails in failures(settings).items()])
 
 
-def located_homes(raw: DataFrame, rules: RegionRules, settings: Settings) -> DataFrame:
+def located_homes(raw: DataFrame, rules: RegionRules, settings: Settings, carried: Sequence[str] = ()) -> DataFrame:
     """Standardize and place the raw rows that pass every condition except the one on the description."""
     # Implied by `is_recent`, but stated on the stored text so that the scan can skip old row groups.
     recent = raw.where(F.col("createdat") >= settings.posted_since.isoformat())
-    typed = standardize(recent, filtered_on=("Date", "Price", "District"))
+    typed = standardize(recent, filtered_on=("Date", "Price", "District"), carried=carried)
     homes = typed.where(is_residential(settings) & reaches_price_floor(settings) & is_recent(settings))
     return rules.with_region(homes).where(is_located())
 
 
-def eligible_listings(raw: DataFrame, rules: RegionRules, settings: Settings) -> DataFrame:
+def eligible_listings(raw: DataFrame, rules: RegionRules, settings: Settings, carried: Sequence[str] = ()) -> DataFrame:
     """Standardize and place the raw rows that pass every condition. Repeats stay; streams are welcome."""
-    return located_homes(raw, rules, settings).where(is_whole_home(settings))
+    return located_homes(raw, rules, settings, carried).where(is_whole_home(settings))

@@ -27,7 +27,7 @@ class RegionRules:
     """A `region_rules` table, ready to be applied.
 
     Up to `max_inline` rules become one CASE expression, which needs no shuffle and works on streams.
-    A longer list is applied through joins, with the same result.
+    A longer list is applied through joins, with the same result; to a stream, batch by batch.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = _MAX_INLINE_RULES):
@@ -53,8 +53,6 @@ class RegionRules:
         folded = listings.withColumn("_address", F.lower("Address"))
         if self.is_inline:
             matched = _case_expression(tuple(rule for rule in self._ordered if rule.match_on in kinds), field)
-        elif listings.isStreaming:
-            raise ValueError("too many region rules to apply to a stream")
         else:
             folded = _with_joined_rules(folded, self.table.where(F.col("match_on").isin(*kinds)), field)
             matched = F.least("_district_rule", "_address_rule")[field]

@@ -3,31 +3,26 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatsift.distributed.scratch import scratch_table
+from flatsift.distributed.scratch import checkpoint, scratch_table
+from flatsift.distributed.sieve import may_be_among
 from flatsift.distributed.sliced_window import SlicedWindow
 from flatsift.functions.text import or_empty
+from flatsift.session import shuffle_partitions
 
 FINGERPRINT = "calculated"
+FINGERPRINT_PARTS = ("propertyType", "offerType", "livingArea", "Price", "Date", "City", "District", "Region", "Title")
+
+_HOT_OFFER_ROWS = 10_000
 
 
 @cache
 def fingerprint() -> Column:
     """The text that a listing shares with its reposts. Null counts as '', and all else is compared exactly."""
-    parts = [
-        F.col("propertyType"),
-        F.col("offerType"),
-        F.col("livingArea").cast("string"),
-        F.col("Price").cast("string"),
-        F.year("Date").cast("string"),
-        F.col("City"),
-        F.col("District"),
-        F.col("Region"),
-        F.col("Title"),
-    ]
-    return F.concat_ws("-", *[or_empty(part) for part in parts])
+    parts = [F.year(name) if name == "Date" else F.col(name) for name in FINGERPRINT_PARTS]
+    return F.concat_ws("-", *[or_empty(part.cast("string")) for part in parts])
 
 
 def with_fingerprint(listings: DataFrame) -> DataFrame:
@@ -45,9 +40,7 @@ def keep_newest(fingerprinted: DataFrame, within: Sequence[str] = ()) -> DataFra
     Spark applies a `row_number = 1` filter before the shuffle as well, so even an advert that was
     reposted a billion times sends one row per input partition.
     """
-    # Fingerprints all begin alike. Leading with their hash lets the sort decide on its 8-byte prefix.
-    offers = Window.partitionBy(F.xxhash64(FINGERPRINT), FINGERPRINT, *within).orderBy(F.desc("Date"), "Id")
-    numbered = fingerprinted.withColumn("_position", F.row_number().over(offers))
+    numbered = fingerprinted.withColumn("_position", F.row_number().over(_newest_first(within)))
     return numbered.where(F.col("_position") == 1).drop("_position")
 
 
@@ -56,10 +49,27 @@ def deduplicate(listings: DataFrame) -> DataFrame:
     return keep_newest(with_fingerprint(listings))
 
 
-def superseded(listings: DataFrame) -> DataFrame:
-    """The rows that `keep_newest` removes, with their fingerprint and their position `cc` in it, from 2."""
-    rows = scratch_table(with_fingerprint(listings).withColumn("_row", F.monotonically_increasing_id()))
-    window = SlicedWindow(keys=[FINGERPRINT], order=["_recency", "_row"])
-    sort_keys = window.slice(rows.select(FINGERPRINT, recency().alias("_recency"), "_row"))
-    positions = window.with_row_number(sort_keys, "cc").where(F.col("cc") > 1).select("_row", "cc")
-    return rows.join(positions, "_row").select(FINGERPRINT, "cc", *listings.columns)
+def superseded(listings: DataFrame, hot_offer_rows: int = _HOT_OFFER_ROWS) -> DataFrame:
+    """The rows that `keep_newest` removes, with their fingerprint and their position `cc` in it, from 2.
+
+    Offers are counted first, so that listings without a repost are not shuffled. The largest offers beyond
+    `hot_offer_rows` are numbered in slices; any other is no larger than that, or than a task's share of all rows.
+    """
+    rows, offer = scratch_table(with_fingerprint(listings)), F.xxhash64(FINGERPRINT)
+    repeated = checkpoint(rows.groupBy(offer.alias("offer")).count().where(F.col("count") > 1))
+    largest = repeated.where(F.col("count") > hot_offer_rows).orderBy(F.desc("count"))
+    hot = [row.offer for row in largest.take(shuffle_partitions(rows.sparkSession))]
+
+    ordinary = rows.where(may_be_among(offer, repeated.select("offer")) & ~offer.isin(hot))
+    numbered = ordinary.withColumn("cc", F.row_number().over(_newest_first()).cast("bigint"))
+    if hot:
+        window = SlicedWindow(keys=[FINGERPRINT], order=["_recency", "_row"])
+        order = {"_recency": recency(), "_row": F.monotonically_increasing_id()}
+        sliced = window.slice(rows.where(offer.isin(hot)).withColumns(order))
+        numbered = numbered.unionByName(window.with_row_number(sliced, "cc").select(*numbered.columns))
+    return numbered.where(F.col("cc") > 1).select(FINGERPRINT, "cc", *listings.columns)
+
+
+def _newest_first(within: Sequence[str] = ()) -> WindowSpec:
+    # Fingerprints all begin alike. Leading with their hash lets the sort decide on its 8-byte prefix.
+    return Window.partitionBy(F.xxhash64(FINGERPRINT), FINGERPRINT, *within).orderBy(F.desc("Date"), "Id")

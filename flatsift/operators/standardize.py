@@ -1,6 +1,6 @@
 """From the scraper's all-text columns to named, typed ones."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -41,15 +41,16 @@ def standard_columns() -> Mapping[str, Column]:
     }
 
 
-def standardize(raw: DataFrame, filtered_on: Collection[str] = ()) -> DataFrame:
-    """Rename and type every raw row. An unreadable date or number becomes null.
+def standardize(raw: DataFrame, filtered_on: Collection[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """Rename and type every raw row, and keep its further columns `carried`. What is unreadable becomes null.
 
     Naming the columns that the result will be `filtered_on` saves parsing them once more for the filter.
     """
     columns = standard_columns()
     if filtered_on:
         raw = with_columns_once(raw, {name: columns[name] for name in filtered_on})
-    return raw.select(*[name if name in filtered_on else column.alias(name) for name, column in columns.items()])
+    typed = [name if name in filtered_on else column.alias(name) for name, column in columns.items()]
+    return raw.select(*typed, *carried)
 
 
 def with_default_price(raw: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ Reposts are recognised before text and areas are repaired. So listings that only
 stay, and rejecting the newest listing of an offer does not bring back an older one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatsift.distributed.columns import with_columns_once
 from flatsift.operators.areas import fill_areas, repair_areas, with_plain_spaces
-from flatsift.operators.eligibility import eligible_listings, posted_in
+from flatsift.operators.eligibility import competes_with_apartments, eligible_listings, ineligibility, posted_in
 from flatsift.operators.outliers import assess
 from flatsift.operators.regions import RegionRules
 from flatsift.operators.reposts import deduplicate, keep_newest, with_fingerprint
@@ -38,16 +39,19 @@ def _fill_and_deduplicate(eligible: DataFrame, settings: Settings) -> DataFrame:
     """Once the fingerprint is fixed, filling can precede deduplication.
 
     Then a job that does not return the descriptions, which are most of the data, need not shuffle them either.
+    Strict filling comes last, as it must not fail on a repost.
     """
+    if settings.strict_areas:
+        return fill_areas(deduplicate(eligible), settings)
     return keep_newest(fill_areas(with_fingerprint(eligible), settings))
 
 
 class Cleaning:
     """Every stage of cleaning one delivery, as lazy DataFrames that build on each other.
 
-    The whole chain is one scan and one shuffle, plus a join on id if the exemptions are too many to
-    broadcast. An input table is opened only when a stage needs it. A job that reads the stages many times
-    passes `keep=scratch_table`, so that those behind a scan, shuffle or join are computed once.
+    The whole chain is one scan and one shuffle of the listings. An input table is opened only when a stage needs
+    it. A job that reads the stages many times passes `keep=scratch_table`, so that those behind a scan, shuffle or
+    join are computed once.
     """
 
     def __init__(
@@ -104,9 +108,24 @@ class Cleaning:
         """The finished table."""
         return survivors(self.assessed)
 
-    def select_eligible(self, raw: DataFrame) -> DataFrame:
-        """Apply the rules that precede deduplication to any raw rows."""
-        return eligible_listings(raw, self.rules, self.settings)
+    def of(self, raw: DataFrame) -> "Cleaning":
+        """The same cleaning of other raw rows."""
+        other = Cleaning(self.spark, self.folder, self.settings, self._keep)
+        other.rules, other.raw = self.rules, raw
+        return other
+
+    def of_apartments(self, offer: str | None = None) -> "Cleaning":
+        """This cleaning as far as it concerns apartments, of one `offer` type if given. A few other rows may remain."""
+        return self.of(self.raw.where(competes_with_apartments(offer)))
+
+    def select_eligible(self, raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Apply the rules that precede deduplication to any raw rows, keeping their further columns `carried`."""
+        return eligible_listings(raw, self.rules, self.settings, carried)
+
+    def screen(self, raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """Like `select_eligible`, but all rows stay, with the first rule that they `failed`, if any."""
+        placed = self.rules.with_region(standardize(raw, carried=carried))
+        return with_columns_once(placed, {"failed": ineligibility(self.settings)})
 
     def clean_year(self, raw: DataFrame, year: int) -> DataFrame:
         """Clean just the raw rows posted in `year`. It is part of the fingerprint, so other years cannot matter."""

@@ -34,6 +34,8 @@ class Market:
 
     @cached_property
     def apartments(self) -> DataFrame:
+        if self._is_delivery:
+            return Cleaning(self.spark, self.folder, self.settings).of_apartments().cleaned.where(is_apartment())
         return self.listings.where(is_apartment())
 
     @cached_property

@@ -66,7 +66,7 @@ def portal_quality_scorecard(spark: SparkSession, folder: str, *, settings: Sett
 
 def explain_listing_outcomes(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """For every raw listing, "kept" or the first rule that removed it; for a repost, which listing replaced it."""
-    return _outcomes(Cleaning(spark, folder, settings))
+    return listing_outcomes(Cleaning(spark, folder, settings))
 
 
 def review_sample(
@@ -77,7 +77,7 @@ def review_sample(
     The draw orders ids by a seeded hash, so it is repeatable and ignores input order and repeated rows.
     """
     cleaning = Cleaning(spark, folder, settings)
-    outcomes = checkpoint(_outcomes(cleaning).drop("replaced_by"))
+    outcomes = checkpoint(listing_outcomes(cleaning).drop("replaced_by"))
     lottery = Window.partitionBy("outcome").orderBy(F.xxhash64(F.lit(seed), "Id"), "Id")
     drawn = outcomes.withColumn("ticket", F.row_number().over(lottery)).where(F.col("ticket") <= per_outcome)
     sizes = outcomes.groupBy("outcome").agg(F.count("*").alias("stratum_size"))
@@ -93,12 +93,13 @@ def _trace(cleaning: Cleaning, **shown: Column) -> tuple[DataFrame, DataFrame]:
     screened = with_columns_once(cleaning.placed, {"failed": ineligibility(cleaning.settings), **shown})
     is_eligible = F.col("failed").isNull()
     details = F.when(is_eligible, F.struct(*_DETAILS)).alias("details")
-    filled = fill_areas(with_fingerprint(screened), cleaning.settings)
+    filled = fill_areas(with_fingerprint(screened), cleaning.settings.lenient())
     rows = scratch_table(filled.select("Id", "failed", *shown, details)).select("Id", "failed", *shown, "details.*")
     return rows, cleaning.repair_and_assess(keep_newest(rows.where(is_eligible)))
 
 
-def _outcomes(cleaning: Cleaning) -> DataFrame:
+def listing_outcomes(cleaning: Cleaning) -> DataFrame:
+    """Each listing's `Id`, its `outcome`, and for a repost the listing that it was `replaced_by`."""
     screened, assessed = _trace(cleaning)
     newest = assessed.select(FINGERPRINT, F.col("Id").alias("newest_id"), "rejection")
     listings = screened.select("Id", "failed", FINGERPRINT)

@@ -33,22 +33,22 @@ def report_missing_area(spark: SparkSession, folder: str, *, settings: Settings
 
 def report_unresolved_area(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The apartments that will be dropped because neither title nor description yields an area."""
-    return _unresolved_area(Cleaning(spark, folder, settings))
+    return _unresolved_area(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_oversized_area(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The vast apartments that will take the smaller area in their description, smallest first."""
-    return _oversized_area(Cleaning(spark, folder, settings))
+    return _oversized_area(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_undersized_area(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The minute apartments that will take the larger area in their description, smallest first."""
-    return _undersized_area(Cleaning(spark, folder, settings))
+    return _undersized_area(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_layout_mismatch(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The large apartments whose layout and description point to a smaller area, smallest first."""
-    return _layout_mismatch(Cleaning(spark, folder, settings))
+    return _layout_mismatch(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_tiny_area(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,29 +58,29 @@ def report_tiny_area(spark: SparkSession, folder: str, *, settings: Settings = D
 
 def report_huge_apartments(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The apartments that will be dropped because even their repaired area is too large, smallest first."""
-    return _huge_apartments(Cleaning(spark, folder, settings))
+    return _huge_apartments(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_unit_prices(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """All apartments of plausible size by price per square metre, to inspect both ends before prices are cut."""
-    return _unit_prices(Cleaning(spark, folder, settings))
+    return _unit_prices(Cleaning(spark, folder, settings).of_apartments())
 
 
 def report_overpriced_sales(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The apartment sales that will be dropped as overpriced, dearest first."""
-    return _overpriced_sales(Cleaning(spark, folder, settings))
+    return _overpriced_sales(Cleaning(spark, folder, settings).of_apartments("sale"))
 
 
 def report_overpriced_rents(spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The apartment rentals that will be dropped as overpriced, cheapest first."""
-    return _overpriced_rents(Cleaning(spark, folder, settings))
+    return _overpriced_rents(Cleaning(spark, folder, settings).of_apartments("rent"))
 
 
 def report_listings_on_date(
     spark: SparkSession, folder: str, *, settings: Settings = DEFAULTS, day: str = SPOT_CHECK_DAY
 ) -> DataFrame:
     """A spot check of the finished table: the apartments posted on `day`, given as yyyy-mm-dd."""
-    cleaning, posted = Cleaning(spark, folder, settings), date.fromisoformat(day)
+    cleaning, posted = Cleaning(spark, folder, settings).of_apartments(), date.fromisoformat(day)
     return _apartments_posted(cleaning.clean_year(cleaning.raw, posted.year), posted)
 
 

@@ -51,6 +51,9 @@ RAW_INFLATION = _schema(
     date_text=_TEXT, cal_year=LongType(), cal_month=LongType(), inflation=DoubleType(), inflationindex=DoubleType()
 )
 REGION_RULES = _schema(rule_id=LongType(), priority=IntegerType(), region_name=_TEXT, match_on=_TEXT, match_text=_TEXT)
+EXCHANGE_RATES = _schema(
+    rate_id=LongType(), currency_code=_TEXT, cal_year=LongType(), cal_month=LongType(), czk_per_unit=DoubleType()
+)
 
 INPUTS = {
     "raw_listings": RAW_LISTINGS,
@@ -61,6 +64,7 @@ INPUTS = {
     "raw_wages": RAW_WAGES,
     "raw_inflation": RAW_INFLATION,
     "region_rules": REGION_RULES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 CLEAN_LISTINGS = _schema(

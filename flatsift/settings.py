@@ -1,7 +1,7 @@
 """Limits and keywords of the cleaning rules. The defaults suit the Czech market, in CZK and m²."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any, Self
 
@@ -46,6 +46,10 @@ class Settings:
     sale_ceiling: PriceCeiling = PriceCeiling(ordinary=40_000_000, spacious=85_000_000)
     rent_ceiling: PriceCeiling = PriceCeiling(ordinary=150_000, spacious=250_000)
 
+    def lenient(self) -> Self:
+        """These settings without `strict_areas`, for looking at listings that cleaning never reads an area from."""
+        return replace(self, strict_areas=False)
+
     @classmethod
     def from_mapping(cls, overrides: Mapping[str, Any]) -> Self:
         """Build settings from parsed JSON. Absent names keep their default; unknown ones raise."""

@@ -1,7 +1,8 @@
 """Output tables: plain Parquet folders under a target location, written with Spark's own save modes."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from flatsift import files
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint, scratch_path
+from flatsift.distributed.together import run_together
 from flatsift.sources.inline import inline_table
 
 MAIN_TABLE = "main_table"
@@ -21,11 +23,16 @@ RAW_TABLE = "raw_listings.parquet"
 # Folder levels of a table, each with the SQL expression that derives it from a row.
 Partitioning = Mapping[str, str]
 UNPARTITIONED: Partitioning = {}
+BY_BATCH: Partitioning = {"batch": "0L"}
+
+_PIECES_PER_WRITE = 1024
+# New rows join a piece that is being rewritten anyway if it is smaller than this, so that small pieces stay few.
+_SMALL_PIECE_ROWS = 500_000
 
 
 def by_year_of(day: str) -> Partitioning:
-    """One folder per year. New and changed rows are mostly recent, so a merge leaves the bulk of a table alone."""
-    return {"year": f"year({day})"}
+    """One folder per year, and in it one piece per writing task. A change rewrites only the pieces it concerns."""
+    return {"year": f"year({day})", "piece": f"bigint(spark_partition_id() % {_PIECES_PER_WRITE})"}
 
 
 BY_POSTING_YEAR = by_year_of("Date")
@@ -36,26 +43,25 @@ def resolve_target(spark: SparkSession, target: str | None) -> str:
     return target or scratch_path(spark, "target")
 
 
-class _Layout(NamedTuple):
-    schema: StructType
-    partitioning: Partitioning
+class _Marker(NamedTuple):
+    """What a table consists of. Rows in the folder `staged` stand in for the folders `replaced`, or else for all."""
 
-    @property
-    def level(self) -> str:
-        if len(self.partitioning) != 1:
-            raise ValueError("a table needs exactly one folder level to be changed in place")
-        return next(iter(self.partitioning))
+    schema: dict[str, Any]
+    partitioning: Partitioning
+    facts: dict[str, Any]
+    changes: int = 0
+    staged: str | None = None
+    replaced: list[str] | None = None
 
 
 class Table:
-    """The folder `<target>/<name>`, which any Parquet reader can open.
+    """The folder `<target>/<name>`, which any Parquet reader can open, and its marker under `<target>/_tables/`.
 
-    Its columns are noted in `_table.json`, written after the data. That keeps an empty table readable,
-    lets a column be added without touching the files, and tells a finished table from a half-written one.
+    The marker is written after the data. It keeps an empty table readable, lets a column be added without touching
+    the files, and tells a finished table from a half-written one.
 
-    Changes to a stored table use dynamic partition overwrite: Spark writes the affected partitions aside
-    and swaps them in once every task has finished. A job that stops before that leaves the table as it was.
-    Such changes need a table with exactly one folder level, an integer that is never null.
+    A change is written aside, and takes effect by one write of the marker. Only then is it copied into place. So
+    wherever a job stops, `read` gives exactly the old or the new table, and the next change finishes the copying.
     """
 
     def __init__(self, spark: SparkSession, target: str | None, name: str):
@@ -63,38 +69,71 @@ class Table:
         self.target = resolve_target(spark, target)
         self.name = name
         self.path = f"{self.target}/{name}"
-        self._note = f"{self.path}/_table.json"
+        self._own = f"{self.target}/_tables/{name}"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._note)
+        noted = files.read_json(self.spark, f"{self._own}.json")
+        return bool(noted) and (noted["staged"] is not None or files.exists(self.spark, self.path))
+
+    def claim(self) -> Self:
+        """Refuse a folder that holds anything which no job of this library has put there."""
+        claim = f"{self._own}.claim.json"
+        if not (self.exists() or files.exists(self.spark, claim)):
+            if files.has_contents(self.spark, self.path):
+                raise FileExistsError(f"{self.path} holds data that no job stored; choose another target")
+            files.write_json(self.spark, claim, {"table": self.name})
+        return self
+
+    @property
+    def facts(self) -> dict[str, Any]:
+        """What the last change noted about the contents, in the same step as it took effect."""
+        return self._marker.facts
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self.read_with_folders().drop(*self._layout.partitioning)
+        return self.read_with_folders().drop(*self._marker.partitioning)
 
     def read_with_folders(self) -> DataFrame:
         """The stored rows with their folder levels as extra columns, on which filters skip whole folders."""
-        return self.spark.read.schema(self._layout.schema).parquet(self.path)
-
-    def read_partitions(self, values: Sequence[int]) -> DataFrame:
-        """Like `read_with_folders`, for some partitions only."""
-        return self.read_with_folders().where(F.col(self._layout.level).isin(list(values)))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that `rows` belong in."""
-        return [value for (value,) in self._filed(rows).select(self._layout.level).distinct().collect()]
-
-    def replace(self, rows: DataFrame, partitioning: Partitioning = UNPARTITIONED, rebalance: bool = False) -> Self:
+        marker = self._marker
+        if marker.staged is None:
+            return self._scan(marker, self.path)
+        staged = self._scan(marker, self._own + marker.staged)
+        if marker.replaced is None:
+            return staged
+        is_staged = _piece_folder().isin(marker.replaced) | (F.col("piece") >= marker.changes * _PIECES_PER_WRITE)
+        return self._scan(marker, self.path).where(~is_staged).unionByName(staged)
+
+    def read_years(self, years: Sequence[int]) -> DataFrame:
+        """Like `read_with_folders`, for some years only."""
+        return self.read_with_folders().where(F.col("year").isin(list(years)))
+
+    def years_of(self, rows: DataFrame) -> list[int]:
+        """The years that `rows` belong in."""
+        return [year for (year,) in self._filed(rows).select("year").distinct().collect()]
+
+    def replace(
+        self, rows: DataFrame, partitioning: Partitioning = UNPARTITIONED, rebalance: bool = False, **facts: Any
+    ) -> Self:
         """Store `rows` in place of any earlier contents and columns.
 
         With `rebalance`, rows are first shuffled so that each folder gets few, evenly sized files.
         """
         rows = _with_folders(rows, partitioning)
+        marker = _Marker(rows.schema.toNullable().jsonValue(), dict(partitioning), facts)
         arranged = rows.hint("rebalance", *partitioning) if rebalance else rows
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, partitionBy=list(partitioning))
-        self._note_layout(rows.schema, partitioning)
-        return self
+        if self.exists():
+            self.settle()
+            return self._switch_to(arranged, marker)
+        _overwrite(arranged, self.path, partitioning, "static")
+        return self._mark(marker)
+
+    def export(self, rows: DataFrame) -> Self:
+        """Overwrite the table directly, which keeps sorted rows in order. A stop leaves no table."""
+        marker = _Marker(rows.schema.toNullable().jsonValue(), {}, {})
+        files.write_json(self.spark, f"{self._own}.json", {})
+        _overwrite(rows, self.path, UNPARTITIONED, "static")
+        return self._mark(marker)
 
     def recreate(self, schema: StructType) -> Self:
         """Drop whatever the table held and create it empty."""
@@ -103,92 +142,126 @@ class Table:
     def create_if_absent(self, schema: StructType, partitioning: Partitioning = UNPARTITIONED) -> Self:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self._note_layout(_with_folders(self._no_rows(schema), partitioning).schema, partitioning)
+            columns = _with_folders(self._no_rows(schema), partitioning).schema.toNullable()
+            files.make_folder(self.spark, self.path)
+            self._mark(_Marker(columns.jsonValue(), dict(partitioning), {}))
         return self
 
     def append(self, rows: DataFrame) -> Self:
-        """Add `rows`, matched to the table's columns by name and converted to their types."""
-        schema, partitioning = self._layout
-        converted = [F.col(field.name).cast(field.dataType) for field in schema if field.name not in partitioning]
-        self._filed(rows.select(*converted)).write.mode("append").parquet(self.path, partitionBy=list(partitioning))
+        """Add `rows`, matched to the table's columns by name and converted to their types. No file is rewritten."""
+        marker = self.settle()
+        fields = [field for field in StructType.fromJson(marker.schema) if field.name not in marker.partitioning]
+        filed = self._filed(rows.select(*[F.col(field.name).cast(field.dataType) for field in fields]))
+        self._mark(marker._replace(changes=marker.changes + 1, facts={}))
+        filed.write.mode("append").parquet(self.path, partitionBy=list(marker.partitioning))
+        return self
+
+    def store_batch(self, number: int, rows: DataFrame) -> Self:
+        """Store a stream's batch in a folder of its own, which a replay overwrites. Needs the layout `BY_BATCH`."""
+        _overwrite(rows.withColumn("batch", F.lit(number)), self.path, BY_BATCH, "dynamic")
         return self
 
     def add_column(self, name: str, data_type: DataType) -> Self:
         """Add a last column that is null in all stored rows, unless the table has it."""
-        schema, partitioning = self._layout
-        if name not in schema.names:
-            self._note_layout(schema.add(name, data_type), partitioning)
-        return self
+        marker = self._marker
+        schema = StructType.fromJson(marker.schema)
+        if name in schema.names:
+            return self
+        return self._mark(marker._replace(schema=schema.add(name, data_type).jsonValue()))
 
     def update(self, assignments: Mapping[str, Column]) -> Self:
         """Set columns in every row. Those that the folder levels derive from must stay as they are."""
-        self._swap_in(self.read_with_folders().withColumns(dict(assignments)))
-        return self
+        marker = self.settle()
+        return self._switch_to(self.read_with_folders().withColumns(dict(assignments)), marker._replace(facts={}))
 
-    def replace_partition(self, value: int, rows: DataFrame) -> Self:
-        """Replace one partition by those of `rows` that belong in it. No other file is touched."""
-        rows = checkpoint(self._filed(rows).where(F.col(self._layout.level) == value))
-        self._swap_in(rows, emptied=[value] if rows.isEmpty() else [])
-        return self
+    def replace_year(self, year: int, rows: DataFrame) -> Self:
+        """Replace one year by those of `rows` that belong in it. No other file is touched."""
+        self.settle()
+        pieces = [folder for (folder,) in self.read_years([year]).select(_piece_folder()).distinct().collect()]
+        return self._replace_pieces(pieces, self._filed(rows).where(F.col("year") == year), facts={})
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Self:
-        """Store `rows` in place of all rows with the same `key`, which must decide the partition."""
+        """Store `rows` in place of all rows with the same `key`, which must decide the year."""
         rows = checkpoint(rows)
-        if partitions := self.partitions_of(rows):
-            replaced = Lookup(rows.select(*key), is_stored=True)
-            kept = replaced.join_to(self.read_partitions(partitions), key, "left_anti")
-            self._swap_in(self._filed(rows).unionByName(kept))
+        if years := self.years_of(rows):
+            self._merge(Lookup(rows.select(*key).distinct(), is_stored=True), rows, years, facts={})
         return self
 
-    def merge(self, delete: DataFrame, insert: DataFrame | None = None, within: Sequence[int] | None = None) -> int:
+    def merge(
+        self, delete: DataFrame, insert: DataFrame | None = None, within: Sequence[int] | None = None, **facts: Any
+    ) -> int:
         """Delete the rows whose key is in `delete`, add `insert`, and return how many rows were deleted.
 
-        The columns of `delete` are the key. Only partitions that lose or gain a row are rewritten; to find
-        them, the keys of the partitions `within`, by default all, are scanned. If `delete` includes the keys
-        of `insert`, repeating the merge changes nothing.
+        The columns of `delete` are the key. Only pieces that lose a row are rewritten; to find them, the keys of the
+        years `within`, by default all, are scanned. If `delete` includes the keys of `insert`, repeating the merge
+        leaves the same rows. The table must be laid out `by_year_of` some day.
         """
-        level = self._layout.level
-        stored = self.read_with_folders() if within is None else self.read_partitions(within)
-        doomed = Lookup(delete.distinct().withColumn("_doomed", F.lit(True)))
-        added = stored.limit(0) if insert is None else checkpoint(self._filed(insert))
-
-        marked = doomed.join_to(stored.select(level, *delete.columns), delete.columns, "left")
-        effects = (
-            marked.select(level, F.when(F.col("_doomed"), "deleted").otherwise("kept").alias("effect"))
-            .unionByName(added.select(level, F.lit("added").alias("effect")))
-            .groupBy(level)
-            .agg(*[F.count_if(F.col("effect") == effect).alias(effect) for effect in ("deleted", "kept", "added")])
+        return self._merge(Lookup(delete.distinct()), None if insert is None else checkpoint(insert), within, facts)
+
+    def settle(self) -> _Marker:
+        """Copy any staged rows into place. Until the marker says that this is done, it can be repeated."""
+        marker = self._marker
+        if marker.staged is None:
+            return marker
+        source = self._own + marker.staged
+        staged = self._scan(marker, source)
+        _overwrite(staged, self.path, marker.partitioning, "static" if marker.replaced is None else "dynamic")
+        emptied = [folder for folder in marker.replaced or [] if not files.exists(self.spark, f"{source}/{folder}")]
+        nothing = self._no_rows(staged.drop(*marker.partitioning).schema)
+        run_together(self.spark, lambda folder: _overwrite(nothing, f"{self.path}/{folder}", {}, "static"), emptied)
+        return self._mark(marker._replace(staged=None, replaced=None))._marker
+
+    def _merge(self, doomed: Lookup, insert: DataFrame | None, within: Sequence[int] | None, facts: dict) -> int:
+        self.settle()
+        key = doomed.table.columns
+        stored = self.read_with_folders() if within is None else self.read_years(within)
+        marked = doomed.flag(stored.select("year", "piece", *key), key, "_doomed")
+        counted = marked.groupBy("year", "piece").agg(
+            _piece_folder().alias("folder"), F.count("*").alias("rows"), F.count_if("_doomed").alias("deleted")
         )
-        touched = effects.where(F.col("deleted") + F.col("added") > 0).collect()
-        if touched:
-            affected = self.read_partitions([partition[level] for partition in touched])
-            self._swap_in(
-                added.unionByName(doomed.join_to(affected, delete.columns, "left_anti")),
-                emptied=[partition[level] for partition in touched if partition.kept + partition.added == 0],
-            )
-        return sum(partition.deleted for partition in touched)
+        touched = sorted(counted.where(F.col("deleted") > 0).collect(), key=lambda piece: -piece.rows)
+
+        folders = [piece.folder for piece in touched]
+        rows = doomed.join_to(stored.where(_piece_folder().isin(folders)), key, "left_anti")
+        if insert is not None:
+            smallest = {piece.year: piece.piece for piece in touched if piece.rows < _SMALL_PIECE_ROWS}
+            joining = [F.when(F.col("year") == year, piece) for year, piece in smallest.items()]
+            rows = rows.unionByName(self._filed(insert).withColumn("piece", F.coalesce(*joining, "piece")))
+        self._replace_pieces(folders, rows, facts)
+        return sum(piece.deleted for piece in touched)
 
     @property
-    def _layout(self) -> _Layout:
-        note = files.read_json(self.spark, self._note)
-        if note is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return _Layout(StructType.fromJson(note["schema"]), note["partitioning"])
+    def _marker(self) -> _Marker:
+        if noted := files.read_json(self.spark, f"{self._own}.json"):
+            return _Marker(**noted)
+        raise FileNotFoundError(f"no finished table at {self.path}")
 
-    def _note_layout(self, schema: StructType, partitioning: Partitioning) -> None:
-        note = {"schema": schema.toNullable().jsonValue(), "partitioning": dict(partitioning)}
-        files.write_json(self.spark, self._note, note)
+    def _mark(self, marker: _Marker) -> Self:
+        files.write_json(self.spark, f"{self._own}.json", marker._asdict())
+        return self
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return _with_folders(rows, self._layout.partitioning)
+    def _scan(self, marker: _Marker, path: str) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(marker.schema)).parquet(path)
 
-    def _swap_in(self, rows: DataFrame, emptied: Sequence[int] = ()) -> None:
-        """Overwrite the partitions that `rows` fall in, and the `emptied` ones, which that would miss."""
-        level = self._layout.level
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=level)
-        for value in emptied:
-            self._no_rows(rows.drop(level).schema).write.mode("overwrite").parquet(f"{self.path}/{level}={value}")
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """New `rows` with their folder levels. Their pieces are ones that no earlier write has used."""
+        marker = self._marker
+        rows = _with_folders(rows, marker.partitioning)
+        if "piece" not in marker.partitioning:
+            return rows
+        return rows.withColumn("piece", F.col("piece") + (marker.changes + 1) * _PIECES_PER_WRITE)
+
+    def _replace_pieces(self, folders: list[str], rows: DataFrame, facts: dict[str, Any]) -> Self:
+        marker = self._marker
+        return self._switch_to(rows, marker._replace(changes=marker.changes + 1, replaced=folders, facts=facts))
+
+    def _switch_to(self, rows: DataFrame, marker: _Marker) -> Self:
+        marker = marker._replace(staged=f".staged-{uuid4().hex}")
+        rows.write.parquet(self._own + marker.staged, partitionBy=list(marker.partitioning))
+        self._mark(marker).settle()
+        file_system, staged = files.locate(self.spark, self._own + marker.staged)
+        file_system.delete(staged, True)
+        return self
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return inline_table(self.spark, [], schema)
@@ -196,3 +269,12 @@ class Table:
 
 def _with_folders(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     return rows.withColumns({level: F.expr(expression) for level, expression in partitioning.items()})
+
+
+def _piece_folder() -> Column:
+    return F.format_string("year=%d/piece=%d", "year", "piece")
+
+
+def _overwrite(rows: DataFrame, path: str, partitioning: Partitioning, mode: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.parquet(path, partitionBy=list(partitioning))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatsift import files
-from flatsift.distributed.scratch import checkpoint
 from flatsift.functions.dates import utc_date
 from flatsift.operators.changes import DELETE, price_events
 from flatsift.plans.cleaning import Cleaning
-from flatsift.sources.tables import Table, by_year_of
-from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up, first_arrivals
+from flatsift.sources.tables import BY_POSTING_YEAR, Table
+from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up, eligible_arrivals, first_arrivals
 
 LISTING_STATES_TABLE = "listing_states"
 QUICK_WITHDRAWALS_TABLE = "quick_withdrawals"
@@ -19,23 +18,24 @@ _QUICK_DAYS = 30
 
 
 def follow_listing_states(feed: DataFrame, target: str | None) -> Table:
-    """Keep each listing's status and price by its latest change, so a late edit never revives a withdrawn one."""
+    """Keep each listing's status and price by its latest change, so a late edit never revives a withdrawn one.
+
+    A listing stays in the folder of the year of the change that arrived first, so a batch looks only in those years.
+    """
     latest = F.max(F.struct("changed_at", "change_id", "withdrawn", "price"))
-    states = first_arrivals(price_events(feed), "change_id").groupBy("id").agg(
+    # A batch's timestamp is saved with its progress, so a replay finds the same year.
+    events = first_arrivals(price_events(feed), "change_id").withColumn("arrived_at", F.current_timestamp())
+    states = events.groupBy("id").agg(
         F.count("*").alias("changes"),
         latest["changed_at"].alias("last_changed_at"),
         (~latest["withdrawn"]).alias("active"),
         latest["price"].alias("current_price"),
         F.max("price").alias("highest_price"),
+        F.year(utc_date(F.min(F.struct("arrived_at", "changed_at"))["changed_at"])).alias("year"),
     )
     table = Table(feed.sparkSession, target, LISTING_STATES_TABLE)
-    table.create_if_absent(states.schema, by_year_of("last_changed_at"))
-
-    def apply(batch: DataFrame) -> None:
-        updated = checkpoint(batch)
-        table.merge(delete=updated.select("id"), insert=updated)
-
-    return apply_until_caught_up(states, table, apply)
+    table.create_if_absent(states.schema, {**BY_POSTING_YEAR, "year": "year"})
+    return apply_until_caught_up(states, table, lambda updated: table.upsert(updated, ["id"]))
 
 
 def follow_quick_withdrawals(
@@ -48,7 +48,7 @@ def follow_quick_withdrawals(
     """
     table = Table(cleaning.spark, target, QUICK_WITHDRAWALS_TABLE)
     salts = _first_choice(table, salts)
-    eligible = cleaning.select_eligible(arrivals).select("Id", "Date", "Region", "offerType", "Price")
+    eligible = eligible_arrivals(arrivals, cleaning, table, ["Id", "Date", "Region", "offerType", "Price"])
     listings = first_arrivals(eligible, "Id").withColumn("salt", F.explode(F.lit(list(range(salts)))))
     deletes = feed.where(F.col("op") == DELETE).select(
         "change_id", F.col("id").alias("Id"), utc_date(F.col("changed_at")).alias("withdrawn_on")

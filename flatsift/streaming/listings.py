@@ -6,14 +6,15 @@ on how rows are cut into batches, on their order, or on restarts.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatsift import schemas
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint
-from flatsift.operators.reposts import FINGERPRINT, deduplicate, recency, with_fingerprint
+from flatsift.operators.reposts import FINGERPRINT, FINGERPRINT_PARTS, deduplicate, recency, with_fingerprint
 from flatsift.plans.cleaning import Cleaning
 from flatsift.sources.tables import BY_POSTING_YEAR, MAIN_TABLE, Table, by_year_of
-from flatsift.streaming.running import append_until_caught_up, apply_until_caught_up, first_arrivals
+from flatsift.streaming.running import apply_until_caught_up, eligible_arrivals, first_arrivals, store_eligible
 
 STREAMED_BASE_TABLE = "streamed_base_table"
 OFFER_LEADERS_TABLE = "offer_leaders"
@@ -27,7 +28,7 @@ _SESSION_GAP_DAYS = 30
 def follow_base_listings(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
     """Append each eligible row, typed and placed, exactly once."""
     table = Table(cleaning.spark, target, STREAMED_BASE_TABLE)
-    return append_until_caught_up(cleaning.select_eligible(arrivals), table)
+    return store_eligible(arrivals, cleaning, table, schemas.BASE_COLUMNS)
 
 
 def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
@@ -40,15 +41,14 @@ def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str |
     leaders = Table(cleaning.spark, main.target, OFFER_LEADERS_TABLE)
     if main.exists() and not leaders.exists():
         raise ValueError(f"{main.path} was not built by this stream; give the stream a target of its own")
-    eligible = cleaning.select_eligible(arrivals)
-    leaders.create_if_absent(with_fingerprint(eligible).select(FINGERPRINT, "Date", "Id").schema, BY_POSTING_YEAR)
+    leaders.create_if_absent(StructType.fromDDL(f"{FINGERPRINT} string, Date date, Id string"), BY_POSTING_YEAR)
     main.create_if_absent(schemas.CLEAN_LISTINGS, BY_POSTING_YEAR)
 
     def apply(batch: DataFrame) -> None:
-        challengers = checkpoint(deduplicate(batch))
-        years = leaders.partitions_of(challengers)
+        challengers = checkpoint(deduplicate(cleaning.select_eligible(batch)))
+        years = leaders.years_of(challengers)
         contested = Lookup(challengers.select(FINGERPRINT), is_stored=True)
-        former = contested.join_to(leaders.read_partitions(years), [FINGERPRINT], "left_semi")
+        former = contested.join_to(leaders.read_years(years), [FINGERPRINT], "left_semi")
         rivals = former.groupBy(FINGERPRINT).agg(F.min(recency()).alias("rival"))
         contests = challengers.join(rivals, FINGERPRINT, "left")
         winners = checkpoint(contests.where(F.col("rival").isNull() | (recency() < F.col("rival"))))
@@ -57,20 +57,20 @@ def follow_clean_listings(arrivals: DataFrame, cleaning: Cleaning, target: str |
         main.merge(delete=displaced, insert=cleaning.finish(winners), within=years)
         leaders.append(winners)
 
-    return apply_until_caught_up(eligible, main, apply)
+    return apply_until_caught_up(arrivals, main, apply)
 
 
 def follow_weekly_supply(arrivals: DataFrame, cleaning: Cleaning, target: str | None) -> Table:
     """Keep the count and prices of eligible listings per week, from Monday, region and offer type."""
-    keys = ["week_start", "Region", "offerType"]
-    listings = cleaning.select_eligible(arrivals).withColumn("week_start", F.trunc("Date", "week"))
-    weeks = first_arrivals(listings.select("Id", "Price", *keys), "Id").groupBy(*keys).agg(
+    table, keys = Table(cleaning.spark, target, WEEKLY_SUPPLY_TABLE), ["week_start", "Region", "offerType"]
+    listings = eligible_arrivals(arrivals, cleaning, table, ["Id", "Date", "Region", "offerType", "Price"])
+    weeks = first_arrivals(listings, "Id").withColumn("week_start", F.trunc("Date", "week")).groupBy(*keys).agg(
         F.count("*").alias("listings"),
         F.try_sum("Price").alias("price_sum"),
         F.min("Price").alias("min_price"),
         F.max("Price").alias("max_price"),
     )
-    table = Table(cleaning.spark, target, WEEKLY_SUPPLY_TABLE).create_if_absent(weeks.schema, by_year_of("week_start"))
+    table.create_if_absent(weeks.schema, by_year_of("week_start"))
     return apply_until_caught_up(weeks, table, lambda updated: table.upsert(updated, keys))
 
 
@@ -80,10 +80,12 @@ def follow_repost_sessions(arrivals: DataFrame, cleaning: Cleaning, target: str
     Spark's `session_window` needs a watermark and would drop late rows, which here may join two sessions.
     The state is instead a span of days per month of the offer's year, twelve however often it is reposted.
     """
-    listings = with_fingerprint(cleaning.select_eligible(arrivals)).select("Id", "Date", FINGERPRINT)
+    table = Table(cleaning.spark, target, REPOST_SESSIONS_TABLE)
+    eligible = eligible_arrivals(arrivals, cleaning, table, ["Id", *FINGERPRINT_PARTS])
+    listings = with_fingerprint(eligible).select("Id", "Date", FINGERPRINT)
     offers = first_arrivals(listings, "Id").groupBy(FINGERPRINT).agg(_monthly_spans().alias("spans"))
     columns = offers.select(FINGERPRINT, F.inline("spans")).schema
-    table = Table(cleaning.spark, target, REPOST_SESSIONS_TABLE).create_if_absent(columns, by_year_of("first_date"))
+    table.create_if_absent(columns, by_year_of("first_date"))
     return apply_until_caught_up(offers, table, lambda updated: table.upsert(_sessions(updated), [FINGERPRINT]))
 
 

@@ -4,19 +4,25 @@ Progress and state are saved under `<target>/progress/`. A job that is started a
 after a failure, takes up the files it has not yet committed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from flatsift.operators.regions import NOT_RECOGNIZED
+from flatsift.plans.cleaning import Cleaning
+from flatsift.schemas import CLEAN_LISTINGS
 from flatsift.session import overridden
 from flatsift.sources.delivery import input_path, read_input
-from flatsift.sources.tables import Table
+from flatsift.sources.tables import BY_BATCH, Table
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark ignores a file that was written a week before the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 # No row is ever too late to count, so state cannot expire. It is kept on disk instead of the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -29,8 +35,7 @@ _STATE_ON_DISK = {
 def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     reader = spark.readStream.schema(read_input(spark, folder, name).schema)
-    # By default Spark ignores a file that was written a week before the newest one it has seen.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(input_path(folder, f"{{{name}}}"))
 
@@ -59,12 +64,38 @@ def append_until_caught_up(rows: DataFrame, table: Table) -> Table:
 def apply_until_caught_up(rows: DataFrame, table: Table, apply: Callable[[DataFrame], object]) -> Table:
     """Call `apply` with each batch's new or updated rows.
 
-    It must read them exactly once, as reading updates the state, and be safe to repeat after a failure.
+    It must be safe to repeat after a failure. If the stream has state, it must read the rows exactly once, as
+    reading updates the state.
     """
     _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), table)
     return table
 
 
+def store_eligible(arrivals: DataFrame, cleaning: Cleaning, table: Table, columns: Sequence[str]) -> Table:
+    """Store `columns` of each eligible arriving row exactly once. Within a batch, any number of rules can be joined."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.store_batch(number, cleaning.select_eligible(batch).select(*columns))
+
+    table.create_if_absent(StructType([CLEAN_LISTINGS[name] for name in columns]), BY_BATCH)
+    _run(arrivals.writeStream.foreachBatch(store), table)
+    return table
+
+
+def eligible_arrivals(arrivals: DataFrame, cleaning: Cleaning, table: Table, columns: Sequence[str]) -> DataFrame:
+    """A stream of `columns` of the eligible arriving rows, for the job that keeps `table`.
+
+    A stream cannot do the joins that a long list of region rules needs. Then the rows are first stored, and streamed
+    from there. When a list outgrows the short form, earlier rows come once more, so count each id only once.
+    """
+    if cleaning.rules.is_inline:
+        return cleaning.select_eligible(arrivals).select(*columns)
+    stored = store_eligible(arrivals, cleaning, Table(table.spark, table.target, f"eligible/{table.name}"), columns)
+    reader = table.spark.readStream.schema(stored.read().schema).options(**_ANY_AGE, recursiveFileLookup=True)
+    # Saved state knows the region as never null, which a file cannot declare.
+    return reader.parquet(stored.path).fillna({"Region": NOT_RECOGNIZED})
+
+
 def _run(writer: DataStreamWriter, table: Table) -> None:
     spark = table.spark
     with overridden(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):

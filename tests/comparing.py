@@ -48,6 +48,19 @@ def data_files(folder: str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def shuffled_rows(result: DataFrame, carrying: str) -> list[int]:
+    """Run `result`, and give the rows written by each of its shuffles that has the column `carrying`, ascending."""
+    result.collect()
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange" and carrying in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return sorted(counts)
+
+
 def _plain(value):
     """Spark returns timestamps in local time, and the statements return them in UTC."""
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value

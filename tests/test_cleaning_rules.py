@@ -180,3 +180,13 @@ def test_strict_areas_fail_on_an_unreadable_one(spark, deliver):
     folder = deliver(raw_listings=[listing("a", area=None, title="Prodej (1 250 m²)")])
     with pytest.raises(SparkRuntimeException, match=r"unreadable floor area: \(1250"):
         cleaned(spark, folder, "livingArea", replace(DEFAULTS, strict_areas=True))
+
+
+def test_strict_areas_do_not_fail_on_a_repost(spark, deliver):
+    titled = {"area": None, "title": "Byt"}
+    rows = [listing("old", description="9" * 30 + " m²", **titled)]
+    strict = replace(DEFAULTS, strict_areas=True)
+    with pytest.raises(SparkRuntimeException, match="unreadable floor area"):
+        cleaned(spark, deliver(raw_listings=rows), "livingArea", strict)
+    folder = deliver(raw_listings=[*rows, listing("new", posted="2021-03-01", description="50 m²", **titled)])
+    assert cleaned(spark, folder, "livingArea", strict) == {"new": 50}

@@ -11,8 +11,8 @@ from flatsift.sources.csv_dump import write_csv_dump
 from flatsift.sources.delivery import read_input
 from flatsift.sources.export_lines import flatten_export_lines
 from flatsift.sources.inline import inline_table
-from flatsift.sources.tables import RAW_TABLE, Table
-from tests.comparing import assert_same_rows
+from flatsift.sources.tables import MAIN_TABLE, RAW_TABLE, Table
+from tests.comparing import assert_same_rows, data_files
 from tests.deliveries import NBSP, add_file, listing
 
 LON, LAT = "googlegeometry_location_coordinates_0", "googlegeometry_location_coordinates_1"
@@ -53,6 +53,12 @@ def test_values_are_kept_as_written(spark):
             "data_type": '[1,{"a":2}]',
             "data_url": "[1]",
         },
+        r'{"id":"a","x":[1.5],"data":{"type": [1.50, 2e3], "city":{ "x": 1.10,"]":[ ],"\u017e":{}} ,"url":"[ 1 ]"}}': {
+            "data_type": "[1.50, 2e3]",
+            "data_city": r'{ "x": 1.10,"]":[ ],"\u017e":{}}',
+            "data_url": "[ 1 ]",
+        },
+        '{"id":"a","googleGeometry":{"location":{"coordinates":[\n[ ]]}}}': {LON: "[ ]"},
         json.dumps({"id": "a", "data": {"description": long_text, "livingArea": 5}}): {
             "data_description": long_text,
             "data_livingarea": "5",
@@ -79,6 +85,52 @@ def test_a_load_does_not_replace_the_raw_listings_of_a_delivery(spark, deliver):
     assert read_input(spark, folder, "raw_listings").count() == 1
 
 
+def test_a_load_does_not_replace_a_delivery_that_another_job_is_still_writing(spark, deliver, tmp_path):
+    (tmp_path / RAW_TABLE / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        jobs.ingest_export_lines(spark, deliver(), target=str(tmp_path))
+
+
+@pytest.fixture
+def backlog(deliver):
+    """Three export files after a raw table with one kept listing and one that is too small to keep."""
+
+    def line(listing_id, posted, area=54, **data):
+        data = {"title": "Byt 2+kk", "description": "", "offerType": "sale", "type": "apartment", **data}
+        data |= {"priceTotal": 5_400_000, "livingArea": area, "city": "Brno", "district": "Brno"}
+        return json.dumps({"id": listing_id, "createdAt": f"2021-{posted}", "data": data})
+
+    payloads = {
+        "export-2023-05": [line("b", "03-01"), line("b", "12-01"), line("a", "12-01"), "{", line("t2", "03-01", 5)],
+        "export-2023-06": [line("c", "04-01"), line("d", "05-01"), line("other", "01-01", title="Jiný"), "{}"],
+        "export-2023-07": [line("c", "12-01"), line("older", "01-01"), line("e", "02-01", title="Jiný")],
+    }
+    lines = [{"file_name": name, "payload": payload} for name, own in payloads.items() for payload in own]
+    numbered = [{"line_id": number, **fields} for number, fields in enumerate(lines)]
+    return deliver(raw_listings=[listing("a"), listing("t1", area=5)], export_lines=numbered)
+
+
+def assert_backlog_is_loaded(spark, target, figures, runs):
+    expected = [(5, 1, 2, 2, 0, 1), (4, 1, 0, 3, 1, 1), (3, 0, 1, 2, 1, 1)]
+    names = ["export-2023-05", "export-2023-06", "export-2023-07"]
+    assert_same_rows(figures.collect(), [(*own, *rest) for *own, rest in zip(names, runs, expected, strict=True)])
+    assert sorted(row.Id for row in Table(spark, target, MAIN_TABLE).read().collect()) == ["d", "e"]
+
+
+def test_export_files_are_taken_in_once_and_every_line_is_accounted_for(spark, backlog, target):
+    jobs.load_export_deliveries(spark, backlog, target=target)
+    stored = data_files(target)
+    assert_backlog_is_loaded(spark, target, jobs.load_export_files(spark, backlog, target=target), runs=[1, 1, 2])
+    assert data_files(target) == stored
+
+
+def test_a_stopped_load_can_be_repeated(spark, backlog, target, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "merge", lambda *arguments, **facts: 1 / 0)
+        jobs.load_export_files(spark, backlog, target=target)
+    assert_backlog_is_loaded(spark, target, jobs.load_export_files(spark, backlog, target=target), runs=[1, 1, 1])
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path, target):
     rng = random.Random(2)
     pieces = [",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", " "]

@@ -38,6 +38,8 @@ DELICATE_JOBS = [
     "unit_price_percentile_ranks",
     "market_summary_cube",
     "rent_burden",
+    "refresh_clean_listings",
+    "monthly_market_inventory",
 ]
 
 

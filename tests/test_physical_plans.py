@@ -5,8 +5,14 @@ import re
 import pytest
 
 from flatsift import reports
+from flatsift.jobs import ingest
+from flatsift.operators.reposts import superseded
+from flatsift.plain_sql import sql_for
 from flatsift.plans.cleaning import Cleaning
+from flatsift.plans.market import Market
 from flatsift.session import overridden
+from tests.comparing import assert_matches_sql, shuffled_rows
+from tests.deliveries import listing
 
 
 @pytest.fixture
@@ -62,3 +68,58 @@ def test_later_filters_do_not_multiply_the_area_patterns(spark, messy, plan_of):
 
 def test_only_needed_columns_are_read(spark, messy, plan_of):
     assert "data_url" not in plan_of(Cleaning(spark, messy).cleaned.select("Region", "District", "PricePerM2"))
+
+
+@pytest.fixture
+def mostly_ordinary(deliver):
+    """2,000 listings that need nothing, 20 that need a repair, and 10 of the former delivered twice."""
+    ordinary = [listing(f"a{number}", title=number) for number in range(2_000)]
+    tiny = [listing(f"b{number}", title=number, area=5, description="3 m², 50 m²") for number in range(20)]
+    exemptions = [{"id": "b0", "repair_name": "undersized"}]
+    return deliver(raw_listings=ordinary + tiny + ordinary[:10], repair_exemptions=exemptions)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_without_broadcasts_only_repair_candidates_are_shuffled_again(spark, mostly_ordinary):
+    cleaned = Cleaning(spark, mostly_ordinary).cleaned
+    assert_matches_sql(cleaned, mostly_ordinary, sql_for("clean_listings"))
+    assert shuffled_rows(cleaned, carrying="Description") == [20, 2_020]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_lists_of_repeats_do_not_shuffle_the_other_listings(spark, mostly_ordinary):
+    cleaning = Cleaning(spark, mostly_ordinary)
+    assert 20 <= sum(shuffled_rows(superseded(cleaning.base), carrying="Description")) < 60
+    assert 20 <= sum(shuffled_rows(ingest._suspects(cleaning.raw), carrying="data_description")) < 60
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_hot_offers_are_numbered_in_slices_with_the_same_result(spark, messy):
+    assert_matches_sql(superseded(Cleaning(spark, messy).base, hot_offer_rows=2), messy, sql_for("report_duplicates"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.report_unresolved_area,
+        reports.report_oversized_area,
+        reports.report_undersized_area,
+        reports.report_layout_mismatch,
+        reports.report_huge_apartments,
+        reports.report_unit_prices,
+        reports.report_overpriced_sales,
+        reports.report_overpriced_rents,
+        reports.report_listings_on_date,
+        lambda spark, folder: Market(spark, folder).apartments,
+    ],
+)
+def test_apartment_lists_filter_in_the_scan(spark, messy, plan_of, job):
+    assert "StringStartsWith(data_type,apartment)" in plan_of(job(spark, messy))
+
+
+def test_a_type_that_spells_an_apartments_fingerprint_still_displaces_it(spark, deliver):
+    dear = {"price": 50_000_000, "area": 54}
+    kind = "apartment-sale-54-50000000-2021-Brno-Brno-Jihomoravský kraj"
+    displaced = listing("a", title="sale-54-50000000-2021-Brno-Brno-Jihomoravský kraj-x", **dear)
+    rows = [displaced, listing("b", kind=kind, title="x", posted="2021-03-01", **dear), listing("c", **dear)]
+    assert [row.Id for row in reports.report_overpriced_sales(spark, deliver(raw_listings=rows)).collect()] == ["c"]

@@ -67,6 +67,34 @@ def test_refreshing_as_the_feed_grows_equals_a_rebuild(spark, deliver, target):
     assert_matches_sql(refreshed, folder, sql_for("refresh_clean_listings"))
 
 
+@pytest.mark.parametrize("job", [jobs.refresh_clean_listings, jobs.merge_listing_changes])
+def test_a_repeated_feed_rewrites_nothing_and_late_or_altered_raw_files_are_taken_in(spark, deliver, target, job):
+    def run():
+        assert_matches_sql(job(spark, folder, target=target), folder, sql_for(job.__name__))
+        return {path: written for path, written in data_files(target).items() if "/versions/" not in path}
+
+    feed = [change(1, "delete", "2021-06-01", {"id": "b"}), change(2, "delete", "2021-06-01", {"id": "late"})]
+    folder = deliver(raw_listings=[listing("a"), listing("b", posted="2021-05-01")], listing_changes=feed)
+    stored = run()
+    assert run() == stored
+    add_file(folder, "listing_changes", [*feed, change(3, "upsert", "2021-07-01", listing("a"))])
+    assert run() == stored
+
+    late = add_file(folder, "raw_listings", [listing("c", posted="2022-01-01"), listing("late", posted="2021-05-02")])
+    assert stored.items() < run().items()
+    pq.write_table(pa.Table.from_pylist([listing("d", posted="2021-12-01")]), late)
+    run()
+
+
+def test_an_edit_of_equal_size_restarts_staged_cleaning(spark, deliver, target):
+    folder, other = (deliver(raw_listings=[listing("a", price=price)]) for price in (5_400_000, 6_400_000))
+    raw, edited = (Path(at, "raw_listings.parquet/part-0000.parquet") for at in (folder, other))
+    jobs.clean_in_stages(spark, folder, target=target, last_stage=3)
+    assert raw.stat().st_size == raw.write_bytes(edited.read_bytes())
+    jobs.clean_in_stages(spark, folder, target=target)
+    assert Table(spark, target, MAIN_TABLE).read().first().Price == 6_400_000
+
+
 def test_backfill_can_empty_a_year_and_leaves_the_files_of_others(spark, deliver, target):
     rows = [listing("a", posted="2021-05-01"), listing("b", posted="2022-05-01")]
     withdrawals = [change(number, "delete", "2023-01-01", {"id": key}) for number, key in enumerate("ab")]

@@ -10,7 +10,7 @@ from flatsift.plain_sql import sql_for
 from flatsift.sources.tables import Table
 from flatsift.streaming.running import first_arrivals, read_arrivals
 from tests.comparing import assert_matches_sql
-from tests.deliveries import add_file, change, listing, messy_tables
+from tests.deliveries import REGION_RULES, add_file, change, listing, messy_tables
 
 STATEMENTS = {
     streaming.stream_base_listings: "build_base_listings",
@@ -45,9 +45,21 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, arriving, target, s
     assert_matches_sql(stream(spark, folder, target=target), folder, sql_for(STATEMENTS[stream]))
 
 
+@pytest.mark.parametrize("stream", [stream for stream in STATEMENTS if stream is not streaming.stream_listing_states])
+def test_a_stream_carries_on_when_the_region_rules_outgrow_one_expression(spark, arriving, target, stream):
+    folder, arrive = arriving
+    stream(spark, folder, target=target)
+    further = [{**REGION_RULES[1], "rule_id": 100 + number, "match_text": f"<{number}>"} for number in range(1_001)]
+    add_file(folder, "region_rules", further)
+    arrive()
+    arrive()
+    assert_matches_sql(stream(spark, folder, target=target), folder, sql_for(STATEMENTS[stream]))
+
+
 @pytest.mark.parametrize(
     ("stream", "last_step"),
     [
+        (streaming.stream_base_listings, "store_batch"),
         (streaming.stream_clean_listings, "merge"),
         (streaming.stream_clean_listings, "append"),
         (streaming.stream_repost_sessions, "upsert"),

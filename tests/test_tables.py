@@ -1,11 +1,15 @@
+from contextlib import suppress
 from datetime import date
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from flatsift import schemas
+from flatsift import files, schemas
 from flatsift.session import overridden
+from flatsift.sources import tables
 from flatsift.sources.inline import inline_table
 from flatsift.sources.tables import BY_POSTING_YEAR, Table
 from tests.comparing import data_files
@@ -37,11 +41,51 @@ def test_an_empty_table_keeps_its_columns(table, rows):
     assert (stored.schema, stored.count()) == (COLUMNS, 0)
 
 
-def test_a_half_written_table_does_not_exist(table, rows):
-    with pytest.raises(Exception, match="stopped"):
-        table.replace(rows(z=2024).repartition(2).withColumn("x", F.raise_error(F.lit("stopped")).cast("int")))
+def test_a_failed_write_leaves_the_earlier_table_or_none(spark, table, rows):
+    before, new = contents(table), Table(spark, table.target, "new")
+    for written in (table, new):
+        with pytest.raises(Exception, match="stopped"):
+            written.replace(rows(z=2024).repartition(2).withColumn("x", F.raise_error(F.lit("stopped")).cast("int")))
+    assert contents(table) == before
     with pytest.raises(FileNotFoundError):
-        table.read()
+        new.read()
+
+
+CHANGES = {
+    "merge": lambda table, rows: table.merge(rows(a=1, b=1).select("Id"), rows(a=2022)),
+    "replace_year": lambda table, rows: table.replace_year(2021, rows(c=2021, e=2021)),
+    "replace": lambda table, rows: table.replace(rows(a=2022, z=2023), BY_POSTING_YEAR),
+}
+
+
+@pytest.mark.parametrize("name", CHANGES)
+def test_a_stop_after_any_write_leaves_exactly_the_old_or_the_new_table(spark, target, rows, monkeypatch, name):
+    def fresh(label):
+        return Table(spark, target, label).replace(rows(a=2020, b=2021, c=2021, d=2022).coalesce(1), BY_POSTING_YEAR)
+
+    def stopping(write, writes_left):
+        def write_and_stop(*arguments):
+            write(*arguments)
+            if next(writes_left) <= 0:
+                raise RuntimeError("stopped")
+
+        return write_and_stop
+
+    undisturbed = fresh("undisturbed")
+    old = contents(undisturbed)
+    CHANGES[name](undisturbed, rows)
+    for allowed in count():
+        table, writes_left = fresh(f"after_{allowed}"), count(allowed, -1)
+        with monkeypatch.context() as patch, suppress(RuntimeError):
+            patch.setattr(tables, "_overwrite", stopping(tables._overwrite, writes_left))
+            patch.setattr(files, "write_json", stopping(files.write_json, writes_left))
+            CHANGES[name](table, rows)
+            break
+        assert contents(table) in (old, contents(undisturbed))
+        CHANGES[name](table, rows)
+        plainly_read = sorted((row.Id, row.year) for row in spark.read.parquet(table.path).collect())
+        assert contents(table) == plainly_read == contents(undisturbed)
+    assert allowed >= 3
 
 
 def test_append_matches_columns_by_name_and_converts_them(spark, table):
@@ -75,4 +119,15 @@ def test_a_stopped_change_leaves_the_table_as_it_was(table):
 
 
 def test_replacing_a_partition_with_nothing_empties_it(table, rows):
-    assert contents(table.replace_partition(2021, rows(elsewhere=2020))) == [("a", 2020), ("d", 2022)]
+    assert contents(table.replace_year(2021, rows(elsewhere=2020))) == [("a", 2020), ("d", 2022)]
+
+
+def test_one_change_rewrites_one_piece_of_a_year(spark, target):
+    rows = spark.range(800, numPartitions=8).select(F.col("id").alias("Id"), F.lit(date(2021, 1, 1)).alias("Date"))
+    table = Table(spark, target, "listings").replace(rows, BY_POSTING_YEAR)
+    before = data_files(table.path)
+    table.upsert(rows.where("Id = 5"), ["Id"])
+    after = data_files(target)
+    assert (len(before), len(before.items() & after.items())) == (8, 7)
+    assert {Path(path).parent for path in after} == {Path(path).parent for path in before}
+    assert table.read().count() == 800
