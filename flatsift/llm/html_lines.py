@@ -39,6 +39,9 @@ _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ALPHANUMERIC = re.compile(r"\w")
 
+# A line's prominence: that of its tag, plus its length if the page's title has it. From HEADLINE on, it may be one.
+HEADING, HEADLINE = 1, 20
+
 
 class Line(NamedTuple):
     """A block's text and where it stands. Its box is its article, or else the smallest container of several lines."""
@@ -48,14 +51,20 @@ class Line(NamedTuple):
     weight: float
     box_start: int
     box_stop: int
-    is_headline: bool
+    prominence: int
     is_enclosed: bool
+    has_named_box: bool
     in_article: bool
+    is_link: bool
+
+    @property
+    def box(self) -> range:
+        return range(self.box_start, self.box_stop)
 
 
 LINE_TYPE = (
     "struct<text: string, style: long, weight: double, box_start: int, box_stop: int,"
-    " is_headline: boolean, is_enclosed: boolean, in_article: boolean>"
+    " prominence: int, is_enclosed: boolean, has_named_box: boolean, in_article: boolean, is_link: boolean>"
 )
 
 
@@ -74,12 +83,16 @@ def read_lines(html: str) -> list[Line]:
     alike = Counter(box.style for box in boxes)
     numbers = {block.number for block in blocks}
     kept_before = _running_totals(block.number in numbers for block in reader.blocks)
-    lines = []
+    title, lines = " ".join(reader.title.split()), []
     for block in blocks:
         holder, box = block.holder, block.holder.box
         span = kept_before[box.start], kept_before[box.stop]
-        flags = holder.tag == "h1", box.stop - box.start < len(reader.blocks), holder.article is not None
-        lines.append(Line(block.text, holder.style, block.prose / alike[box.style], *span, *flags))
+        prominence = HEADLINE if holder.tag == "h1" else HEADING * (holder.tag in _HEADINGS)
+        if 3 * len(block.text) > len(title) and block.text in title:
+            prominence += len(block.text)
+        flags = box.stop - box.start < len(reader.blocks), box.has_class, holder.article is not None
+        weight, is_link = block.prose / alike[box.style], block.is_link and holder.tag in _BOXES
+        lines.append(Line(block.text, holder.style, weight, *span, prominence, *flags, is_link))
     return lines
 
 
@@ -93,6 +106,7 @@ class _Element:
     stop: int = 0
     style: int = 0
     aside_names: frozenset[str] = frozenset()
+    has_class: bool = False
     is_unseen: bool = False
     is_aside: bool = False
     in_main: bool = False
@@ -108,6 +122,10 @@ class _Block(NamedTuple):
     links: int
     holder: _Element
 
+    @property
+    def is_link(self) -> bool:
+        return self.links > 0 and not self.prose
+
 
 class _Reader(HTMLParser):
     """Collects the visible blocks of a page and the elements around them. It forgives missing and stray end tags."""
@@ -116,10 +134,10 @@ class _Reader(HTMLParser):
         super().__init__()
         self._top = _Element("", None, 0)
         self._top.block = self._top
-        self.elements, self.blocks = [self._top], []
+        self.elements, self.blocks, self.title = [self._top], [], ""
         self._open, self._parts = Counter(), []
         self._prose = self._links = 0
-        self._after_break = False
+        self._after_break = self._has_own_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
@@ -140,8 +158,12 @@ class _Reader(HTMLParser):
             self._close_to(element.parent)
 
     def handle_data(self, data: str) -> None:
-        if not self._top.is_unseen:
+        if self._top.tag == "title":
+            self.title = self.title or data
+        elif not self._top.is_unseen:
             self._parts.append(data)
+            in_inline_aside = self._top.aside_names and self._top is not self._top.block
+            self._has_own_text |= not (data.isspace() or in_inline_aside)
             self._after_break &= data.isspace()
             if self._open["a"]:
                 self._links += not data.isspace()
@@ -162,9 +184,11 @@ class _Reader(HTMLParser):
         element.in_main = parent.in_main or "main" in (tag, role)
         element.article = parent.article or (element if "article" in (tag, role) else None)
         if tag in _BLOCKS:
-            element.block, element.aside_names = element, names
-            if tag != "section":
+            element.block, element.aside_names, element.has_class = element, names, bool(attributes.get("class"))
+            if tag != "section" or element.has_class:
                 element.style = crc32(f"/{tag}.{attributes.get('class', '')}".encode(errors="ignore"), parent.style)
+        else:
+            element.aside_names = names if parent is parent.block else names | parent.aside_names
         self._open[tag] += 1
         self._top = element
         self.elements.append(element)
@@ -178,9 +202,10 @@ class _Reader(HTMLParser):
             self._top = self._top.parent
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if self._has_own_text and (text := " ".join("".join(self._parts).split())):
             self.blocks.append(_Block(len(self.blocks), text, self._prose, self._links, self._top.block))
-        self._parts, self._prose, self._links, self._after_break = [], 0, 0, False
+        self._parts, self._prose, self._links = [], 0, 0
+        self._after_break = self._has_own_text = False
 
 
 def _aside_names(tag: str, attributes: dict[str, str], is_nested: bool) -> frozenset[str]:
@@ -188,10 +213,10 @@ def _aside_names(tag: str, attributes: dict[str, str], is_nested: bool) -> froze
     if tag in ("html", "body", "main"):
         return frozenset()
     by_tag = [tag] if tag in _ASIDES or tag == "article" and is_nested else []
-    if not attributes or tag not in _BLOCKS:
+    if attributes.keys().isdisjoint(("class", "role", "id")):
         return frozenset(by_tag)
-    # The id of a heading is made from its words, which may be any.
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    # The id of a heading, or of an anchor in it, is made from its words, which may be any.
+    naming = ("class", "role", "id") if tag in _BLOCKS - _HEADINGS else ("class", "role")
     names = _CAMEL_HUMP.sub("-", " ".join(attributes.get(name, "") for name in naming)).lower()
     return frozenset(by_tag + _ASIDE_NAME.findall(_MODIFIER.sub("", names)))
 
@@ -213,16 +238,17 @@ def _without_asides(reader: _Reader) -> list[_Block]:
         wraps_page = (has_headline or has_main) and 2 * (prose[stop] - prose[start]) > prose[-1]
         heads_article = element.aside_names == {"header"} and (element.article or element.in_main and has_headline)
         element.is_aside = parent.is_aside or bool(element.aside_names) and not wraps_page and not heads_article
-        element.box = element.article or (element if element.tag in _BOXES and stop - start > 1 else parent.box)
+        is_box = stop - start > 1 and (element.tag in _BOXES or element.tag == "section" and element.has_class)
+        element.box = element.article or (element if is_box else parent.box)
     return [block for block in reader.blocks if not block.holder.is_aside]
 
 
 def _without_menus(blocks: list[_Block]) -> list[_Block]:
     """Drop runs of blocks that hold three or more links and no other words."""
     kept = []
-    for _, grouped in groupby(blocks, lambda block: block.links > 0 and not block.prose):
+    for is_link, grouped in groupby(blocks, lambda block: block.is_link):
         run = list(grouped)
-        if any(block.prose for block in run) or sum(block.links for block in run) < 3:
+        if not is_link or sum(block.links for block in run) < 3:
             kept += run
     return kept
 

@@ -17,11 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from flatsift.llm.batches import in_batches, text_or_empty
-from flatsift.llm.html_lines import LINE_TYPE, Line, read_lines
+from flatsift.llm.html_lines import HEADLINE, LINE_TYPE, Line, read_lines
 from flatsift.llm.key_ranges import IS_GUEST, RANGE, overlapping_ranges
 from flatsift.llm.url_filter import host_of, path_of
 
 _PAGES_AT_ONCE = 128
+# Text counts at least this much however far it is from the headline, so a false headline cannot hide an article.
+_FARTHEST = 1 / 12
 
 
 class _Page(NamedTuple):
@@ -79,21 +81,22 @@ def main_text(lines: list[Line], neighbours: Sequence[list[Line]], quorum: int)
     """The article among `lines`, and how many lines were deleted as shared with the `neighbours`.
 
     Two articles may quote the same paragraph. So a shared line that is set like the page's own prose, inside its
-    article, is deleted only if `quorum` neighbours all have it.
+    article, is deleted only if `quorum` neighbours all have it. A bare link stays only if it is set like prose.
     """
     texts = [line.text for line in lines]
     alignments = (common_subsequence(texts, [line.text for line in other]) for other in neighbours)
     votes = Counter(chain.from_iterable(shared for shared in alignments if not _is_copy(lines, shared)))
     own = [number for number in range(len(lines)) if number not in votes]
     extent = _article_extent(lines, own)
-    prose_styles = {lines[number].style for number in own if number in extent}
+    prose_styles = {lines[number].style for number in own if number in extent and lines[number].weight}
 
     def is_template(number: int) -> bool:
         line = lines[number]
         return votes[number] >= quorum or not (line.in_article or line.is_enclosed and line.style in prose_styles)
 
     deleted = set(filter(is_template, votes))
-    return "\n\n".join(texts[number] for number in extent if number not in deleted), len(deleted)
+    kept = [lines[number] for number in extent if number not in deleted]
+    return "\n\n".join(line.text for line in kept if not line.is_link or line.style in prose_styles), len(deleted)
 
 
 def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> list[int]:
@@ -128,23 +131,44 @@ def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _is_copy(lines: list[Line], shared: list[int]) -> bool:
     """Whether a neighbour that has the lines `shared` carries the same article, and so says nothing of the template."""
     shared_weight, weight = sum(lines[number].weight for number in shared), sum(line.weight for line in lines)
-    reaches_article = any(lines[number].is_headline or lines[number].in_article for number in shared)
+    reaches_article = any(lines[number].prominence >= HEADLINE or lines[number].in_article for number in shared)
     return shared_weight == weight or reaches_article and 2 * shared_weight > weight
 
 
 def _article_extent(lines: list[Line], own: list[int]) -> range:
     """The box with most of the page's `own` text, widened to the headline and to own lines set like those in it."""
+    if not own:
+        return range(0)
+    headline = max(own, key=lambda number: lines[number].prominence)
+    has_headline = lines[headline].prominence >= HEADLINE
+    if has_headline and lines[headline].in_article and len(lines[headline].box) > 1:
+        return lines[headline].box
+    nearness = _nearness(lines, set(own), headline) if has_headline else [1.0] * len(lines)
     weights = Counter()
     for number in own:
-        weights[lines[number].box_start, lines[number].box_stop] += lines[number].weight
-    if not weights:
-        return range(0)
-    start, stop = max(weights, key=weights.get)
-    headlines = [number for number in own if number < stop and lines[number].is_headline]
-    start = min([start, *headlines[-1:]])
-    styles = {lines[number].style for number in own if start <= number < stop}
-    alike = [number for number in own if lines[number].style in styles]
-    return range(min(start, alike[0]), max(stop, alike[-1] + 1))
+        weights[lines[number].box] += lines[number].weight * nearness[number]
+    box = max(weights, key=weights.get)
+    core = range(min(box.start, headline) if has_headline else box.start, box.stop)
+
+    def may_continue(number: int) -> bool:
+        """Boxes without a class all look alike, so their lines continue an article only within its headline's box."""
+        is_beside = lines[number].has_named_box and box.start not in lines[number].box
+        return number in core or is_beside or has_headline and number in lines[headline].box
+
+    styles = {lines[number].style for number in own if number in core}
+    alike = [number for number in own if lines[number].style in styles and may_continue(number)]
+    return range(min(core.start, alike[0]), max(core.stop, alike[-1] + 1))
+
+
+def _nearness(lines: list[Line], own: set[int], headline: int) -> list[float]:
+    """How much each line counts: half as much with each box after the headline's, and less behind a new heading."""
+    factors, of_box, factor = [_FARTHEST] * headline, {lines[headline].box: 1.0}, 1.0
+    for number, line in enumerate(lines[headline:], start=headline):
+        if line.box not in of_box:
+            opens_new_part = line.prominence > 0 or number not in own
+            factor = of_box[line.box] = max(factor / (8 if opens_new_part else 2), _FARTHEST)
+        factors.append(of_box[line.box])
+    return factors
 
 
 def _pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:

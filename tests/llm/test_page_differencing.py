@@ -26,6 +26,8 @@ LAYOUTS = {
     "boxes": "<div class=a><div>The Daily Page</div><div>Since 1900</div></div><div class=b>{advert}</div>"
     "<div class=c>{article}<div class=d>Tell your friends</div></div><div class=e><div>What readers say</div>"
     "<div class=f><b>Ann</b><p>{comment}</p></div><div class=f><b>Bo</b><p>{advert}</p></div></div><div>" + LEGAL,
+    "classless": "<div>The Daily Page</div><div>{article}<div><a href=x>{advert}</a></div><i class=ad>Buy</i></div>"
+    "<div><h3>What readers say</h3><p>{comment}</p></div><div><p>{advert}</p></div>",
     "table": "<table><tr><td><a href=1>One</a> | <a href=2>Two</a> | <a href=3>{advert}</a><td>{article}"
     "<tr><td>" + LEGAL,
     "marked": "<body class=nav-open><header><h1>The Daily Page</h1></header><div id=cookieBar>{advert}</div><main>"
@@ -47,7 +49,7 @@ def text_of(markup, *neighbours):
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_each_hosts_template_goes_wherever_the_ranges_are_cut(spark, partitions):
     rng = random.Random(1)
-    layouts = ["flat"] * 120 + ["boxes"] * 30 + ["table"] * 2 + ["marked"] * 5
+    layouts = ["flat"] * 120 + ["boxes", "classless"] * 15 + ["table"] * 2 + ["marked"] * 5
     markups, articles = zip(*[page(rng, layout) for layout in layouts], strict=True)
     urls = [f"https://{layout}.example/{rng.randrange(60)}?x=1" for layout in layouts]
     pages = inline_table(spark, zip(range(len(urls)), urls, markups, strict=True), COLUMNS)
