@@ -53,16 +53,15 @@ def with_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", row_id: str
     """
     shard, draw, block, before = (unused_name() for _ in range(4))
     block_bits = max(1, (_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) // n_shards).bit_length())
-    placed = rows.withColumns({shard: shard_of(key, n_shards), draw: key_hash(row_id, seed=1)})
-    placed = placed.withColumns({shard: F.coalesce(shard, F.lit(0)), block: F.shiftright(draw, 64 - block_bits)})
+    # Knowing that no shard is null, Spark does not compute each a second time to filter the join's input.
+    placed = rows.withColumns({shard: F.zeroifnull(shard_of(key, n_shards)), draw: key_hash(row_id, seed=1)})
+    placed = placed.withColumn(block, F.shiftright(draw, 64 - block_bits))
 
     earlier_blocks = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(shard, block).agg(F.zeroifnull(F.sum(F.count("*")).over(earlier_blocks)).alias(before))
     in_block = F.row_number().over(Window.partitionBy(shard, block).orderBy(draw, row_id))
-    numbered = placed.join(starts, [shard, block]).withColumn(before, F.col(before) + in_block - 1)
-    return numbered.drop("shard", "slot").withColumns({"shard": F.col(shard), "slot": F.col(before)}).drop(
-        shard, draw, block, before
-    )
+    added = {"shard": F.col(shard), "slot": F.col(before) + in_block - 1}
+    return placed.join(starts, [shard, block]).withColumns(added).drop(shard, draw, block, before)
 
 
 def write_shards(rows: DataFrame, path: str, n_shards: int, key: str = "doc_id", row_id: str = "doc_id") -> None:
