@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.scratch import scratch_table
 from flatsift.llm.additive_model import AdditiveModel, fit_additive_model
 from flatsift.llm.arrays import list_array
 from flatsift.llm.batches import in_batches, keep_where, key_hash, struct_array, text_or_empty, with_fields
@@ -30,7 +31,10 @@ def train_quality_model(
     texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     votes = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("vote")).dropna()
     verdicts = votes.groupBy("key").agg((F.avg("vote") >= 0.5).cast("int").alias("label"))
-    sample = verdicts.join(texts, "key", "left_semi").orderBy(key_hash("key"), "key").limit(max_examples)
+    labelled = scratch_table(verdicts.join(texts, "key", "left_semi"))
+    # Without the filter, every task would send `max_examples` rows to the one that takes the first.
+    ticket = F.pmod(key_hash("key"), F.lit(labelled.count() + 1))
+    sample = labelled.where(ticket < 2 * max_examples + 100).orderBy(ticket, "key").limit(max_examples)
 
     def measure(batch: pa.Array) -> pa.Array:
         return list_array(text_features(batch).ravel(), np.arange(len(batch) + 1) * len(FEATURES))
