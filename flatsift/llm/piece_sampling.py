@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatsift.llm.arrays import GOLDEN_STEP, binary_array, list_array, mixed, owners, ranges, utf8_bytes
-from flatsift.llm.batches import BATCH_BYTES, in_batches, key_hash, struct_array, with_fields
+from flatsift.llm.arrays import GOLDEN_STEP, binary_array, mixed, offsets_of, owners, ranges, utf8_bytes
+from flatsift.llm.batches import in_batches, key_hash, struct_array, with_fields
 from flatsift.llm.vocabulary import WORD_START, load_model, text_pieces
 
 # A longer run without a space is encoded in stretches of this many bytes, so that no lattice is deeper.
@@ -23,6 +23,7 @@ STRETCH_BYTES = 1024
 _BYTE_FALLBACK = -1e4
 _NONE = -1
 _SPACE = ord(" ")
+_IDS = "piece_ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -67,11 +68,9 @@ def encode(
     lattice = _Lattice(pieces, alpha)
 
     def draw(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        ids = lattice.sample(texts.cast(pa.string()).fill_null(""), seeds.to_numpy().astype(np.uint64))
-        return struct_array(piece_ids=pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()))
+        return struct_array(piece_ids=lattice.sample(texts, seeds))
 
-    arguments = F.make_valid_utf8(text), key_hash(key, seed)
-    return with_fields(documents, in_batches(draw, "piece_ids array<int>", *arguments, max_bytes=2 * BATCH_BYTES))
+    return with_fields(documents, in_batches(draw, _IDS, F.make_valid_utf8(text), key_hash(key, seed)))
 
 
 def decode(encoded: DataFrame, pieces: Pieces, piece_ids: str = "piece_ids") -> DataFrame:
@@ -79,24 +78,39 @@ def decode(encoded: DataFrame, pieces: Pieces, piece_ids: str = "piece_ids") ->
 
     Null gives null. Control, null and unknown ids spell nothing, and bytes that are no UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*pieces.spellings, b""], pa.large_binary())
+    speller = _Speller(pieces)
 
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(_NONE).to_numpy()
-        data, piece_offsets = utf8_bytes(spellings.take(np.minimum(ids.astype(np.uint32), len(spellings) - 1)))
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        spelled = binary_array(data, piece_offsets[np.append(0, counts.cumsum())]).to_pylist()
-        texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelled]
-        return struct_array(decoded=pa.array(texts, pa.string(), mask=lists.is_null()))
+        return struct_array(decoded=speller.spell(lists))
 
     return with_fields(encoded, in_batches(spell, "decoded string", F.col(piece_ids).cast("array<int>")))
 
 
-def encode_checked(documents: DataFrame, pieces: Pieces, seed: int = 0) -> DataFrame:
-    """`encode` each `text` by its `doc_id`, and add `n_pieces` and `lossless`: whether decoding gives it back."""
-    decoded = decode(encode(documents, pieces, seed=seed), pieces)
-    n_pieces, lossless = F.array_size("piece_ids").cast("long"), F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.withColumns({"n_pieces": n_pieces, "lossless": lossless}).drop("decoded")
+def encode_checked(
+    documents: DataFrame, pieces: Pieces, alpha: float = 0.5, seed: int = 0, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """`encode`, and in the same pass add `n_pieces` and `lossless`: whether decoding the ids gives the text back."""
+    lattice, speller = _Lattice(pieces, alpha), _Speller(pieces)
+
+    def draw_and_check(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        ids = lattice.sample(texts, seeds)
+        lossless = pc.equal(speller.spell(ids), texts).fill_null(True)
+        return struct_array(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), lossless=lossless)
+
+    returns = f"{_IDS}, n_pieces long, lossless boolean"
+    return with_fields(documents, in_batches(draw_and_check, returns, F.make_valid_utf8(text), key_hash(key, seed)))
+
+
+class _Speller:
+    def __init__(self, pieces: Pieces):
+        self._spellings = pa.array([*pieces.spellings, b""], pa.large_binary())
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(_NONE).to_numpy().astype(np.uint32)
+        data, piece_offsets = utf8_bytes(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)))
+        spelled = binary_array(data, piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string(), mask=lists.is_null())
 
 
 class _Lattice:
@@ -122,10 +136,10 @@ class _Lattice:
                 longest[node], self._shorter[piece] = piece, longest[parent]
         self._edges, self._longest = pd.Index(list(edges)), np.array(longest)
 
-    def sample(self, texts: pa.Array, seeds: np.ndarray) -> pa.ListArray:
+    def sample(self, texts: pa.Array, seeds: pa.Array) -> pa.ListArray:
         """One path for each text. Every distinct word is filtered once, and each of its occurrences drawn anew."""
-        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        data, offsets = utf8_bytes(spaced)
+        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts.cast(pa.string()), " "))
+        data, offsets = utf8_bytes(spaced.fill_null(""))
         cuts = _word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
         distinct_data, distinct_offsets = utf8_bytes(words.dictionary)
@@ -136,7 +150,7 @@ class _Lattice:
         forward = self._filter_forward(ending, origins, lengths)
 
         row = owners(cuts.searchsorted(offsets))
-        stream = (seeds - offsets[:-1].astype(np.uint64) * GOLDEN_STEP)[row]
+        stream = (seeds.to_numpy().astype(np.uint64) - offsets[:-1].astype(np.uint64) * GOLDEN_STEP)[row]
         start, end = cuts[:-1], cuts[1:]
         node = (origins + lengths)[words.indices.to_numpy()]
         drawn = np.full(len(data), _NONE, np.int32)
@@ -148,7 +162,8 @@ class _Lattice:
             going = np.flatnonzero(end > start)
             node, start, end, stream = node[going], start[going], end[going], stream[going]
         piece_starts = np.flatnonzero(drawn != _NONE)
-        return list_array(drawn[piece_starts], piece_starts.searchsorted(offsets))
+        row_offsets = pa.array(piece_starts.searchsorted(offsets), pa.int32())
+        return pa.ListArray.from_arrays(row_offsets, drawn[piece_starts], mask=texts.is_null())
 
     def _longest_pieces(self, data: np.ndarray, origins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each node, the longest piece that ends there and lies within the word."""
