@@ -80,8 +80,9 @@ def extract_main_text(
 def main_text(lines: list[Line], neighbours: Sequence[list[Line]], quorum: int) -> tuple[str, int]:
     """The article among `lines`, and how many lines were deleted as shared with the `neighbours`.
 
-    Two articles may quote the same paragraph. So a shared line that is set like the page's own prose, inside its
-    article, is deleted only if `quorum` neighbours all have it. A bare link stays only if it is set like prose.
+    Two articles may have the same paragraph or heading. So within the article, a shared heading or a shared line that
+    is set like the page's own prose is deleted only if `quorum` neighbours all have it. A bare link stays only if it
+    is set like prose.
     """
     texts = [line.text for line in lines]
     alignments = (common_subsequence(texts, [line.text for line in other]) for other in neighbours)
@@ -92,7 +93,8 @@ def main_text(lines: list[Line], neighbours: Sequence[list[Line]], quorum: int)
 
     def is_template(number: int) -> bool:
         line = lines[number]
-        return votes[number] >= quorum or not (line.in_article or line.is_enclosed and line.style in prose_styles)
+        is_like_prose = (line.in_article or line.is_enclosed) and line.style in prose_styles
+        return votes[number] >= quorum or not (is_like_prose or line.in_article and line.prominence)
 
     deleted = set(filter(is_template, votes))
     kept = [lines[number] for number in extent if number not in deleted]
@@ -131,8 +133,11 @@ def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _is_copy(lines: list[Line], shared: list[int]) -> bool:
     """Whether a neighbour that has the lines `shared` carries the same article, and so says nothing of the template."""
     shared_weight, weight = sum(lines[number].weight for number in shared), sum(line.weight for line in lines)
-    reaches_article = any(lines[number].prominence >= HEADLINE or lines[number].in_article for number in shared)
-    return shared_weight == weight or reaches_article and 2 * shared_weight > weight
+    if 2 * shared_weight < weight:
+        return False
+    own_prominence = max((lines[number].prominence for number in set(range(len(lines))).difference(shared)), default=0)
+    shares_headline = any(lines[number].prominence >= max(HEADLINE, own_prominence + 1) for number in shared)
+    return shared_weight == weight or shares_headline or any(lines[number].in_article for number in shared)
 
 
 def _article_extent(lines: list[Line], own: list[int]) -> range:

@@ -31,7 +31,8 @@ LAYOUTS = {
     "table": "<table><tr><td><a href=1>One</a> | <a href=2>Two</a> | <a href=3>{advert}</a><td>{article}"
     "<tr><td>" + LEGAL,
     "marked": "<body class=nav-open><header><h1>The Daily Page</h1></header><div id=cookieBar>{advert}</div><main>"
-    "<article class='post has-comments'>{article}<div class=ad-slot>{advert}</div><footer>Tags</footer></article>"
+    "<article class='post has-comments'>{article}<div class=ad-slot>{advert}</div>"
+    "<div class=x>Thanks for reading</div><footer>Tags</footer></article>"
     "<section id=comments><article><p>{comment}</article></section></main><aside>{advert}</aside><form>Sign up</form>",
 }
 
@@ -56,7 +57,7 @@ def test_each_hosts_template_goes_wherever_the_ranges_are_cut(spark, partitions)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         found = by_id(extract_main_text(pages))
     assert [(row.text, row.n_chars) for row in found] == [(article, len(article)) for article in articles]
-    assert all(row.n_shared_lines > 0 for row in found[:152])
+    assert all(row.n_shared_lines > 0 for row in found)
 
 
 def test_only_the_nearest_paths_of_the_same_host_are_compared(spark):
