@@ -24,7 +24,7 @@ from flatsift.session import shuffle_partitions
 CHUNK_SIGNATURES = 750_000
 _FEWEST_SIGNATURES = 50_000
 _TALLIES = [("wholes", "sum"), ("deletions", "sum"), ("first", "min")]
-_BLOCK = "chunk long, bucket long, key array<int>, wholes array<long>, deletions array<long>, first array<long>"
+_BLOCK = "chunk int, bucket int, key array<int>, wholes array<long>, deletions array<long>, first array<long>"
 
 
 class Lists:
@@ -33,7 +33,8 @@ class Lists:
     def __init__(self, answers: pa.Table, n_buckets: int):
         entries = _unpack(answers, "bucket")
         self._n_buckets = n_buckets
-        self._shared = pd.Index(entries["bucket"].to_numpy() << 32 | entries["key"].to_numpy().view(np.uint32))
+        buckets, keys = entries["bucket"].to_numpy().astype(np.int64), entries["key"].to_numpy().view(np.uint32)
+        self._shared = pd.Index(buckets << 32 | keys)
         absent = {"wholes": 0, "deletions": 0, "first": np.iinfo(np.int64).max}
         self._tallies = [np.append(entries[name].to_numpy(), value) for name, value in absent.items()]
 
@@ -50,7 +51,7 @@ def in_chunks(sets: DataFrame, n_signatures: int) -> tuple[DataFrame, int]:
     """Deal `sets` by `digest` into chunks that fit a task's memory; also how many chunks there are."""
     tasks = min(shuffle_partitions(sets.sparkSession), n_signatures // _FEWEST_SIGNATURES + 1)
     n_chunks = tasks * max(1, math.ceil(n_signatures / CHUNK_SIGNATURES / tasks))
-    return sets.withColumn("chunk", F.pmod(F.xxhash64("digest"), n_chunks)).repartition(tasks, "chunk"), n_chunks
+    return _evenly(sets.withColumn("chunk", F.pmod(F.hash("digest"), n_chunks)), "chunk", n_chunks), n_chunks
 
 
 def consult_lists(
@@ -85,10 +86,16 @@ def consult_lists(
     def conclude(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return decide(chunk, Lists(answers, n_buckets))
 
-    answered = chunks.groupBy("chunk").applyInArrow(tally, _BLOCK).groupBy("bucket").applyInArrow(answer, _BLOCK)
+    tallied = _evenly(chunks.groupBy("chunk").applyInArrow(tally, _BLOCK), "bucket", n_buckets)
+    answered = _evenly(tallied.groupBy("bucket").applyInArrow(answer, _BLOCK), "chunk", n_buckets)
     return chunks.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(conclude, returns)
 
 
+def _evenly(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Give each task equally many of the `count` groups that the column `number` numbers. Hashing would not."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
+
+
 def _addresses(signatures: np.ndarray, n_buckets: int) -> np.ndarray:
     """Each signature's bucket in the upper half, and its key within the bucket in the lower."""
     return (signatures % np.uint64(n_buckets << 32)).view(np.int64)
@@ -104,7 +111,7 @@ def _pack(entries: pa.Table, receivers: np.ndarray) -> tuple[np.ndarray, dict[st
     sizes = np.bincount(receivers)
     ordered, offsets = entries.take(pc.array_sort_indices(pa.array(receivers))), offsets_of(sizes[sizes > 0])
     blocks = {name: list_array(ordered[name].combine_chunks(), offsets) for name in entries.column_names}
-    return np.flatnonzero(sizes), blocks
+    return np.flatnonzero(sizes).astype(np.int32), blocks
 
 
 def _unpack(blocks: pa.Table, sender: str) -> pa.Table:
