@@ -49,7 +49,9 @@ def verify_candidates(allocated: DataFrame, similarity: Similarity) -> DataFrame
     def verify(sitting: pa.Table) -> pa.Table:
         return _verify(sitting, similarity)
 
-    present = seats.join(seated.select("cell", "digest", "id", "copies", "text"), "cell").drop("cell")
+    # A cell travels as one row. Its texts are much alike, so together they compress to a fraction.
+    members = seated.groupBy("cell").agg(F.collect_list(F.struct("digest", "id", "copies", "text")).alias("members"))
+    present = seats.join(members, "cell").drop("cell")
     return present.groupBy("host", "part").applyInArrow(verify, "digest binary, id long, root long, links long")
 
 
@@ -62,8 +64,10 @@ def _split(rows: DataFrame, group: str, weight: Column, member: str) -> DataFram
 
 
 def _verify(sitting: pa.Table, similarity: Similarity) -> pa.Table:
-    numbers, offsets = _exact_sets(sitting["text"].combine_chunks(), similarity.width)
-    is_host, is_guest, ids, copies = (sitting[name].to_numpy() for name in ("is_host", "is_guest", "id", "copies"))
+    cells = sitting["members"].combine_chunks()
+    digests, ids, copies, texts = cells.flatten().flatten()
+    is_host, is_guest = (np.repeat(sitting[name].to_numpy(), cells.value_lengths()) for name in ("is_host", "is_guest"))
+    numbers, offsets = _exact_sets(texts, similarity.width)
     hosts, guests, sizes = np.flatnonzero(is_host), np.flatnonzero(is_guest), np.diff(offsets)
     common = _intersections(numbers, owners(offsets), is_host, is_guest)
     is_linked = 100 * common >= similarity.percent * (sizes[hosts, None] + sizes[guests] - common)
@@ -71,11 +75,11 @@ def _verify(sitting: pa.Table, similarity: Similarity) -> pa.Table:
     rows, columns = np.nonzero(is_linked & (~is_host[guests] | (hosts[:, None] < guests)))
     ends, other_ends = np.append(hosts[rows], guests[columns]), np.append(guests[columns], hosts[rows])
 
-    links = np.bincount(ends, copies[other_ends], len(ids)).astype(np.int64)
-    roots = ids.copy()
+    links = np.bincount(ends, copies.to_numpy()[other_ends], len(ids)).astype(np.int64)
+    roots = ids.to_numpy().copy()
     while not np.array_equal(roots[ends], roots[other_ends]):
         np.minimum.at(roots, ends, roots[other_ends])
-    return pa.table({"digest": sitting["digest"], "id": ids, "root": roots, "links": links}).filter(links > 0)
+    return pa.table({"digest": digests, "id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
 def _exact_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
