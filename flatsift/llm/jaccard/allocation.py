@@ -80,9 +80,14 @@ def _plan(segments: Segments, lists: Lists, ids: np.ndarray) -> dict[str, pa.Arr
         sets = np.concatenate([of_set[chosen] for _, of_set, chosen in choices])
         return list_array(names[np.argsort(sets, kind="stable")], offsets_of(np.bincount(sets, minlength=len(ids))))
 
+    # Where H + 1 steps are free, a set has no partner in that band, and others need not find it on any list.
+    free_steps = row_sums((first_cost == 0) * (1 + (second_cost == 0)), segments.offsets)
+    is_sought = np.repeat(free_steps <= segments.most_differences, np.diff(segments.offsets))
     of_deletion = set_of[segment_of]
     return {
-        "entries": per_set((wholes, set_of, equal > 0), (~deletions, of_deletion, one_less > 0)),
+        "entries": per_set(
+            (wholes, set_of, is_sought & (equal > 0)), (~deletions, of_deletion, is_sought[segment_of] & (one_less > 0))
+        ),
         "probes": per_set(
             (wholes, set_of, probes_equal), (~wholes, set_of, probes_more), (deletions, of_deletion, probes_less)
         ),
