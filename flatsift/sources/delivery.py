@@ -1,9 +1,10 @@
 """A delivery: the folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flatsift import schemas
+from flatsift import files, schemas
 from flatsift.settings import DEFAULTS, Settings
 
 
@@ -32,5 +33,10 @@ def read_input(spark: SparkSession, folder: str, name: str, settings: Settings =
     would then quietly drop every row.
     """
     path, declared = input_path(folder, name, settings), schemas.INPUTS[name]
-    require_columns(spark.read.parquet(path).schema, declared, name)
+    try:
+        require_columns(spark.read.parquet(path).schema, declared, name)
+    except AnalysisException as error:
+        # A partitioned table that was written without rows has no file to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not files.exists(spark, f"{path}/_SUCCESS"):
+            raise
     return spark.read.schema(declared).parquet(path)
