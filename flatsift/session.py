@@ -12,6 +12,10 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated classes are cached per class loader. Isolation gives each run of a stream its own, and the default
+    # cache of 100 classes is too small for one refresh, so the same code would be compiled over and over.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
