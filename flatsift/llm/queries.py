@@ -7,6 +7,7 @@ A corpus folder holds Parquet tables named `<table>.parquet`: `documents` (doc_i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatsift import files
 from flatsift.llm.decontamination import WINDOW, find_contamination
 from flatsift.llm.jaccard import Similarity, near_duplicate_components
 from flatsift.llm.language_id import learn_profiles, with_language
@@ -40,25 +41,41 @@ SITE_RULES = (
 )
 # What a stored document takes beside its text: eight bytes each for its id and its length.
 _RECORD_OVERHEAD_BYTES = 16
+# Parquet's usual size of a row group, the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus, as stored."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table whose texts are costly to process, laid out for all cores.
+
+    A lone file no larger than a row group may not be divisible, so its rows are dealt out by their id, the first
+    column. Any other table is divided by its files and row groups, without a shuffle.
+    """
+    rows = read_table(spark, folder, name)
+    paths = rows.inputFiles()
+    if len(paths) == 1 and files.total_bytes(spark, f"{folder}/{name}.parquet") <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
+    return rows
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without its site's template."""
-    return extract_main_text(read_table(spark, folder, "pages"))
+    return extract_main_text(read_texts(spark, folder, "pages"))
 
 
 def near_duplicates(spark: SparkSession, folder: str, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Every document's group of near duplicates, and how many documents are similar to it."""
-    return near_duplicate_components(read_table(spark, folder, "documents"), Similarity(width, percent))
+    return near_duplicate_components(read_texts(spark, folder), Similarity(width, percent))
 
 
 def token_counts(spark: SparkSession, folder: str, *, vocabulary: str = "") -> DataFrame:
     """How many words and word pieces every document has, to plan a training budget."""
-    counted = with_token_counts(read_table(spark, folder, "documents"), word_pieces(vocabulary))
+    counted = with_token_counts(read_texts(spark, folder), word_pieces(vocabulary))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
@@ -80,7 +97,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str, *, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's quality score. The labels of a third are held out, to judge the model by."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
+    documents, held_out = read_texts(spark, folder), _in_fold(1, of=3)
     labels = read_table(spark, folder, "labels").where(~held_out)
     scored = with_quality(documents, train_quality_model(documents, labels, max_examples=max_examples))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -101,19 +118,19 @@ def benchmark_overlap(spark: SparkSession, folder: str, *, window: int = WINDOW)
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's syncmer anchors and its fingerprint."""
-    return with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "anchors", "fingerprint")
+    return with_fingerprints(read_texts(spark, folder)).select("doc_id", "anchors", "fingerprint")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language. A quarter are held out from learning, to judge the profiles by."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
+    documents, held_out = read_texts(spark, folder), _in_fold(2, of=4)
     identified = with_language(documents, learn_profiles(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def sampled_pieces(spark: SparkSession, folder: str, *, model: str = "", seed: int = 0) -> DataFrame:
     """A sampled SentencePiece encoding of every document, and whether decoding it gives the text back."""
-    encoded = encode_checked(read_table(spark, folder, "documents"), Pieces.load(model), seed)
+    encoded = encode_checked(read_texts(spark, folder), Pieces.load(model), seed)
     return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flatsift.llm.queries import read_table
+from flatsift.llm.queries import read_table, read_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, write_corpus
 
 RNG = random.Random(1)
@@ -55,3 +55,12 @@ def test_stages_pass_odd_rows_and_clashing_columns_through_unchanged(spark, tmp_
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_only_a_lone_file_is_dealt_out_to_the_cores(spark, folder, tmp_path):
+    dealt = read_texts(spark, folder)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert by_id(dealt) == by_id(read_table(spark, folder, "documents"))
+
+    dealt.repartition(2).write.parquet(str(tmp_path / "documents.parquet"))
+    assert read_texts(spark, str(tmp_path)).select(F.input_file_name()).distinct().count() == 2
