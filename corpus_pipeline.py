@@ -12,7 +12,7 @@ from flatsift.llm.jaccard import keep_one_per_component
 from flatsift.llm.language_id import keep_identified, learn_profiles
 from flatsift.llm.piece_sampling import Pieces, encode_checked
 from flatsift.llm.quality import keep_good, train_quality_model
-from flatsift.llm.queries import read_table
+from flatsift.llm.queries import read_table, read_texts
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is stored in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
