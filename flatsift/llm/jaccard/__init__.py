@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of word shingles, by universe partitioning (Deng, Li, Wen and Feng, VLDB 2015).
 
 `segments` turns sets into signatures, `lists` counts the sets that share each, `allocation` picks the cheapest lists
-that are sure to hold a set's partners, `verification` compares the words, and `join` puts the steps together.
+that are sure to hold a set's partners, `cores` settles crowds of close copies in linear time, `verification` compares
+the words of the other candidates, and `join` puts the steps together.
 """
 
 from flatsift.llm.jaccard.join import keep_one_per_component, near_duplicate_components

@@ -2,7 +2,7 @@
 
 Sets with the same leader form a cell, and two cells meet if one probes a list that the other is on. A meeting is
 one matrix product, and leaves one row per linked set. Cells and their meetings are split until each fits in memory,
-so a huge group of near copies becomes many equal tasks.
+so a huge group becomes many equal tasks. Its close copies form a core, within which nothing needs comparing.
 """
 
 import numpy as np
@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatsift.distributed.lookup import lookup_join
+from flatsift.distributed.lookup import Lookup, lookup_join
 from flatsift.distributed.scratch import scratch_table
 from flatsift.llm.arrays import distinct_per_row, owners
+from flatsift.llm.jaccard.cores import find_cores, links_within
 from flatsift.llm.jaccard.segments import Similarity
-from flatsift.llm.words import Words, shingles
+from flatsift.llm.words import Words, shingle_numbers
 
 # A cell, like the guests that it meets at once, holds about this many shingles and sets at most.
 CELL_SHINGLES = 256_000
@@ -29,15 +30,15 @@ def verify_candidates(allocated: DataFrame, similarity: Similarity) -> DataFrame
     of the other sets that are similar to it.
     """
     weighed = allocated.withColumn("weight", F.greatest("n_shingles", F.lit(CELL_SHINGLES // CELL_SETS)))
-    split = _split(weighed, "leader", F.col("weight"), member="digest")
+    crowds = _split(weighed, "leader", F.col("weight"), member="digest").where(F.col("n_parts") > 1)
+    cores = scratch_table(find_cores(crowds, similarity))
+    marked = Lookup(cores.select("digest"), is_stored=True).flag(weighed, ["digest"], "is_core")
+    families = marked.withColumn("family", F.struct("leader", F.col("is_core").isNotNull().alias("is_core")))
+    split = _split(families, "family", F.col("weight"), member="digest")
     # The weight comes first, so that of two cells the lighter travels to the heavier.
-    seated = split.withColumn("cell", F.struct("part_weight", "leader", "part")).drop("part")
+    seated = split.withColumn("cell", F.struct("part_weight", "family.*", "n_parts", "part")).drop("part")
 
-    def on_lists(column: str) -> DataFrame:
-        return seated.select(F.explode(column).alias("list"), F.col("cell").alias(column)).distinct()
-
-    roles = F.greatest("probes", "entries").alias("host"), F.least("probes", "entries").alias("guest")
-    meetings = scratch_table(on_lists("probes").join(on_lists("entries"), "list").select(*roles).distinct())
+    meetings = scratch_table(_meetings(seated))
     sittings = _split(meetings, "host", F.col("guest.part_weight"), member="guest")
     seats = (
         sittings.select("host", "part", "guest", F.explode(F.array("host", "guest")).alias("cell"))
@@ -52,22 +53,45 @@ def verify_candidates(allocated: DataFrame, similarity: Similarity) -> DataFrame
     # A cell travels as one row. Its texts are much alike, so together they compress to a fraction.
     members = seated.groupBy("cell").agg(F.collect_list(F.struct("digest", "id", "copies", "text")).alias("members"))
     present = seats.join(members, "cell").drop("cell")
-    return present.groupBy("host", "part").applyInArrow(verify, "digest binary, id long, root long, links long")
+    compared = present.groupBy("host", "part").applyInArrow(verify, "digest binary, id long, root long, links long")
+    return compared.unionByName(links_within(cores))
+
+
+def _meetings(seated: DataFrame) -> DataFrame:
+    """Each pair of cells that must be compared, once, as `host` and `guest`.
+
+    A core stands on the lists as one cell and does not meet itself, so pairs of its parts are never even listed.
+    """
+    cell = F.col("cell")
+    listed = F.when(cell["is_core"], cell.withField("part", F.lit(0).cast("long"))).otherwise(cell)
+
+    def on_lists(column: str) -> DataFrame:
+        return seated.select(F.explode(column).alias("list"), listed.alias(column)).distinct()
+
+    roles = F.greatest("probes", "entries").alias("host"), F.least("probes", "entries").alias("guest")
+    pairs = on_lists("probes").join(on_lists("entries"), "list").select(*roles).distinct()
+    pairs = pairs.where(~F.col("host.is_core") | (F.col("host") != F.col("guest")))
+    for role in ("host", "guest"):
+        side = F.col(role)
+        last_part = F.when(side["is_core"], side["n_parts"] - 1).otherwise(side["part"])
+        pairs = pairs.withColumn("part", F.explode(F.sequence(side["part"], last_part)))
+        pairs = pairs.withColumn(role, side.withField("part", F.col("part"))).drop("part")
+    return pairs
 
 
 def _split(rows: DataFrame, group: str, weight: Column, member: str) -> DataFrame:
-    """Add the `part` of its `group` that each row falls in, and `part_weight`, which is at most `CELL_SHINGLES`."""
+    """Add each row's `part` among the `n_parts` of its `group`, and `part_weight`, at most `CELL_SHINGLES`."""
     totals = rows.groupBy(group).agg(F.sum(weight).alias("total"))
     n_parts = F.ceil(F.col("total") / CELL_SHINGLES)
     added = {"part": F.pmod(F.xxhash64(F.lit(group), member), n_parts), "part_weight": F.ceil(F.col("total") / n_parts)}
-    return lookup_join(rows, totals, [group]).withColumns(added).drop("total")
+    return lookup_join(rows, totals, [group]).withColumns({"n_parts": n_parts, **added}).drop("total")
 
 
 def _verify(sitting: pa.Table, similarity: Similarity) -> pa.Table:
     cells = sitting["members"].combine_chunks()
     digests, ids, copies, texts = cells.flatten().flatten()
     is_host, is_guest = (np.repeat(sitting[name].to_numpy(), cells.value_lengths()) for name in ("is_host", "is_guest"))
-    numbers, offsets = _exact_sets(texts, similarity.width)
+    numbers, offsets, _ = distinct_per_row(*shingle_numbers(Words.of(texts), similarity.width))
     hosts, guests, sizes = np.flatnonzero(is_host), np.flatnonzero(is_guest), np.diff(offsets)
     common = _intersections(numbers, owners(offsets), is_host, is_guest)
     is_linked = 100 * common >= similarity.percent * (sizes[hosts, None] + sizes[guests] - common)
@@ -82,14 +106,6 @@ def _verify(sitting: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"digest": digests, "id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _exact_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, as numbers that are equal only where the words are. No hash is trusted here."""
-    words = Words.of(texts)
-    runs, offsets = shingles(words.numbers(), words.offsets, width)
-    spelled = pa.Array.from_buffers(pa.binary(runs.itemsize * width), len(runs), [None, pa.py_buffer(runs.tobytes())])
-    return distinct_per_row(spelled.dictionary_encode().indices.to_numpy(), offsets)[:2]
-
-
 def _intersections(numbers: np.ndarray, set_of: np.ndarray, is_host: np.ndarray, is_guest: np.ndarray) -> np.ndarray:
     """How many shingles each host has in common with each other set among the guests."""
     in_hosts, in_guests = (np.bincount(numbers, side[set_of]) > 0 for side in (is_host, is_guest))

@@ -72,6 +72,13 @@ def shingles(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     return sliding_window_view(padded, width)[ranges(padded_offsets[:-1], runs)], offsets_of(runs)
 
 
+def shingle_numbers(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `shingles`, with one number for each. Numbers are equal only where the words are; no hash is trusted."""
+    runs, offsets = shingles(words.numbers(), words.offsets, width)
+    spelled = pa.Array.from_buffers(pa.binary(runs.itemsize * width), len(runs), [None, pa.py_buffer(runs.tobytes())])
+    return spelled.dictionary_encode().indices.to_numpy(), offsets
+
+
 def run_hashes(runs: np.ndarray) -> np.ndarray:
     """One hash for each row of word hashes. The order of the words matters."""
     total = np.zeros(len(runs), np.uint64)

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ import pytest
 from flatsift.llm import queries
 from flatsift.llm.jaccard import Similarity, keep_one_per_component, lists, near_duplicate_components, verification
 from flatsift.llm.jaccard.allocation import allocate, with_possible_partners
+from flatsift.llm.jaccard.cores import is_near_centre
 from flatsift.llm.jaccard.segments import Segments
 from flatsift.sources.inline import inline_table
 from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, by_id, prose, words
@@ -110,5 +111,28 @@ def test_a_group_of_near_copies_leaves_one_row_per_member_and_not_per_pair(spark
     assert [(row.root, row.links) for row in verified] == [(0, 399)] * 400
 
 
+@pytest.mark.parametrize("percent", [45, 80, 100])
+def test_any_two_sets_near_a_centre_are_similar(percent):
+    rng, similarity = random.Random(percent), Similarity(width=1, percent=percent)
+    centre = [f"w{number}" for number in range(50)]
+    shapes = [(lacking, extra) for lacking in range(16) for extra in range(8)] * 2
+    texts = [
+        " ".join(rng.sample(centre, 50 - lacking) + [f"{row}-{at}" for at in range(extra)])
+        for row, (lacking, extra) in enumerate(shapes)
+    ]
+    near = list(compress(texts, is_near_centre(pa.array(texts), pa.array(centre), similarity)))
+    assert 1 < len(near) < len(texts)
+    assert {links for *_, links in brute_force(near, similarity)} == {len(near) - 1}
+
+
+def test_the_parts_of_a_crowd_of_close_copies_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(verification, "CELL_SHINGLES", 3_000)
+    original = prose(random.Random(8), 150)
+    sets = as_sets(spark, [f"{original} {number}" for number in range(400)])
+    verified = verification.verify_candidates(allocate(sets, 60_000, Similarity()), Similarity()).collect()
+    # Meetings among the 20 parts would leave many rows for each set.
+    assert [(row.root, row.links) for row in verified] == [(0, 399)] * 400
+
+
 def test_the_query_matches_its_statement(spark, sample):
     assert_matches_statement(queries.near_duplicates(spark, sample("sf0.01")), sample("sf0.01"), "near_duplicates")
