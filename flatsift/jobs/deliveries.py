@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatsift.distributed.columns import with_columns_once
 from flatsift.distributed.lookup import lookup_join
-from flatsift.distributed.scratch import scratch_table
+from flatsift.distributed.scratch import checkpoint, scratch_table
+from flatsift.distributed.sieve import may_be_among
 from flatsift.jobs.incremental import BY_CREATION_YEAR
 from flatsift.jobs.versions import catch_up, cleaned_from_raw, store_unedited
 from flatsift.operators.areas import fill_areas
@@ -75,7 +77,7 @@ class _Intake:
         place = F.row_number().over(Window.partitionBy("id").orderBy("file_name", "line_id"))
         _append_missing(self._raw, lines.where(is_sound).withColumn("place", place).where("place = 1"), "id")
         _append_missing(self._refused, lines.where(~is_sound), "line_id")
-        catch_up(self._main, self._raw.target, self._derivation, with_feed=False)
+        catch_up(self._main, self._raw.target, self._derivation, with_feed=False, ids_are_new=True)
         run_no = 1 + (self._taken.read().agg(F.max("run_no")).first()[0] or 0)
         sizes = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
         self._taken.append(sizes.withColumn("run_no", F.lit(run_no)))
@@ -83,24 +85,28 @@ class _Intake:
 
     def account(self) -> DataFrame:
         loaded = self._raw.read().where(F.col("file_name").isNotNull())
-        counted = {
-            "quarantined": self._refused.read(),
-            "loaded": loaded,
-            "kept": loaded.join(self._main.read(), "id", "left_semi"),
-            "displaced": self._displacements(),
-        }
+        flagged = loaded.withColumn("is_kept", F.col("id").isin(self._main.read().select("Id")))
+        counted = [
+            self._refused.read().groupBy("file_name").agg(F.count("*").alias("quarantined")),
+            flagged.groupBy("file_name").agg(F.count("*").alias("loaded"), F.count_if("is_kept").alias("kept")),
+            self._displacements(loaded).groupBy("file_name").agg(F.count("*").alias("displaced")),
+        ]
         figures = self._taken.read()
-        for name, rows in counted.items():
-            figures = figures.join(rows.groupBy("file_name").agg(F.count("*").alias(name)), "file_name", "left")
+        for counts in counted:
+            figures = figures.join(counts, "file_name", "left")
         already_known = (F.col("line_count") - F.col("quarantined") - F.col("loaded")).alias("already_known")
         return figures.fillna(0).select(
             "file_name", "run_no", "line_count", "quarantined", already_known, "loaded", "kept", "displaced"
         )
 
-    def _displacements(self) -> DataFrame:
+    def _displacements(self, loaded: DataFrame) -> DataFrame:
         """One row for each time that a file brought a newer listing of an offer whose newest had survived cleaning."""
         eligible = with_fingerprint(self._cleaning.select_eligible(self._raw.read(), carried=["file_name"]))
-        newest_of_file = keep_newest(fill_areas(eligible, self._cleaning.settings.lenient()), within=["file_name"])
+        # Only an offer with a loaded listing can have lost one, so the others need not be cleaned again.
+        offer = F.xxhash64(FINGERPRINT)
+        loaded_offers = checkpoint(with_fingerprint(self._cleaning.select_eligible(loaded)).select(offer))
+        contested = with_columns_once(eligible, {"offer": offer}).where(may_be_among(F.col("offer"), loaded_offers))
+        newest_of_file = keep_newest(fill_areas(contested, self._cleaning.settings.lenient()), within=["file_name"])
         earlier_files = Window.partitionBy(FINGERPRINT).orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
         standing = F.min(F.struct(recency().alias("recency"), "rejection")).over(earlier_files)
         contests = self._cleaning.repair_and_assess(newest_of_file).withColumn("standing", standing)

@@ -1,8 +1,8 @@
 """Keeping a stored table in step with raw files and a change feed, at the cost of what is new.
 
-Beside the table lies a narrow log of versions: one row for each raw row and each change taken in, with its offer and
-a digest of its values. The log alone tells which version of which listing stands for each offer. So a turn reads the
-new files, the log, and only those older files from which a listing comes back.
+Beside the table lies a narrow log of versions: one row for each change taken in and each raw row that counts, with its
+offer and a digest of its values. The log alone tells which version of which listing stands for each offer. So a turn
+reads the new files, the log, and only those older files from which a listing comes back.
 """
 
 import logging
@@ -61,11 +61,15 @@ def store_unedited(table: Table, folder: str, derivation: Derivation) -> Table:
     return table.replace(rows, derivation.partitioning, basis=derivation.basis, files=sorted(stamps), turn=0)
 
 
-def catch_up(table: Table, folder: str, derivation: Derivation, with_feed: bool = True) -> Table:
+def catch_up(
+    table: Table, folder: str, derivation: Derivation, with_feed: bool = True, ids_are_new: bool = False
+) -> Table:
     """Take the delivery's new raw files and changes into `table`, which is first built if need be.
 
     Without a new file nothing is read or written. The table is rebuilt if it rests on another basis, or on a file
     that has since been altered or removed. Its marker commits the turn, so a stopped one can be repeated.
+
+    Pass `ids_are_new` if no id in the new files stands in an older one, which saves a scan of the log.
     """
     inputs, log = _Inputs(table.spark, folder, with_feed), Table(table.spark, table.target, f"versions/{table.name}")
     noted = (table if table.exists() else store_unedited(table, folder, derivation)).facts
@@ -83,9 +87,11 @@ def catch_up(table: Table, folder: str, derivation: Derivation, with_feed: bool
     if turn == 1:
         entering = entering.unionByName(inputs.versions(known).withColumn("turn", F.lit(0)))
     store = log.replace if turn == 1 else log.append
-    store(derivation.describe(entering).select("Id", "Date", "offer", *VERSION_COLUMNS))
+    # A raw row without an offer neither stands for one nor outranks a version that does.
+    matters = F.col("offer").isNotNull() | F.col("changed_at").isNotNull() | F.col("change_id").isNotNull()
+    store(derivation.describe(entering).where(matters).select("Id", "Date", "offer", *VERSION_COLUMNS))
 
-    changed = checkpoint(_changed_offers(log.read(), turn))
+    changed = checkpoint(_changed_offers(log.read(), turn, ids_are_new))
     risen = changed.where(F.col("after").isNotNull()).select("after.Id", "after.digest", "after.file")
     holding = {stamp for (stamp,) in risen.select("file").distinct().collect()}
     rows = Lookup(risen, is_stored=True).join_to(inputs.versions(holding), risen.columns, "left_semi")
@@ -118,14 +124,16 @@ class _Inputs:
         return all_versions(*self.read(stamps)).withColumn("digest", digest)
 
 
-def _changed_offers(log: DataFrame, turn: int) -> DataFrame:
+def _changed_offers(log: DataFrame, turn: int, ids_are_new: bool) -> DataFrame:
     """The offers for which another listing, or other values of the same, stand `after` the turn than `before` it."""
 
     def sharing(column: str, rows: DataFrame) -> DataFrame:
         return lookup_join(log, rows.select(column).distinct(), [column], "left_semi")
 
+    entered = log.where(F.col("turn") == turn)
+    concerned = entered if ids_are_new else sharing("Id", entered)
     # Every version of every listing that ever shared an offer with one that this turn concerns.
-    related = sharing("Id", sharing("offer", sharing("Id", log.where(F.col("turn") == turn))))
+    related = sharing("Id", sharing("offer", concerned))
     # A raw row has no time of change, so any change outranks it.
     version = F.struct("changed_at", "change_id", "op", "offer", "Date", "digest", "file")
     states = [

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from flatsift import build_session
 from flatsift.distributed.lookup import BROADCAST_LIMIT_SETTING
+from flatsift.jobs import versions
 from flatsift.session import overridden
 from tests.deliveries import messy_tables, write_delivery
 
@@ -49,6 +50,19 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def log_scans(monkeypatch) -> list[int]:
+    """The number of rows in the log of versions, for each time that a job searches it."""
+    sizes, join = [], versions.lookup_join
+
+    def counting_join(log, *arguments):
+        sizes.append(log.count())
+        return join(log, *arguments)
+
+    monkeypatch.setattr(versions, "lookup_join", counting_join)
+    return sizes
+
+
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
     """Make small data take the paths of large data: nothing is broadcast and partitions stay apart."""

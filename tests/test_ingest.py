@@ -7,12 +7,13 @@ import pytest
 
 from flatsift import jobs, schemas
 from flatsift.jobs.ingest import BROKEN_LINES_TABLE, FAILED_CHECKS_TABLE
+from flatsift.operators.reposts import FINGERPRINT
 from flatsift.sources.csv_dump import write_csv_dump
 from flatsift.sources.delivery import read_input
 from flatsift.sources.export_lines import flatten_export_lines
 from flatsift.sources.inline import inline_table
 from flatsift.sources.tables import MAIN_TABLE, RAW_TABLE, Table
-from tests.comparing import assert_same_rows, data_files
+from tests.comparing import assert_same_rows, data_files, shuffled_rows
 from tests.deliveries import NBSP, add_file, listing
 
 LON, LAT = "googlegeometry_location_coordinates_0", "googlegeometry_location_coordinates_1"
@@ -131,6 +132,32 @@ def test_a_stopped_load_can_be_repeated(spark, backlog, target, monkeypatch):
     assert_backlog_is_loaded(spark, target, jobs.load_export_files(spark, backlog, target=target), runs=[1, 1, 1])
 
 
+def test_a_load_spends_nothing_further_on_listings_that_no_line_concerns(spark, backlog, target, log_scans):
+    unrelated = [listing(f"u{number}", title=number) for number in range(1_000)]
+    ineligible = [listing(f"x{number}", kind="land") for number in range(1_000)]
+    add_file(backlog, "raw_listings", unrelated + ineligible)
+    figures = jobs.load_export_files(spark, backlog, target=target)
+    assert log_scans == [1_009, 1_009]
+    assert max(shuffled_rows(figures, carrying=FINGERPRINT)) < 50
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_load_copes_with_nulls_repeated_ids_and_empty_lines(spark, backlog, target):
+    repeated = [listing("a"), listing("a", price=None), listing("twin", title="A"), listing("twin", title="B")]
+    add_file(backlog, "raw_listings", [*repeated, listing(None, title=None), {"id": "blank"}, {}])
+    empty = [{"line_id": 100 + number, "file_name": "empty", "payload": text} for number, text in enumerate(["", None])]
+    add_file(backlog, "export_lines", empty)
+    expected = [
+        ("empty", 1, 2, 2, 0, 0, 0, 0),
+        ("export-2023-05", 1, 5, 1, 2, 2, 0, 1),
+        ("export-2023-06", 1, 4, 1, 0, 3, 1, 1),
+        ("export-2023-07", 1, 3, 0, 1, 2, 1, 1),
+    ]
+    assert_same_rows(jobs.load_export_files(spark, backlog, target=target).collect(), expected)
+    stored = Table(spark, target, MAIN_TABLE).read().select("Id").collect()
+    assert_same_rows(stored, [("d",), ("e",), ("twin",), ("twin",), (None,)])
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path, target):
     rng = random.Random(2)
     pieces = [",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", " "]
