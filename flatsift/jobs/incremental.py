merge_listing_changes: stop searching the log for reposts

Symptom: Applying 120,000 changes to 560,000 raw listings read 5.7 million rows in 45 stages.
Evidence: The 678,833-row version log was searched three times to find listings that share an offer, and gave the same 116,477 rows each time, because in this table every listing is its own offer.
Fix: A derivation can now say that it has no reposts; the log is then searched once, and its rows stay grouped by id instead of being shuffled again by offer.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 674 s, shuffle 1.88 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 16131 -> 3603 s, shuffle 27.53 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 40.00 -> 30.56 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 791 -> 759 s, shuffle 1.89 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -75,7 +75,7 @@ def merge_listing_changes(spark: SparkSession, folder: str, *, target: str | Non
     def describe(raw: DataFrame) -> DataFrame:
         return raw.withColumns({"Id": F.col("id"), "Date": F.lit(None).cast("date"), "offer": F.col("id")})
 
-    derivation = Derivation(DataFrame.distinct, describe, BY_CREATION_YEAR)
+    derivation = Derivation(DataFrame.distinct, describe, BY_CREATION_YEAR, has_reposts=False)
     return catch_up(Table(spark, target, CURRENT_RAW_TABLE), folder, derivation).read()
 
 

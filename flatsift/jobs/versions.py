@@ -35,12 +35,14 @@ class Derivation:
 
     `build` makes the table's rows from any raw rows. `describe` gives raw rows their `Id`, `Date` and `offer`, which is
     null for those that do not count, and keeps the `VERSION_COLUMNS`. `basis` names all else that the result rests on.
+    Without `has_reposts`, each listing is an offer of its own, the same in all its versions.
     """
 
     build: Callable[[DataFrame], DataFrame]
     describe: Callable[[DataFrame], DataFrame]
     partitioning: Partitioning
     basis: str = ""
+    has_reposts: bool = True
 
 
 def cleaned_from_raw(cleaning: Cleaning) -> Derivation:
@@ -91,7 +93,7 @@ def catch_up(
     matters = F.col("offer").isNotNull() | F.col("changed_at").isNotNull() | F.col("change_id").isNotNull()
     store(derivation.describe(entering).where(matters).select("Id", "Date", "offer", *VERSION_COLUMNS))
 
-    changed = checkpoint(_changed_offers(log.read(), turn, ids_are_new))
+    changed = checkpoint(_changed_offers(log.read(), turn, ids_are_new, derivation.has_reposts))
     risen = changed.where(F.col("after").isNotNull()).select("after.Id", "after.digest", "after.file")
     holding = {stamp for (stamp,) in risen.select("file").distinct().collect()}
     rows = Lookup(risen, is_stored=True).join_to(inputs.versions(holding), risen.columns, "left_semi")
@@ -124,7 +126,7 @@ class _Inputs:
         return all_versions(*self.read(stamps)).withColumn("digest", digest)
 
 
-def _changed_offers(log: DataFrame, turn: int, ids_are_new: bool) -> DataFrame:
+def _changed_offers(log: DataFrame, turn: int, ids_are_new: bool, has_reposts: bool) -> DataFrame:
     """The offers for which another listing, or other values of the same, stand `after` the turn than `before` it."""
 
     def sharing(column: str, rows: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _changed_offers(log: DataFrame, turn: int, ids_are_new: bool) -> DataFrame:
     entered = log.where(F.col("turn") == turn)
     concerned = entered if ids_are_new else sharing("Id", entered)
     # Every version of every listing that ever shared an offer with one that this turn concerns.
-    related = sharing("Id", sharing("offer", concerned))
+    related = sharing("Id", sharing("offer", concerned)) if has_reposts else concerned
     # A raw row has no time of change, so any change outranks it.
     version = F.struct("changed_at", "change_id", "op", "offer", "Date", "digest", "file")
     states = [
@@ -144,4 +146,6 @@ def _changed_offers(log: DataFrame, turn: int, ids_are_new: bool) -> DataFrame:
     live = deciding.select("Id", "moment", "latest.*").where((F.col("op") == UPSERT) & F.col("offer").isNotNull())
     listing = recency().withField("digest", F.col("digest")).withField("file", F.col("file"))
     newest = [F.min(F.when(F.col("moment") == moment, listing)).alias(moment) for moment in ("before", "after")]
-    return live.groupBy("offer").agg(*newest).where(~F.col("before.digest").eqNullSafe(F.col("after.digest")))
+    # The rows already lie together by `Id`, so grouping by it needs no further shuffle.
+    offers = live.groupBy("offer" if has_reposts else "Id")
+    return offers.agg(*newest).where(~F.col("before.digest").eqNullSafe(F.col("after.digest")))

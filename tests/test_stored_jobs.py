@@ -14,7 +14,7 @@ from flatsift.plain_sql import sql_for
 from flatsift.settings import DEFAULTS
 from flatsift.sources.delivery import SchemaError
 from flatsift.sources.tables import MAIN_TABLE, Table
-from tests.comparing import assert_matches_sql, data_files, open_delivery
+from tests.comparing import assert_matches_sql, assert_same_rows, data_files, open_delivery
 from tests.deliveries import add_file, change, listing, messy_tables
 
 
@@ -86,6 +86,27 @@ def test_a_repeated_feed_rewrites_nothing_and_late_or_altered_raw_files_are_take
     run()
 
 
+def test_merging_changes_searches_the_log_once(spark, messy, target, log_scans):
+    assert_matches_sql(jobs.merge_listing_changes(spark, messy, target=target), messy, sql_for("merge_listing_changes"))
+    assert len(log_scans) == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_merging_changes_copes_with_nulls_repeated_ids_and_empty_rows(spark, deliver, target):
+    twins = [listing(key, title=title) for key in ("edited", "withdrawn", "left") for title in ("A", "A", None)]
+    feed = [
+        change(1, "upsert", "2021-06-01", listing("edited", title="B")),
+        change(2, "delete", "2021-06-01", {"id": "withdrawn"}),
+        change(3, "upsert", "2021-06-01", {"id": "blank"}),
+        change(4, "delete", "2021-06-01", {"id": None}),
+        change(5, "upsert", "2021-06-01", listing(None)),
+        change(6, None, "2021-06-01", {"id": "left"}),
+    ]
+    folder = deliver(raw_listings=[*twins, {}, {}], listing_changes=feed * 2)
+    merged = jobs.merge_listing_changes(spark, folder, target=target).select("id", "data_title")
+    assert_same_rows(merged.collect(), [("edited", "B"), ("left", "A"), ("left", None), ("blank", None), (None, None)])
+
+
 def test_an_edit_of_equal_size_restarts_staged_cleaning(spark, deliver, target):
     folder, other = (deliver(raw_listings=[listing("a", price=price)]) for price in (5_400_000, 6_400_000))
     raw, edited = (Path(at, "raw_listings.parquet/part-0000.parquet") for at in (folder, other))
