stream_repost_sessions: do not shuffle the table for a large batch

Symptom: Once a batch held too many offers to broadcast, shuffle grew faster than the data and the sessions table broke up into small files.
Evidence: Such a batch shuffled every stored session twice, after which each task wrote into each piece of the table. Smaller batches grow in step with the rows: 18 MB of shuffle at 56,000 listings, 183 MB at 560,000.
Fix: In a merge with that many keys, only stored rows that pass a bounded Bloom filter go to the join, and those that survive it are gathered by piece again.
Effect: at 1 GB of input CPU 1070 -> 948 s, shuffle 2.15 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 4054 -> 2984 s, shuffle 13.21 -> 12.55 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 9.66 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1157 -> 921 s, shuffle 2.18 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.65 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 205 -> 205 MB.

@@ -5,14 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatsift.distributed.scratch import checkpoint
+
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 # 16 MB, which is selective up to some 30 million keys. With more, the sieve lets more through but loses nothing.
 _MOST_WORDS = 1 << 21
 
 
-def may_be_among(key: Column, keys: DataFrame) -> Column:
-    """True wherever `key` is in the stored one-column table `keys`, and for few other values."""
+def may_be_among(key: Column, keys: DataFrame, is_reused: bool = False) -> Column:
+    """True wherever `key` is in the stored one-column table `keys`, and for few other values.
+
+    Pass `is_reused` if several queries apply the condition, so that they do not each build the filter again.
+    """
     n_words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
 
     def word_and_bits(value: Column) -> tuple[Column, Column]:
@@ -22,6 +27,7 @@ def may_be_among(key: Column, keys: DataFrame) -> Column:
 
     blank = keys.sparkSession.range(n_words, numPartitions=1).select("id", F.lit(0).cast("long").alias("bits"))
     words = blank.union(keys.select(*word_and_bits(keys[0]))).groupBy("id").agg(F.bit_or("bits").alias("bits"))
-    table = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"])
+    table = (checkpoint(in_order) if is_reused else in_order).scalar()
     word, bits = word_and_bits(key)
     return F.bitwise_not(F.get(table, word.cast("int"))).bitwiseAND(bits) == 0

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from flatsift import files
 from flatsift.distributed.lookup import Lookup
 from flatsift.distributed.scratch import checkpoint, scratch_path
+from flatsift.distributed.sieve import may_be_among
 from flatsift.distributed.together import run_together
 from flatsift.sources.inline import inline_table
 
@@ -215,14 +216,20 @@ class Table:
         self.settle()
         key = doomed.table.columns
         stored = self.read_with_folders() if within is None else self.read_years(within)
-        marked = doomed.flag(stored.select("year", "piece", *key), key, "_doomed")
+        keys, is_suspect = stored.select("year", "piece", *key), _needs_join(doomed)
+        marked = doomed.flag(keys.where(is_suspect), key, "_doomed")
+        marked = marked.unionByName(keys.where(~is_suspect), allowMissingColumns=True)
         counted = marked.groupBy("year", "piece").agg(
             _piece_folder().alias("folder"), F.count("*").alias("rows"), F.count_if("_doomed").alias("deleted")
         )
         touched = sorted(counted.where(F.col("deleted") > 0).collect(), key=lambda piece: -piece.rows)
 
         folders = [piece.folder for piece in touched]
-        rows = doomed.join_to(stored.where(_piece_folder().isin(folders)), key, "left_anti")
+        rewritten = stored.where(_piece_folder().isin(folders))
+        rows = doomed.join_to(rewritten.where(is_suspect), key, "left_anti")
+        if not doomed.fits_broadcast:
+            # The join has dealt its rows out by key, so that every task would write a file into every piece.
+            rows = rows.hint("rebalance", "year", "piece").unionByName(rewritten.where(~is_suspect))
         if insert is not None:
             smallest = {piece.year: piece.piece for piece in touched if piece.rows < _SMALL_PIECE_ROWS}
             joining = [F.when(F.col("year") == year, piece) for year, piece in smallest.items()]
@@ -271,6 +278,15 @@ def _with_folders(rows: DataFrame, partitioning: Partitioning) -> DataFrame:
     return rows.withColumns({level: F.expr(expression) for level, expression in partitioning.items()})
 
 
+def _needs_join(keys: Lookup) -> Column:
+    """True for every row with one of `keys`. If these are too many to broadcast, it spares most others a shuffle."""
+    if keys.fits_broadcast:
+        return F.lit(True)
+    # As text, equal keys hash alike even where one side holds them in a wider integer type.
+    key_hash = F.xxhash64(*[F.col(name).cast("string") for name in keys.table.columns])
+    return may_be_among(key_hash, keys.table.select(key_hash), is_reused=True)
+
+
 def _piece_folder() -> Column:
     return F.format_string("year=%d/piece=%d", "year", "piece")
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from flatsift import files, schemas
+from flatsift.distributed import lookup
 from flatsift.session import overridden
 from flatsift.sources import tables
 from flatsift.sources.inline import inline_table
 from flatsift.sources.tables import BY_POSTING_YEAR, Table
-from tests.comparing import data_files
+from tests.comparing import assert_same_rows, data_files
 
 COLUMNS = schemas.CLEAN_LISTINGS[:2]
 
@@ -131,3 +132,29 @@ def test_one_change_rewrites_one_piece_of_a_year(spark, target):
     assert (len(before), len(before.items() & after.items())) == (8, 7)
     assert {Path(path).parent for path in after} == {Path(path).parent for path in before}
     assert table.read().count() == 800
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_upsert_neither_shuffles_the_table_nor_scatters_its_pieces(spark, target, monkeypatch):
+    rows = spark.range(8_000, numPartitions=8).select(F.col("id").alias("Id"), F.lit(date(2021, 1, 1)).alias("Date"))
+    table = Table(spark, target, "listings").replace(rows, BY_POSTING_YEAR)
+    shuffled, join = [], lookup._salted_join
+
+    def counting_join(stored, *arguments):
+        shuffled.append(stored.count())
+        return join(stored, *arguments)
+
+    monkeypatch.setattr(lookup, "_salted_join", counting_join)
+    table.upsert(rows.where("Id % 10 = 0"), ["Id"])
+    assert_same_rows(table.read().collect(), rows.collect())
+    assert 800 <= max(shuffled) < 1_000
+    assert len(data_files(table.path)) <= 3 * 8
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_merge_copes_with_null_repeated_and_narrower_keys(spark, target):
+    rows = inline_table(spark, [(key, date(2021, 1, 1)) for key in (1, 1, 2, 2, None, None)], "Id bigint, Date date")
+    table = Table(spark, target, "listings").replace(rows.coalesce(1), BY_POSTING_YEAR)
+    keys = inline_table(spark, [(1,), (1,), (None,), (9,)], "Id int")
+    assert (table.merge(keys.limit(0)), table.merge(keys), table.merge(keys)) == (0, 2, 0)
+    assert_same_rows(table.read().select("Id").collect(), [(2,), (2,), (None,), (None,)])
